@@ -1,0 +1,17 @@
+"""Size checks that read plan statistics and start no job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which comes from file sizes and errs on the high side after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

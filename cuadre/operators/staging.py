@@ -1,0 +1,22 @@
+"""Cutting lineage in a way that survives the loss of executors."""
+
+from pyspark.sql import DataFrame
+
+from cuadre.sources.folders import checkpoint_dir, scratch_path
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared checkpoint folder and read them back.
+
+    Later steps can prune columns, and Spark knows the true size when it chooses a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def freeze(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, which fixes for good the partition and position of every row."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
