@@ -1,0 +1,34 @@
+"""A table with one current row per key, whose updates cost only as much as the rows they change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from cuadre.operators.rows import greatest_per_key
+from cuadre.sources.tables import StoredTable
+
+
+class KeyedTable:
+    """Updates are appended, and a read keeps the row of each key that is greatest in ``recency``.
+
+    Once ``max_parts`` updates have piled up they are folded into one version, to keep reads cheap.
+    """
+
+    def __init__(
+        self, table: StoredTable, key: Sequence[str], recency: Sequence[str], max_parts: int = 24
+    ) -> None:
+        self._table = table
+        self._key = key
+        self._recency = recency
+        self._max_parts = max_parts
+
+    def read(self) -> DataFrame:
+        return self._latest(self._table.read())
+
+    def upsert(self, rows: DataFrame, change: str) -> None:
+        self._table.append(self._latest(rows), change=change)
+        if len(self._table.versions.current_paths()) > self._max_parts:
+            self._table.publish(self.read())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self._key, self._recency)
