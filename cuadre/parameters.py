@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from types import NoneType
@@ -44,28 +44,45 @@ def read_date(value: date | str) -> date:
 _READERS = {int: read_whole_number, Decimal: read_decimal, date: read_date, str: str}
 
 
-def parameters_of(job: Job) -> dict[str, inspect.Parameter]:
-    """The keyword-only parameters of a job."""
-    parameters = inspect.signature(job).parameters
-    return {name: p for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY}
+def takes(job: Callable, name: str) -> bool:
+    return name in inspect.signature(job).parameters
 
 
-def read_arguments(job: Job, values: Mapping[str, object]) -> dict[str, object]:
-    """Those ``values`` that the job takes, in its types. Empty text leaves an optional one unset."""
-    arguments = {}
-    for name, parameter in parameters_of(job).items():
-        if name in values:
-            try:
-                arguments[name] = _read(parameter.annotation, values[name])
-            except ParameterError as error:
-                raise ParameterError(f"{name}: {error}") from None
-    return arguments
+def settable_parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's own parameters: its keyword-only ones, but for the run date and the output folder."""
+    return [
+        parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.kind is parameter.KEYWORD_ONLY and name not in ("run_date", "output_dir")
+    ]
 
 
-def _read(annotation: type, value: object) -> object:
-    types = get_args(annotation) or (annotation,)
+def read_request(
+    jobs: Sequence[Callable], values: Mapping[str, object], run_date: date | str, output_dir: str
+) -> dict[Callable, dict[str, object]]:
+    """The keyword arguments for each job. Each of ``values`` goes to all the jobs that take it.
+
+    Raises ``ParameterError`` if a value cannot be read, or if no job takes it.
+    """
+    known = {parameter.name for job in jobs for parameter in settable_parameters(job)}
+    if unknown := sorted(set(values) - known):
+        raise ParameterError(f"unknown parameters {unknown}; choose from {sorted(known)}")
+    shared = {"run_date": read_date(run_date), "output_dir": output_dir}
+
+    def arguments(job: Callable) -> dict[str, object]:
+        given = [parameter for parameter in settable_parameters(job) if parameter.name in values]
+        own = {parameter.name: _read(parameter, values[parameter.name]) for parameter in given}
+        return own | {name: value for name, value in shared.items() if takes(job, name)}
+
+    return {job: arguments(job) for job in jobs}
+
+
+def _read(parameter: inspect.Parameter, value: object) -> object:
+    """Read a value as the parameter's first type. Empty text leaves an optional one unset."""
+    types = get_args(parameter.annotation) or (parameter.annotation,)
     if NoneType in types and value in (None, ""):
         return None
-    if types[0] not in _READERS:
-        raise ParameterError("cannot be given as text")
-    return _READERS[types[0]](value)
+    try:
+        return _READERS[types[0]](value)
+    except ParameterError as error:
+        raise ParameterError(f"{parameter.name}: {error}") from None

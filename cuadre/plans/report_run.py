@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.execution import run_together
 from cuadre.operators.rows import stack
-from cuadre.parameters import Job, ParameterError, parameters_of, read_arguments, read_date
+from cuadre.parameters import Job, ParameterError, read_date, read_request, takes
 from cuadre.reports.cards import credit, holders
 from cuadre.reports.consulting import companies, fees, pay, salaries, sectors
 from cuadre.reports.library import fines, stock
@@ -46,6 +46,14 @@ REPORT_INPUTS: Mapping[Job, Sequence[str]] = {
 REPORTS = {report.__name__: report for report in REPORT_INPUTS}
 
 
+def choose_reports(names: Sequence[str]) -> list[Job]:
+    if not names:
+        raise ParameterError("name at least one report")
+    if unknown := sorted(set(names) - set(REPORTS)):
+        raise ParameterError(f"unknown reports {unknown}; choose from {sorted(REPORTS)}")
+    return [REPORTS[name] for name in names]
+
+
 def run_reports(
     spark: SparkSession,
     data_dir: str,
@@ -60,41 +68,20 @@ def run_reports(
     Each of ``parameters`` goes to the reports that take it, and may be text. Names, parameters and
     input schemas are all checked before anything is written.
     """
-    run_date = read_date(run_date)
-    arguments = _read_request(names, parameters or {}, run_date)
-    Inputs(spark, data_dir).verify(sorted({t for job in arguments for t in REPORT_INPUTS[job]}))
-
     warehouse = Warehouse(spark, output_dir)
-    runs = [partial(_run, job, data_dir, given, warehouse) for job, given in arguments.items()]
-    log = stack(
-        stored.agg(
-            F.lit(job.__name__).alias("report"),
-            F.lit(run_date).alias("run_date"),
+    request = read_request(choose_reports(names), parameters or {}, run_date, warehouse.root)
+    Inputs(spark, data_dir).verify(sorted({name for job in request for name in REPORT_INPUTS[job]}))
+
+    def run(report: Job) -> DataFrame:
+        """Store a report, unless it stores itself, and return its line of the log."""
+        result = report(spark, data_dir, **request[report])
+        if not takes(report, "output_dir"):
+            result = warehouse.table(report.__name__).publish(result)
+        return result.agg(
+            F.lit(report.__name__).alias("report"),
+            F.lit(read_date(run_date)).alias("run_date"),
             F.count("*").alias("row_count"),
         )
-        for job, stored in zip(arguments, run_together(spark, runs))
-    )
-    return warehouse.table("run_log").publish(log)
 
-
-def _read_request(
-    names: Sequence[str], parameters: Mapping[str, object], run_date: date
-) -> dict[Job, dict[str, object]]:
-    unknown = sorted(set(names) - set(REPORTS))
-    if unknown or not names:
-        raise ParameterError(f"unknown reports {unknown}; choose from {sorted(REPORTS)}")
-    jobs = [REPORTS[name] for name in names]
-    taken = {name for job in jobs for name in parameters_of(job)} - {"run_date", "output_dir"}
-    unused = sorted(set(parameters) - taken)
-    if unused:
-        raise ParameterError(f"unknown parameters {unused}; these reports take {sorted(taken)}")
-    return {job: read_arguments(job, {**parameters, "run_date": run_date}) for job in jobs}
-
-
-def _run(
-    job: Job, data_dir: str, arguments: Mapping[str, object], warehouse: Warehouse
-) -> DataFrame:
-    """Run a report and read back its stored result. Some reports store their own table."""
-    if "output_dir" in parameters_of(job):
-        return job(warehouse.spark, data_dir, output_dir=warehouse.root, **arguments)
-    return warehouse.table(job.__name__).publish(job(warehouse.spark, data_dir, **arguments))
+    log = run_together(spark, [partial(run, report) for report in request])
+    return warehouse.table("run_log").publish(stack(log))

@@ -1,0 +1,16 @@
+"""Every job that has a SQL equivalent returns the same rows as DuckDB, and sorts them alike."""
+
+import pytest
+
+from cuadre.equivalent_sql import equivalent_sql
+from cuadre.jobs import JOBS
+from tests.support.compare import assert_matches_sql
+
+WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(spark, request, name, tables):
+    job, data_dir = JOBS[name], request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, data_dir), equivalent_sql(job), data_dir)
