@@ -28,7 +28,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions in the block. Lost blocks are recomputed."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

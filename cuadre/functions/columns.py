@@ -32,6 +32,11 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def clamped(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The nearest value from ``low`` to ``high``. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def decode(code: ColumnOrName, meanings: Mapping[object, object], default: object) -> Column:
     """Translate a code. Unknown codes and null take ``default``."""
     code = as_column(code)

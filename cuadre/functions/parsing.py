@@ -1,23 +1,26 @@
 """Reading hand-typed values. Whatever cannot be read becomes null and never fails the job."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import ColumnOrName
-
-EARLIEST_DATE = date(1900, 1, 1)
+from cuadre.functions.columns import ColumnOrName, as_column
 
-_AMOUNT = r"\A *(-?[0-9]{1,12}(?:\.[0-9]+)?) *\z"
+_AMOUNT = r"\A *-?[0-9]{1,12}(\.[0-9]+)? *\z"
+# Day, month and a year from 1900 on. Any other digits match the second branch and fill no group.
+_DAY_FIRST = r"^(?:(\d\d)(\d\d)(19\d\d|[2-9]\d\d\d)|\d*)$"
 
 
 def parse_pesos(text: ColumnOrName) -> Column:
     """An optional minus, up to 12 digits and an optional fraction, rounded to whole pesos."""
-    return F.regexp_extract(text, _AMOUNT, 1).try_cast("decimal(13,0)").cast("bigint")
+    text = as_column(text)
+    return F.when(text.rlike(_AMOUNT), text).cast("decimal(13,0)").cast("bigint")
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
-    """Eight digits in the order day, month, year, with any separators or none."""
-    day = F.try_to_date(F.regexp_replace(text, "[^0-9]+", ""), "ddMMyyyy")
-    return F.when(day >= EARLIEST_DATE, day)
+    """A real day from 1900 on, as eight digits DDMMYYYY with any separators or none.
+
+    Reordering the digits for a cast is several times faster than ``try_to_date``, which throws and
+    catches an exception for every bad value.
+    """
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    return F.regexp_replace(digits, _DAY_FIRST, "$3-$2-$1").try_cast("date")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import ColumnOrName, as_column
 
+_PLAIN_WORDS = r"\A[\p{L}\p{N} ]*+\z"
 _WORD_BREAK = r"([^\p{L}\p{N} ])"
 
 
@@ -24,7 +25,8 @@ def title_case(text: ColumnOrName) -> Column:
     word break for the length of the call: ``o'higgins`` becomes ``O'Higgins``.
     """
     spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    restored = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    return F.when(as_column(text).rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(restored)
 
 
 def full_name(*parts: ColumnOrName) -> Column:

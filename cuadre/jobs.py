@@ -5,7 +5,7 @@ from cuadre.maintenance import clustering, keys, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
 from cuadre.plans import batch_load, close, rebuilds, report_run
-from cuadre.quality import integrity, payroll, profiles, values
+from cuadre.quality import integrity, payroll, profiles, records, values
 from cuadre.reports.cards import credit, holders, instalments
 from cuadre.reports.consulting import companies, estimates, fees, pay, salaries, sectors
 from cuadre.reports.library import fines, stock
@@ -47,7 +47,9 @@ _JOBS = (
     hierarchy.team_payroll,
     tickets.cashier_sales,
     tickets.ticket_bonus_statement,
+    tickets.ticket_bonus_display,
     fines.late_return_fines,
+    fines.late_return_fines_display,
     fines.student_fine_balance,
     stock.book_stock_control,
     stock.book_stock_history,
@@ -89,6 +91,9 @@ _JOBS = (
     profiles.profile_tables,
     profiles.approx_profile_tables,
     profiles.approx_heavy_keys,
+    records.check_invoice_totals,
+    records.check_double_lending,
+    records.check_duplicate_companies,
     values.check_not_null,
     values.check_rules,
     values.check_capacity,

@@ -49,7 +49,7 @@ def load_table(
     cached. The tables are declared over those folders, with the declared columns of ``rows``, only
     after the write has succeeded.
     """
-    path = warehouse.versions(name).next_path()
+    path = warehouse.versions(f"{name}_screened").next_path()
     outcome = F.when(F.isnull(REASON), "loaded").otherwise("refused")
     screened = screen(rows, constraints).withColumn("outcome", outcome)
     writer(screened).partitionBy("outcome").parquet(path)

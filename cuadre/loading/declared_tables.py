@@ -43,9 +43,12 @@ def add_column_and_append(
     The column is added after the earlier and undated sales are stored, without rewriting them.
     """
     sales, day = Inputs(spark, data_dir).sales, F.col("fecha")
+    earlier = sales.where(day.isNull() | (day < commission_since))
+    later = sales.where(day >= commission_since)
+
     ledger = Warehouse(spark, output_dir).catalog_table("sales_ledger")
     ledger.recreate(SALES_COLUMNS)
-    ledger.insert(sales.where(day.isNull() | (day < commission_since)).select(ledger.read().columns))
+    ledger.insert(earlier.select(ledger.read().columns))
     ledger.add_column("valor_comision int")
-    ledger.insert(sales.where(day >= commission_since).select(ledger.read().columns))
+    ledger.insert(later.select(ledger.read().columns))
     return ledger.read()

@@ -96,7 +96,8 @@ def load_with_constraints(
         screened, _ = run_together(spark, steps)
 
     outcomes = screened.select("linea", or_else(REASON, "loaded").alias("outcome"))
-    run_together(spark, [partial(refusals.publish, refused(screened)), partial(log.publish, outcomes)])
+    records = [partial(refusals.publish, refused(screened)), partial(log.publish, outcomes)]
+    run_together(spark, records)
     table.append(as_engagements(accepted(screened)))
     return log.read()
 

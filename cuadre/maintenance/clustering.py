@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.execution import run_together
 from cuadre.functions.dates import month_of
 from cuadre.functions.money import total
-from cuadre.operators.layout import cluster_by
+from cuadre.operators.layout import sort_evenly
 from cuadre.operators.skew import join_dimension
 from cuadre.reports.library.fines import returned_late
 from cuadre.sources.inputs import Inputs
@@ -28,7 +28,7 @@ def cluster_engagements(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the engagements by company and end date, and return control totals from the copy."""
-    clustered = cluster_by(Inputs(spark, data_dir).engagements, ["cod_empresa", "fin_asesoria"])
+    clustered = sort_evenly(Inputs(spark, data_dir).engagements, ["cod_empresa", "fin_asesoria"])
     stored = Warehouse(spark, output_dir).table("engagements_by_company").publish(clustered)
     return engagement_control_totals(stored)
 
@@ -47,17 +47,19 @@ def loan_control_totals(loans: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def cluster_loans(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def cluster_loans(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store loans by date, student and book, and students by course; return control totals.
 
     A file has one sort order, so each way of reaching the loans gets a copy of its own.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     layouts = {
-        "loans_by_due_date": cluster_by(inputs.loans, ["fecha_termino", "fecha_entrega"]),
-        "loans_by_student": cluster_by(inputs.loans, ["alumnoid"]),
-        "loans_by_book": cluster_by(inputs.loans, ["libroid"]),
-        "students_by_course": cluster_by(inputs.people, ["carreraid", "numrun"]),
+        "loans_by_due_date": sort_evenly(inputs.loans, ["fecha_termino", "fecha_entrega"]),
+        "loans_by_student": sort_evenly(inputs.loans, ["alumnoid"]),
+        "loans_by_book": sort_evenly(inputs.loans, ["libroid"]),
+        "students_by_course": sort_evenly(inputs.people, ["carreraid", "numrun"]),
     }
     writes = [partial(warehouse.table(name).publish, rows) for name, rows in layouts.items()]
     stored = dict(zip(layouts, run_together(spark, writes)))

@@ -7,7 +7,7 @@ sectors share those factors, because a small sector's own months are too noisy t
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
@@ -64,7 +64,7 @@ def extend_trends(history: DataFrame, factors: list[float], year: int, months: i
     sums, in which the months without engagements count as 0 without needing a row.
     """
     month = F.col("month")
-    season: Column = F.get(F.lit(factors), F.pmod(month, F.lit(12)))
+    season = F.get(F.lit(factors), F.pmod(month, F.lit(12)))
     adjusted = F.col("fees") / season
     span = -F.min(month).cast("double")
     middle = -(span + 1) / 2

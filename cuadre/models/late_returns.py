@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.execution import cached
 from cuadre.functions.columns import all_of, or_else
 from cuadre.models.store import model_path, save_model
 from cuadre.operators.skew import join_dimension
@@ -92,8 +91,8 @@ def train_risk_model(
     )
     # One imagined loan of each kind keeps the fit defined on an empty or one-sided history.
     imagined = outcomes.sparkSession.sql("VALUES (0, 1), (1, 1) AS imagined(label, weight)")
-    with cached(alike.unionByName(imagined, allowMissingColumns=True)) as examples:
-        return LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_features(examples))
+    examples = _with_features(alike.unionByName(imagined, allowMissingColumns=True))
+    return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=12).fit(examples)
 
 
 def score_loans(

@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import clamped
 from cuadre.models.store import model_path, save_model
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ _FEATURE_SLOTS = 1024
 _RIDGE = 1e-4
 # Weight of the second copy of each example, from which rents are learned for an unknown area.
 _NO_AREA_WEIGHT = 0.01
+# What the rent column can hold. A model fitted to a handful of rows may extrapolate far beyond it.
+_POSSIBLE_RENTS = (1, 2**31 - 1)
 
 
 def _with_features(properties: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def _with_features(properties: DataFrame) -> DataFrame:
 
 
 def train_rent_model(properties: DataFrame) -> LinearRegressionModel | None:
-    """Learn from the properties that have been let and have an area and a rent, if there are any."""
+    """Learn from the properties with a lease, an area and a rent, if there are any."""
     let = properties.where("fecini_arriendo IS NOT NULL AND superficie > 0 AND valor_arriendo > 0")
     if let.isEmpty():
         return None
@@ -59,18 +62,20 @@ def train_rent_model(properties: DataFrame) -> LinearRegressionModel | None:
 
 def estimate_rents(properties: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Each property's asking rent beside its estimate, which is null without a model."""
-    if model is None:
-        scored = properties.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(_with_features(properties))
-    return scored.select(
+    estimate = F.lit(None).cast("double")
+    if model is not None:
+        properties = model.transform(_with_features(properties))
+        estimate = clamped(F.exp("prediction"), *_POSSIBLE_RENTS)
+    return properties.select(
         "nro_propiedad",
         F.col("valor_arriendo").alias("asking_rent"),
-        F.exp("prediction").alias("estimated_rent"),
+        estimate.alias("estimated_rent"),
     )
 
 
-def rent_estimate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def rent_estimate(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Train and store the rent model, and estimate with it a rent for every property never let."""
     properties, warehouse = Inputs(spark, data_dir).properties, Warehouse(spark, output_dir)
     model = train_rent_model(properties)

@@ -4,13 +4,13 @@ Customers are counted on a fine grid, and k-means runs on the weighted grid cell
 read a fixed number of times, while the iterations only see as many rows as there are cells.
 """
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.execution import cached
+from cuadre.functions.columns import clamped
+from cuadre.operators.rows import small_table
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ _CELLS_PER_DEVIATION = 8
 
 def customer_points(people: DataFrame) -> DataFrame:
     """The coordinates of everyone with an income, a credit limit and a known balance."""
-    use = F.least(F.greatest(F.col("saldo") / F.col("credito"), F.lit(0.0)), F.lit(1.0))
+    use = clamped(F.col("saldo") / F.col("credito"), 0, 1)
     return (
         people.where("renta > 0 AND credito > 0 AND saldo IS NOT NULL")
         .select("numrun", F.log("renta"), F.log("credito"), use)
@@ -39,25 +39,25 @@ def _scaled(mean: list[float], deviation: list[float]) -> list[Column]:
     ]
 
 
+def _find_centres(
+    points: DataFrame, scaled: list[Column], segments: int, seed: int
+) -> list[list[float]]:
+    cell = F.array(*[F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in scaled])
+    cells = points.groupBy(cell.alias("cell")).agg(F.count("*").alias("weight"))
+    # The default block solver fails when there are fewer distinct cells than segments.
+    kmeans = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=12, tol=0.02, solver="row")
+    fitted = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+
+
 def learn_segments(points: DataFrame, segments: int, seed: int) -> DataFrame:
-    """The model, with segments numbered by rising income. Few distinct points give fewer of them."""
+    """Segments numbered by rising income. There are fewer if the points hardly differ."""
     count, mean, deviation = points.agg(
         F.count("*"), F.array(*map(F.avg, COORDINATES)), F.array(*map(F.stddev_pop, COORDINATES))
     ).first()
-    centres = []
-    if count:
-        cell = [F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in _scaled(mean, deviation)]
-        cells = points.groupBy(F.array(*cell).alias("cell")).agg(F.count("*").alias("weight"))
-        with cached(cells.withColumn("features", array_to_vector(F.col("cell")))) as examples:
-            kmeans = KMeans(k=segments, seed=seed, weightCol="weight", tol=0.02)
-            centres = sorted(centre.tolist() for centre in kmeans.fit(examples).clusterCenters())
-    rows = {
-        "segment": range(len(centres)),
-        "centre": centres,
-        "mean": [mean] * len(centres),
-        "deviation": [deviation] * len(centres),
-    }
-    return points.sparkSession.createDataFrame(pa.table(rows), MODEL_COLUMNS)
+    centres = _find_centres(points, _scaled(mean, deviation), segments, seed) if count else []
+    rows = [(segment, centre, mean, deviation) for segment, centre in enumerate(centres)]
+    return small_table(points.sparkSession, rows, MODEL_COLUMNS)
 
 
 def assign_segments(points: DataFrame, model: DataFrame) -> DataFrame:

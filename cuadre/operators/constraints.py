@@ -78,7 +78,7 @@ Constraint = Check | ForeignKey | NotTaken | Unique
 
 
 def screen(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
-    """Add ``reason``: the name of the first constraint that a row breaks, null if it breaks none."""
+    """Add ``reason``: the name of the first constraint that a row breaks, or else null."""
     screened = rows.withColumn(REASON, F.lit(None).cast("string"))
     for constraint in constraints:
         screened = constraint.apply(screened, rows)

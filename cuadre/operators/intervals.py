@@ -1,10 +1,12 @@
 """Counting overlapping date periods without pairing them or listing their days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_periods(rows: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
+def running_periods(rows: DataFrame, key: Sequence[str], start: Column, end: Column) -> DataFrame:
     """For each key and each ``day`` on which a period starts or has just ended:
 
     * ``started``: the periods that start on that day;
@@ -21,15 +23,15 @@ def running_periods(rows: DataFrame, key: str, start: Column, end: Column) -> Da
     )
     per_day = (
         rows.where(start <= F.coalesce(end, start))
-        .select(key, F.inline(changes))
+        .select(*key, F.inline(changes))
         .where(F.isnotnull("day"))
-        .groupBy(key, "day")
+        .groupBy(*key, "day")
         .agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change"))
     )
-    in_time = Window.partitionBy(key).orderBy("day")
+    in_time = Window.partitionBy(*key).orderBy("day")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select(
-        key,
+        *key,
         "day",
         "started",
         F.sum("change").over(so_far).alias("running"),

@@ -10,7 +10,7 @@ from cuadre.functions.columns import ColumnOrName
 _ORIGIN = "_origin"
 
 
-def cluster_by(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across partitions, so that each written file and page covers a narrow range of values.
 
     Readers then skip data by its minimum and maximum. A plain ``orderBy`` sends all equal values

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import ColumnOrName
-from cuadre.operators.layout import cluster_by
+from cuadre.operators.layout import sort_evenly
 from cuadre.operators.staging import freeze
 
 # monotonically_increasing_id() has the position in its low 33 bits and the partition above them.
@@ -26,7 +26,7 @@ def number_rows(
     """
     if step == 0:
         raise ValueError("step must not be 0")
-    placed = freeze(cluster_by(rows, order).withColumn(name, F.monotonically_increasing_id()))
+    placed = freeze(sort_evenly(rows, order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
 

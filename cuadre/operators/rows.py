@@ -3,8 +3,17 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows from Python. As Arrow they become part of the plan and need no Python task."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

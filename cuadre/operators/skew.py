@@ -25,7 +25,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         return []
     largest = (
         rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*keys).alias("hash"))
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)

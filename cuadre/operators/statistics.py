@@ -1,16 +1,16 @@
 """Column statistics, exact and estimated."""
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
 from decimal import Decimal
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import or_else
+from cuadre.functions.columns import all_of
 from cuadre.functions.money import total
-from cuadre.operators.rows import stack
+from cuadre.operators.rows import small_table, stack
 
 # 2^14 HyperLogLog registers: a standard error of about 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
@@ -19,73 +19,89 @@ SKETCH_PRECISION = 14
 _MERGE_GROUPS = 512
 
 
-def per_table(
-    statistics: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Gather the same statistics for several tables, named in a first column ``table_name``."""
-    return stack(
-        statistics(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
-
-
-def exact_profile(rows: DataFrame) -> DataFrame:
-    """Per column: its rows, nulls and distinct values, and its least and greatest value as text.
+def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values, and the extreme values as text.
 
-    Columns of one type are counted together by value, so each column is read once, values are
-    compared in their own type, and a frequent value is reduced to a count before the shuffle.
+    Every cell becomes a row that holds the position of its column and, in a slot of its own type,
+    its value. One count by value then serves all tables: each is read once, values compare in their
+    own type, and a frequent value is reduced to a count before the shuffle.
     """
-    by_type = defaultdict(list)
-    for name, data_type in rows.dtypes:
-        by_type[data_type].append(name)
-    return stack(_profile_alike(rows, names) for names in by_type.values())
-
-
-def _profile_alike(rows: DataFrame, names: list[str]) -> DataFrame:
-    cells = rows.unpivot([], names, "column_name", "value").withColumn("weight", F.lit(1))
-    # A weightless null for each column keeps the columns of an empty table in the result.
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("weight")
-    )
-    return (
-        cells.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("column_name", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("column_name")
+    types = sorted({data_type for rows in tables.values() for _, data_type in rows.dtypes})
+    slots = [f"slot_{index}" for index in range(len(types))]
+
+    def cells_of(rows: DataFrame, first: int) -> DataFrame:
+        fields = []
+        for position, (name, own_type) in enumerate(rows.dtypes, first):
+            fields.append(str(position))
+            fields.extend(f"`{name}`" if kind == own_type else f"NULL::{kind}" for kind in types)
+        cells = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(fields)})")
+        return cells.toDF("position", *slots)
+
+    is_null = all_of(map(F.isnull, slots))
+    statistics = (
+        _stack_tables(tables, cells_of)
+        .groupBy("position", *slots)
+        .count()
+        .groupBy("position")
         .agg(
-            F.sum("weight").alias("row_count"),
-            total("weight", where=F.isnull("value")).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.min("value").cast("string").alias("min_value"),
-            F.max("value").cast("string").alias("max_value"),
+            F.sum("count").alias("row_count"),
+            total("count", where=is_null).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.coalesce(*[F.min(slot).cast("string") for slot in slots]).alias("min_value"),
+            F.coalesce(*[F.max(slot).cast("string") for slot in slots]).alias("max_value"),
         )
     )
+    return _name_columns(tables, statistics)
 
 
-def estimated_profile(rows: DataFrame) -> DataFrame:
-    """Per column: its exact rows and nulls, and an estimate of its distinct values.
+def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: the exact rows and nulls, and an estimate of the distinct values.
 
-    The table is read once, and only sketches are shuffled.
+    Each table is read once, and only sketches are shuffled.
     """
 
-    def summary(name: str) -> Column:
+    def sketch(name: str) -> Column:
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, SKETCH_PRECISION)
-        return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
-
-    def merged(name: str) -> Column:
-        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            row_count.alias("row_count"),
-            (row_count - total(F.col(name)["filled"])).alias("null_count"),
-            or_else(distinct, 0).alias("distinct_estimate"),
+        return F.hll_sketch_agg(hashed, SKETCH_PRECISION)
+
+    def sketches_of(rows: DataFrame, first: int) -> DataFrame:
+        per_column = F.arrays_zip(
+            F.lit(list(range(first, first + len(rows.columns)))),
+            F.array(*map(F.count, rows.columns)),
+            F.array(*map(sketch, rows.columns)),
         )
+        groups = _in_merge_groups(rows, F.count("*").alias("rows"), per_column.alias("columns"))
+        return groups.select("rows", F.inline("columns").alias("position", "filled", "sketch"))
 
-    row_count = total("_rows")
-    summaries = _in_merge_groups(rows, F.count("*").alias("_rows"), *map(summary, rows.columns))
-    columns = summaries.agg(F.array(*map(merged, rows.columns)).alias("columns"))
-    return columns.select(F.inline("columns"))
+    statistics = (
+        _stack_tables(tables, sketches_of)
+        .groupBy("position")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.sum("filled")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
+    return _name_columns(tables, statistics)
+
+
+def _stack_tables(
+    tables: Mapping[str, DataFrame], describe: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """``describe`` each table, given the position of its first column among those of all tables."""
+    firsts = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    return stack(map(describe, tables.values(), firsts))
+
+
+def _name_columns(tables: Mapping[str, DataFrame], statistics: DataFrame) -> DataFrame:
+    """Replace positions by names. The columns of an empty table get counts of 0."""
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    names = small_table(
+        statistics.sparkSession,
+        [(position, *column) for position, column in enumerate(columns)],
+        "position int, table_name string, column_name string",
+    )
+    return names.join(statistics, "position", "left").drop("position").fillna(0)
 
 
 def heavy_values(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
@@ -100,7 +116,8 @@ def heavy_values(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
         F.count("*").alias("column_rows"),
         F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters)).alias("sketch"),
     )
-    merged = sketches.groupBy(F.lit(column).alias("column_name")).agg(
+    # Grouping by a constant gives an empty column no row, where a bare agg would give it one.
+    merged = sketches.groupBy(F.lit(column)).agg(
         F.sum("column_rows").alias("column_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )

@@ -41,7 +41,20 @@ def read_date(value: date | str) -> date:
         raise ParameterError(f"{value!r} is not a date like 2025-07-15") from None
 
 
-_READERS = {int: read_whole_number, Decimal: read_decimal, date: read_date, str: str}
+def read_flag(value: bool | str) -> bool:
+    text = str(value).strip().lower()
+    if text not in ("true", "false"):
+        raise ParameterError(f"{value!r} is neither true nor false")
+    return text == "true"
+
+
+_READERS = {
+    bool: read_flag,
+    date: read_date,
+    Decimal: read_decimal,
+    int: read_whole_number,
+    str: str,
+}
 
 
 def takes(job: Callable, name: str) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.execution import cached
 from cuadre.loading.lines import LineStore, complete, parse_lines
 from cuadre.operators.constraints import screen
 from cuadre.sources.folders import Folder
@@ -31,7 +32,8 @@ class DeliveryLoad:
     def run(self, *, halt_on: int | None = None) -> None:
         """Load the pending deliveries, or stop once ``halt_on`` is written but not yet recorded."""
         for lote in self.pending():
-            self._store.append(self._screened.where(F.col("lote") == lote), _label(lote))
+            with cached(self._screened.where(F.col("lote") == lote)) as delivery:
+                self._store.append(delivery, _label(lote))
             if lote == halt_on:
                 return
             self._journal.mark(_label(lote))

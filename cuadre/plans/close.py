@@ -72,7 +72,8 @@ def run_stages(
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.join(after.select("numrut", F.col("salary").alias("salary_after")), "numrut").select(
+    raised = after.select("numrut", F.col("salary").alias("salary_after"))
+    return before.join(raised, "numrut").select(
         "id_profesional", "march_fees", F.col("salary").alias("salary_before"), "salary_after"
     )
 

@@ -15,7 +15,7 @@ from cuadre.functions.text import empty_as_null
 from cuadre.loading.constrained import listed, load_report, load_table
 from cuadre.loading.lines import within_fee_limit
 from cuadre.operators.constraints import Check, ForeignKey, Unique
-from cuadre.operators.statistics import exact_profile, per_table
+from cuadre.operators.statistics import exact_profile
 from cuadre.quality.values import customer_status, document_status
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
@@ -84,9 +84,10 @@ def rebuild_staff_schema(
 
     of_worker = staff.parent_of("numrut_t", key="numrut")
     named = all_of(empty_as_null(n).isNotNull() for n in ("pnombre", "appaterno", "apmaterno"))
+    sold = all_present("numrut_t", "fecha", "total", "numrun_cli")
     history_rules = [of_worker, *listed(codes, id_estcivil="estado_civil")]
     dependant_rules = [of_worker, Check("missing", named)]
-    ticket_rules = [of_worker, Check("missing", all_present("numrut_t", "fecha", "total", "numrun_cli"))]
+    ticket_rules = [of_worker, Check("missing", sold)]
     dependants = inputs.people.where(F.isnotnull("numrut_t"))
     children = run_together(
         spark,
@@ -98,7 +99,7 @@ def rebuild_staff_schema(
     )
 
     tables = [catalogue, staff, *children]
-    statistics = per_table(exact_profile, {table.name: table.rows for table in tables})
+    statistics = exact_profile({table.name: table.rows for table in tables})
     schema.table("column_statistics").publish(statistics)
     return load_report(tables)
 

@@ -18,7 +18,8 @@ WITH orphan(child_column, missing_id) AS (
     FROM prestamo ANTI JOIN producto ON codproducto = libroid
     UNION ALL
     SELECT 'producto.codproducto_rel', child.codproducto_rel
-    FROM producto AS child ANTI JOIN producto AS parent ON parent.codproducto = child.codproducto_rel
+    FROM producto AS child
+    ANTI JOIN producto AS parent ON parent.codproducto = child.codproducto_rel
     UNION ALL
     SELECT 'tarjeta.numrun', numrun
     FROM tarjeta ANTI JOIN persona USING (numrun)

@@ -51,7 +51,7 @@ def find_broken_histories(staff: DataFrame, history: DataFrame, run_date: date)
     started, running = F.col("started"), F.col("running")
     new_pairs = started * (running - started) + F.shiftright(started * (started - 1), 1)
     overlaps = (
-        running_periods(history, "numrut", start, end)
+        running_periods(history, ["numrut"], start, end)
         .groupBy("numrut")
         .agg(F.sum(new_pairs).alias("overlapping_pairs"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.rows import stack
-from cuadre.operators.statistics import estimated_profile, exact_profile, heavy_values, per_table
+from cuadre.operators.statistics import estimated_profile, exact_profile, heavy_values
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -23,14 +23,14 @@ JOIN_KEYS = (
 def profile_tables(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store exact statistics for every column of the staff, history, sales and engagement tables."""
-    statistics = per_table(exact_profile, Inputs(spark, data_dir).tables(PROFILED_TABLES))
+    """Store exact statistics for each column of the staff, history, sales and engagement tables."""
+    statistics = exact_profile(Inputs(spark, data_dir).tables(PROFILED_TABLES))
     return Warehouse(spark, output_dir).table("column_statistics").publish(statistics)
 
 
 def approx_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows and nulls and estimate distinct values, in one scan of each of the largest tables."""
-    return per_table(estimated_profile, Inputs(spark, data_dir).tables(LARGEST_TABLES))
+    """Count rows and nulls and estimate distinct values, in one scan of the largest tables."""
+    return estimated_profile(Inputs(spark, data_dir).tables(LARGEST_TABLES))
 
 
 def approx_heavy_keys(

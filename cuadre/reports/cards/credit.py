@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.dates import Period, whole_years
 from cuadre.functions.display import aligned_pesos, grouped_rut
+from cuadre.operators.layout import sort_evenly
 from cuadre.operators.skew import join_dimension
 from cuadre.reports.retail.invoices import unpaid
 from cuadre.sources.code_lists import CodeLists
@@ -54,7 +55,8 @@ def credit_increase_candidates(
     inputs = Inputs(spark, data_dir)
     candidates = select_increase_candidates(inputs.cards, inputs.people, inputs.codes, run_date)
     table = Warehouse(spark, output_dir).catalog_table("credit_increase_candidates")
-    return table.rebuild(CANDIDATE_COLUMNS, candidates).orderBy(F.asc_nulls_last("age"), "rut")
+    stored = table.rebuild(CANDIDATE_COLUMNS, candidates)
+    return sort_evenly(stored, [F.asc_nulls_last("age"), "rut"])
 
 
 def total_exposure(people: DataFrame, cards: DataFrame, invoices: DataFrame) -> DataFrame:

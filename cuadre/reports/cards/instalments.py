@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
+from cuadre.functions.columns import clamped
 from cuadre.functions.dates import month_start
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ def split_into_instalments(cards: DataFrame, instalments: int, run_date: date) -
     share = F.call_function("div", debt, F.lit(instalments))
     remainder = F.when(number == instalments, debt % instalments).otherwise(0)
     month = F.add_months(F.lit(month_start(run_date)), number)
-    pay_day = F.least(F.greatest("dia_pago_mensual", F.lit(1)), F.dayofmonth(F.last_day(month)))
+    pay_day = clamped("dia_pago_mensual", 1, F.dayofmonth(F.last_day(month)))
     return (
         cards.where(debt > 0)
         .withColumn("instalment_no", F.explode(F.sequence(F.lit(1), F.lit(instalments))))

@@ -23,7 +23,7 @@ PROMOTIONS = ("CAPTAR CLIENTE", "1 ASESORIA 20% DE DESCUENTO", "1 ASESORIA GRATI
 REGULAR_FROM, PREMIUM_FROM = 3, 6
 
 # A company that was registered twice is one client if its records agree in all of these.
-_CLIENT_IDENTITY = (
+CLIENT_IDENTITY = (
     "rut_empresa",
     "dv_empresa",
     "nombre_empresa",
@@ -64,7 +64,7 @@ def tier_clients(companies: DataFrame, engagements: DataFrame, run_date: date) -
     refund = percent_of("iva_declarado", monthly.cast("decimal(14,0)"))
     return (
         companies.join(counts, "cod_empresa")
-        .groupBy(*_CLIENT_IDENTITY)
+        .groupBy(*CLIENT_IDENTITY)
         .agg(F.sum("jobs").alias("jobs"))
         .select(
             grouped_rut("rut_empresa", "dv_empresa").alias("rut"),
@@ -133,9 +133,9 @@ def company_tier_changes(
 
 
 def measure_peak_load(engagements: DataFrame, run_date: date) -> DataFrame:
-    """Each company's first busiest day and its days with any work. Open work ends on the run date."""
+    """Each company's first busiest day and its days with work. Open work ends on the run date."""
     load = running_periods(
-        engagements, "cod_empresa", F.col("inicio_asesoria"), or_else("fin_asesoria", run_date)
+        engagements, ["cod_empresa"], F.col("inicio_asesoria"), or_else("fin_asesoria", run_date)
     )
     running = F.col("running")
     return load.groupBy("cod_empresa").agg(

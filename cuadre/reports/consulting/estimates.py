@@ -100,6 +100,6 @@ def sampled_fee_statistics(
     """Store a random sample of the engagements, and estimate each year's totals from it."""
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
-    sample = Inputs(spark, data_dir).engagements.sample(float(percent) / 100, seed=seed)
+    sample = Inputs(spark, data_dir).engagements.sample(fraction=float(percent) / 100, seed=seed)
     stored = Warehouse(spark, output_dir).table("engagement_sample").publish(sample)
     return extrapolate_sample(stored, percent)

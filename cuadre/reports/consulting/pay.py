@@ -62,7 +62,7 @@ def professional_pay_statement(
     )
     table = Warehouse(spark, output_dir).catalog_table("professional_pay_statement")
     statement = table.rebuild(STATEMENT_COLUMNS, lines, required=True)
-    return statement.orderBy("profession", F.desc("salary"), "commission_rate", "rut")
+    return statement.orderBy("profession", F.desc("salary"), "commission_rate", "rut", "total_pay")
 
 
 def grant_allowances(engagements: DataFrame, staff: DataFrame, codes: CodeLists) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.functions.columns import or_else
 from cuadre.functions.dates import Period
 from cuadre.functions.money import raised_by
+from cuadre.operators.staging import stage
 from cuadre.reports.consulting.engagements import fees_by_professional
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.tables import StoredTable
@@ -56,43 +56,54 @@ def fee_salary_snapshot(
 
 
 def earned_raises(engagements: DataFrame, months: Sequence[Period]) -> DataFrame:
-    """Per professional, ``raises``: the percent earned in each month with a fee, in order."""
+    """Per professional, a column for each month, named by its label, with the percent earned.
+
+    A month without any fee earns no raise and is null.
+    """
 
     def earned(month: Period) -> Column:
         fees = F.sum(F.when(month.contains("fin_asesoria"), F.col("honorario")))
-        return F.when(fees < HIGH_FEES, LOW_RAISE).when(fees >= HIGH_FEES, HIGH_RAISE)
+        percent = F.when(fees < HIGH_FEES, LOW_RAISE).when(fees >= HIGH_FEES, HIGH_RAISE)
+        return percent.alias(raise_label(month))
 
     span = Period(min(month.start for month in months), max(month.end for month in months))
     return (
         engagements.where(span.contains("fin_asesoria"))
         .groupBy("id_profesional")
-        .agg(F.array_compact(F.array(*map(earned, months))).alias("raises"))
+        .agg(*map(earned, months))
     )
 
 
+def _month_labels(raises: DataFrame) -> list[str]:
+    return sorted(set(raises.columns) - {"id_profesional"})
+
+
+def _percents(raises: DataFrame) -> Column:
+    """A professional's raises, earliest month first."""
+    return F.array_compact(F.array(*_month_labels(raises)))
+
+
 def apply_raises(staff: DataFrame, raises: DataFrame) -> DataFrame:
     """The whole staff table after the raises, each of which builds on the rounded one before."""
-    salary = F.col("sueldo").cast("bigint")
+    raised = F.aggregate(_percents(raises), F.col("sueldo").cast("bigint"), raised_by)
     return (
         staff.join(raises, "id_profesional", "left")
-        .withColumn("sueldo", F.coalesce(F.aggregate("raises", salary, raised_by), salary))
+        .withColumn("sueldo", raised)
         .select(*staff.columns)
     )
 
 
-def adjust_salaries(
-    table: StoredTable, staff: DataFrame, engagements: DataFrame, months: Sequence[Period]
-) -> DataFrame:
+def adjust_salaries(table: StoredTable, staff: DataFrame, raises: DataFrame) -> DataFrame:
     """Publish the raises of those months that ``table`` has not had yet, and read it back.
 
     ``staff`` is what the table holds before its first update. The months are recorded by the same
     write that applies them, so no retry can raise anyone twice.
     """
-    pending = [month for month in months if not table.includes(raise_label(month))]
+    pending = [label for label in _month_labels(raises) if not table.includes(label)]
     if not pending:
         return table.read()
-    adjusted = apply_raises(table.read_or(staff), earned_raises(engagements, pending))
-    return table.publish(adjusted, changes=[raise_label(month) for month in pending])
+    adjusted = apply_raises(table.read_or(staff), raises.select("id_profesional", *pending))
+    return table.publish(adjusted, changes=pending)
 
 
 def salary_adjustment(
@@ -100,33 +111,27 @@ def salary_adjustment(
 ) -> DataFrame:
     """Raise the stored salaries, once, by what the fees for March of last year have earned."""
     inputs = Inputs(spark, data_dir)
+    raises = earned_raises(inputs.engagements, [review_month(run_date)])
     table = Warehouse(spark, output_dir).table(ADJUSTED_STAFF)
-    adjusted = adjust_salaries(table, inputs.staff, inputs.engagements, [review_month(run_date)])
-    return adjusted.select("id_profesional", "numrut", "sueldo")
+    return adjust_salaries(table, inputs.staff, raises).select("id_profesional", "numrut", "sueldo")
 
 
 def compound_salary_adjustments(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the raises of all twelve months of last year in order, and compare the salaries."""
-    inputs, year = Inputs(spark, data_dir), run_date.year - 1
-    months = [Period.month(year, month) for month in range(1, 13)]
+    inputs = Inputs(spark, data_dir)
+    months = [Period.month(run_date.year - 1, month) for month in range(1, 13)]
+    raises = stage(earned_raises(inputs.engagements, months))
     table = Warehouse(spark, output_dir).table(ADJUSTED_STAFF)
-    adjusted = adjust_salaries(table, inputs.staff, inputs.engagements, months)
-
-    paid_months = (
-        inputs.engagements.where(Period.year(year).contains("fin_asesoria"))
-        .where(F.isnotnull("honorario"))
-        .groupBy("id_profesional")
-        .agg(F.expr("bit_count(bit_or(shiftleft(1, month(fin_asesoria))))").alias("raises"))
-    )
+    adjusted = adjust_salaries(table, inputs.staff, raises)
     return (
-        inputs.staff.join(adjusted.select("numrut", F.col("sueldo").alias("after")), "numrut")
-        .join(paid_months, "id_profesional", "left")
+        inputs.staff.join(adjusted.select("numrut", F.col("sueldo").alias("raised")), "numrut")
+        .join(raises, "id_profesional", "left")
         .select(
             "id_profesional",
             F.col("sueldo").cast("bigint").alias("salary_before"),
-            or_else("raises", 0).alias("raises"),
-            F.col("after").alias("salary_after"),
+            F.size(_percents(raises)).alias("raises"),
+            F.col("raised").alias("salary_after"),
         )
     )

@@ -1,5 +1,6 @@
 WITH earned AS (
-    SELECT cod_empresa, id_profesional, count(*) AS jobs, sum(coalesce(honorario, 0))::BIGINT AS fees
+    SELECT cod_empresa, id_profesional, count(*) AS jobs,
+        sum(coalesce(honorario, 0))::BIGINT AS fees
     FROM asesoria
     WHERE year(fin_asesoria) = 2024
     GROUP BY ALL

@@ -11,6 +11,7 @@ from cuadre.functions.dates import Period
 from cuadre.functions.display import signed_pesos
 from cuadre.functions.money import percent_of, total, whole
 from cuadre.functions.text import full_name
+from cuadre.operators.layout import sort_evenly
 from cuadre.operators.skew import join_dimension
 from cuadre.sources.catalog import as_view
 from cuadre.sources.code_lists import CodeLists
@@ -62,23 +63,19 @@ def list_fines(
         "days_late", F.datediff("fecha_entrega", "fecha_termino")
     )
     students = people.select("numrun", "carreraid", "pnombre", "appaterno", "apmaterno")
-    return (
-        charge_fines(late, students, products, codes)
-        .where(F.isnotnull("course"))
-        .orderBy(F.desc("fecha_entrega"), "prestamoid")
-        .select(
-            F.col("prestamoid").alias("loan_id"),
-            full_name("pnombre", "appaterno", "apmaterno").alias("student"),
-            "course",
-            F.col("libroid").alias("book_id"),
-            "price",
-            F.col("fecha_termino").alias("due_date"),
-            F.col("fecha_entrega").alias("return_date"),
-            "days_late",
-            "fine",
-            "rebate_percent",
-            "net_fine",
-        )
+    fines = charge_fines(late, students, products, codes).where(F.isnotnull("course"))
+    return sort_evenly(fines, [F.desc("fecha_entrega"), "prestamoid"]).select(
+        F.col("prestamoid").alias("loan_id"),
+        full_name("pnombre", "appaterno", "apmaterno").alias("student"),
+        "course",
+        F.col("libroid").alias("book_id"),
+        "price",
+        F.col("fecha_termino").alias("due_date"),
+        F.col("fecha_entrega").alias("return_date"),
+        "days_late",
+        "fine",
+        "rebate_percent",
+        "net_fine",
     )
 
 
@@ -91,8 +88,11 @@ def late_return_fines(
     return as_view("late_return_fines", fines)
 
 
-def display_fines(fines: DataFrame) -> DataFrame:
-    """The fines view with its amounts written as pesos."""
+def late_return_fines_display(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """List the fines view for printing, with its amounts written as pesos."""
+    fines = late_return_fines(spark, data_dir, run_date=run_date)
     return fines.withColumns({name: signed_pesos(name) for name in ("price", "fine", "net_fine")})
 
 

@@ -27,8 +27,15 @@ def copies_of(products: DataFrame) -> DataFrame:
     ).where(F.isnotnull("ejemplarid"))
 
 
-def count_stock(products: DataFrame, loans: DataFrame, month: Period) -> DataFrame:
-    """Copies lent and available per book. ``total_copies`` counts a copy once per loan of it."""
+def count_stock(
+    products: DataFrame, loans: DataFrame, month: Period, distinct_copies: bool
+) -> DataFrame:
+    """Copies lent and available per book.
+
+    ``total_copies`` counts each listing of a copy once per loan of it, so a copy lent twice
+    counts twice. With ``distinct_copies`` it counts each physical copy once.
+    """
+    weight = F.lit(1) if distinct_copies else F.col("listed") * or_else("loans", 1)
     lent = (
         loans.where(F.col("empleadoid").isin(*AUDITED_CLERKS) & month.contains("fecha_inicio"))
         .groupBy("libroid", "ejemplarid")
@@ -40,10 +47,7 @@ def count_stock(products: DataFrame, loans: DataFrame, month: Period) -> DataFra
         .agg(F.count("*").alias("listed"))
         .join(lent, ["libroid", "ejemplarid"], "left")
         .groupBy(F.col("libroid").alias("codproducto"))
-        .agg(
-            F.sum(F.col("listed") * or_else("loans", 1)).alias("total_copies"),
-            F.count("loans").alias("on_loan"),
-        )
+        .agg(F.sum(weight).alias("total_copies"), F.count("loans").alias("on_loan"))
     )
     available = F.col("total_copies") - F.col("on_loan")
     percent = whole(quotient(F.col("on_loan") * 100, "total_copies"))
@@ -59,7 +63,12 @@ def count_stock(products: DataFrame, loans: DataFrame, month: Period) -> DataFra
 
 
 def book_stock_control(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    distinct_copies: bool = False,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store and number the stock of each book for the month two years before the run date."""
     inputs = Inputs(spark, data_dir)
@@ -67,6 +76,7 @@ def book_stock_control(
         as_shared_view("products", inputs.products),
         as_shared_view("loans", inputs.loans),
         Period.months_back(run_date, AUDITED_MONTHS_BACK),
+        distinct_copies,
     )
     table = Warehouse(spark, output_dir).catalog_table("book_stock_control")
     table.create_from(stock)
@@ -75,12 +85,21 @@ def book_stock_control(
     return table.read().select("control_id", *stock.columns).orderBy("book_id")
 
 
+def lending_periods(loans: DataFrame) -> DataFrame:
+    """One row per loan of a copy, ``returned`` on the latest date among its records, if any."""
+    return (
+        loans.where(all_present("libroid", "ejemplarid", "fecha_inicio"))
+        .groupBy("prestamoid", "libroid", "ejemplarid", "fecha_inicio")
+        .agg(F.max("fecha_entrega").alias("returned"))
+    )
+
+
 def track_copies_out(
     products: DataFrame, loans: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """For the first day of each month, the books with a copy out, each copy counted once.
 
-    A copy is out from the day it is lent until the day before its loan's latest recorded return.
+    A copy is out from the day it is lent until the day before it is returned.
     """
     first_day = F.lit(month_start(first_month))
 
@@ -91,19 +110,17 @@ def track_copies_out(
     first_out = F.greatest(check_number(F.date_sub("fecha_inicio", 1)) + 1, F.lit(0))
     last_out = F.least(check_number(F.date_sub("returned", 1)), check_number(F.lit(last_month)))
     copies_out = (
-        loans.where(all_present("libroid", "ejemplarid", "fecha_inicio"))
-        .groupBy("prestamoid", "libroid", "ejemplarid", "fecha_inicio")
-        .agg(F.max("fecha_entrega").alias("returned"))
+        lending_periods(loans)
         .where(first_out <= last_out)
         .select("libroid", "ejemplarid", F.explode(F.sequence(first_out, last_out)).alias("check"))
         .distinct()
     )
-    books = products.withColumn("ejemplares", F.array_distinct(F.array_compact("ejemplares")))
-    copies = books.select(
-        F.col("codproducto").alias("libroid"),
-        F.size("ejemplares").cast("bigint").alias("copies"),
-        "ejemplares",
-    ).select("libroid", "copies", F.explode("ejemplares").alias("ejemplarid"))
+    copies = (
+        products.withColumn("numbers", F.array_distinct(F.array_compact("ejemplares")))
+        .withColumn("copies", F.size("numbers").cast("bigint"))
+        .select("codproducto", "copies", F.explode("numbers"))
+        .toDF("libroid", "copies", "ejemplarid")
+    )
     return (
         copies_out.join(copies, ["libroid", "ejemplarid"])
         .groupBy("libroid", "check", "copies")

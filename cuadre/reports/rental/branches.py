@@ -16,7 +16,7 @@ from cuadre.sources.warehouse import Warehouse
 
 
 def mean_salaries(staff: DataFrame, codes: CodeLists, salary_floor: int) -> DataFrame:
-    """Groups whose exact mean is above the floor, highest first. Namesake branches are one group."""
+    """Groups whose exact mean is above the floor, highest first. Namesake branches count as one."""
     mean = F.col("mean_salary")
     return (
         staff.withColumnRenamed("id_categoria", "category_id")
@@ -43,7 +43,7 @@ def salary_by_category_branch(
 
 
 def count_staff_by_age(staff: DataFrame, codes: CodeLists, run_date: date) -> DataFrame:
-    """Every listed branch, numbered by code. Staff without a birth date are in neither age group."""
+    """Every listed branch, numbered by code. Staff without a birth date are in no age group."""
     age = whole_years("fecnac", run_date)
     counts = staff.groupBy(F.col("id_sucursal").alias("branch_id")).agg(
         F.count("*").alias("employees"),

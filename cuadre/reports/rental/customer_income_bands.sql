@@ -11,6 +11,7 @@ SELECT replace(format('{:,}', numrun), ',', '.') || '-' || dvrun AS rut,
     parts[4] AS address,
     '$' || replace(format('{:,}', renta), ',', '.') AS income,
     celular::VARCHAR AS mobile,
-    'TRAMO ' || (4 - (renta >= 200000)::INT - (renta >= 400000)::INT - (renta > 500000)::INT) AS band
+    'TRAMO ' || (4 - (renta >= 200000)::INT - (renta >= 400000)::INT - (renta > 500000)::INT)
+        AS band
 FROM titled
 ORDER BY parts[1] NULLS LAST, parts[2] NULLS LAST, parts[3] NULLS LAST, numrun

@@ -14,7 +14,8 @@ SELECT codproducto,
         ELSE 'Sin registro'
     END AS alert,
     if(totalstock > 80,
-        concat('$', replace(format('{:,}', round(vunitario * 0.9)::BIGINT), ',', '.')), 'N/A') AS offer
+        concat('$', replace(format('{:,}', round(vunitario * 0.9)::BIGINT), ',', '.')),
+        'N/A') AS offer
 FROM producto
 WHERE contains(upper(descripcion), 'ZAPATO') AND upper(procedencia) = 'I'
 ORDER BY codproducto DESC

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import or_else
 from cuadre.functions.display import aligned_pesos, aligned_rut
 from cuadre.functions.text import joined
-from cuadre.operators.layout import cluster_by
+from cuadre.operators.layout import sort_evenly
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def surname_lookup(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the staff sorted by second surname, and look one up in that copy."""
-    by_surname = cluster_by(Inputs(spark, data_dir).staff, ["apmaterno"])
+    by_surname = sort_evenly(Inputs(spark, data_dir).staff, ["apmaterno"])
     stored = Warehouse(spark, output_dir).table("staff_by_second_surname").publish(by_surname)
     return find_by_second_surname(stored, surname)
 
@@ -74,6 +74,6 @@ def surname_lookup_ignore_case(
     spark: SparkSession, data_dir: str, *, surname: str = "romero", output_dir: str | None = None
 ) -> DataFrame:
     """Store the staff sorted by upper-cased first surname, and look one up in any case."""
-    by_key = cluster_by(with_search_key(Inputs(spark, data_dir).staff), ["search_key"])
+    by_key = sort_evenly(with_search_key(Inputs(spark, data_dir).staff), ["search_key"])
     stored = Warehouse(spark, output_dir).table("staff_by_first_surname").publish(by_key)
     return find_by_search_key(stored, surname)

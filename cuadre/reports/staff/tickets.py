@@ -158,7 +158,10 @@ def ticket_bonus_statement(
     return table.rebuild(STATEMENT_COLUMNS, lines).orderBy(F.desc("amount"), "name", "num")
 
 
-def display_statement(statement: DataFrame) -> DataFrame:
-    """The statement with its amounts written as pesos."""
+def ticket_bonus_display(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the bonus statement and list it for printing, with its amounts written as pesos."""
+    statement = ticket_bonus_statement(spark, data_dir, run_date=run_date, output_dir=output_dir)
     amounts = ("salary", "amount", "bonus", "pay_with_bonus", "pay_with_tenure")
     return statement.withColumns({name: signed_pesos(name) for name in amounts})

@@ -23,7 +23,7 @@ WITH worker AS (
 )
 SELECT format('{:>11}-{}', replace(format('{:,}', numrut), ',', '.'), dvrut) AS rut,
     titled[1] AS name, strftime(fecing, '%Y') AS hire_year, tenure_years, dependants,
-    titled[2] AS health_plan, pesos[1] AS salary, pesos[2] AS health_bonus, pesos[3] AS tenure_bonus,
-    titled[3] AS pension_fund, upper(status) AS marital_status
+    titled[2] AS health_plan, pesos[1] AS salary, pesos[2] AS health_bonus,
+    pesos[3] AS tenure_bonus, titled[3] AS pension_fund, upper(status) AS marital_status
 FROM written
 ORDER BY numrut, marital_status

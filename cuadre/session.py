@@ -1,24 +1,54 @@
 """A Spark session with the settings the jobs are tuned for. They also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that must be known when the session starts.
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
+# Settings that give way to whatever the cluster or spark-submit has configured.
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a shuffled join hash its smaller side, and skip both sorts, where that side proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Spanish text needs only the JVM's case rules, and ICU's take each executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(
     app_name: str = "cuadre", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; ``settings`` override the recommended ones."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _SQL_DEFAULTS)
+    return spark
+
+
+@contextmanager
+def sql_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the session has not made."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

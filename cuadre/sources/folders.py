@@ -10,11 +10,14 @@ class Folder:
     """A folder on HDFS, an object store or a shared disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The full path with its scheme, which every part of Spark resolves alike."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist yet."""
         if not self._files.exists(self._location):

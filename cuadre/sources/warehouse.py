@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from cuadre.sources.catalog import CatalogTable, sql_text
-from cuadre.sources.folders import scratch_path
+from cuadre.sources.folders import Folder, scratch_path
 from cuadre.sources.tables import PartitionedTable, StoredTable
 from cuadre.sources.versions import Versions
 
@@ -16,7 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or scratch_path(spark, "warehouse")
+        self.root = Folder(spark, root).absolute_path() if root else scratch_path(spark, "tables")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

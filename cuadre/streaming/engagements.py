@@ -11,7 +11,7 @@ from cuadre.loading import lines
 from cuadre.operators.constraints import screen
 from cuadre.reports.consulting.engagements import fee_statistics, with_sector
 from cuadre.sources.tables import StoredTable
-from cuadre.streaming.job import StreamJob
+from cuadre.streaming.job import StreamJob, first_arrivals
 from cuadre.streaming.keyed_table import KeyedTable
 
 SECTOR_FEE_COLUMNS = """
@@ -80,7 +80,7 @@ class SectorFees(StreamJob):
         return self.warehouse.table(self.name, SECTOR_FEE_COLUMNS)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.isnotnull("fin_asesoria")).dropDuplicates()
+        return first_arrivals(arrivals.where(F.isnotnull("fin_asesoria")))
 
     def store(self, changes: DataFrame, batch: str) -> None:
         if self.table.includes(batch):

@@ -4,15 +4,47 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.execution import cached
+from cuadre.session import sql_defaults
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS
 from cuadre.sources.warehouse import Warehouse
 
-# Spark would skip files that are a week older than the newest, and late deliveries must count.
-_ANY_AGE = "36500d"
+_INBOX_OPTIONS = {
+    # Spark would skip files that are a week older than the newest, and late deliveries must count.
+    "maxFileAge": "36500d",
+    # A long backlog is worked off in several micro-batches, each of which is kept once it is done.
+    "maxFilesPerTrigger": 2000,
+    "recursiveFileLookup": True,
+}
+
+# Without a watermark the state only grows, so it is kept on disk and checkpointed by its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task, where an aggregate merges them
+    before the shuffle. In a stream, ``current_timestamp`` is fixed per micro-batch and its retries.
+    """
+    only_this_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(only_this_batch.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 class StreamJob(ABC):
@@ -46,22 +78,25 @@ class StreamJob(ABC):
     def start(self, inbox: str, *, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``5 minutes``, or only take those now there."""
         reader = self.warehouse.spark.readStream.schema(INPUT_SCHEMAS[self.source])
-        arrivals = reader.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True).parquet(inbox)
+        arrivals = reader.options(**_INBOX_OPTIONS).parquet(inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        query = (
             self.changes(arrivals)
             .writeStream.outputMode("update")
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**trigger)
-            .start()
         )
+        with sql_defaults(self.warehouse.spark, _STATE_ON_DISK):
+            return query.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start(inbox).awaitTermination()
 
     def _store_batch(self, changes: DataFrame, number: int) -> None:
-        # Computing the batch in full, and only once, is also what commits the stream's state.
         with cached(changes):
+            # The stream's state commits only when the batch is computed in full, which a store
+            # that finds its work already done would not do.
+            changes.count()
             self.store(changes, f"batch-{number}")

@@ -11,7 +11,7 @@ from cuadre.reports.library.fines import charge_fines, returned_late
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.tables import StoredTable
 from cuadre.sources.warehouse import Warehouse
-from cuadre.streaming.job import StreamJob
+from cuadre.streaming.job import StreamJob, first_arrivals
 
 OPEN_LOAN_COLUMNS = "prestamoid bigint, libroid bigint, due date"
 BOOK_COLUMNS = "libroid bigint, open_loans bigint, overdue_loans bigint, oldest_due date"
@@ -53,16 +53,18 @@ class OpenLoans(StreamJob):
             still_open = changes.where(F.isnull("returned")).drop("returned")
             self.loans.publish(untouched.unionByName(still_open), changes=[batch])
         if not self.books.includes(batch):
-            by_book = self.loans.read().groupBy("libroid").agg(
-                F.count("*").alias("open_loans"),
-                F.count_if(F.col("due") < self.run_date).alias("overdue_loans"),
-                F.min("due").alias("oldest_due"),
-            )
-            self.books.publish(by_book, changes=[batch])
+            self.books.publish(self._by_book(self.loans.read()), changes=[batch])
 
     def result(self) -> DataFrame:
         return self.books.read()
 
+    def _by_book(self, open_loans: DataFrame) -> DataFrame:
+        return open_loans.groupBy("libroid").agg(
+            F.count("*").alias("open_loans"),
+            F.count_if(F.col("due") < self.run_date).alias("overdue_loans"),
+            F.min("due").alias("oldest_due"),
+        )
+
 
 class FineLedger(StreamJob):
     """Append one fine for each late return, however often its record is sent."""
@@ -75,7 +77,7 @@ class FineLedger(StreamJob):
         return self.warehouse.table(self.name, LEDGER_COLUMNS)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(returned_late()).select(*_LATE_RETURN).dropDuplicates()
+        return first_arrivals(arrivals.where(returned_late()).select(*_LATE_RETURN))
 
     def store(self, changes: DataFrame, batch: str) -> None:
         late = changes.withColumn("days_late", F.datediff("fecha_entrega", "fecha_termino"))
