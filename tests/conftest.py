@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from cuadre.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.session import local_session
 from tests.support.tables import write_tables
@@ -23,6 +24,11 @@ def sample_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -36,3 +42,8 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def warehouse(spark, output_dir):
+    return Warehouse(spark, output_dir)

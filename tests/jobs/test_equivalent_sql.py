@@ -5,12 +5,17 @@ import pytest
 from cuadre.equivalent_sql import equivalent_sql
 from cuadre.jobs import JOBS
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import plan_of
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "CollectLimit")
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql(spark, request, name, tables):
     job, data_dir = JOBS[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), equivalent_sql(job), data_dir)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, equivalent_sql(job), data_dir)
+    plan = plan_of(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []

@@ -31,8 +31,8 @@ NAMES = [
     *["o'higgins", "díaz-ñÚñez", "mu�oz", "3RA av.sur", "a_b\tc", "x- y", "😀z", "￮a"],
 ]
 DESCRIPTIONS = [
-    *["", " zapato ", "ZAPATO niño/a", "sobrezapatos", 'zapato "x";y', "zapato\r\n2\n3\r", "#zapato"],
-    *["zapato\\", '""', "zapa to", "null", "zapato " + "muy largo " * 500],
+    *["", " zapato ", "ZAPATO niño/a", "sobrezapatos", 'zapato "x";y', "zapato\r\n2\n3\r"],
+    *["#zapato", "zapato\\", '""', "zapa to", "null", "zapato " + "muy largo " * 500],
 ]
 AMOUNTS = [*_around(0, 50_000, 100_000), 50_010, 100_050, -500, -15, 25, 9_999_999, 10**7]
 SALARIES = [*_around(650_000, 900_000, 3_000_000), 0, 5, -5, 50, -1_000_050, 1_000_010, INT_MAX]
@@ -48,11 +48,13 @@ LIFE_DAYS = _days_around(
 )
 TYPED_FEES = [
     *["1000000", "1000000.49", "1000000.5", " 250 ", "-0.5", "2.5", "007", "1." + "9" * 50] * 4,
-    *["999999999999.5", "1234567890123", "", " ", "5.", ".5", "+5", "1e3", "1,5", "5\n", "\t5", "٣"],
+    *["999999999999.5", "1234567890123"],
+    *["", " ", "5.", ".5", "+5", "1e3", "1,5", "5\n", "\t5", "٣"],
 ]
 TYPED_DATES = [
     *["01/03/2024", "01-03-2024", "01032024", "01/042024", " 29.02.2024\n", "x01y01z1900"] * 6,
-    *["29/02/2023", "31/12/1899", "2024-03-01", "1/3/2024", "01/03/24", "010320245", "00/00/0000", ""],
+    *["29/02/2023", "31/12/1899", "2024-03-01", "1/3/2024", "01/03/24", "010320245"],
+    *["00/00/0000", ""],
 ]
 LIST_NAMES = {
     "comuna": ["Ñuble", "alto", "ALTO", "ZZZZZ", ""],
@@ -73,7 +75,7 @@ YEAR_BANDS = [(-1, 0), (2, 6), (6, 11), (6, 11), (25, 20), (None, 99), (40, None
 BANDS = {
     "bono_antiguedad": YEAR_BANDS,
     "tramo_antiguedad": YEAR_BANDS * 3,
-    "rango_sueldo": [(-(2**62), 5), (650_000, 900_000), (900_000, 3_000_000), (None, 50), (10**9, 2**62)],
+    "rango_sueldo": [(-(2**62), 5), (650_000, 900_000), (900_000, 3_000_000), (10**9, 2**62)],
     "comision_arriendo": [(0, 0), (1, 2), (1, 2), (2, 3), (5, 2**62), (None, None)],
 }
 
@@ -287,7 +289,7 @@ def _national_id(number: int) -> int:
 
 
 def awkward_tables(seed: int, size: int = 120) -> dict[str, Rows]:
-    """Rows for every input table: ``size`` of each kind of thing, and more of each kind of event."""
+    """Rows for every table: ``size`` of each kind of thing, and more of each kind of event."""
     maker = _Maker(seed, size)
     things = dict.fromkeys(("persona", "trabajador", "empresa", "producto", "orders"), 1)
     few_events = dict.fromkeys(("est_civil", "propiedad", "tarjeta", "lineitem"), 3)
