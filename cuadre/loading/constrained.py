@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import total
-from cuadre.operators.constraints import REASON, Constraint, ForeignKey, screen
+from cuadre.operators.constraints import REASON, Constraint, ForeignKey, Listed, screen
 from cuadre.operators.rows import stack
 from cuadre.sources.code_lists import CodeLists
-from cuadre.sources.folders import Folder
 from cuadre.sources.versions import writer
 from cuadre.sources.warehouse import Warehouse
 
@@ -28,10 +27,10 @@ class LoadedTable(NamedTuple):
         return ForeignKey(f"unknown_{column}", column, self.rows.select(key))
 
 
-def listed(codes: CodeLists, **list_of_column: str) -> list[ForeignKey]:
+def listed(codes: CodeLists, **list_of_column: str) -> list[Listed]:
     """The constraints that each column holds a code of the list given for it."""
     return [
-        ForeignKey(f"unlisted_{column}", column, codes.lookup(list_name, column))
+        Listed(f"unlisted_{column}", codes.lookup(list_name, column))
         for column, list_name in list_of_column.items()
     ]
 
@@ -55,7 +54,6 @@ def load_table(
     writer(screened).partitionBy("outcome").parquet(path)
 
     def recreate(table_name: str, columns: str, subfolder: str) -> DataFrame:
-        Folder(warehouse.spark, path).make(subfolder)
         table = warehouse.catalog_table(table_name)
         table.recreate(columns, location=f"{path}/{subfolder}")
         return table.read()

@@ -15,14 +15,14 @@ from cuadre.loading.lines import (
     complete,
     parse_lines,
     refused,
-    within_fee_limit,
 )
 from cuadre.operators.constraints import REASON, ForeignKey, NotTaken, Unique, screen
 from cuadre.operators.rows import greatest_per_key, shared_keys
 from cuadre.operators.skew import join_dimension
-from cuadre.operators.staging import stage
+from cuadre.rules import within_fee_limit
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import ENGAGEMENT_KEY
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 TYPED_COLUMNS = """

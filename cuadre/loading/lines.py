@@ -13,9 +13,6 @@ from cuadre.operators.constraints import REASON, Check
 from cuadre.sources.schemas import INPUT_SCHEMAS
 from cuadre.sources.warehouse import Warehouse
 
-# The highest fee that an engagement may have.
-FEE_LIMIT = 1_000_000
-
 LINE_KEY = ("id_profesional", "cod_empresa", "start_date")
 # Of the lines for one key, the greatest in these columns is the latest.
 LINE_RECENCY = ("recibido", "linea")
@@ -41,13 +38,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def complete() -> Check:
+    """A line needs both ids, and a fee and two dates that could be read."""
     return Check("missing", all_present(*LINE_KEY, "fee", "end_date"))
 
 
-def within_fee_limit(fee: str) -> Check:
-    return Check("fee_limit", F.col(fee) <= FEE_LIMIT)
-
-
 def accepted(screened: DataFrame) -> DataFrame:
     """The lines that passed, without their original text."""
     return screened.where(F.isnull(REASON)).drop(REASON, *_ORIGINAL_TEXT)

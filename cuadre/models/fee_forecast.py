@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.money import total
-from cuadre.operators.staging import stage
 from cuadre.reports.consulting.engagements import with_sector
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 
 
 def monthly_history(engagements: DataFrame, companies: DataFrame, year: int) -> DataFrame:

@@ -17,9 +17,9 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import all_of, or_else
 from cuadre.models.store import model_path, save_model
 from cuadre.operators.skew import join_dimension
-from cuadre.operators.staging import stage
 from cuadre.reports.library.fines import returned_late
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 MODEL, HISTORY = "late_return_model", "late_return_history"

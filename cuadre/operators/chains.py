@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cuadre.operators.rows import stack
-from cuadre.operators.sizing import broadcast_limit
 from cuadre.operators.skew import join_dimension
-from cuadre.operators.staging import stage
+from cuadre.sources.sizing import broadcast_limit
+from cuadre.sources.staging import stage
 
 # How a chain ends: at a row without a link, at a link to an unknown row, or never.
 OK, BROKEN, CYCLE = "ok", "broken", "cycle"

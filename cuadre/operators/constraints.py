@@ -6,6 +6,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ from cuadre.operators.skew import hot_key_hashes, join_dimension
 
 REASON = "reason"
 
+_FOUND = "_found"
+
+
+class Constraint(Protocol):
+    def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Give a ``reason`` to those ``rows`` that have none yet and break this constraint.
+
+        ``source`` holds the same rows before any screening, and is cheaper to search for hot keys.
+        """
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -36,9 +47,22 @@ class ForeignKey:
     parents: DataFrame
 
     def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
-        marked = _mark_found(rows, self.parents.toDF(self.column), source)
-        orphaned = F.isnotnull(self.column) & F.isnull("_found")
-        return _refuse(marked, orphaned, self.name).drop("_found")
+        parents = _marked(self.parents.toDF(self.column))
+        marked = join_dimension(rows, parents, self.column, "left", sample_from=source)
+        return _refuse_orphans(marked, self.column, self.name)
+
+
+@dataclass(frozen=True, eq=False)
+class Listed:
+    """A foreign key to a code list, whose one column has the name of the column to check."""
+
+    name: str
+    codes: DataFrame
+
+    def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        (column,) = self.codes.columns
+        marked = rows.join(_marked(self.codes), column, "left")
+        return _refuse_orphans(marked, column, self.name)
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,8 +73,9 @@ class NotTaken:
     taken: DataFrame
 
     def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
-        marked = _mark_found(rows, self.taken, source)
-        return _refuse(marked, F.isnotnull("_found"), self.name).drop("_found")
+        key = self.taken.columns
+        marked = join_dimension(rows, _marked(self.taken), key, "left", sample_from=source)
+        return _refuse(marked, F.isnotnull(_FOUND), self.name).drop(_FOUND)
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,9 +99,6 @@ class Unique:
         return _refuse(rows, F.row_number().over(rivals) > 1, self.name)
 
 
-Constraint = Check | ForeignKey | NotTaken | Unique
-
-
 def screen(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Add ``reason``: the name of the first constraint that a row breaks, or else null."""
     screened = rows.withColumn(REASON, F.lit(None).cast("string"))
@@ -104,6 +126,9 @@ def _refuse(rows: DataFrame, broken: Column, reason: str) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(REASON, F.when(broken, reason)))
 
 
-def _mark_found(rows: DataFrame, keys: DataFrame, source: DataFrame) -> DataFrame:
-    found = keys.withColumn("_found", F.lit(True))
-    return join_dimension(rows, found, keys.columns, "left", sample_from=source)
+def _marked(keys: DataFrame) -> DataFrame:
+    return keys.withColumn(_FOUND, F.lit(True))
+
+
+def _refuse_orphans(marked: DataFrame, column: str, reason: str) -> DataFrame:
+    return _refuse(marked, F.isnotnull(column) & F.isnull(_FOUND), reason).drop(_FOUND)

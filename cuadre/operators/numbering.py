@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import ColumnOrName
 from cuadre.operators.layout import sort_evenly
-from cuadre.operators.staging import freeze
+from cuadre.sources.staging import freeze
 
 # monotonically_increasing_id() has the position in its low 33 bits and the partition above them.
 _POSITION_BITS = 33

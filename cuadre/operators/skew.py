@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.operators.sizing import fits_broadcast
+from cuadre.sources.sizing import fits_broadcast
 
 # A key is hot from about this many rows. The sample only steers the shuffle, never the result.
 HOT_KEY_ROWS = 10_000

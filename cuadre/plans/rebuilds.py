@@ -13,10 +13,9 @@ from cuadre.execution import run_together
 from cuadre.functions.columns import all_of, all_present
 from cuadre.functions.text import empty_as_null
 from cuadre.loading.constrained import listed, load_report, load_table
-from cuadre.loading.lines import within_fee_limit
 from cuadre.operators.constraints import Check, ForeignKey, Unique
 from cuadre.operators.statistics import exact_profile
-from cuadre.quality.values import customer_status, document_status
+from cuadre.rules import customer_status, document_status, within_fee_limit
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import ENGAGEMENT_KEY
@@ -53,7 +52,7 @@ def rebuild_consulting_schema(
     professionals = staff.rows.select("id_profesional").distinct()
     engagement_rules = [
         Check("missing", all_present("fin_asesoria", "honorario")),
-        within_fee_limit("honorario"),
+        within_fee_limit(),
         ForeignKey("unknown_id_profesional", "id_profesional", professionals),
         companies.parent_of("cod_empresa", key="cod_empresa"),
         Unique("duplicate", ENGAGEMENT_KEY, prefer=["honorario", "fin_asesoria"]),

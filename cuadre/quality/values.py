@@ -6,19 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cuadre import rules
 from cuadre.functions.columns import any_of
 from cuadre.functions.text import empty_as_null
-from cuadre.loading.lines import within_fee_limit
 from cuadre.operators.constraints import Check
 from cuadre.operators.rows import stack
 from cuadre.quality.integrity import key_text
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import ENGAGEMENT_KEY
 
-# Allowed statuses: active or blocked; issued, paid or credit note.
-CUSTOMER_STATUSES = ("A", "B")
-DOCUMENT_STATUSES = ("EM", "PA", "NC")
-
 REQUIRED_OF_CARD_HOLDERS = (
     "dvrun",
     "pnombre",
@@ -46,14 +42,6 @@ DECLARED_SIZES = {
 }
 
 
-def customer_status() -> Check:
-    return Check("customer_status", empty_as_null("estado").isin(*CUSTOMER_STATUSES))
-
-
-def document_status() -> Check:
-    return Check("document_status", empty_as_null("estado").isin(*DOCUMENT_STATUSES))
-
-
 def _is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StringType)
 
@@ -90,14 +78,12 @@ def find_rule_breaks(rows: DataFrame, key: Sequence[str], rule: Check, shown: st
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows with a status that is not allowed, too high a fee or dates out of order."""
     inputs = Inputs(spark, data_dir)
-    end_after_start = Check("end_after_start", F.col("fin_asesoria") >= F.col("inicio_asesoria"))
-    hired_after_birth = Check("hired_after_birth", F.col("fecing") >= F.col("fecnac"))
     audits = [
-        (inputs.people, ["numrun"], customer_status(), "estado"),
-        (inputs.sales, ["folio"], document_status(), "estado"),
-        (inputs.engagements, ENGAGEMENT_KEY, within_fee_limit("honorario"), "honorario"),
-        (inputs.engagements, ENGAGEMENT_KEY, end_after_start, "fin_asesoria"),
-        (inputs.staff, ["numrut"], hired_after_birth, "fecing"),
+        (inputs.people, ["numrun"], rules.customer_status(), "estado"),
+        (inputs.sales, ["folio"], rules.document_status(), "estado"),
+        (inputs.engagements, ENGAGEMENT_KEY, rules.within_fee_limit(), "honorario"),
+        (inputs.engagements, ENGAGEMENT_KEY, rules.end_after_start(), "fin_asesoria"),
+        (inputs.staff, ["numrut"], rules.hired_after_birth(), "fecing"),
     ]
     return stack(find_rule_breaks(*audit) for audit in audits)
 

@@ -12,9 +12,9 @@ from cuadre.functions.display import grouped_rut
 from cuadre.functions.money import percent_of, quotient, total, whole
 from cuadre.operators.intervals import running_periods
 from cuadre.operators.skew import join_dimension
-from cuadre.operators.staging import stage
 from cuadre.sources.catalog import as_shared_view
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 
 # Client tiers from lowest to highest, and the promotion that each is offered.
 TIERS = ("CLIENTE POCO CONCURRIDO", "CLIENTE", "CLIENTE PREMIUM")

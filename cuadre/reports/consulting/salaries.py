@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.dates import Period
 from cuadre.functions.money import raised_by
-from cuadre.operators.staging import stage
 from cuadre.reports.consulting.engagements import fees_by_professional
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 from cuadre.sources.tables import StoredTable
 from cuadre.sources.warehouse import Warehouse
 

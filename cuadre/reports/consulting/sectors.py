@@ -124,7 +124,7 @@ def count_sector_overlap(
         .groupBy("advised")
         .agg(F.count("*").alias("professionals"))
     )
-    listed = sectors.agg(F.collect_list("cod_sector").alias("advised"))
+    listed = codes.lines("sector", "code", "name").agg(F.collect_list("code").alias("advised"))
     # A combination that nobody advises keeps every pair in the result when there are no others.
     nobody = listed.withColumn("professionals", F.lit(0))
 

@@ -52,7 +52,7 @@ def count_staff_by_age(staff: DataFrame, codes: CodeLists, run_date: date) -> Da
     )
     headcounts = ["employees", "aged_to_40", "aged_over_40"]
     return (
-        codes.lookup("sucursal", "branch_id", name="branch", position="line_no")
+        codes.lines("sucursal", "branch_id", "branch")
         .join(counts, "branch_id", "left")
         .fillna(0, headcounts)
         .select("line_no", "branch_id", "branch", *headcounts)

@@ -1,7 +1,6 @@
 """Rents and occupancy by type of property."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,8 @@ def is_let(day: date) -> Column:
     return (F.col("fecini_arriendo") <= day) & open_after("fecter_arriendo", day)
 
 
-def _property_types(codes: CodeLists, position: str | None = None) -> DataFrame:
-    return codes.lookup("tipo_propiedad", "type_id", name="type_name", position=position)
+def _property_types(codes: CodeLists) -> DataFrame:
+    return codes.lookup("tipo_propiedad", "type_id", name="type_name")
 
 
 def mean_rents(properties: DataFrame, codes: CodeLists) -> DataFrame:
@@ -97,7 +96,7 @@ def count_occupancy(properties: DataFrame, codes: CodeLists, run_date: date) ->
         F.count("*").alias("properties"), F.count_if(is_let(run_date)).alias("properties_let")
     )
     return (
-        _property_types(codes, position="line_no")
+        codes.lines("tipo_propiedad", "type_id", "type_name")
         .join(counts, "type_id", "left")
         .fillna(0, ["properties", "properties_let"])
         .select(
@@ -117,11 +116,14 @@ def rental_occupancy(
 ) -> DataFrame:
     """Store the list of let properties and the occupancy of each type, and return the latter."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    reports = {"let_properties": list_let_properties, "rental_occupancy": count_occupancy}
+    properties, codes = inputs.properties, inputs.codes
 
-    def store(name: str) -> DataFrame:
-        rows = reports[name](inputs.properties, inputs.codes, run_date)
-        return warehouse.table(name).publish(rows)
+    def store_list() -> None:
+        warehouse.table("let_properties").publish(list_let_properties(properties, codes, run_date))
 
-    _, summary = run_together(spark, [partial(store, name) for name in reports])
-    return summary
+    def store_summary() -> DataFrame:
+        summary = count_occupancy(properties, codes, run_date)
+        return warehouse.table("rental_occupancy").publish(summary)
+
+    _, stored_summary = run_together(spark, [store_list, store_summary])
+    return stored_summary

@@ -9,9 +9,9 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.dates import Period
 from cuadre.operators.chains import follow_links, sum_upstream
-from cuadre.operators.staging import stage
 from cuadre.reports.consulting.engagements import fees_by_professional
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 
 
 def trace_supervisors(staff: DataFrame) -> DataFrame:

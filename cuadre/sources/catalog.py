@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.sources.folders import Folder
 from cuadre.sources.versions import SUCCESS_MARKER_OPTION, Versions, writer
 
 
@@ -40,11 +41,13 @@ class CatalogTable:
 
     def recreate(self, columns: str, *, location: str | None = None) -> None:
         """Drop the table and declare it again: empty, or over the files at ``location``."""
+        location = location or self.versions.next_path()
+        Folder(self.spark, location).make()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet"
             f" OPTIONS ('{SUCCESS_MARKER_OPTION}' 'true')"
-            f" LOCATION {sql_text(location or self.versions.next_path())}"
+            f" LOCATION {sql_text(location)}"
         )
 
     def create_from(self, rows: DataFrame) -> None:

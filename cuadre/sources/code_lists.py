@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.sizing import estimated_bytes
+from cuadre.sources.sizing import estimated_bytes
 
 # Code lists do not grow with the business. Up to this size they are sent to every executor,
 # because shuffling a large table on a code with a handful of values would use a handful of tasks.
@@ -11,42 +11,37 @@ MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 class CodeLists:
-    """Hands out each list as a lookup that joins by column name."""
+    """Hands out each list with one row per code. Arguments name the columns to return."""
 
     def __init__(self, rows: DataFrame) -> None:
-        small = estimated_bytes(rows) <= MAX_BROADCAST_BYTES
-        self._rows = F.broadcast(rows) if small else rows
+        self._rows = rows
+        self._small = estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
     def lookup(
-        self,
-        list_name: str,
-        code: str,
-        *,
-        name: str | None = None,
-        percent: str | None = None,
-        position: str | None = None,
+        self, list_name: str, code: str, *, name: str | None = None, percent: str | None = None
     ) -> DataFrame:
-        """One row per code of a list. The arguments name the columns to return.
-
-        ``position`` numbers the list's codes from 1 in ascending order.
-        """
-        columns = [F.col("codigo").alias(code)]
-        if name:
-            columns.append(F.col("nombre").alias(name))
-        if percent:
-            columns.append(F.col("porcentaje").alias(percent))
-        if position:
-            in_code_order = Window.partitionBy("tabla").orderBy("codigo")
-            columns.append(F.row_number().over(in_code_order).cast("bigint").alias(position))
-        return self._entries(list_name).select(*columns)
+        """A list to join other rows to, on the column ``code``."""
+        wanted = {"codigo": code, "nombre": name, "porcentaje": percent}
+        aliases = {column: alias for column, alias in wanted.items() if alias}
+        return self._for_join(list_name).select(*aliases).toDF(*aliases.values())
 
     def bands(self, list_name: str) -> DataFrame:
         """A list of bands: inclusive limits, a rate or a flat amount, and the days it is valid."""
         return (
-            self._entries(list_name)
+            self._for_join(list_name)
             .select("desde", "hasta", "porcentaje", "monto", "vig_desde", "vig_hasta")
             .toDF("low", "high", "band_percent", "band_amount", "valid_from", "valid_to")
         )
 
+    def lines(self, list_name: str, code: str, name: str) -> DataFrame:
+        """A list as the lines of a report, with a ``line_no`` from 1 in the order of the codes."""
+        line_no = F.row_number().over(Window.partitionBy("tabla").orderBy("codigo"))
+        numbered = self._entries(list_name).select(line_no.cast("bigint"), "codigo", "nombre")
+        return numbered.toDF("line_no", code, name)
+
     def _entries(self, list_name: str) -> DataFrame:
         return self._rows.where(F.col("tabla") == list_name)
+
+    def _for_join(self, list_name: str) -> DataFrame:
+        entries = self._entries(list_name)
+        return F.broadcast(entries) if self._small else entries

@@ -27,9 +27,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._location, name))
 
-    def make(self, name: str) -> None:
-        """Create a subfolder unless it exists."""
-        self._files.mkdirs(self._hadoop_path(self._location, name))
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._location)
 
     def mark(self, name: str) -> None:
         """Create an empty marker file unless it exists."""

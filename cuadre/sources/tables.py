@@ -1,11 +1,11 @@
 """Parquet tables that change whole or not at all."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from cuadre.operators.rows import stack
 from cuadre.sources.folders import Folder
 from cuadre.sources.versions import Versions, writer
 
@@ -78,7 +78,7 @@ class PartitionedTable(_VersionedTable):
                 paths = [f"{version}/{name}" for name in sorted(fresh)]
                 pieces.append(self._reader().option("basePath", version).parquet(*paths))
                 taken |= fresh
-        rows = stack(pieces) if pieces else self._reader().parquet(versions[0])
+        rows = reduce(DataFrame.union, pieces) if pieces else self._reader().parquet(versions[0])
         return rows.select(self.column, *rows.drop(self.column).columns)
 
     def publish(self, rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ from cuadre.functions.money import quotient, whole
 from cuadre.loading import lines
 from cuadre.operators.constraints import screen
 from cuadre.reports.consulting.engagements import fee_statistics, with_sector
+from cuadre.rules import within_fee_limit
 from cuadre.sources.tables import StoredTable
 from cuadre.streaming.job import StreamJob, first_arrivals
 from cuadre.streaming.keyed_table import KeyedTable
@@ -31,8 +32,7 @@ class LineIntake(StreamJob):
         return lines.LineStore(self.warehouse, self.name)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        rules = [lines.complete(), lines.within_fee_limit("fee")]
-        return screen(lines.parse_lines(arrivals), rules)
+        return screen(lines.parse_lines(arrivals), [lines.complete(), within_fee_limit("fee")])
 
     def store(self, changes: DataFrame, batch: str) -> None:
         self.tables.append(changes, batch)

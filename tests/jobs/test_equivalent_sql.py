@@ -4,8 +4,10 @@ import pytest
 
 from cuadre.equivalent_sql import equivalent_sql
 from cuadre.jobs import JOBS
+from cuadre.operators import skew
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
+from tests.support.session import NO_BROADCASTS, configured
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "CollectLimit")
@@ -19,3 +21,33 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(result, equivalent_sql(job), data_dir)
     plan = plan_of(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_duplicate_companies",
+        "check_loan_copies",
+        "cluster_loans",
+        "credit_increase_candidates",
+        "cross_sector_professionals",
+        "fees_above_company_mean",
+        "late_return_fines",
+        "load_with_constraints",
+        "monthly_fee_summary",
+        "product_families",
+        "rebuild_consulting_schema",
+        "student_fine_balance",
+        "substitute_in_stock",
+        "team_payroll",
+        "ticket_bonus_statement",
+        "upsert_engagements",
+    ],
+)
+def test_job_matches_its_sql_when_joins_are_salted(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    job = JOBS[name]
+    with configured(spark, NO_BROADCASTS):
+        assert_matches_sql(job(spark, awkward_data), equivalent_sql(job), awkward_data)
