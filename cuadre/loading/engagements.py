@@ -17,8 +17,8 @@ from cuadre.loading.lines import (
     refused,
 )
 from cuadre.operators.constraints import REASON, ForeignKey, NotTaken, Unique, screen
-from cuadre.operators.rows import greatest_per_key, shared_keys
-from cuadre.operators.skew import join_dimension
+from cuadre.operators.rows import greatest_per_key
+from cuadre.operators.skew import join_dimension, shared_keys
 from cuadre.rules import within_fee_limit
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import ENGAGEMENT_KEY
@@ -67,7 +67,7 @@ def screen_new_engagements(
             within_fee_limit("fee"),
             ForeignKey("no_professional", "id_profesional", professionals),
             ForeignKey("no_company", "cod_empresa", companies.select("cod_empresa")),
-            NotTaken("duplicate", shared_keys(stored_keys, lines, LINE_KEY)),
+            NotTaken("duplicate", shared_keys(stored_keys, lines.select(*LINE_KEY).distinct())),
             Unique("duplicate", LINE_KEY, prefer=["linea"]),
         ],
     )
@@ -108,8 +108,9 @@ def merge_engagements(engagements: DataFrame, corrections: DataFrame) -> DataFra
     ``corrections`` must have one row per key. ``change_kind`` tells what happened to each row.
     """
     key = list(ENGAGEMENT_KEY)
-    kept = join_dimension(engagements, corrections.select(*key), key, "left_anti")
-    updated = shared_keys(engagements, corrections, key).withColumn("change_kind", F.lit("updated"))
+    corrected = corrections.select(key)
+    kept = join_dimension(engagements, corrected, key, "left_anti")
+    updated = shared_keys(engagements, corrected).withColumn("change_kind", F.lit("updated"))
     changed = corrections.join(updated, key, "left").fillna({"change_kind": "inserted"})
     merged = kept.withColumn("change_kind", F.lit("kept")).unionByName(changed)
     return merged.select(*corrections.columns, "change_kind")

@@ -45,13 +45,3 @@ def greatest_per_key(
         aggregates.append(F.count("*").alias(count_as))
     columns = [name if name in keys else f"_greatest.{name}" for name in rows.columns]
     return rows.groupBy(*keys).agg(*aggregates).select(*columns, *filter(None, [count_as]))
-
-
-def shared_keys(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``table`` that ``other`` has too.
-
-    Unlike ``intersect``, this removes repeats before it joins. If ``other`` is small enough to
-    broadcast, Spark moves the join down to the scan and ``table`` is hardly shuffled at all.
-    """
-    wanted = other.select(*keys).distinct()
-    return table.select(*keys).distinct().join(wanted, list(keys), "left_semi")

@@ -45,20 +45,26 @@ def join_dimension(
 ) -> DataFrame:
     """Equi-join ``facts`` to a table with few rows per key, spreading out the facts' hot keys.
 
-    Spark broadcasts a side that is within its size limit. Otherwise both sides are shuffled, and
-    the hot keys are salted. ``sample_from`` names a cheaper table in which to look for them,
-    usually the one that ``facts`` derives from.
+    A dimension within the session's broadcast limit is broadcast, so the facts stay where they are.
+    Otherwise both sides are shuffled and the hot keys are salted. ``sample_from`` is a cheaper
+    table in which to look for them, usually the one that ``facts`` derives from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted dimension")
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(dimension):
-        hot = hot_key_hashes(facts if sample_from is None else sample_from, keys)
-        if hot:
-            return _salted_join(facts, dimension, keys, how, hot)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    hot = hot_key_hashes(facts if sample_from is None else sample_from, keys)
+    if hot:
+        return _salted_join(facts, dimension, keys, how, hot)
     return facts.join(dimension, keys, how)
 
 
+def shared_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the distinct ``keys`` that occur in ``facts``: an intersect that minds hot keys."""
+    return join_dimension(facts.select(keys.columns), keys, keys.columns, "left_semi").distinct()
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: list[int]
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH line AS (
-    SELECT numrut, folio, numrut || '-' || dvrut AS rut,
+    SELECT numrut, folio, band.porcentaje AS rate, numrut || '-' || dvrut AS rut,
         array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(
             concat_ws(' ', worker.nombre, appaterno, apmaterno),
             '[\pL\pN]+|[^\pL\pN]+')], '') AS name,
@@ -18,7 +18,7 @@ WITH line AS (
         AND date_sub('year', fecing, DATE '2025-07-15') BETWEEN band.desde AND band.hasta
     WHERE insurer.porcentaje > 4 AND fecnac > DATE '1975-07-15'
 )
-SELECT 90 + 10 * row_number() OVER (ORDER BY numrut, folio, pay_with_tenure) AS num,
-    * EXCLUDE (numrut, folio)
+SELECT 90 + 10 * row_number() OVER (ORDER BY numrut, folio, rate NULLS FIRST) AS num,
+    * EXCLUDE (numrut, folio, rate)
 FROM line
 ORDER BY amount DESC, name, num

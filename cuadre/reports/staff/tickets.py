@@ -10,7 +10,7 @@ from cuadre.functions.columns import or_else
 from cuadre.functions.dates import whole_years
 from cuadre.functions.display import aligned_pesos, aligned_rut, plain_rut, signed_pesos
 from cuadre.functions.money import percent_of, raised_by, total, whole
-from cuadre.functions.text import empty_as_null, full_name
+from cuadre.functions.text import empty_as_null, full_name, joined, title_case
 from cuadre.operators.bands import join_bands
 from cuadre.operators.numbering import number_rows
 from cuadre.operators.skew import join_dimension
@@ -94,6 +94,36 @@ def cashier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_cashier_sales(inputs.tickets, inputs.staff, inputs.codes)
 
 
+def _covered_workers(staff: DataFrame, codes: CodeLists, run_date: date) -> DataFrame:
+    costly_plans = codes.lookup("isapre", "cod_isapre", percent="deduction").where(
+        F.col("deduction") > HEALTH_DEDUCTION_ABOVE
+    )
+    return (
+        staff.where(whole_years("fecnac", run_date) < AGE_BELOW)
+        .join(costly_plans, "cod_isapre", "left_semi")
+        .select(
+            "numrut",
+            "dvrut",
+            joined("nombre", "appaterno", "apmaterno").alias("name"),
+            F.col("sueldo").cast("bigint").alias("salary"),
+            "direccion",
+            "cod_isapre",
+            whole_years("fecing", run_date).alias("tenure"),
+        )
+    )
+
+
+def _with_tickets(workers: DataFrame, tickets: DataFrame) -> DataFrame:
+    """A left join from workers to their tickets that spreads a busy seller over many tasks.
+
+    Giving each worker without sales one blank ticket makes it an inner join from the tickets.
+    """
+    sold = tickets.select(F.col("numrut_t").alias("numrut"), "folio", "total")
+    idle = workers.select("numrut").join(sold.select("numrut").distinct(), "numrut", "left_anti")
+    sold_or_blank = sold.unionByName(idle, allowMissingColumns=True)
+    return join_dimension(sold_or_blank, workers, "numrut", sample_from=sold)
+
+
 def simulate_bonuses(
     staff: DataFrame, tickets: DataFrame, codes: CodeLists, run_date: date
 ) -> DataFrame:
@@ -101,45 +131,26 @@ def simulate_bonuses(
 
     A worker without tickets or without a band still gets a line.
     """
-    costly_plans = codes.lookup(
-        "isapre", "cod_isapre", name="health_plan", percent="deduction"
-    ).where(F.col("deduction") > HEALTH_DEDUCTION_ABOVE)
-    covered = (
-        staff.where(whole_years("fecnac", run_date) < AGE_BELOW)
-        .join(costly_plans, "cod_isapre")
-        .withColumn("tenure", whole_years("fecing", run_date))
-    )
-    workers = join_bands(covered, codes.bands("bono_antiguedad"), "tenure", "left").select(
-        "numrut",
-        plain_rut("numrut", "dvrut").alias("rut"),
-        full_name("nombre", "appaterno", "apmaterno").alias("name"),
-        F.col("sueldo").cast("bigint").alias("salary"),
-        or_else(empty_as_null("direccion"), NO_INFO).alias("address"),
-        "health_plan",
-        raised_by("sueldo", or_else("band_percent", 0)).alias("pay_with_tenure"),
-    )
-
-    # A left join from workers to tickets could not split a busy seller's tickets over tasks.
-    # Giving everyone else one blank ticket turns it into an inner join, which can.
-    sold = tickets.select(F.col("numrut_t").alias("numrut"), "folio", "total")
-    idle = staff.select("numrut").join(sold.select("numrut").distinct(), "numrut", "left_anti")
-    sold_or_blank = sold.unionByName(idle, allowMissingColumns=True)
-    lines = join_dimension(sold_or_blank, workers, "numrut", sample_from=sold)
-
+    sales = _with_tickets(_covered_workers(staff, codes, run_date), tickets)
+    lines = join_bands(sales, codes.bands("bono_antiguedad"), "tenure", "left")
+    order = ["numrut", "folio", "band_percent"]
     bonus = ticket_bonus(F.col("total"))
-    order = ["numrut", "folio", "pay_with_tenure"]
-    return number_rows(lines, "num", order, start=100, step=10).select(
-        "num",
-        "rut",
-        "name",
-        "salary",
-        or_else(F.col("folio").cast("string"), NO_INFO).alias("ticket"),
-        "address",
-        "health_plan",
-        or_else("total", 0).cast("bigint").alias("amount"),
-        bonus.alias("bonus"),
-        (F.col("salary") + bonus).alias("pay_with_bonus"),
-        "pay_with_tenure",
+    return (
+        number_rows(lines.select(*sales.columns, "band_percent"), "num", order, start=100, step=10)
+        .join(codes.lookup("isapre", "cod_isapre", name="health_plan"), "cod_isapre")
+        .select(
+            "num",
+            plain_rut("numrut", "dvrut").alias("rut"),
+            title_case("name").alias("name"),
+            "salary",
+            or_else(F.col("folio").cast("string"), NO_INFO).alias("ticket"),
+            or_else(empty_as_null("direccion"), NO_INFO).alias("address"),
+            "health_plan",
+            or_else("total", 0).cast("bigint").alias("amount"),
+            bonus.alias("bonus"),
+            (F.col("salary") + bonus).alias("pay_with_bonus"),
+            raised_by("salary", or_else("band_percent", 0)).alias("pay_with_tenure"),
+        )
     )
 
 

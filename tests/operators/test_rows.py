@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cuadre.operators.rows import greatest_per_key, shared_keys, small_table, update_where
+from cuadre.operators.rows import greatest_per_key, small_table, update_where
 from tests.support.compare import rows_of
 
 
@@ -15,9 +15,3 @@ def test_the_greatest_row_is_kept_whole(spark):
     rows = small_table(spark, records, "note string, key int, rank int")
     kept = greatest_per_key(rows, ["key"], ["rank"], count_as="n").orderBy("key")
     assert rows_of(kept) == [("b", 1, -5, 4), (None, 2, None, 1)]
-
-
-def test_shared_keys_are_distinct_and_never_null(spark):
-    table = small_table(spark, [(1,), (1,), (2,), (None,)], "key int")
-    other = small_table(spark, [(1,), (1,), (3,), (None,)], "key int")
-    assert rows_of(shared_keys(table, other, ["key"])) == [(1,)]

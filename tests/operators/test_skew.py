@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.operators.layout import sort_evenly
-from cuadre.operators.skew import hot_key_hashes, join_dimension
-from tests.support.compare import bag
+from cuadre.operators.rows import small_table
+from cuadre.operators.skew import hot_key_hashes, join_dimension, shared_keys
+from tests.support.compare import bag, rows_of
 from tests.support.plans import largest_share, plan_of
 
 
@@ -43,6 +44,11 @@ def test_joins_that_keep_unmatched_dimension_rows_are_refused(skewed, dimension)
         join_dimension(skewed, dimension, "key", "full")
 
 
+def test_shared_keys_are_distinct_and_never_null(spark, as_on_a_cluster, skewed):
+    keys = small_table(spark, [(7,), (5000,), (None,)], "key bigint")
+    assert rows_of(shared_keys(skewed, keys)) == [(7,)]
+
+
 def test_an_even_sort_splits_equal_values(as_on_a_cluster, skewed):
     ordered = sort_evenly(skewed.select("key").fillna(-1), [F.desc("key")])
     keys = [row.key for row in ordered.collect()]

@@ -22,6 +22,9 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Small memory pages and shared generated code make the many tiny jobs start faster.
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cuadre-tests-"),
             "spark.ui.showConsoleProgress": "false",
