@@ -1,4 +1,4 @@
-"""The command line. A request is checked in full before Spark is started."""
+"""The command line. Names and parameters are read before Spark is started."""
 
 import argparse
 import inspect

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.money import total
+from cuadre.parameters import require
 from cuadre.reports.consulting.engagements import with_sector
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
@@ -90,8 +91,7 @@ def sector_fee_forecast(
     spark: SparkSession, data_dir: str, *, months: int = 6, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Forecast each sector's fees for the first months of this year from all earlier years."""
-    if months < 1:
-        raise ValueError(f"months must be at least 1, not {months}")
+    require(months >= 1, "months must be at least 1")
     inputs = Inputs(spark, data_dir)
     history = stage(monthly_history(inputs.engagements, inputs.companies, run_date.year))
     return extend_trends(history, seasonal_factors(history), run_date.year, months)

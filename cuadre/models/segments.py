@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import clamped
 from cuadre.operators.rows import small_table
+from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -84,6 +85,7 @@ def customer_segments(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store customer segments, and give every customer theirs."""
+    require(segments >= 2, "segments must be at least 2")
     points = customer_points(Inputs(spark, data_dir).people)
     table = Warehouse(spark, output_dir).table("segment_model")
     return assign_segments(points, table.publish(learn_segments(points, segments, seed)))

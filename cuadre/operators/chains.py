@@ -7,7 +7,7 @@ per node, finished rows drop out of the loop, and each pass is written to the ch
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.rows import stack
@@ -22,6 +22,9 @@ OK, BROKEN, CYCLE = "ok", "broken", "cycle"
 _BROADCAST_JUMPS = 7
 _BYTES_PER_NODE = 32
 
+# A walk has visited steps + 1 nodes, from its own to `last`, and goes on at `ahead`.
+_PROGRESS = ("last", "ahead", "lowest", "steps", "ending")
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``link`` from every unique ``node`` to the end of its chain.
@@ -34,7 +37,6 @@ def follow_links(links: DataFrame) -> DataFrame:
     * ``steps``: the links followed to ``last``, null for a cycle;
     * ``unknown``: the value that a broken chain ends on.
     """
-    # A walk has visited steps + 1 nodes, from `node` to `last`, and goes on at `ahead`.
     walks = links.withColumns(
         {
             "last": F.col("node"),
@@ -44,27 +46,13 @@ def follow_links(links: DataFrame) -> DataFrame:
             "ending": F.when(F.isnull("link"), OK),
         }
     )
-    unfinished, extended = F.isnull("ending"), _extended_walk()
-    remaining = walks.where(unfinished).count()
-    finished = [walks.where(~unfinished)]
-    while remaining:
-        walks = walks.where(unfinished)
-        progress = F.struct("last", "ahead", "lowest", "steps", "ending").alias("then")
-        known = stack([*finished, walks]).select(F.col("node").alias("_at"), progress)
-        if _fit_broadcast(walks, remaining):
-            # At most one row per unfinished walk, and later jumps land on no other rows.
-            wanted = F.broadcast(walks.select(F.col("ahead").alias("_at")))
-            known = F.broadcast(known.join(wanted, "_at", "left_semi"))
-            onward = F.when(unfinished, F.col("ahead")) == F.col("_at")
-            for _ in range(_BROADCAST_JUMPS):
-                walks = walks.join(known, onward, "left").select(*links.columns, *extended)
-        else:
-            walks = join_dimension(walks.withColumn("_at", F.col("ahead")), known, "_at", "left")
-            walks = walks.select(*links.columns, *extended)
-        walks, remaining = _stage_and_count(walks, unfinished)
+    unfinished, finished = F.isnull("ending"), []
+    while remaining := walks.where(unfinished).count():
+        every_walk = stack([*finished, walks])
         finished.append(walks.where(~unfinished))
+        walks = stage(_extend_walks(walks.where(unfinished), remaining, every_walk))
 
-    return stack(finished).select(
+    return stack([*finished, walks]).select(
         *links.columns,
         "ending",
         "last",
@@ -73,7 +61,24 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def _extended_walk() -> list[Column]:
+def _extend_walks(walks: DataFrame, count: int, every_walk: DataFrame) -> DataFrame:
+    """One pass over ``count`` unfinished walks."""
+    known = every_walk.select(F.col("node").alias("_at"), F.struct(*_PROGRESS).alias("then"))
+    extended = [*walks.drop(*_PROGRESS).columns, *_joined_progress()]
+    if not _fit_broadcast(walks, count):
+        onward = walks.withColumn("_at", F.col("ahead"))
+        return join_dimension(onward, known, "_at", "left").select(extended)
+
+    # At most one row per unfinished walk is needed, and later jumps land on no other rows.
+    wanted = F.broadcast(walks.select(F.col("ahead").alias("_at")))
+    known = F.broadcast(known.join(wanted, "_at", "left_semi"))
+    goes_on = F.when(F.isnull("ending"), F.col("ahead")) == F.col("_at")
+    for _ in range(_BROADCAST_JUMPS):
+        walks = walks.join(known, goes_on, "left").select(extended)
+    return walks
+
+
+def _joined_progress() -> list[Column]:
     """A walk followed by ``then``, the walk that starts where it goes on (null if none does).
 
     If both have the same lowest node, that node was visited twice. They have then covered the
@@ -118,48 +123,43 @@ def sum_upstream(links: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _sum_subtrees(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Subtree sums in a forest.
+    """Subtree sums in a forest. What a settled node receives later is added at the end."""
+    climbing, settled = F.isnotnull("link"), []
+    while remaining := forest.where(climbing).count():
+        settled.append(forest.where(~climbing))
+        forest = stage(_hand_up(forest.where(climbing), remaining, measures))
+    return stack([*settled, forest]).groupBy("node").agg(*_sums(measures))
+
+
+def _hand_up(nodes: DataFrame, count: int, measures: Sequence[str]) -> DataFrame:
+    """One pass over ``count`` nodes that still have a link.
 
-    Before a pass, ``link`` is the ancestor n levels up and the measures cover the n levels from the
+    Before it, ``link`` is the ancestor n levels up and the measures cover the n levels from the
     node down. A node hands its measures to the ancestors n, 2n, ... levels up, which multiplies n.
     """
-    sums = [F.sum(measure).alias(measure) for measure in measures]
-    climbing = F.isnotnull("link")
-    remaining = forest.where(climbing).count()
-    settled = [forest.where(~climbing)]
-    while remaining:
-        forest = forest.where(climbing)
-        above = forest.select(F.col("node").alias("link"), F.col("link").alias("_beyond"))
-        forest = forest.withColumn("_receivers", F.array("node"))
-        jumped = [
-            "node",
-            F.col("_beyond").alias("link"),
-            F.concat("_receivers", F.array("link")).alias("_receivers"),
-            *measures,
-        ]
-        if _fit_broadcast(forest, remaining):
-            above = F.broadcast(above)
-            for _ in range(_BROADCAST_JUMPS):
-                forest = forest.join(above, "link", "left").select(*jumped)
-        else:
-            forest = join_dimension(forest, above, "link", "left").select(*jumped)
-        handed_up = (
-            forest.select(F.posexplode("_receivers").alias("_level", "node"), "link", *measures)
-            .where(F.isnotnull("node"))
-            .groupBy("node")
-            .agg(F.max(F.when(F.col("_level") == 0, F.col("link"))).alias("link"), *sums)
-        )
-        forest, remaining = _stage_and_count(handed_up, climbing)
-        settled.append(forest.where(~climbing))
-    return stack(settled).groupBy("node").agg(*sums)
+    above = nodes.select(F.col("node").alias("link"), F.col("link").alias("_beyond"))
+    receivers = F.concat("_receivers", F.array("link")).alias("_receivers")
+    jumped = [receivers, F.col("_beyond").alias("link"), *measures]
+    nodes = nodes.withColumn("_receivers", F.array("node"))
+    if _fit_broadcast(nodes, count):
+        above = F.broadcast(above)
+        for _ in range(_BROADCAST_JUMPS):
+            nodes = nodes.join(above, "link", "left").select(jumped)
+    else:
+        nodes = join_dimension(nodes, above, "link", "left").select(jumped)
+
+    own_link = F.max(F.when(F.col("_level") == 0, F.col("link")))
+    return (
+        nodes.select(F.posexplode("_receivers").alias("_level", "node"), "link", *measures)
+        .where(F.isnotnull("node"))
+        .groupBy("node")
+        .agg(own_link.alias("link"), *_sums(measures))
+    )
 
 
-def _fit_broadcast(nodes: DataFrame, count: int) -> bool:
-    return count * _BYTES_PER_NODE <= broadcast_limit(nodes.sparkSession)
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in measures]
 
 
-def _stage_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Stage ``rows`` and count those that meet ``condition`` in the same job."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.count_if(condition).alias("count")))
-    return staged, observation.get["count"]
+def _fit_broadcast(nodes: DataFrame, count: int) -> bool:
+    return count * _BYTES_PER_NODE <= broadcast_limit(nodes.sparkSession)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import ColumnOrName
 from cuadre.operators.layout import sort_evenly
+from cuadre.parameters import require
 from cuadre.sources.staging import freeze
 
 # monotonically_increasing_id() has the position in its low 33 bits and the partition above them.
@@ -24,8 +25,7 @@ def number_rows(
     it; only these sizes leave the executors. Tied rows get consecutive numbers, and the result
     keeps its order.
     """
-    if step == 0:
-        raise ValueError("step must not be 0")
+    require(step != 0, "step must not be 0")
     placed = freeze(sort_evenly(rows, order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import all_of
 from cuadre.functions.money import total
 from cuadre.operators.rows import small_table, stack
+from cuadre.parameters import require
 
 # 2^14 HyperLogLog registers: a standard error of about 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
 
+# A smaller share would need more counters than a frequent-items sketch may have.
+_LEAST_SHARE = Decimal("0.0001")
+
 # Sketches are merged in this many groups first, so no task merges one from every input file.
 _MERGE_GROUPS = 512
 
@@ -110,6 +114,7 @@ def heavy_values(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
     A frequent-items sketch with k counters is off by at most 3.5/k of the non-null rows, which are
     returned as ``column_rows``. It is sized for an error of a tenth of ``share``.
     """
+    require(_LEAST_SHARE <= share <= 1, f"share must be from {_LEAST_SHARE} to 1")
     counters, reported = ceil(35 / share), ceil(2 / share)
     sketches = _in_merge_groups(
         rows.where(F.isnotnull(column)),

@@ -14,7 +14,12 @@ Job = Callable[..., DataFrame]
 
 
 class ParameterError(ValueError):
-    """A job or parameter is unknown, or a value cannot be read."""
+    """A job or parameter is unknown, or a value is unreadable or out of range."""
+
+
+def require(holds: bool, complaint: str) -> None:
+    if not holds:
+        raise ParameterError(complaint)
 
 
 def read_whole_number(value: int | str) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
+from cuadre.parameters import require
 from cuadre.reports.consulting import fees, salaries, sectors
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -61,7 +62,9 @@ def run_stages(
 ) -> list[str]:
     """Run the unfinished stages, up to the one that writes ``stop_after``; name those that ran."""
     if stop_after is not None:
-        stages = stages[: [stage.table for stage in stages].index(stop_after) + 1]
+        tables = [stage.table for stage in stages]
+        require(stop_after in tables, f"unknown stage {stop_after!r}; choose from {tables}")
+        stages = stages[: tables.index(stop_after) + 1]
     ran = []
     for stage in stages:
         table = warehouse.table(stage.table)

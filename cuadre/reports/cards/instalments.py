@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import clamped
 from cuadre.functions.dates import month_start
+from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -17,8 +18,7 @@ def split_into_instalments(cards: DataFrame, instalments: int, run_date: date) -
 
     A pay day that a month does not have moves to the nearest day that it has.
     """
-    if instalments < 1:
-        raise ValueError(f"instalments must be at least 1, not {instalments}")
+    require(instalments >= 1, "instalments must be at least 1")
     number = F.col("instalment_no")
     debt = F.col("cupo_compra") - F.col("cupo_disp_compra")
     share = F.call_function("div", debt, F.lit(instalments))

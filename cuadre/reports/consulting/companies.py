@@ -12,6 +12,7 @@ from cuadre.functions.display import grouped_rut
 from cuadre.functions.money import percent_of, quotient, total, whole
 from cuadre.operators.intervals import running_periods
 from cuadre.operators.skew import join_dimension
+from cuadre.parameters import require
 from cuadre.sources.catalog import as_shared_view
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
@@ -96,8 +97,7 @@ def follow_tiers(
     companies: DataFrame, engagements: DataFrame, first_year: int, last_year: int
 ) -> DataFrame:
     """Every company's tier in each of the years, beside its tier of the year before."""
-    if first_year > last_year:
-        raise ValueError(f"the first year, {first_year}, lies after the last, {last_year}")
+    require(first_year <= last_year, f"first_year must not be after {last_year}")
     years = [Period.year(year) for year in range(first_year - 1, last_year + 1)]
     counts = (
         engagements.where(Period(years[0].start, years[-1].end).contains("fin_asesoria"))

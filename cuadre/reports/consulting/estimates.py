@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import month_of
 from cuadre.functions.money import total, whole
 from cuadre.operators.statistics import SKETCH_PRECISION
+from cuadre.parameters import require
 from cuadre.reports.consulting.engagements import with_sector
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -98,8 +99,7 @@ def sampled_fee_statistics(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a random sample of the engagements, and estimate each year's totals from it."""
-    if not 0 < percent <= 100:
-        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    require(0 < percent <= 100, "percent must be above 0 and at most 100")
     sample = Inputs(spark, data_dir).engagements.sample(fraction=float(percent) / 100, seed=seed)
     stored = Warehouse(spark, output_dir).table("engagement_sample").publish(sample)
     return extrapolate_sample(stored, percent)

@@ -58,13 +58,13 @@ def charge_fines(
 def list_fines(
     loans: DataFrame, people: DataFrame, products: DataFrame, codes: CodeLists, due: Period
 ) -> DataFrame:
-    """One fine per record of a late return, for students of listed courses, latest return first."""
+    """One fine per record of a late return, for students of listed courses."""
     late = loans.where(due.contains("fecha_termino") & returned_late()).withColumn(
         "days_late", F.datediff("fecha_entrega", "fecha_termino")
     )
     students = people.select("numrun", "carreraid", "pnombre", "appaterno", "apmaterno")
-    fines = charge_fines(late, students, products, codes).where(F.isnotnull("course"))
-    return sort_evenly(fines, [F.desc("fecha_entrega"), "prestamoid"]).select(
+    fines = charge_fines(late, students, products, codes)
+    return fines.where(F.isnotnull("course")).select(
         F.col("prestamoid").alias("loan_id"),
         full_name("pnombre", "appaterno", "apmaterno").alias("student"),
         "course",
@@ -85,7 +85,7 @@ def late_return_fines(
     """Publish a view of the fines for books that were due two years ago and came back late."""
     inputs, due = Inputs(spark, data_dir), Period.year(run_date.year - 2)
     fines = list_fines(inputs.loans, inputs.people, inputs.products, inputs.codes, due)
-    return as_view("late_return_fines", fines)
+    return sort_evenly(as_view("late_return_fines", fines), [F.desc("return_date"), "loan_id"])
 
 
 def late_return_fines_display(

@@ -45,6 +45,9 @@ def test_stream_takes_what_is_in_the_inbox(cuadre, tmp_path, capsys):
         (["run", "nonsense"], "invalid choice"),
         (["run", "assign_sequence", "--set", "step"], "not NAME=VALUE"),
         (["run", "assign_sequence", "--set", "step=two"], "step: 'two' is not a whole number"),
+        (["run", "card_instalment_schedule", "--set", "instalments=0"], "at least 1"),
+        (["run", "approx_heavy_keys", "--set", "share=0"], "share must be"),
+        (["run", "consulting_close", "--set", "restart_after=lunch"], "unknown stage"),
         (["reports", "dedupe_loans"], "unknown reports"),
     ],
 )
