@@ -66,51 +66,66 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_missing_values(Inputs(spark, data_dir).people, "numrun", REQUIRED_OF_CARD_HOLDERS)
 
 
-def find_rule_breaks(rows: DataFrame, key: Sequence[str], rule: Check, shown: str) -> DataFrame:
-    """The rows for which the rule is false, each with the value of the column ``shown``."""
-    return rows.where(~rule.holds).select(
-        F.lit(rule.name).alias("rule_name"),
-        key_text(key).alias("row_key"),
-        F.col(shown).cast("string").alias("bad_value"),
+def _findings(rows: DataFrame, findings: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """One scan that gives, for each (condition, struct), the struct's fields where it holds."""
+    found = F.array(*[F.when(condition, finding) for condition, finding in findings])
+    return (
+        rows.where(any_of(condition for condition, _ in findings))
+        .select(F.explode(found).alias("finding"))
+        .where(F.isnotnull("finding"))
+        .select("finding.*")
     )
 
 
+def find_rule_breaks(rows: DataFrame, key: Sequence[str], **rule_for_column: Check) -> DataFrame:
+    """One row per row and rule that it breaks, with the value of the rule's column."""
+
+    def finding(column: str, rule: Check) -> tuple[Column, Column]:
+        return ~rule.holds, F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            key_text(key).alias("row_key"),
+            F.col(column).cast("string").alias("bad_value"),
+        )
+
+    return _findings(rows, [finding(column, rule) for column, rule in rule_for_column.items()])
+
+
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows with a status that is not allowed, too high a fee or dates out of order."""
     inputs = Inputs(spark, data_dir)
-    audits = [
-        (inputs.people, ["numrun"], rules.customer_status(), "estado"),
-        (inputs.sales, ["folio"], rules.document_status(), "estado"),
-        (inputs.engagements, ENGAGEMENT_KEY, rules.within_fee_limit(), "honorario"),
-        (inputs.engagements, ENGAGEMENT_KEY, rules.end_after_start(), "fin_asesoria"),
-        (inputs.staff, ["numrut"], rules.hired_after_birth(), "fecing"),
-    ]
-    return stack(find_rule_breaks(*audit) for audit in audits)
+    return stack(
+        [
+            find_rule_breaks(inputs.people, ["numrun"], estado=rules.customer_status()),
+            find_rule_breaks(inputs.sales, ["folio"], estado=rules.document_status()),
+            find_rule_breaks(inputs.staff, ["numrut"], fecing=rules.hired_after_birth()),
+            find_rule_breaks(
+                inputs.engagements,
+                ENGAGEMENT_KEY,
+                honorario=rules.within_fee_limit(),
+                fin_asesoria=rules.end_after_start(),
+            ),
+        ]
+    )
 
 
 def find_oversized(rows: DataFrame, row_id: str, limits: Mapping[str, int]) -> DataFrame:
     """The values with more UTF-8 bytes, or more digits, than their column's limit."""
 
-    def size(name: str) -> Column:
-        if _is_text(rows, name):
-            return F.octet_length(name)
-        return F.length(F.ltrim(F.col(name).cast("string"), F.lit("-")))
-
-    sizes = {name: size(name) for name in limits}
-    measured = [
-        F.struct(
-            F.lit(name).alias("column_name"),
+    def finding(column: str, limit: int) -> tuple[Column, Column]:
+        if _is_text(rows, column):
+            size = F.octet_length(column)
+            too_large = size > limit
+        else:
+            size = F.length(F.ltrim(F.col(column).cast("string"), F.lit("-")))
+            too_large = ~F.col(column).between(1 - 10**limit, 10**limit - 1)
+        return too_large, F.struct(
+            F.lit(column).alias("column_name"),
             F.col(row_id).alias("row_id"),
-            sizes[name].alias("actual_size"),
+            size.alias("actual_size"),
             F.lit(limit).alias("declared_size"),
         )
-        for name, limit in limits.items()
-    ]
-    return (
-        rows.where(any_of(sizes[name] > limit for name, limit in limits.items()))
-        .select(F.inline(F.array(*measured)))
-        .where(F.col("actual_size") > F.col("declared_size"))
-    )
+
+    return _findings(rows, [finding(column, limit) for column, limit in limits.items()])
 
 
 def check_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,18 +155,25 @@ def company_peak_load(
 def rank_professionals(engagements: DataFrame, period: Period, places: int) -> DataFrame:
     """The best earners at each company; ties go to the lower id.
 
-    The ranking is the only window, so Spark trims each task's rows to ``places`` per company before
-    the shuffle. A second window for the company total would gather a company's rows in one task.
+    Each company's total is ranked along with its professionals, ahead of them. That takes one scan,
+    and lets Spark trim every task to the leading rows of each company before it shuffles them.
     """
-    ending = engagements.where(period.contains("fin_asesoria"))
-    company_fees = ending.groupBy("cod_empresa").agg(total("honorario").alias("company_fees"))
-    best_first = Window.partitionBy("cod_empresa").orderBy(F.desc("fees"), "id_profesional")
+    company = Window.partitionBy("cod_empresa")
+    total_first = company.orderBy(F.desc("is_total"), F.desc("fees"), "id_profesional")
+    both = ["cod_empresa", "id_profesional"]
     return (
-        ending.groupBy("cod_empresa", "id_profesional")
-        .agg(F.count("*").alias("jobs"), total("honorario").alias("fees"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .join(company_fees, "cod_empresa")
+        engagements.where(period.contains("fin_asesoria"))
+        .groupingSets([both, ["cod_empresa"]], *both)
+        .agg(
+            F.grouping("id_profesional").alias("is_total"),
+            F.count("*").alias("jobs"),
+            total("honorario").alias("fees"),
+        )
+        .withColumn("rank", F.row_number().over(total_first))
+        .where(F.col("rank") <= places + 1)
+        .withColumn("company_fees", F.first("fees").over(total_first))
+        .withColumn("place", F.col("rank") - 1)
+        .where(F.col("place") > 0)
         .select("cod_empresa", "place", "id_profesional", "jobs", "fees", "company_fees")
     )
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,8 @@ class Folder:
     """A folder on HDFS, an object store or a shared disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._hadoop_path(path)
+        self._java = partial(getattr, spark._jvm)
+        self._location = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
@@ -22,10 +23,14 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist yet."""
         if not self._files.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetched as one text: a call per entry would take seconds once a stream has run for weeks.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def contains(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._location, name))
+        return self._files.exists(self._location.suffix(f"/{name}"))
 
     def make(self) -> None:
         """Create the folder unless it exists."""
@@ -33,7 +38,7 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file unless it exists."""
-        self._files.createNewFile(self._hadoop_path(self._location, name))
+        self._files.createNewFile(self._location.suffix(f"/{name}"))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def test_list_describes_every_job(capsys):
     assert "product_stock_alerts exchange_rate=947.35 low_stock=40 high_stock=60" in listing
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted([*JOBS, *STREAMS])
+
+
 def test_run_prints_and_saves_a_result(cuadre, warehouse, capsys):
     cuadre("run", "invoice_analysis", "--run-date", "2023-05-05", "--save-as", "invoices")
     assert "de Enero" in capsys.readouterr().out
