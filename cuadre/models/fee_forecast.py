@@ -61,28 +61,26 @@ def seasonal_factors(history: DataFrame) -> list[float]:
 def extend_trends(history: DataFrame, factors: list[float], year: int, months: int) -> DataFrame:
     """Forecast the first ``months`` months from ``year`` on, never below 0.
 
-    The least-squares line runs over all months since the sector's first. It is worked out from
-    sums, in which the months without engagements count as 0 without needing a row.
+    The line is fitted to the months that had engagements, so that one mistyped year does not add
+    a century of empty months. It is then scaled by the share of recent months that had any.
     """
     month = F.col("month")
     season = F.get(F.lit(factors), F.pmod(month, F.lit(12)))
     adjusted = F.col("fees") / season
-    span = -F.min(month).cast("double")
-    middle = -(span + 1) / 2
-    slope = F.try_divide(F.sum(month * adjusted) - middle * F.sum(adjusted), (span**3 - span) / 12)
-    trend = F.col("level") + F.col("slope") * (month - F.col("middle"))
+    recent_months = F.least(-F.min(month), F.lit(12))
+    expected = (F.col("level") + F.col("slope") * month) * season * F.col("active_share")
     return (
         history.groupBy("cod_sector")
         .agg(
-            (F.sum(adjusted) / span).alias("level"),
-            middle.alias("middle"),
-            or_else(slope, 0.0).alias("slope"),
+            F.coalesce(F.regr_intercept(adjusted, month), F.avg(adjusted)).alias("level"),
+            or_else(F.regr_slope(adjusted, month), 0.0).alias("slope"),
+            (F.count_if(month >= -12) / recent_months).alias("active_share"),
         )
         .withColumn("month", F.explode(F.lit(list(range(months)))))
         .select(
             "cod_sector",
             F.add_months(F.lit(date(year, 1, 1)), month).alias("forecast_month"),
-            F.greatest(trend * season, F.lit(0.0)).alias("forecast_fees"),
+            F.greatest(expected, F.lit(0.0)).alias("forecast_fees"),
         )
     )
 

@@ -77,12 +77,14 @@ def refresh_company_fees(
     Distinct counts cannot be added to, so a touched month is computed afresh. That also makes a
     repeated refresh harmless.
     """
-    month = month_of("fin_asesoria")
+    # Months travel as day numbers: PySpark cannot pass back a mistyped date such as the year 24.
+    month = F.unix_date(month_of("fin_asesoria"))
     touched = arrivals.agg(F.collect_set(month)).first()[0]
     if touched:
         # The plain lower limit lets the scan skip files that hold only older engagements.
-        in_touched_month = (F.col("fin_asesoria") >= min(touched)) & month.isin(touched)
-        summary.replace_partitions(summarise_company_fees(engagements.where(in_touched_month)))
+        recent = F.col("fin_asesoria") >= F.date_from_unix_date(F.lit(min(touched)))
+        affected = engagements.where(recent & month.isin(touched))
+        summary.replace_partitions(summarise_company_fees(affected))
 
 
 def fee_summary_backfill(

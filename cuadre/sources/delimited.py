@@ -1,7 +1,7 @@
 """Semicolon-separated UTF-8 text with decimal commas, as Spanish-language spreadsheets write it.
 
 Text that holds a separator, quote or line break is quoted, with inner quotes doubled. An empty
-field is null. Spaces and backslashes are ordinary characters.
+field is null. A line feed ends a record. Spaces and backslashes are ordinary characters.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

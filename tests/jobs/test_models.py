@@ -130,3 +130,19 @@ def test_a_forecast_from_one_month_repeats_it_and_ignores_the_future(spark, tmp_
     )
     forecasts = sector_fee_forecast(spark, data_dir, months=1)
     assert sorted(rows_of(forecasts)) == [(1, NEW_YEAR, pytest.approx(100)), (2, NEW_YEAR, 0)]
+
+
+def test_a_stray_old_date_does_not_sink_a_forecast_but_a_lapse_does(spark, tmp_path):
+    starts = {
+        1: [date(1924, 1, 1), *[date(2024, month, 1) for month in range(1, 13)]],
+        2: [date(2023, month, 1) for month in range(1, 13)],
+    }
+    engagements = [
+        {"cod_empresa": company, "inicio_asesoria": day, "honorario": 100}
+        for company, days in starts.items()
+        for day in days
+    ]
+    companies = [{"cod_empresa": n, "cod_sector": n} for n in starts]
+    data_dir = write_tables(tmp_path, empresa=companies, asesoria=engagements)
+    forecasts = sector_fee_forecast(spark, data_dir, months=1)
+    assert sorted(rows_of(forecasts)) == [(1, NEW_YEAR, pytest.approx(100)), (2, NEW_YEAR, 0)]

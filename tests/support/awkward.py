@@ -259,7 +259,7 @@ class _Maker(random.Random):
             "cod_empresa": self.choice([self.link(), self.link(), self.link(), 8, 10]),
             "honorario": self.maybe([*FEES * 5, 10**15]),
             "inicio_asesoria": self.choice(EVENT_DAYS),
-            "fin_asesoria": self.maybe(EVENT_DAYS),
+            "fin_asesoria": self.maybe([*EVENT_DAYS, date(24, 3, 1)]),
         }
 
     def asesoria_carga(self, number: int) -> dict:
