@@ -5,7 +5,7 @@ import pytest
 from cuadre.equivalent_sql import equivalent_sql
 from cuadre.jobs import JOBS
 from cuadre.operators import skew
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, duck
 from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS, configured
 
@@ -23,6 +23,12 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
+def test_the_tables_give_every_job_something_to_return(request, tables):
+    database = duck(request.getfixturevalue(tables))
+    assert [name for name in WITH_SQL if not len(database.sql(equivalent_sql(JOBS[name])))] == []
+
+
 @pytest.mark.parametrize(
     "name",
     [
