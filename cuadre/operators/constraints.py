@@ -80,7 +80,10 @@ class NotTaken:
 
 @dataclass(frozen=True, eq=False)
 class Unique:
-    """Of the rows that share ``key`` and passed so far, only the least in ``prefer`` passes."""
+    """Of the rows that share ``key`` and passed so far, only the least in ``prefer`` passes.
+
+    Only identical rows may tie in ``prefer``, so that a retried task picks the same winner.
+    """
 
     name: str
     key: Sequence[str]

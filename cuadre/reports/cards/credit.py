@@ -56,7 +56,7 @@ def credit_increase_candidates(
     candidates = select_increase_candidates(inputs.cards, inputs.people, inputs.codes, run_date)
     table = Warehouse(spark, output_dir).catalog_table("credit_increase_candidates")
     stored = table.rebuild(CANDIDATE_COLUMNS, candidates)
-    return sort_evenly(stored, [F.asc_nulls_last("age"), "rut"])
+    return sort_evenly(stored, [F.asc_nulls_last("age"), "rut", "available_credit"])
 
 
 def total_exposure(people: DataFrame, cards: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -11,4 +11,4 @@ SELECT replace(format('{:,}', numrun), ',', '.') || '-' || dvrun AS rut,
 FROM held
 JOIN catalogo ON tabla = 'tipo_cliente' AND codigo = cod_tipo_cliente
 WHERE cupo_disp_compra >= bar
-ORDER BY age NULLS LAST, rut
+ORDER BY age NULLS LAST, rut, available_credit

@@ -19,4 +19,4 @@ SELECT concat(replace(format('{:,}', rut_empresa), ',', '.'), '-', dv_empresa) A
     tier, promotion
 FROM client
 ASOF JOIN tiers ON monthly_jobs >= lowest
-ORDER BY name, rut
+ORDER BY name, rut, tax NULLS FIRST, age_years NULLS FIRST

@@ -90,7 +90,7 @@ def advised_company_tiers(
         as_shared_view("engagements", inputs.engagements),
         run_date,
     )
-    return as_shared_view("advised_company_tiers", tiers).orderBy("name", "rut")
+    return as_shared_view("advised_company_tiers", tiers).orderBy("name", "rut", "tax", "age_years")
 
 
 def follow_tiers(

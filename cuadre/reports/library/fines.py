@@ -85,7 +85,8 @@ def late_return_fines(
     """Publish a view of the fines for books that were due two years ago and came back late."""
     inputs, due = Inputs(spark, data_dir), Period.year(run_date.year - 2)
     fines = list_fines(inputs.loans, inputs.people, inputs.products, inputs.codes, due)
-    return sort_evenly(as_view("late_return_fines", fines), [F.desc("return_date"), "loan_id"])
+    latest_first = [F.desc("return_date"), "loan_id", "due_date", "book_id", "student"]
+    return sort_evenly(as_view("late_return_fines", fines), latest_first)
 
 
 def late_return_fines_display(

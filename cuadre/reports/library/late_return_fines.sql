@@ -13,4 +13,4 @@ JOIN persona ON numrun = alumnoid
 JOIN producto ON codproducto = libroid
 JOIN catalogo ON tabla = 'carrera' AND codigo = carreraid
 WHERE year(due_date) = 2023 AND days_late > 0
-ORDER BY return_date DESC, loan_id
+ORDER BY return_date DESC, loan_id, due_date, book_id, student

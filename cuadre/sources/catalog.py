@@ -1,23 +1,30 @@
 """Declared tables, aliases and views: the names by which SQL users reach stored data."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.sources.folders import Folder
 from cuadre.sources.versions import SUCCESS_MARKER_OPTION, Versions, writer
 
+# Jobs that run side by side may use the same name, and each must read back its own rows.
+_NAMING = threading.Lock()
+
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
     """Give a table or query a name in this session, and read it through that name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _NAMING:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def as_shared_view(name: str, rows: DataFrame) -> DataFrame:
     """Like ``as_view``, but every session of the application sees it, as ``global_temp.<name>``."""
     spark = rows.sparkSession
-    rows.createOrReplaceGlobalTempView(name)
-    return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    with _NAMING:
+        rows.createOrReplaceGlobalTempView(name)
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
 
 
 def sql_text(text: str) -> str:
