@@ -53,7 +53,7 @@ def aligned_pesos(amount: ColumnOrName) -> Column:
 def decimal_comma(amount: ColumnOrName) -> Column:
     """Up to two decimals, without trailing zeros: 5.50 reads ``5,5`` and 7 reads ``7,``."""
     digits = as_column(amount).cast("decimal(38,2)").cast("string")
-    return F.translate(F.rtrim(digits, F.lit("0")), ".", ",")
+    return F.translate(F.regexp_replace(digits, "0+$", ""), ".", ",")
 
 
 def plain_rut(number: ColumnOrName, check: ColumnOrName) -> Column:

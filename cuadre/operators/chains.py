@@ -138,19 +138,19 @@ def _hand_up(nodes: DataFrame, count: int, measures: Sequence[str]) -> DataFrame
     node down. A node hands its measures to the ancestors n, 2n, ... levels up, which multiplies n.
     """
     above = nodes.select(F.col("node").alias("link"), F.col("link").alias("_beyond"))
-    receivers = F.concat("_receivers", F.array("link")).alias("_receivers")
-    jumped = [receivers, F.col("_beyond").alias("link"), *measures]
-    nodes = nodes.withColumn("_receivers", F.array("node"))
-    if _fit_broadcast(nodes, count):
-        above = F.broadcast(above)
-        for _ in range(_BROADCAST_JUMPS):
-            nodes = nodes.join(above, "link", "left").select(jumped)
-    else:
-        nodes = join_dimension(nodes, above, "link", "left").select(jumped)
-
-    own_link = F.max(F.when(F.col("_level") == 0, F.col("link")))
+    small = _fit_broadcast(nodes, count)
+    ancestors = [f"_up_{jump}" for jump in range(_BROADCAST_JUMPS if small else 1)]
+    for ancestor in ancestors:
+        if small:
+            nodes = nodes.join(F.broadcast(above), "link", "left")
+        else:
+            nodes = join_dimension(nodes, above, "link", "left")
+        nodes = nodes.withColumnRenamed("link", ancestor).withColumnRenamed("_beyond", "link")
+
+    receivers = F.posexplode(F.array("node", *ancestors)).alias("_jumps", "node")
+    own_link = F.max(F.when(F.col("_jumps") == 0, F.col("link")))
     return (
-        nodes.select(F.posexplode("_receivers").alias("_level", "node"), "link", *measures)
+        nodes.select(receivers, "link", *measures)
         .where(F.isnotnull("node"))
         .groupBy("node")
         .agg(own_link.alias("link"), *_sums(measures))

@@ -116,7 +116,7 @@ def find_oversized(rows: DataFrame, row_id: str, limits: Mapping[str, int]) -> D
             size = F.octet_length(column)
             too_large = size > limit
         else:
-            size = F.length(F.ltrim(F.col(column).cast("string"), F.lit("-")))
+            size = F.length(F.translate(F.col(column).cast("string"), "-", ""))
             too_large = ~F.col(column).between(1 - 10**limit, 10**limit - 1)
         return too_large, F.struct(
             F.lit(column).alias("column_name"),

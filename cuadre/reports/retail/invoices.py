@@ -121,10 +121,10 @@ def invoice_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_for_export(invoices: DataFrame) -> DataFrame:
-    """All invoices in listing order, numbered, under their printed labels."""
+    """All invoices in listing order, numbered and with their date written out."""
     listed = invoices.select("folio", "fecha", "neto", "total")
     numbered = number_rows(listed, "line_no", _newest_first())
-    return numbered.withColumn("fecha", day_first("fecha")).toDF(*EXPORT_LABELS)
+    return numbered.withColumn("fecha", day_first("fecha"))
 
 
 def export_sorted_invoices(
@@ -132,5 +132,5 @@ def export_sorted_invoices(
 ) -> DataFrame:
     """Export all invoices as text files that are ordered and numbered from one file to the next."""
     path = Warehouse(spark, output_dir).versions("invoice_export").next_path()
-    write_delimited(number_for_export(Inputs(spark, data_dir).invoices), path, header=True)
-    return read_delimited(spark, path, EXPORT_COLUMNS, header=True)
+    write_delimited(number_for_export(Inputs(spark, data_dir).invoices), path, header=EXPORT_LABELS)
+    return read_delimited(spark, path, EXPORT_COLUMNS, header=EXPORT_LABELS)

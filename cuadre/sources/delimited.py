@@ -4,7 +4,9 @@ Text that holds a separator, quote or line break is quoted, with inner quotes do
 field is null. A line feed ends a record. Spaces and backslashes are ordinary characters.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
@@ -24,40 +26,38 @@ _DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str, *, header: bool = False) -> None:
-    """Write a new folder of text files. Taken in name order, they keep the order of ``rows``."""
-    text = rows.select(*[_to_field(field) for field in rows.schema])
+def write_delimited(rows: DataFrame, path: str, *, header: Sequence[str] = ()) -> None:
+    """Write a new folder of text files, each starting with the ``header`` labels if there are any.
+
+    Taken in name order, the files keep the order of ``rows``, for up to 100,000 partitions.
+    """
+    commas = {f.name: F.translate(f.name, ".", ",") for f in rows.schema if _is_decimal(f)}
+    text = rows.withColumns(commas).toDF(*header or rows.columns)
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
-    writer(text).options(**options).csv(path, header=header)
+    writer(text).options(**options).csv(path, header=bool(header))
 
 
 def read_delimited(
-    spark: SparkSession, path: str, columns: str, *, header: bool = False
+    spark: SparkSession, path: str, columns: str, *, header: Sequence[str] = ()
 ) -> DataFrame:
-    """Read fields by position into the declared ``columns``. A malformed record fails the read."""
+    """Read fields by position into the declared ``columns``.
+
+    The read fails on a malformed record, or on a file that does not start with a given ``header``.
+    """
     declared = StructType.fromDDL(columns)
     as_written = StructType(
-        [StructField(f.name, StringType()) if _is_decimal(f) else f for f in declared]
+        [
+            StructField(label, StringType() if _is_decimal(field) else field.dataType)
+            for label, field in zip(header or declared.names, declared, strict=True)
+        ]
     )
     text = spark.read.options(**_DIALECT).csv(
-        path, as_written, header=header, multiLine=True, mode="FAILFAST"
+        path, as_written, header=bool(header), enforceSchema=False, multiLine=True, mode="FAILFAST"
     )
-    return text.select(*[_from_field(field) for field in declared])
+    decimals = filter(_is_decimal, declared)
+    points = {f.name: F.translate(f.name, ",", ".").cast(f.dataType) for f in decimals}
+    return text.toDF(*declared.names).withColumns(points)
 
 
 def _is_decimal(field: StructField) -> bool:
     return isinstance(field.dataType, DecimalType)
-
-
-def _to_field(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-    if _is_decimal(field):
-        value = F.translate(value.cast("string"), ".", ",")
-    return value.alias(field.name)
-
-
-def _from_field(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-    if _is_decimal(field):
-        value = F.translate(value, ",", ".").cast(field.dataType)
-    return value.alias(field.name)

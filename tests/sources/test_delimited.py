@@ -30,13 +30,19 @@ def test_the_written_form(spark, tmp_path):
     rows = small_table(
         spark,
         [('3" tacón; rojo', Decimal("5.50"), None, "a\rb")],
-        "a string, `b.c` decimal(8,2), d int, e string",
+        "a string, b decimal(8,2), d int, e string",
     )
-    write_delimited(rows, str(tmp_path / "out"), header=True)
+    write_delimited(rows, str(tmp_path / "out"), header=["a", "b.c", "d", "e"])
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_bytes().decode() == 'a;b.c;d;e\n"3"" tacón; rojo";5,50;;"a\rb"\n'
 
 
+def test_files_with_other_labels_are_refused(spark, output_dir):
+    write_delimited(spark.range(1), output_dir, header=["N°"])
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_delimited(spark, output_dir, "id bigint", header=["Total"]).collect()
+
+
 def test_product_files_load_by_position(spark, tmp_path, output_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
