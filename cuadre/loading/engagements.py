@@ -83,23 +83,21 @@ def load_with_constraints(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table("engagements")
-    refusals, log = warehouse.table("engagements_refused"), warehouse.table("engagements_load_log")
-
-    def judge_lines(engagements: DataFrame) -> DataFrame:
-        lines = stage(parse_lines(inputs.engagement_lines))
-        return stage(screen_new_engagements(lines, engagements, inputs.staff, inputs.companies))
-
-    if table.exists():
-        screened = judge_lines(table.read())
-    else:
-        steps = [partial(step, inputs.engagements) for step in (judge_lines, table.publish)]
-        screened, _ = run_together(spark, steps)
+    if not table.exists():
+        table.publish(inputs.engagements)
+    lines = stage(parse_lines(inputs.engagement_lines))
+    screened = stage(screen_new_engagements(lines, table.read(), inputs.staff, inputs.companies))
 
     outcomes = screened.select("linea", or_else(REASON, "loaded").alias("outcome"))
-    records = [partial(refusals.publish, refused(screened)), partial(log.publish, outcomes)]
-    run_together(spark, records)
+    log, _ = run_together(
+        spark,
+        [
+            partial(warehouse.table("engagements_load_log").publish, outcomes),
+            partial(warehouse.table("engagements_refused").publish, refused(screened)),
+        ],
+    )
     table.append(as_engagements(accepted(screened)))
-    return log.read()
+    return log
 
 
 def merge_engagements(engagements: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ OK, BROKEN, CYCLE = "ok", "broken", "cycle"
 
 # Once the unfinished rows fit in a broadcast, a jump needs no shuffle and a pass makes several.
 _BROADCAST_JUMPS = 7
-_BYTES_PER_NODE = 32
+_BYTES_PER_NODE = 64
 
 # A walk has visited steps + 1 nodes, from its own to `last`, and goes on at `ahead`.
 _PROGRESS = ("last", "ahead", "lowest", "steps", "ending")
