@@ -91,7 +91,7 @@ def train_risk_model(
     )
     # One imagined loan of each kind keeps the fit defined on an empty or one-sided history.
     imagined = outcomes.sparkSession.sql("VALUES (0, 1), (1, 1) AS imagined(label, weight)")
-    examples = _with_features(alike.unionByName(imagined, allowMissingColumns=True))
+    examples = _with_features(stage(alike.unionByName(imagined, allowMissingColumns=True)))
     return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=12).fit(examples)
 
 

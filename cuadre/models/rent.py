@@ -1,7 +1,8 @@
 """Estimating the rent of properties that have never been let.
 
 Rent is modelled as a power of the area, times one factor for the type of property and one for the
-district. In logarithms that is a linear regression, which is solved from one pass over the data.
+district. In logarithms that is a linear regression. Properties of one type, district and rough size
+are averaged first, so it is fitted to a small weighted table however many there are.
 """
 
 from pyspark.ml.feature import FeatureHasher
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import clamped
 from cuadre.models.store import model_path, save_model
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 MODEL = "rent_model"
@@ -48,14 +50,19 @@ def _with_features(properties: DataFrame) -> DataFrame:
 def train_rent_model(properties: DataFrame) -> LinearRegressionModel | None:
     """Learn from the properties with a lease, an area and a rent, if there are any."""
     let = properties.where("fecini_arriendo IS NOT NULL AND superficie > 0 AND valor_arriendo > 0")
-    if let.isEmpty():
-        return None
-    examples = let.withColumn("weight", F.explode(F.lit([1.0, _NO_AREA_WEIGHT]))).withColumns(
-        {
-            "superficie": F.when(F.col("weight") == 1, F.col("superficie")).otherwise(0),
-            "label": F.log("valor_arriendo"),
-        }
+    alike = stage(
+        let.groupBy("id_tipo_propiedad", "id_comuna", F.round(F.log("superficie"), 1))
+        .agg(
+            F.exp(F.avg(F.log("superficie"))).alias("superficie"),
+            F.avg(F.log("valor_arriendo")).alias("label"),
+            F.count("*").cast("double").alias("weight"),
+        )
+        .select("id_tipo_propiedad", "id_comuna", "superficie", "label", "weight")
     )
+    if alike.isEmpty():
+        return None
+    area_hidden = {"superficie": F.lit(0.0), "weight": F.col("weight") * _NO_AREA_WEIGHT}
+    examples = alike.union(alike.withColumns(area_hidden))
     regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     return regression.fit(_with_features(examples))
 

@@ -13,6 +13,7 @@ from cuadre.functions.columns import clamped
 from cuadre.operators.rows import small_table
 from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 COORDINATES = ("log_income", "log_credit", "credit_use")
@@ -44,7 +45,7 @@ def _find_centres(
     points: DataFrame, scaled: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
     cell = F.array(*[F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in scaled])
-    cells = points.groupBy(cell.alias("cell")).agg(F.count("*").alias("weight"))
+    cells = stage(points.groupBy(cell.alias("cell")).agg(F.count("*").alias("weight")))
     # The default block solver fails when there are fewer distinct cells than segments.
     kmeans = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=12, tol=0.02, solver="row")
     fitted = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))

@@ -102,28 +102,30 @@ def sum_upstream(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     Each node counts once, also in a ring. A ring is opened at its lowest node, which makes that
     node the root of a tree; every node on the ring then takes the root's sums.
     """
-    nodes = follow_links(links.select("node", "link", *measures))
-    is_root = F.col("node") == F.col("last")
-    ring_starts = nodes.where(is_root & (F.col("ending") == CYCLE)).select(
-        F.col("link").alias("node"), F.lit(1).alias("_on_ring")
+    # Only a node that is linked to can lie on a ring, and in a hierarchy most nodes are not.
+    linked_to = links.select(F.col("link").alias("node")).distinct()
+    candidates = stage(links.select("node", "link").join(linked_to, "node", "left_semi"))
+    cyclic = follow_links(candidates).where(F.col("ending") == CYCLE)
+    roots = cyclic.where(F.col("node") == F.col("last"))
+
+    # A ring runs from its root's former link up to the root, so a mark there reaches only it.
+    forest = (
+        links.join(roots.select("node", F.lit(True).alias("_is_root")), "node", "left")
+        .join(roots.select(F.col("link").alias("node"), F.lit(1).alias("_on_ring")), "node", "left")
+        .withColumn("link", F.when(F.isnull("_is_root"), F.col("link")))
+        .select("node", "link", "_on_ring", *measures)
     )
-    # The ring runs from the root's former link up to the root, so the mark reaches just its nodes.
-    forest = nodes.join(ring_starts, "node", "left").select(
-        "node", F.when(~is_root, F.col("link")).alias("link"), "_on_ring", *measures
-    )
-    sums = stage(_sum_subtrees(forest, ["_on_ring", *measures]))
+    subtrees = _sum_subtrees(stage(forest), ["_on_ring", *measures])
+    sums = stage(subtrees.join(links, "node", "left_semi"))
 
-    on_ring = sums.where(F.isnotnull("_on_ring"))
-    ring_nodes = nodes.where(F.col("ending") == CYCLE).join(on_ring, "node", "left_semi")
-    ring_sums = join_dimension(
-        ring_nodes.select("node", "last"), on_ring.withColumnRenamed("node", "last"), "last"
-    )
-    off_ring = sums.where(F.isnull("_on_ring"))
+    on_ring, off_ring = sums.where(F.isnotnull("_on_ring")), sums.where(F.isnull("_on_ring"))
+    ring_nodes = cyclic.select("node", "last").join(on_ring, "node", "left_semi")
+    ring_sums = join_dimension(ring_nodes, on_ring.withColumnRenamed("node", "last"), "last")
     return stack(part.select("node", *measures) for part in (off_ring, ring_sums))
 
 
 def _sum_subtrees(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Subtree sums in a forest. What a settled node receives later is added at the end."""
+    """Subtree sums in a forest. Unknown nodes that are linked to get a row as well."""
     climbing, settled = F.isnotnull("link"), []
     while remaining := forest.where(climbing).count():
         settled.append(forest.where(~climbing))

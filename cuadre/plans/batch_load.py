@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.execution import cached
 from cuadre.loading.lines import LineStore, complete, parse_lines
 from cuadre.operators.constraints import screen
 from cuadre.sources.folders import Folder
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 
@@ -19,21 +19,24 @@ class DeliveryLoad:
     """
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse) -> None:
-        self._screened = screen(parse_lines(lines), [complete()])
+        self._lines = lines
         self._store = LineStore(warehouse, "delivered_lines")
         self._journal = Folder(warehouse.spark, warehouse.path("finished_deliveries"))
 
     def pending(self) -> list[int]:
         """The deliveries that are not recorded as finished, in ascending order."""
-        deliveries = self._screened.agg(F.collect_set("lote")).first()[0]
+        deliveries = self._lines.agg(F.collect_set("lote")).first()[0]
         finished = set(self._journal.names())
         return [lote for lote in sorted(deliveries) if _label(lote) not in finished]
 
     def run(self, *, halt_on: int | None = None) -> None:
         """Load the pending deliveries, or stop once ``halt_on`` is written but not yet recorded."""
-        for lote in self.pending():
-            with cached(self._screened.where(F.col("lote") == lote)) as delivery:
-                self._store.append(delivery, _label(lote))
+        pending = [lote for lote in self.pending() if halt_on is None or lote <= halt_on]
+        # One pass types the lines and sorts them into folders, however many deliveries there are.
+        waiting = parse_lines(self._lines.where(F.col("lote").isin(pending)))
+        screened = stage(screen(waiting, [complete()]), partition_by="lote")
+        for lote in pending:
+            self._store.append(screened.where(F.col("lote") == lote), _label(lote))
             if lote == halt_on:
                 return
             self._journal.mark(_label(lote))

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame
 from cuadre.sources.folders import checkpoint_dir, scratch_path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and read them back.
 
     Later steps can prune columns, and Spark knows the true size when it chooses a join.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def freeze(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Models are judged on rows they have not learned from, and must cope with poor input."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from cuadre.models.fee_forecast import sector_fee_forecast
-from cuadre.models.late_returns import late_return_risk
+from cuadre.models.late_returns import (
+    late_return_risk,
+    score_loans,
+    student_history,
+    train_risk_model,
+)
 from cuadre.models.rent import rent_estimate
 from cuadre.models.segments import assign_segments, customer_points, customer_segments
+from cuadre.operators.rows import small_table
 from cuadre.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, duck, rows_of
@@ -146,3 +152,24 @@ def test_a_stray_old_date_does_not_sink_a_forecast_but_a_lapse_does(spark, tmp_p
     data_dir = write_tables(tmp_path, empresa=companies, asesoria=engagements)
     forecasts = sector_fee_forecast(spark, data_dir, months=1)
     assert sorted(rows_of(forecasts)) == [(1, NEW_YEAR, pytest.approx(100)), (2, NEW_YEAR, 0)]
+
+
+def test_the_risk_model_fits_billions_of_loans_as_well_as_a_few(spark):
+    late_percent = {3: 40, 28: 10}
+    counts = [
+        (None, days, label, (percent if label else 100 - percent) * 10**9)
+        for days, percent in late_percent.items()
+        for label in (0, 1)
+    ]
+    outcomes = small_table(spark, counts, "alumnoid bigint, loan_days int, label int, weight long")
+    people = small_table(spark, [], "numrun bigint, carreraid int")
+    history = student_history(outcomes)
+    model = train_risk_model(outcomes, people, history)
+
+    loans = small_table(
+        spark,
+        [(days, None, NEW_YEAR, NEW_YEAR + timedelta(days)) for days in late_percent],
+        "prestamoid bigint, alumnoid bigint, fecha_inicio date, fecha_termino date",
+    )
+    scores = dict(score_loans(loans, people, history, model).collect())
+    assert scores == pytest.approx({3: 0.4, 28: 0.1}, abs=0.01)
