@@ -35,6 +35,7 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     request = read_request([job], dict(options.set), options.run_date, options.output)
     spark = build_session(options.job)
+    Inputs(spark, options.data).verify()
     result = job(spark, options.data, **request[job])
     if options.save_as:
         result = Warehouse(spark, options.output).table(options.save_as).publish(result)
@@ -59,7 +60,9 @@ def _stream(options: argparse.Namespace) -> None:
     stream = STREAMS[options.stream]
     request = read_request([stream], {}, options.run_date, options.output)
     spark = build_session(options.stream)
-    job = stream(Inputs(spark, options.data), Warehouse(spark, options.output), **request[stream])
+    inputs = Inputs(spark, options.data)
+    inputs.verify()
+    job = stream(inputs, Warehouse(spark, options.output), **request[stream])
     job.start(options.inbox, every=options.every).awaitTermination()
     job.result().show(options.show, truncate=False)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadre.execution import run_together
 from cuadre.sources.code_lists import CodeLists
+from cuadre.sources.folders import Folder
 from cuadre.sources.schemas import INPUT_SCHEMAS
 
 
@@ -38,8 +39,15 @@ class Inputs:
         table, column = qualified_name.split(".")
         return self.table(table).select(F.col(column).alias(alias))
 
-    def verify(self, names: Iterable[str]) -> None:
-        """Raise one ``SchemaError`` naming every declared column that the files lack or mistype."""
+    def verify(self, names: Iterable[str] | None = None) -> None:
+        """Raise one ``SchemaError`` naming every declared column that the files lack or mistype.
+
+        Left unchecked, a missing column reads as null. Without ``names``, this checks all the input
+        tables that the folder has.
+        """
+        if names is None:
+            present = Folder(self.spark, self.data_dir).names()
+            names = [name for name in INPUT_SCHEMAS if f"{name}.parquet" in present]
         findings = run_together(self.spark, [partial(self._mismatches, name) for name in names])
         problems = [problem for finding in findings for problem in finding]
         if problems:

@@ -64,6 +64,13 @@ def test_a_bad_request_exits_with_a_message(cuadre, capsys, words, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_a_job_does_not_run_on_a_table_that_lacks_columns(spark, tmp_path, output_dir, capsys):
+    write_file(tmp_path / "persona.parquet", "tarjeta", [])
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "check_not_null", "--data", str(tmp_path), "--output", output_dir])
+    assert "persona.dvrun should be string but is missing" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_every_default_can_be_given_as_text(name):
     job = JOBS[name]
