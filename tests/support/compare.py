@@ -1,5 +1,6 @@
 """Comparing a job's result with DuckDB's."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -42,6 +43,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert actual_rows == expected_rows
 
 
+class _Float(float):
+    """Equal to any float within a relative 1e-12, since the order of a sum moves its last bits."""
+
+    def __eq__(self, other: object) -> bool:
+        if not isinstance(other, float):
+            return False
+        return math.isclose(self, other, rel_tol=1e-12) or (math.isnan(self) and math.isnan(other))
+
+    def __hash__(self) -> int:
+        return 0
+
+
 def _comparable(rows: Iterable[tuple]) -> list[tuple]:
-    """Floats depend on the order in which they are summed, so ten digits of them are compared."""
-    return [tuple(f"{x + 0:.10g}" if isinstance(x, float) else x for x in row) for row in rows]
+    return [tuple(_Float(x) if isinstance(x, float) else x for x in row) for row in rows]
