@@ -31,7 +31,10 @@ class _VersionedTable:
 
     def _reader(self) -> DataFrameReader:
         """Uses the declared columns or those last written, which saves a job to infer them."""
-        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        if self._schema:
+            return self.spark.read.schema(self._schema)
+        # One file would not do: those written before a column was added lack it.
+        return self.spark.read.option("mergeSchema", True)
 
 
 class StoredTable(_VersionedTable):

@@ -40,6 +40,14 @@ def test_adding_a_column_rewrites_no_file(spark, warehouse):
     assert rows_of(table.read()) == [(0, None)]
 
 
+def test_an_added_column_is_found_without_the_catalog(spark, warehouse):
+    table = warehouse.catalog_table("t")
+    table.create_from(spark.range(16, numPartitions=16))
+    table.add_column("note string")
+    table.insert(small_table(spark, [(16, "new")], "id bigint, note string"))
+    assert bag(warehouse.table("t").read()) == bag(table.read())
+
+
 def test_an_alias_follows_the_table(spark, warehouse):
     table = warehouse.catalog_table("t")
     table.create_from(spark.range(1))
