@@ -1,6 +1,8 @@
 """Declared tables, aliases and views: the names by which SQL users reach stored data."""
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +73,28 @@ class CatalogTable:
         self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def rebuild(self, columns: str, rows: DataFrame, *, required: bool = False) -> DataFrame:
-        """Drop, declare and fill the table, then read it back."""
-        self.recreate(columns)
-        self.insert(rows, required=required)
+        """Declare and fill the table anew, then read it back."""
+        with self.replacement(columns) as draft:
+            draft.insert(rows, required=required)
         return self.read()
 
+    @contextmanager
+    def replacement(self, columns: str) -> Iterator["CatalogTable"]:
+        """A new, empty table to fill. It takes this one's place only if the block succeeds."""
+        location = self.versions.next_path()
+        draft = CatalogTable(self.spark, f"{self.name}_draft", self.versions.path)
+        draft.recreate(columns, location=location)
+        try:
+            yield draft
+            exists = self.spark.catalog.tableExists(self.name)
+            if exists and self.read().schema == draft.read().schema:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+                self.spark.sql(f"ALTER TABLE {draft.name} RENAME TO {self.name}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft.name}")
+
     def add_column(self, column: str) -> None:
         """Declare one more column. No file is rewritten: the stored rows read null in it."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column})")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,18 @@ class Folder:
         """Create an empty marker file unless it exists."""
         self._files.createNewFile(self._location.suffix(f"/{name}"))
 
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small new file, which appears whole or not at all."""
+        draft = self._location.suffix(f"/{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._location.suffix(f"/{name}")):
+            raise OSError(f"could not create {name} in {self.absolute_path()}")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """This application's part of the shared folder named by ``spark.checkpoint.dir``.

@@ -6,30 +6,69 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.execution import run_together
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.folders import Folder
 from cuadre.sources.schemas import INPUT_SCHEMAS
+from cuadre.sources.tables import data_folders
 
 
 class SchemaError(ValueError):
     """An input table is missing or does not have its declared columns."""
 
 
+class DataFolder(str):
+    """The path of a data folder, with some input tables replaced by tables that jobs have stored.
+
+    Any job takes it as its ``data_dir``: ``DataFolder("/data/in", trabajador="/data/out/staff")``.
+    """
+
+    stored: dict[str, str]
+
+    def __new__(cls, path: str, /, **stored: str) -> "DataFolder":
+        if unknown := sorted(set(stored) - set(INPUT_SCHEMAS)):
+            raise SchemaError(f"unknown input tables {unknown}; choose from {sorted(INPUT_SCHEMAS)}")
+        folder = super().__new__(cls, path)
+        folder.stored = (path.stored if isinstance(path, DataFolder) else {}) | stored
+        return folder
+
+
 class Inputs:
     """Lazy access to ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = DataFolder(data_dir)
+
+    def is_bound(self, name: str) -> bool:
+        """Whether a stored table stands in for this input."""
+        return name in self.data_dir.stored
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return self.data_dir.stored.get(name, f"{self.data_dir}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        """Read a table under its declared schema, which saves a job to infer one."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """Read a table's declared columns. Those of a stored table keep their stored types."""
+        locations = self._locations(name)
+        if self.is_bound(name) and locations:
+            columns = StructType.fromDDL(INPUT_SCHEMAS[name]).names
+            return self.spark.read.parquet(*locations).select(columns)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(*locations)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a table's files. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self._locations(name)).drop("content")
+
+    def revision(self, name: str) -> str:
+        """A label that changes whenever a file of the table is added, removed or rewritten."""
+        digest = self.files(name).agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+        return f"of-{digest % 2**64:016x}"
+
+    def _locations(self, name: str) -> list[str]:
+        return data_folders(self.spark, self.path(name)) if self.is_bound(name) else [self.path(name)]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
@@ -46,8 +85,8 @@ class Inputs:
         tables that the folder has.
         """
         if names is None:
-            present = Folder(self.spark, self.data_dir).names()
-            names = [name for name in INPUT_SCHEMAS if f"{name}.parquet" in present]
+            present = Folder(self.spark, str(self.data_dir)).names()
+            names = [n for n in INPUT_SCHEMAS if f"{n}.parquet" in present or self.is_bound(n)]
         findings = run_together(self.spark, [partial(self._mismatches, name) for name in names])
         problems = [problem for finding in findings for problem in finding]
         if problems:
@@ -55,13 +94,17 @@ class Inputs:
 
     def _mismatches(self, name: str) -> list[str]:
         try:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            stored = dict(self.spark.read.parquet(*self._locations(name)).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
+        except FileNotFoundError as error:
+            return [f"{name} cannot be read ({error})"]
+        widened = {"int": "bigint"} if self.is_bound(name) else {}
+        fields = StructType.fromDDL(INPUT_SCHEMAS[name])
         return [
             f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
-            for column, declared in self.table(name).dtypes
-            if stored.get(column) != declared
+            for column, declared in ((f.name, f.dataType.simpleString()) for f in fields)
+            if stored.get(column) not in (declared, widened.get(declared, declared))
         ]
 
     @property
@@ -96,6 +139,18 @@ class Inputs:
     def cards(self) -> DataFrame:
         return self.table("tarjeta")
 
+    @property
+    def transactions(self) -> DataFrame:
+        return self.table("transaccion")
+
+    @property
+    def instalments(self) -> DataFrame:
+        return self.table("cuota")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self.table("pago")
+
     @property
     def sales(self) -> DataFrame:
         return self.table("comprobante")

@@ -49,6 +49,24 @@ INPUT_SCHEMAS = {
         cupo_compra bigint, cupo_super_avance bigint, cupo_disp_compra bigint,
         cupo_disp_sp_avance bigint
     """,
+    # Purchases and cash advances on cards. monto_total_transaccion includes the interest.
+    "transaccion": """
+        nro_tarjeta bigint, nro_transaccion bigint, fecha_transaccion date,
+        monto_transaccion bigint, total_cuotas_transaccion int, monto_total_transaccion bigint,
+        cod_tptran_tarjeta int, id_sucursal int
+    """,
+    # The monthly instalments of each transaction.
+    "cuota": """
+        nro_tarjeta bigint, nro_transaccion bigint, nro_cuota int, fecha_venc_cuota date,
+        valor_cuota bigint
+    """,
+    # Payments of instalments. A negative amount is a reversal.
+    "pago": """
+        nro_pago bigint, nro_tarjeta bigint, nro_transaccion bigint, nro_cuota int,
+        fecha_pago date, monto_pagado bigint
+    """,
+    # Bands of the levy on cash advances: inclusive limits, and a rate in whole percent.
+    "tramo_aporte": "tramo_inf_av_sav bigint, tramo_sup_av_sav bigint, porc_aporte int",
     # Sales documents: invoices and concert tickets, told apart by tipo.
     "comprobante": """
         folio bigint, tipo string, fecha date, f_vencimiento date, numrun_cli bigint,
@@ -77,3 +95,6 @@ INPUT_SCHEMAS = {
 
 # Identifies an engagement. The input does not enforce it.
 ENGAGEMENT_KEY = ("id_profesional", "cod_empresa", "inicio_asesoria")
+# Identify a card transaction and one of its instalments. The inputs do not enforce these either.
+TRANSACTION_KEY = ("nro_tarjeta", "nro_transaccion")
+INSTALMENT_KEY = (*TRANSACTION_KEY, "nro_cuota")

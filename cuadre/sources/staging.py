@@ -13,7 +13,8 @@ def stage(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def freeze(rows: DataFrame) -> DataFrame:

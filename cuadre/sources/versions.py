@@ -2,39 +2,54 @@
 
 Every write goes to a new folder, and counts once Spark has put ``_SUCCESS`` in it::
 
-    trabajador/00000001.full/
-    trabajador/00000002.full.raise-2024-03/
-    trabajador/00000003.part.batch-7/
-
-A ``full`` folder replaces everything before it and a ``part`` folder adds to it. The rest of the
-name labels the changes that the write made, so a job can ask whether it has already made one.
-A failed write is never seen, a running reader keeps its files, and nothing is overwritten.
-One job at a time may write to a table.
+    00000001.full.raise-2024-03/     replaces everything before it
+    00000002.part.batch-7/           adds rows
+    00000003.swap/                   replaces the partitions that it has
+    00000012.fold4.batch-15/         holds the rows of the parts from number 4 on
+
+The rest of the name labels the changes that the write made, so a job can ask whether it has already
+made one. From the thousandth on, folders lie in subfolders of a thousand, so finding the current
+ones does not slow down as a table ages. A failed write is never seen, a running reader keeps its
+files, and nothing is overwritten. One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cuadre.sources.folders import Folder
 
-_LABEL = re.compile(r"[a-z0-9_-]+")
-_VERSION = re.compile(rf"(\d{{8}})\.(full|part)((?:\.{_LABEL.pattern})*)")
+FULL, PART, SWAP, FOLD = "full", "part", "swap", "fold"
+VERSIONS_PER_FOLDER = 1000
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_LABEL = re.compile(r"[a-z0-9_-]+")
+_BATCH = re.compile(r"batch-(\d+)")
+_VERSION = re.compile(rf"(\d{{8,}})\.(full|part|swap|fold)(\d*)((?:\.{_LABEL.pattern})*)")
+_SUBFOLDER = re.compile(r"from-(\d+)")
+
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves ``_SUCCESS`` even on clusters that turn the marker off."""
     return rows.write.option(SUCCESS_MARKER_OPTION, "true")
 
 
-class _Version(NamedTuple):
-    name: str
+def batch_label(number: int) -> str:
+    """The label of a micro-batch. Batches come in order, so the last label vouches for them all."""
+    return f"batch-{number}"
+
+
+class Version(NamedTuple):
+    """One folder. It stands for the versions from ``first`` through its own ``number``."""
+
+    path: str
     number: int
-    full: bool
+    kind: str
+    first: int
     changes: list[str]
 
 
@@ -42,35 +57,57 @@ class Versions:
     """The numbered folders of one table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
 
-    def next_path(self, *, full: bool = True, changes: Sequence[str] = ()) -> str:
+    def next_path(self, *, kind: str = FULL, changes: Sequence[str] = ()) -> str:
         """Where to write the next version."""
         for change in changes:
             if not _LABEL.fullmatch(change):
                 raise ValueError(f"a change label must match {_LABEL.pattern}: {change!r}")
-        number = max((version.number for version in self._all()), default=0) + 1
-        name = ".".join([f"{number:08d}", "full" if full else "part", *changes])
-        return f"{self.path}/{name}"
-
-    def current_paths(self) -> list[str]:
-        """The latest finished full version and the finished parts after it, newest first."""
-        paths = []
-        for version in reversed(self._all()):
+        number = next((version.number for version in self._newest_first()), 0) + 1
+        start = number - number % VERSIONS_PER_FOLDER
+        folder = f"{self.path}/from-{start}" if start else self.path
+        return f"{folder}/" + ".".join([f"{number:08d}", kind, *changes])
+
+    def current(self) -> list[Version]:
+        """The finished versions that no later one has replaced, newest first."""
+        found: list[Version] = []
+        for version in self._newest_first(below=lambda: found[-1].first if found else inf):
             if self._finished(version):
-                paths.append(f"{self.path}/{version.name}")
-                if version.full:
-                    break
-        return paths
+                found.append(version)
+        return found
 
-    def include(self, change: str) -> bool:
-        """Whether a finished write carries this label."""
-        return any(change in version.changes and self._finished(version) for version in self._all())
+    def current_paths(self) -> list[str]:
+        return [version.path for version in self.current()]
 
-    def _all(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION.fullmatch, self._folder.names()))
-        return [_Version(m[0], int(m[1]), m[2] == "full", m[3].split(".")[1:]) for m in matches]
+    def history(self) -> list[Version]:
+        """All finished versions, oldest first."""
+        return list(filter(self._finished, self._newest_first()))[::-1]
 
-    def _finished(self, version: _Version) -> bool:
-        return self._folder.contains(f"{version.name}/_SUCCESS")
+    def include(self, change: str) -> bool:
+        """Whether a finished write carries this label, or that of a later micro-batch."""
+        batch = _BATCH.fullmatch(change)
+        for version in self._newest_first():
+            stored = [int(m[1]) for m in map(_BATCH.fullmatch, version.changes) if m and batch]
+            if (stored or change in version.changes) and self._finished(version):
+                return not batch or int(batch[1]) <= max(stored)
+        return False
+
+    def _newest_first(self, below: Callable[[], float] = lambda: inf) -> Iterator[Version]:
+        """Lists a subfolder only once the caller gets to it, and not if it is past ``below``."""
+        names = self._folder.names()
+        starts = [int(match[1]) for match in map(_SUBFOLDER.fullmatch, names) if match]
+        for start in sorted([0, *starts], reverse=True):
+            if start < below():
+                folder = f"{self.path}/from-{start}" if start else self.path
+                listed = Folder(self.spark, folder).names() if start else names
+                for match in filter(None, map(_VERSION.fullmatch, reversed(listed))):
+                    if (number := int(match[1])) < below():
+                        first = 0 if match[2] == FULL else int(match[3] or number)
+                        changes = match[4].split(".")[1:]
+                        yield Version(f"{folder}/{match[0]}", number, match[2], first, changes)
+
+    def _finished(self, version: Version) -> bool:
+        return self._folder.contains(f"{version.path.removeprefix(self.path + '/')}/_SUCCESS")

@@ -9,6 +9,7 @@ from cuadre.sources.catalog import CatalogTable, sql_text
 from cuadre.sources.folders import Folder, scratch_path
 from cuadre.sources.tables import PartitionedTable, StoredTable
 from cuadre.sources.versions import Versions
+from cuadre.sources.views import Views
 
 
 class Warehouse:
@@ -30,14 +31,20 @@ class Warehouse:
         return Versions(self.spark, self.path(name))
 
     def table(self, name: str, columns: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), columns)
+        return StoredTable(self.spark, self.path(name), columns, self.views.follow)
 
-    def partitioned_table(self, name: str, column: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), column)
+    def partitioned_table(
+        self, name: str, column: str, columns: str | None = None
+    ) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), column, columns, self.views.follow)
 
     def catalog_table(self, name: str) -> CatalogTable:
         return CatalogTable(self.spark, f"{self.database}.{name}", self.path(name))
 
+    @cached_property
+    def views(self) -> Views:
+        return Views(self.spark, self.path("views"), lambda: self.database)
+
     @cached_property
     def database(self) -> str:
         """The catalog database of this folder, so that two warehouses never share a table name."""
