@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.execution import cached, run_together
 from cuadre.functions.columns import or_else
+from cuadre.functions.dates import month_of
 from cuadre.loading.lines import (
     LINE_KEY,
     LINE_RECENCY,
@@ -17,12 +19,13 @@ from cuadre.loading.lines import (
     refused,
 )
 from cuadre.operators.constraints import REASON, ForeignKey, NotTaken, Unique, screen
-from cuadre.operators.rows import greatest_per_key
-from cuadre.operators.skew import join_dimension, shared_keys
+from cuadre.operators.rows import among_dates_of, greatest_per_key
+from cuadre.operators.skew import KeySet
 from cuadre.rules import within_fee_limit
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.schemas import ENGAGEMENT_KEY
+from cuadre.sources.schemas import ENGAGEMENT_KEY, INPUT_SCHEMAS
 from cuadre.sources.staging import stage
+from cuadre.sources.tables import PartitionedTable
 from cuadre.sources.warehouse import Warehouse
 
 TYPED_COLUMNS = """
@@ -30,6 +33,20 @@ TYPED_COLUMNS = """
     end_date date
 """
 
+ENGAGEMENTS, START_MONTH = "engagements", "start_month"
+
+
+def stored_engagements(warehouse: Warehouse) -> PartitionedTable:
+    """The table that the load and the upsert share. A key's rows all lie in its start month."""
+    columns = f"{INPUT_SCHEMAS['asesoria']}, change_kind string, {START_MONTH} date"
+    return warehouse.partitioned_table(ENGAGEMENTS, START_MONTH, columns)
+
+
+def as_stored(engagements: DataFrame, change_kind: str = "kept") -> DataFrame:
+    return engagements.withColumns(
+        {"change_kind": F.lit(change_kind), START_MONTH: month_of("inicio_asesoria")}
+    )
+
 
 def load_engagements(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -38,15 +55,14 @@ def load_engagements(
     warehouse = Warehouse(spark, output_dir)
     typed = warehouse.catalog_table("typed_lines")
     quarantine = warehouse.table("typed_lines_quarantine")
-    typed.recreate(TYPED_COLUMNS)
-    columns = typed.read().columns
+    columns = StructType.fromDDL(TYPED_COLUMNS).names
 
     lines = parse_lines(Inputs(spark, data_dir).engagement_lines)
     with cached(screen(lines, [complete()])) as screened:
         run_together(
             spark,
             [
-                partial(typed.insert, accepted(screened).select(*columns)),
+                partial(typed.rebuild, TYPED_COLUMNS, accepted(screened).select(*columns)),
                 partial(quarantine.publish, refused(screened)),
             ],
         )
@@ -59,15 +75,16 @@ def screen_new_engagements(
 ) -> DataFrame:
     """Parsed ``lines`` with the first constraint of the engagements table that each would break."""
     stored_keys = engagements.select(*ENGAGEMENT_KEY).toDF(*LINE_KEY)
-    professionals = staff.select("id_profesional").distinct()
+    offered = KeySet(lines.select(*LINE_KEY).distinct())
+    taken = offered.mark(stored_keys, "offered").where("offered").select(*LINE_KEY).distinct()
     return screen(
         lines,
         [
             complete(),
             within_fee_limit("fee"),
-            ForeignKey("no_professional", "id_profesional", professionals),
+            ForeignKey("no_professional", "id_profesional", staff.select("id_profesional")),
             ForeignKey("no_company", "cod_empresa", companies.select("cod_empresa")),
-            NotTaken("duplicate", shared_keys(stored_keys, lines.select(*LINE_KEY).distinct())),
+            NotTaken("duplicate", taken),
             Unique("duplicate", LINE_KEY, prefer=["linea"]),
         ],
     )
@@ -78,15 +95,17 @@ def load_with_constraints(
 ) -> DataFrame:
     """Append the lines that break no constraint to the stored engagements; return every outcome.
 
-    The append comes last, so a run that fails anywhere can simply be repeated. After a run that
-    succeeded, the same lines are refused as duplicates.
+    Only the months in which the lines start are read, and no stored row is rewritten. The append
+    comes last, so a run that fails anywhere can simply be repeated. After a run that succeeded, the
+    same lines are refused as duplicates.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    table = warehouse.table("engagements")
+    table = stored_engagements(warehouse)
     if not table.exists():
-        table.publish(inputs.engagements)
+        table.publish(as_stored(inputs.engagements))
     lines = stage(parse_lines(inputs.engagement_lines))
-    screened = stage(screen_new_engagements(lines, table.read(), inputs.staff, inputs.companies))
+    rivals = table.read().where(among_dates_of(START_MONTH, lines.select(month_of("start_date"))))
+    screened = stage(screen_new_engagements(lines, rivals, inputs.staff, inputs.companies))
 
     outcomes = screened.select("linea", or_else(REASON, "loaded").alias("outcome"))
     log, _ = run_together(
@@ -96,22 +115,34 @@ def load_with_constraints(
             partial(warehouse.table("engagements_refused").publish, refused(screened)),
         ],
     )
-    table.append(as_engagements(accepted(screened)))
+    table.append(as_stored(as_engagements(accepted(screened)), "inserted"))
     return log
 
 
-def merge_engagements(engagements: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The table after each correction has replaced all rows of its key, or has been added.
+def merge_engagements(
+    table: PartitionedTable, initial: DataFrame, corrections: DataFrame
+) -> DataFrame:
+    """Let each correction replace all rows of its key, or be added; return the whole table.
 
-    ``corrections`` must have one row per key. ``change_kind`` tells what happened to each row.
+    ``corrections`` must have one row per key, and ``initial`` is what the table holds before its
+    first write. Only the corrected months are read and rewritten, in one scan and one shuffle.
+    ``change_kind`` tells what this merge did to each row.
     """
-    key = list(ENGAGEMENT_KEY)
-    corrected = corrections.select(key)
-    kept = join_dimension(engagements, corrected, key, "left_anti")
-    updated = shared_keys(engagements, corrected).withColumn("change_kind", F.lit("updated"))
-    changed = corrections.join(updated, key, "left").fillna({"change_kind": "inserted"})
-    merged = kept.withColumn("change_kind", F.lit("kept")).unionByName(changed)
-    return merged.select(*corrections.columns, "change_kind")
+    key, exists = list(ENGAGEMENT_KEY), table.exists()
+    touched = among_dates_of(START_MONTH, corrections.select(month_of("inicio_asesoria")))
+    stored = table.read().where(touched) if exists else initial
+    corrected = KeySet(corrections.select(key))
+    with cached(corrected.mark(stored.select(corrections.columns), "replaced")) as marked:
+        kept = as_stored(marked.where(F.isnull("replaced")))
+        replaced = marked.where("replaced").select(*key, "replaced").distinct()
+        changed = as_stored(corrections.join(replaced, key, "left")).withColumn(
+            "change_kind", F.when(F.col("replaced"), "updated").otherwise("inserted")
+        )
+        write = table.replace_partitions if exists else table.publish
+        # Rows that the join has shuffled are in large partitions already.
+        write(kept.unionByName(changed).drop("replaced"), rebalance=corrected.is_broadcast)
+    change_kind = F.when(touched, F.col("change_kind")).otherwise("kept")
+    return table.read().select(*corrections.columns, change_kind.alias("change_kind"))
 
 
 def upsert_engagements(
@@ -119,11 +150,10 @@ def upsert_engagements(
 ) -> DataFrame:
     """Merge the latest readable line for each key into the engagements, and publish the result."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    ignored = warehouse.table("merged_engagements_ignored")
+    ignored = warehouse.table("engagements_ignored")
     with cached(screen(parse_lines(inputs.engagement_lines), [complete()])) as screened:
         latest = as_engagements(greatest_per_key(accepted(screened), LINE_KEY, LINE_RECENCY))
         corrections, _ = run_together(
             spark, [partial(stage, latest), partial(ignored.publish, refused(screened))]
         )
-    table = warehouse.table("merged_engagements")
-    return table.publish(merge_engagements(table.read_or(inputs.engagements), corrections))
+    return merge_engagements(stored_engagements(warehouse), inputs.engagements, corrections)

@@ -11,8 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import all_present
-from cuadre.operators.skew import hot_key_hashes, join_dimension
+from cuadre.functions.columns import all_present, any_of
+from cuadre.operators.skew import KeySet, hot_keys
+from cuadre.sources.sizing import fits_broadcast
 
 REASON = "reason"
 
@@ -40,16 +41,20 @@ class Check:
 
 @dataclass(frozen=True, eq=False)
 class ForeignKey:
-    """``column`` must be null or occur in ``parents``, which has one column and no repeats."""
+    """The key must have a null part or occur in ``parents``, whose columns match it by position."""
 
     name: str
-    column: str
+    key: str | Sequence[str]
     parents: DataFrame
 
     def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
-        parents = _marked(self.parents.toDF(self.column))
-        marked = join_dimension(rows, parents, self.column, "left", sample_from=source)
-        return _refuse_orphans(marked, self.column, self.name)
+        key = [self.key] if isinstance(self.key, str) else list(self.key)
+        if fits_broadcast(self.parents):
+            parents = F.broadcast(_marked(self.parents.toDF(*key).distinct()))
+            return _refuse_orphans(rows.join(parents, key, "left"), key, self.name)
+        # Only aggregated keys meet the parents, and the rows then meet only the orphans among them.
+        unknown = orphans(source, key, self.parents).select(key)
+        return NotTaken(self.name, unknown).apply(rows, source)
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,9 +65,8 @@ class Listed:
     codes: DataFrame
 
     def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
-        (column,) = self.codes.columns
-        marked = rows.join(_marked(self.codes), column, "left")
-        return _refuse_orphans(marked, column, self.name)
+        marked = rows.join(_marked(self.codes), self.codes.columns, "left")
+        return _refuse_orphans(marked, self.codes.columns, self.name)
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,8 +77,7 @@ class NotTaken:
     taken: DataFrame
 
     def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
-        key = self.taken.columns
-        marked = join_dimension(rows, _marked(self.taken), key, "left", sample_from=source)
+        marked = KeySet(self.taken).mark(rows, _FOUND, sample_from=source)
         return _refuse(marked, F.isnotnull(_FOUND), self.name).drop(_FOUND)
 
 
@@ -93,7 +96,7 @@ class Unique:
         # A hot key first gets one winner per input partition. Refused rows stay apart by that
         # partition, so only those winners meet in the task that decides between them.
         rows = rows.withColumn("_origin", F.spark_partition_id())
-        if hot_key_hashes(source, self.key):
+        if hot_keys(source, self.key):
             rows = self._keep_first(rows, F.col("_origin"))
         return self._keep_first(rows, F.when(F.isnotnull(REASON), F.col("_origin"))).drop("_origin")
 
@@ -116,6 +119,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where((F.col("row_count") > 1) | ~all_present(*key))
 
 
+def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key values whose rows differ in some other column. Nulls equal each other."""
+    differs = any_of(
+        (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in rows.drop(*key).columns
+    )
+    return rows.groupBy(*key).agg(differs.alias("_differs")).where("_differs").select(*key)
+
+
 def orphans(children: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
     """The key values of ``children`` that ``parents`` lacks, with their ``row_count``.
 
@@ -133,5 +145,5 @@ def _marked(keys: DataFrame) -> DataFrame:
     return keys.withColumn(_FOUND, F.lit(True))
 
 
-def _refuse_orphans(marked: DataFrame, column: str, reason: str) -> DataFrame:
-    return _refuse(marked, F.isnotnull(column) & F.isnull(_FOUND), reason).drop(_FOUND)
+def _refuse_orphans(marked: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
+    return _refuse(marked, all_present(*key) & F.isnull(_FOUND), reason).drop(_FOUND)

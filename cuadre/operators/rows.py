@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cuadre.functions.columns import ColumnOrName, as_column
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows from Python. As Arrow they become part of the plan and need no Python task."""
@@ -21,6 +23,16 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def among_dates_of(day: ColumnOrName, dates: DataFrame) -> Column:
+    """Whether ``day`` is one of the few distinct values, such as months, in a one-column table.
+
+    They are fetched and written into the condition, so that it prunes partitions and files.
+    """
+    # They travel as day numbers: PySpark cannot pass back a mistyped date such as the year 24.
+    numbers = dates.toDF("day").agg(F.collect_set(F.unix_date("day"))).first()[0]
+    return as_column(day).isin([F.date_from_unix_date(F.lit(n)) for n in sorted(numbers)])
+
+
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Assign literals or expressions to the rows that meet ``condition`` and keep the rest.
 

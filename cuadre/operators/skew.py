@@ -3,36 +3,47 @@
 Most jobs aggregate first, which reduces a hot key to one row. This module is for those that cannot.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.sources.sizing import fits_broadcast
+from cuadre.sources.sizing import estimated_bytes, fits_broadcast, looks_small, shuffle_partitions
+from cuadre.sources.staging import stage
 
-# A key is hot from about this many rows. The sample only steers the shuffle, never the result.
+# No key with fewer rows is worth splitting. The sample only steers the shuffle, never the result.
 HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.005
-# Any key beyond the 200 largest holds under 0.5% of the rows.
-MAX_HOT_KEYS = 200
+# A counted set of keys is broadcast up to this size, which takes some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 _SALT = "_salt"
+_REMEMBERED_SAMPLES = 256
 
+# For each number of salts, the xxhash64 of the keys that need so many.
+HotKeys = dict[int, list[int]]
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each hot key. A table small enough to broadcast has none."""
-    if fits_broadcast(rows):
-        return []
-    largest = (
-        rows.select(*keys)
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return [row["hash"] for row in largest]
+_sampled: dict[tuple, HotKeys] = {}
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would fill over half a task, with enough salts to bring them below that.
+
+    There cannot be more than two per shuffle partition. A table is sampled once for each key,
+    however many joins ask, and a table small enough to broadcast not at all.
+    """
+    if looks_small(rows):
+        return {}
+    values, slots = rows.select(*keys), 2 * shuffle_partitions(rows.sparkSession)
+    question = (values.semanticHash(), estimated_bytes(values), slots, HOT_KEY_ROWS)
+    found = _sampled.get(question)
+    if found is None:
+        if len(_sampled) >= _REMEMBERED_SAMPLES:
+            _sampled.clear()
+        found = _sampled[question] = _sample_hot_keys(values, slots)
+    return found
 
 
 def join_dimension(
@@ -54,26 +65,54 @@ def join_dimension(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = hot_key_hashes(facts if sample_from is None else sample_from, keys)
+    if looks_small(dimension):
+        dimension = dimension.hint("shuffle_hash")
+    hot = hot_keys(facts if sample_from is None else sample_from, keys)
     if hot:
         return _salted_join(facts, dimension, keys, how, hot)
     return facts.join(dimension, keys, how)
 
 
-def shared_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Those of the distinct ``keys`` that occur in ``facts``: an intersect that minds hot keys."""
-    return join_dimension(facts.select(keys.columns), keys, keys.columns, "left_semi").distinct()
+class KeySet:
+    """Distinct keys, usually few, that mark exceptions in a large table: orphans or corrections.
+
+    They are stored and counted, so that the large table is shuffled only if they prove to be many.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = stage(keys)
+        self.is_broadcast = self._keys.count() <= MAX_BROADCAST_KEYS
+
+    def mark(self, rows: DataFrame, name: str, *, sample_from: DataFrame | None = None) -> DataFrame:
+        """Add the column ``name``: true where a row's key is in the set, and else null."""
+        on, marks = self._keys.columns, self._keys.withColumn(name, F.lit(True))
+        if self.is_broadcast:
+            return rows.join(F.broadcast(marks), on, "left")
+        return join_dimension(rows, marks, on, "left", sample_from=sample_from)
+
+
+def _sample_hot_keys(values: DataFrame, slots: int) -> HotKeys:
+    hashes = values.sample(fraction=SAMPLE_FRACTION, seed=0).select(F.xxhash64("*").alias("hash"))
+    # The roll-up adds the size of the whole sample, which sorts first.
+    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(slots + 1)
+    hot = defaultdict(list)
+    for key_hash, count in counts[1:]:
+        parts = ceil(count / max(counts[0]["count"] / slots, HOT_KEY_ROWS * SAMPLE_FRACTION))
+        if parts > 1:
+            # Salts land in partitions at random, so smaller pieces than needed fill them more evenly.
+            hot[4 << (parts - 1).bit_length()].append(key_hash)
+    return dict(hot)
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: list[int]
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal values of different types hash differently, so both sides hash the facts' types.
-    is_hot = F.xxhash64(*[F.col(k).try_cast(facts.schema[k].dataType) for k in keys]).isin(hot)
+    key_hash = F.xxhash64(*[F.col(k).try_cast(facts.schema[k].dataType) for k in keys])
+    salts = F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in hot.items()], F.lit(1))
     # The input partition splits even identical rows and, unlike rand(), is the same on a retry.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    one_salt = F.spark_partition_id() % salts
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         facts.withColumn(_SALT, one_salt)
         .join(dimension.withColumn(_SALT, every_salt), [*keys, _SALT], how)

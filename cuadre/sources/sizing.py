@@ -1,7 +1,11 @@
-"""Size checks that read plan statistics and start no job."""
+"""Size checks that decide between a broadcast and a shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A hash table can be this many times larger than the compressed files that it is built from.
+_WORST_EXPANSION = 32
+_ROW_OVERHEAD_BYTES = 40
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and errs on the high side after joins."""
@@ -13,5 +17,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows on its own estimate. This starts no job."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the broadcast limit once unpacked. Near it, they are counted."""
+    estimate, limit = estimated_bytes(rows), broadcast_limit(rows.sparkSession)
+    if estimate > limit or estimate * _WORST_EXPANSION <= limit:
+        return estimate <= limit
+    return rows.count() * (rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES) <= limit

@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cuadre.operators import skew
 from cuadre.operators.layout import sort_evenly
 from cuadre.operators.rows import small_table
-from cuadre.operators.skew import hot_key_hashes, join_dimension, shared_keys
+from cuadre.operators.skew import KeySet, hot_keys, join_dimension
 from tests.support.compare import bag, rows_of
 from tests.support.plans import largest_share, plan_of
+from tests.support.session import configured
 
 
 @pytest.fixture
@@ -21,7 +23,26 @@ def test_small_tables_are_broadcast_unsalted(skewed, dimension):
 
 
 def test_only_the_hot_key_and_null_are_hot(as_on_a_cluster, skewed):
-    assert len(hot_key_hashes(skewed, ["key"])) == 2
+    assert sum(map(len, hot_keys(skewed, ["key"]).values())) == 2
+
+
+def test_any_number_of_hot_keys_get_salts_by_their_size(spark, as_on_a_cluster):
+    rows = spark.range(18_000_000).selectExpr("if(id % 3 = 0, -1, id div 3 % 300) AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "600"}):
+        hot = hot_keys(rows, ["key"])
+    assert sum(map(len, hot.values())) == 301
+    assert len(hot[max(hot)]) == 1 and max(hot) >= 64 * min(hot)
+
+
+def test_a_table_is_sampled_once_for_a_key(spark, as_on_a_cluster, sample_data):
+    first, second = (spark.read.parquet(f"{sample_data}/asesoria.parquet") for _ in range(2))
+    assert hot_keys(first, ["cod_empresa"]) is hot_keys(second, ["cod_empresa"])
+
+
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, warehouse, skewed):
+    packed = warehouse.table("t").publish(spark.range(100_000).toDF("key"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "Broadcast" not in plan_of(join_dimension(skewed, packed, "key", "left"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,9 +65,12 @@ def test_joins_that_keep_unmatched_dimension_rows_are_refused(skewed, dimension)
         join_dimension(skewed, dimension, "key", "full")
 
 
-def test_shared_keys_are_distinct_and_never_null(spark, as_on_a_cluster, skewed):
-    keys = small_table(spark, [(7,), (5000,), (None,)], "key bigint")
-    assert rows_of(shared_keys(skewed, keys)) == [(7,)]
+@pytest.mark.parametrize("limit", [0, 3])
+def test_a_key_set_marks_its_keys_but_never_null(spark, as_on_a_cluster, skewed, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    marked = KeySet(small_table(spark, [(7,), (5000,), (None,)], "key bigint")).mark(skewed, "hit")
+    assert rows_of(marked.where("hit").select("key").distinct()) == [(7,)]
+    assert ("Broadcast" in plan_of(marked)) == bool(limit)
 
 
 def test_an_even_sort_splits_equal_values(as_on_a_cluster, skewed):
