@@ -14,8 +14,16 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.expressions import from_to, let, plain_words, shingle_hashes, whole_text
-from cuadre.operators.skew import join_dimension
+from cuadre.llm.expressions import (
+    from_to,
+    plain_words,
+    shingle_at,
+    shingle_hashes,
+    shingle_starts,
+    whole_text,
+)
+from cuadre.operators.skew import KeySet
+from cuadre.sources.sizing import shuffle_partitions
 from cuadre.sources.staging import stage
 
 SHINGLE_WORDS = 5
@@ -60,28 +68,26 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, whose own text holds no item, whatever their id."""
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
-    leaking = stage(windows.select("doc").distinct())
+    leaking = KeySet(windows.select("doc").distinct())
     rows = docs.select(_identity("doc_id").alias("doc"), F.struct("*").alias("row"))
-    return join_dimension(rows, leaking, "doc", "left_anti").select("row.*")
+    return leaking.mark(rows, "leaks").where(F.isnull("leaks")).select("row.*")
 
 
-def simhash(hashes: Column, longest: int) -> Column:
-    """Each bit that is set in over half of an array of at most ``longest`` hashes.
+def simhash(shingle: Column, most_rows: int) -> Column:
+    """Aggregate: each bit that is set in over half of a group's at most ``most_rows`` hashes.
 
-    One addition counts several bits at once, in lanes too wide to carry into each other.
+    One sum counts several bits at once, in lanes too wide to carry into each other.
     """
-    lane = next(bits for bits in (8, 16, 32) if longest < 1 << (bits - 2))
+    lane = next(bits for bits in (8, 16, 32) if most_rows < 1 << (bits - 2))
     ones = sum(1 << shift for shift in range(0, 64, lane))
+    # With this added, a lane's second bit from the top is set if its votes pass one half.
+    lift = ((1 << (lane - 2)) - 1 - F.shiftright(F.count("*"), 1)) * ones
 
-    def majority(values: Column, bit: int) -> Column:
-        # A lane starts so high that its second bit from the top turns on once votes pass one half.
-        start = ((1 << (lane - 2)) - 1 - F.shiftright(F.size(values), 1)) * F.lit(ones)
-        votes = F.aggregate(
-            values, start, lambda total, h: total + F.shiftrightunsigned(h, bit).bitwiseAND(ones)
-        )
-        return F.shiftleft(F.shiftrightunsigned(votes, lane - 2).bitwiseAND(ones), bit)
+    def majority(bit: int) -> Column:
+        votes = F.sum(F.shiftrightunsigned(shingle, bit).bitwiseAND(ones))
+        return F.shiftleft(F.shiftrightunsigned(votes + lift, lane - 2).bitwiseAND(ones), bit)
 
-    return let(hashes, lambda v: reduce(Column.bitwiseOR, [majority(v, b) for b in range(lane)]))
+    return reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(lane)))
 
 
 def _leaking_windows(
@@ -89,14 +95,26 @@ def _leaking_windows(
 ) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    shingles = shingle_hashes(plain_words(whole_text()), shingle_words).alias("shingles")
+    words = plain_words(F.lower(whole_text())).alias("words")
+    shingles = shingle_hashes(words, shingle_words).alias("shingles")
     items = _Items(benchmark.select(_identity("item_id").alias("item"), shingles))
     texts = docs.select(_identity("doc_id").alias("doc"), "text")
 
-    suspects = stage(_known_positions(texts.select("doc", shingles), items, min_similarity))
-    suspects = join_dimension(texts, suspects, "doc").dropDuplicates(["doc"])
-    windows = _possible_windows(suspects.select("doc", "known", shingles), items, min_similarity)
-    candidates = stage(_within_radius(windows, items, radius))
+    known = stage(_known_positions(texts.select("doc", words), items, shingle_words, min_similarity))
+    suspected = KeySet(known.select("doc")).mark(texts, "suspected").where("suspected")
+    suspects = stage(
+        suspected.join(known, "doc").select(
+            F.monotonically_increasing_id().alias("suspect"), "doc", "known", shingles
+        )
+    )
+    # Suspects are few bytes but much work, so their partitions are set and not left to shrink.
+    spread = suspects.repartition(shuffle_partitions(docs.sparkSession), "suspect")
+    windows = _possible_windows(spread, items, min_similarity)
+    candidates = (
+        _within_radius(windows, items, radius)
+        .join(suspects, "suspect")
+        .withColumn("shingles", F.slice("shingles", F.col("start") + 1, F.col("size")))
+    )
     return (
         _similarities(candidates, items)
         .where(F.col("similarity") >= min_similarity)
@@ -150,16 +168,18 @@ def _needed(length: Column, min_similarity: float) -> Column:
     return F.ceil(length * min_similarity - 1e-9).cast("int")
 
 
-def _known_positions(shingled: DataFrame, items: _Items, min_similarity: float) -> DataFrame:
+def _known_positions(
+    worded: DataFrame, items: _Items, shingle_words: int, min_similarity: float
+) -> DataFrame:
     """``(doc, known)``: where a document has benchmark shingles, if enough for the least window."""
-    each = shingled.select(
-        "doc", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("at", "shingle")
-    )
+    words = F.col("words")
     known = _bounded(items.weights().select("shingle"), items.shingle_count)
     least = _needed(F.least("length", F.lit(items.sizes[0])), min_similarity)
     return (
-        each.join(known, "shingle", "left_semi")
-        .groupBy("doc", "length")
+        worded.withColumn("at", F.explode(shingle_starts(words, shingle_words)))
+        .withColumn("shingle", shingle_at(words, F.col("at"), shingle_words))
+        .join(known, "shingle", "left_semi")
+        .groupBy("doc", (F.size(words) - shingle_words + 1).alias("length"))
         .agg(F.sort_array(F.collect_set("at")).alias("known"))
         .where(F.size("known") >= least)
         .drop("length")
@@ -167,7 +187,7 @@ def _known_positions(shingled: DataFrame, items: _Items, min_similarity: float)
 
 
 def _possible_windows(suspects: DataFrame, items: _Items, min_similarity: float) -> DataFrame:
-    """``(doc, size, start, shingles)`` for all windows with enough known shingles.
+    """``(suspect, size, start, shingles)`` for all windows with enough known shingles.
 
     Each window is listed once, under the first known position in it. A document shorter than an
     item is one window.
@@ -182,12 +202,13 @@ def _possible_windows(suspects: DataFrame, items: _Items, min_similarity: float)
         .select("*", F.posexplode_outer(known).alias("nth", "at"))
         .where(last_needed.isNotNull())
         .withColumn("start", F.explode(from_to(earliest, latest)))
-        .select("doc", "size", "start", F.slice("shingles", F.col("start") + 1, length).alias("shingles"))
+        .withColumn("shingles", F.slice("shingles", F.col("start") + 1, length))
+        .select("suspect", "size", "start", "shingles")
     )
 
 
 def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
-    """``(doc, start, shingles, item)`` for each window and item of one size within the bit radius.
+    """``(suspect, size, start, item)`` for each window and item of one size within the bit radius.
 
     Fingerprints within ``radius`` differ by at most ``radius // BLOCKS`` bits in some block, so the
     index lists every item under all values that near to each of its blocks.
@@ -204,8 +225,12 @@ def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
         return [F.shiftrightunsigned(bits, s[0]).bitwiseAND(m) for s, m in zip(spans, masks)]
 
     def by_block(rows: DataFrame, name: str) -> DataFrame:
-        printed = rows.withColumn(name, simhash(F.col("shingles"), items.sizes[-1]))
-        return printed.select("*", F.posexplode(F.array(*blocks(F.col(name)))).alias("block", "value"))
+        return (
+            rows.withColumn("shingle", F.explode_outer("shingles"))
+            .groupBy(rows.drop("shingles").columns)
+            .agg(simhash(F.col("shingle"), items.sizes[-1]).alias(name))
+            .select("*", F.posexplode(F.array(*blocks(F.col(name)))).alias("block", "value"))
+        )
 
     flip_lists = F.from_json(F.lit(str(flips)), "array<array<int>>")
     index = (
@@ -223,7 +248,7 @@ def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
         by_block(windows, "print")
         .join(_bounded(index, items.count * sum(map(len, flips))), ["size", "block", "value"])
         .where((F.bit_count(difference) <= radius) & (F.col("block") == first_close))
-        .select("doc", "start", "shingles", "item")
+        .select("suspect", "size", "start", "item")
     )
 
 
@@ -241,15 +266,16 @@ def _similarities(candidates: DataFrame, items: _Items) -> DataFrame:
         .groupBy("item")
         .agg(F.sum(F.col("in_item") * F.col("weight")).alias("of_item"))
     )
+    pair = ("suspect", "doc", "start", "item")
     weight = F.coalesce("weight", items.weight(F.lit(1)))
     shared = F.least("in_window", F.coalesce("in_item", F.lit(0)))
     return (
-        candidates.select("doc", "start", "item", F.explode("shingles").alias("shingle"))
-        .groupBy("doc", "start", "item", "shingle")
+        candidates.select(*pair, F.explode_outer("shingles").alias("shingle"))
+        .groupBy(*pair, "shingle")
         .agg(F.count("*").alias("in_window"))
         .join(weights, "shingle", "left")
         .join(occurrences, ["item", "shingle"], "left")
-        .groupBy("doc", "start", "item")
+        .groupBy(*pair)
         .agg(
             F.sum("in_window").alias("length"),
             F.sum(F.col("in_window") * weight).alias("of_window"),

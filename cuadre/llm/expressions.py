@@ -21,17 +21,29 @@ def from_to(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
-def plain_words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, which ignore punctuation, markup and spacing."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\p{M}]+"), "")
+def plain_words(lowered: Column) -> Column:
+    """The runs of letters and digits, which leave out punctuation, markup and spacing."""
+    return F.array_remove(F.split(lowered, r"\P{LD}+"), "")
+
+
+def shingle_starts(words: Column, length: int) -> Column:
+    """Where each run of ``length`` words starts; nowhere if there are fewer words."""
+    return from_to(F.lit(0), F.size(words) - length)
+
+
+def shingle_at(words: Column, start: Column, length: int) -> Column:
+    """A 64-bit hash of the ``length`` words from ``start``.
+
+    Over exploded starts this is compiled, and several times faster than inside a lambda.
+    """
+    return F.xxhash64(words[start], *[words[start + offset] for offset in range(1, length)])
 
 
 def shingle_hashes(words: Column, length: int) -> Column:
-    """A 64-bit hash of each run of ``length`` words, in order; none if there are fewer words."""
+    """The hash of each run of ``length`` words, in order."""
     return let(
         words,
-        lambda word: F.transform(
-            from_to(F.lit(0), F.size(word) - length),
-            lambda first: F.xxhash64(word[first], *[word[first + i] for i in range(1, length)]),
+        lambda bound: F.transform(
+            shingle_starts(bound, length), lambda start: shingle_at(bound, start, length)
         ),
     )

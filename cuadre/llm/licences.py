@@ -1,7 +1,7 @@
 """Finding licences in documents by their likeness to templates, with DataFrame functions alone.
 
 A licence may be a whole file, a paragraph, a line or one sentence, so a text is compared at all four
-levels. Likeness is the Dice coefficient of two sets of word bigrams, 2|A ∩ B| / (|A| + |B|). It
+levels. Likeness is the Dice coefficient of two bags of word bigrams, 2|A ∩ B| / (|A| + |B|). It
 cannot reach ``t`` unless the sizes are within a factor (2 - t) / t, which rules out most templates
 for a passage, and most long passages altogether, before any bigram is compared.
 """
@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.expressions import let, plain_words, shingle_hashes, whole_text
+from cuadre.llm.expressions import (
+    let,
+    plain_words,
+    shingle_at,
+    shingle_hashes,
+    shingle_starts,
+    whole_text,
+)
 from cuadre.llm.licence_templates import TEMPLATES
 
 MIN_DICE = 0.8
@@ -20,7 +27,7 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_CHARACTERS = 16 << 20
 
 # What ends a paragraph, a line, and a sentence.
-_BREAKS = (r"\n\s*\n", r"\n", r"\n|[.!?]\s+(?=\p{Lu})")
+_BREAKS = (r"\n\s*\n", r"\n", r"[.!?]\s|\n")
 # Bounds are widened by this much, so that floating-point error cannot prune a true match.
 _ROUNDING = 1e-9
 
@@ -56,21 +63,23 @@ def _best_matches(docs: DataFrame, templates: DataFrame, min_dice: float) -> Dat
     # A match lacks at most this many of the template's bigrams, so it has one of the rarest few.
     may_lack = template_size - min_dice * (size + template_size) / 2 + _ROUNDING
 
-    passages = docs.select("doc_id", F.explode(_passages(whole_text())).alias("passage")).select(
-        "doc_id", F.xxhash64("passage").alias("passage"), _bigrams(F.col("passage")).alias("bigrams")
-    )
+    words = F.col("words")
+    starts = F.when(size <= largest * widest_ratio, shingle_starts(words, 2))
     candidates = (
-        passages.withColumn("size", F.size("bigrams"))
-        .withColumn("bigram", F.explode(F.when(size <= largest * widest_ratio, F.col("bigrams"))))
+        docs.select("doc_id", F.explode(_passages(F.lower(whole_text()))).alias("passage"))
+        .select("doc_id", plain_words(F.col("passage")).alias("words"))
+        .withColumn("size", F.size(words) - 1)
+        .withColumn("start", F.explode(starts))
+        .withColumn("bigram", shingle_at(words, F.col("start"), 2))
         .join(F.broadcast(_bigram_index(templates)), "bigram")
         .where(sizes_agree & (F.col("rarer_bigrams") <= may_lack))
         .join(F.broadcast(templates.drop("template_size")), "template")
     )
-    dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + template_size)
+    dice = 2 * _overlap(shingle_hashes(words, 2), F.col("template_bigrams")) / (size + template_size)
     return (
         candidates.withColumn("dice", dice)
         .where(F.col("dice") >= min_dice)
-        .groupBy("doc_id", "passage")
+        .groupBy("doc_id", F.xxhash64(words).alias("passage"))
         .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice")).alias("match"))
         .drop("passage")
     )
@@ -81,9 +90,10 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         raise ValueError(f"templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
     licences, texts = zip(*templates)
     table = pa.table({"template": range(len(texts)), "licence": licences, "text": texts})
+    bigrams = shingle_hashes(plain_words(F.lower("text")), 2)
     return (
         spark.createDataFrame(table)
-        .select("template", "licence", _bigrams(F.col("text")).alias("template_bigrams"))
+        .select("template", "licence", bigrams.alias("template_bigrams"))
         .withColumn("template_size", F.size("template_bigrams"))
     )
 
@@ -106,5 +116,14 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(let(text, at_every_level))
 
 
-def _bigrams(text: Column) -> Column:
-    return F.array_distinct(shingle_hashes(plain_words(text), 2))
+def _overlap(bigrams: Column, others: Column) -> Column:
+    """How many elements two bags share."""
+
+    def of(bound: Column) -> Column:
+        def add(total: Column, bigram: Column) -> Column:
+            times = [F.size(bag) - F.size(F.array_remove(bag, bigram)) for bag in (bound, others)]
+            return total + F.least(*times)
+
+        return F.aggregate(F.array_intersect(bound, others), F.lit(0), add)
+
+    return let(bigrams, of)

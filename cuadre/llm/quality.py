@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm import batches
-from cuadre.llm.expressions import let, whole_text
+from cuadre.llm.expressions import whole_text
 from cuadre.llm.training import Adam, labelled_sample, sigmoid
 from cuadre.sources.staging import stage
 
@@ -39,9 +39,7 @@ def default_labellers() -> dict[str, Column]:
         return F.try_divide(F.regexp_count(text, F.lit(pattern)), whole)
 
     def vote(measure: Column, good: tuple[float, float], tolerated: tuple[float, float]) -> Column:
-        return let(
-            measure, lambda m: F.when(m.between(*good), True).when(~m.between(*tolerated), False)
-        )
+        return F.when(measure.between(*good), True).when(~measure.between(*tolerated), False)
 
     # Distinct words grow more slowly than a text does.
     variety = F.try_divide(F.size(F.array_distinct(words)), F.pow(word_count, 0.85))

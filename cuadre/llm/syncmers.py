@@ -1,52 +1,59 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), with DataFrame functions alone.
 
-A k-mer is a run of k bytes. It is a closed syncmer if, of its inner substrings of s bytes, the one
-with the least hash is its first or its last. That depends on the k-mer alone, so a passage has the
-same anchors wherever it stands, and any shared passage of 2k - s bytes holds a shared anchor.
+A k-mer is a run of k words. It is a closed syncmer if, of its inner runs of s words, the one with the
+least hash is its first or its last. That depends on the k-mer alone, so a passage has the same
+anchors wherever it stands, and any shared passage of 2k - s - 1 words holds a shared anchor.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.expressions import from_to, let, whole_text
+from cuadre.llm.expressions import let, shingle_hashes, shingle_starts, whole_text
+
+# About 2 / (k - s + 1) of all k-mers are anchors.
+KMER_WORDS = 6
+INNER_WORDS = 2
 
-# About 2 / (k - s + 1) of all positions are anchors.
-KMER_BYTES = 16
-INNER_BYTES = 5
+# Scripts that are written without spaces (Thai and Lao, kana, Han) count each character as a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u3000-\u9FFF]"
 
 
-def fingerprint_documents(docs: DataFrame, *, k: int = KMER_BYTES, s: int = INNER_BYTES) -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, *, k: int = KMER_WORDS, s: int = INNER_WORDS
+) -> DataFrame:
     """``(doc_id, anchors)`` for each row, repeated or without an id as it may be."""
     return docs.select("doc_id", anchors(whole_text(), k=k, s=s).alias("anchors"))
 
 
-def anchors(text: Column, *, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
-    """The fingerprint: a struct of the ``offset`` in bytes and the ``hash`` of each closed syncmer.
+def anchors(text: Column, *, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
+    """The fingerprint: a struct of the ``offset`` in words and the ``hash`` of each closed syncmer.
 
     An edge that ties for the least hash counts. A text too short for any syncmer has one anchor,
-    which is the whole text, and a null text is an empty one.
+    which is all its words, and a null text is an empty one.
     """
     if not 0 < s < k:
-        raise ValueError("the inner substring must be shorter than the k-mer")
-
-    def of_bytes(data: Column) -> Column:
-        def hashed(offset: Column, length: int) -> Column:
-            return F.xxhash64(F.substring(data, offset + 1, F.lit(length)))
-
-        def anchor(offset: Column, value: Column) -> Column:
-            return F.struct(offset.alias("offset"), value.alias("hash"))
-
-        inner = F.transform(from_to(F.lit(0), F.length(data) - s), lambda at: hashed(at, s))
-        kmers = from_to(F.lit(0), F.length(data) - k)
-        closed = let(inner, lambda hashes: F.filter(kmers, lambda at: _is_closed(hashes, at, k - s)))
-        return let(
-            F.transform(closed, lambda at: anchor(at, hashed(at, k))),
-            lambda found: F.when(F.size(found) > 0, found).otherwise(
-                F.array(anchor(F.lit(0), F.xxhash64(data)))
-            ),
-        )
+        raise ValueError("the inner run must be shorter than the k-mer")
+
+    def anchor(offset: Column, value: Column) -> Column:
+        return F.struct(offset.alias("offset"), value.alias("hash"))
+
+    def of_words(words: Column) -> Column:
+        def of_inner(inner: Column) -> Column:
+            closed = F.filter(shingle_starts(words, k), lambda at: _is_closed(inner, at, k - s))
+            # The inner runs that tile a k-mer identify it, and are quicker to hash than its words.
+            tiles = [*range(s, k - s, s), k - s]
+            return F.transform(
+                closed, lambda at: anchor(at, F.xxhash64(inner[at], *[inner[at + t] for t in tiles]))
+            )
+
+        whole = F.array(anchor(F.lit(0), F.xxhash64(words)))
+        found = let(shingle_hashes(words, s), of_inner)
+        return let(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(whole))
 
-    return let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNSPACED, " $0 ")
+    return let(F.array_remove(F.split(spaced, r"\s+"), ""), of_words)
 
 
 def digest(fingerprint: Column) -> Column:
@@ -61,10 +68,10 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
 
 
-def shared_passages(pairs: DataFrame, *, k: int = KMER_BYTES, min_anchors: int = 2) -> DataFrame:
+def shared_passages(pairs: DataFrame, *, k: int = KMER_WORDS, min_anchors: int = 2) -> DataFrame:
     """Where the two fingerprints of each ``(pair_id, first, second)`` line up.
 
-    Returns ``(pair_id, first_offset, second_offset, bytes, anchors)`` for each chain of overlapping
+    Returns ``(pair_id, first_offset, second_offset, words, anchors)`` for each chain of overlapping
     anchors that are displaced alike. An anchor that repeats is matched occurrence by occurrence,
     never all against all. A null fingerprint shares nothing.
     """
@@ -85,7 +92,7 @@ def shared_passages(pairs: DataFrame, *, k: int = KMER_BYTES, min_anchors: int =
         .agg(
             F.min("first").alias("first_offset"),
             F.min("second").alias("second_offset"),
-            (F.max("first") - F.min("first") + k).alias("bytes"),
+            (F.max("first") - F.min("first") + k).alias("words"),
             F.count("*").alias("anchors"),
         )
         .where(F.col("anchors") >= min_anchors)
@@ -95,5 +102,6 @@ def shared_passages(pairs: DataFrame, *, k: int = KMER_BYTES, min_anchors: int =
 
 def _is_closed(hashes: Column, first: Column, span: int) -> Column:
     """Whether the least of ``hashes[first : first + span + 1]`` lies at either end."""
-    least = F.array_min(F.slice(hashes, first + 1, span + 1))
-    return F.least(hashes[first], hashes[first + span]) == least
+    edges = F.least(hashes[first], hashes[first + span])
+    inside = [hashes[first + offset] for offset in range(1, span)]
+    return edges <= reduce(F.least, inside) if inside else F.lit(True)
