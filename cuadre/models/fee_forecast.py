@@ -14,7 +14,7 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.money import total
 from cuadre.parameters import require
-from cuadre.reports.consulting.engagements import with_sector
+from cuadre.reports.consulting.engagements import sectors_of
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
 
@@ -24,9 +24,12 @@ def monthly_history(engagements: DataFrame, companies: DataFrame, year: int) ->
     start = F.col("inicio_asesoria")
     month = (F.year(start) - year) * 12 + F.month(start) - 1
     return (
-        with_sector(engagements.where(start < date(year, 1, 1)), companies)
-        .groupBy("cod_sector", month.alias("month"))
+        engagements.where(start < date(year, 1, 1))
+        .groupBy("cod_empresa", month.alias("month"))
         .agg(total("honorario").alias("fees"))
+        .join(sectors_of(companies), "cod_empresa")
+        .groupBy("cod_sector", "month")
+        .agg(F.sum("fees").alias("fees"))
     )
 
 

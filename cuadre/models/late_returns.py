@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import all_of, or_else
+from cuadre.models.convergence import SAFETY_LIMIT, require_convergence
 from cuadre.models.store import model_path, save_model
 from cuadre.operators.skew import join_dimension
 from cuadre.reports.library.fines import returned_late
@@ -25,12 +26,15 @@ from cuadre.sources.warehouse import Warehouse
 MODEL, HISTORY = "late_return_model", "late_return_history"
 
 _FEATURE_SLOTS = 1024
-_LONGEST_LOAN_DAYS = 90
 
 
-def _loan_days() -> Column:
+def _log_days() -> Column:
+    """The logarithm of a loan's length in steps of 5%, which take few values however long it is.
+
+    A loan without both dates, or due before it starts, has no length.
+    """
     days = F.datediff("fecha_termino", "fecha_inicio")
-    return F.when(days.between(0, _LONGEST_LOAN_DAYS), days).alias("loan_days")
+    return F.when(days >= 0, F.rint(F.log1p(days) * 20) / 20).alias("log_days")
 
 
 def _habit(loans: Column, late: Column) -> Column:
@@ -48,9 +52,7 @@ def _with_students(loans: DataFrame, people: DataFrame, history: DataFrame) -> D
 
 
 def _with_features(loans: DataFrame) -> DataFrame:
-    described = loans.withColumns(
-        {"log_days": F.log1p("loan_days"), "undated": F.isnull("loan_days").cast("double")}
-    )
+    described = loans.withColumn("undated", F.isnull("log_days").cast("double"))
     hasher = FeatureHasher(
         inputCols=["log_days", "undated", "habit", "carreraid"],
         categoricalCols=["carreraid"],
@@ -66,7 +68,7 @@ def past_outcomes(loans: DataFrame, cutoff: date) -> DataFrame:
     return (
         loans.where(all_of(F.col(name) < cutoff for name in dates))
         .distinct()
-        .groupBy("alumnoid", _loan_days(), returned_late().cast("int").alias("label"))
+        .groupBy("alumnoid", _log_days(), returned_late().cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
 
@@ -86,20 +88,22 @@ def train_risk_model(
     habit = _habit(F.col("loans") - 1, F.col("late") - F.col("label"))
     alike = (
         _with_students(outcomes, people, history)
-        .groupBy("loan_days", "carreraid", habit, "label")
+        .groupBy("log_days", "carreraid", habit, "label")
         .agg(F.sum("weight").alias("weight"))
     )
     # One imagined loan of each kind keeps the fit defined on an empty or one-sided history.
     imagined = outcomes.sparkSession.sql("VALUES (0, 1), (1, 1) AS imagined(label, weight)")
     examples = _with_features(stage(alike.unionByName(imagined, allowMissingColumns=True)))
-    return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=12).fit(examples)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=SAFETY_LIMIT).fit(examples)
+    require_convergence("logistic regression", model.summary.totalIterations)
+    return model
 
 
 def score_loans(
     loans: DataFrame, people: DataFrame, history: DataFrame, model: LogisticRegressionModel
 ) -> DataFrame:
     """One probability per loan: the highest among its records. Return dates are not read."""
-    records = _with_students(loans.select("prestamoid", "alumnoid", _loan_days()), people, history)
+    records = _with_students(loans.select("prestamoid", "alumnoid", _log_days()), people, history)
     described = records.withColumn("habit", _habit(F.col("loans"), F.col("late")))
     return (
         model.transform(_with_features(described))

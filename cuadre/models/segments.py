@@ -1,7 +1,7 @@
 """Customer segments learned from income, credit limit and credit use.
 
-Customers are counted on a fine grid, and k-means runs on the weighted grid cells. The table is thus
-read a fixed number of times, while the iterations only see as many rows as there are cells.
+Customers are counted on a fine grid, and k-means runs on the cells' weighted means. The table is
+thus read a fixed number of times, while the iterations only see as many rows as there are cells.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import clamped
+from cuadre.models.convergence import SAFETY_LIMIT, require_convergence
 from cuadre.operators.rows import small_table
 from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
@@ -44,11 +45,13 @@ def _scaled(mean: list[float], deviation: list[float]) -> list[Column]:
 def _find_centres(
     points: DataFrame, scaled: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    cell = F.array(*[F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in scaled])
-    cells = stage(points.groupBy(cell.alias("cell")).agg(F.count("*").alias("weight")))
+    cell = [F.rint(x * _CELLS_PER_DEVIATION).alias(f"cell_{n}") for n, x in enumerate(scaled)]
+    mean = F.array(*map(F.avg, scaled)).alias("mean")
+    cells = stage(points.groupBy(*cell).agg(mean, F.count("*").alias("weight")))
     # The default block solver fails when there are fewer distinct cells than segments.
-    kmeans = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=12, tol=0.02, solver="row")
-    fitted = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+    kmeans = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=SAFETY_LIMIT, solver="row")
+    fitted = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
+    require_convergence("k-means", fitted.summary.numIter)
     return sorted(centre.tolist() for centre in fitted.clusterCenters())
 
 

@@ -154,14 +154,22 @@ def test_a_stray_old_date_does_not_sink_a_forecast_but_a_lapse_does(spark, tmp_p
     assert sorted(rows_of(forecasts)) == [(1, NEW_YEAR, pytest.approx(100)), (2, NEW_YEAR, 0)]
 
 
-def test_the_risk_model_fits_billions_of_loans_as_well_as_a_few(spark):
-    late_percent = {3: 40, 28: 10}
+@pytest.mark.parametrize("job", [customer_segments, late_return_risk])
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_data, monkeypatch, job):
+    for module in (job.__module__, "cuadre.models.convergence"):
+        monkeypatch.setattr(f"{module}.SAFETY_LIMIT", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, sample_data)
+
+
+def test_the_risk_model_fits_billions_of_long_loans_by_their_length(spark):
+    late_percent = {100: 40, 200: 10}
     counts = [
-        (None, days, label, (percent if label else 100 - percent) * 10**9)
+        (None, round(np.log1p(days) * 20) / 20, label, (percent if label else 100 - percent) * 10**9)
         for days, percent in late_percent.items()
         for label in (0, 1)
     ]
-    outcomes = small_table(spark, counts, "alumnoid bigint, loan_days int, label int, weight long")
+    outcomes = small_table(spark, counts, "alumnoid long, log_days double, label int, weight long")
     people = small_table(spark, [], "numrun bigint, carreraid int")
     history = student_history(outcomes)
     model = train_risk_model(outcomes, people, history)
