@@ -9,10 +9,13 @@ from cuadre.functions.dates import month_of
 from cuadre.functions.money import quotient, whole
 from cuadre.loading import lines
 from cuadre.operators.constraints import screen
+from cuadre.operators.rows import among_dates_of, stack
 from cuadre.reports.consulting.engagements import fee_statistics, with_sector
 from cuadre.rules import within_fee_limit
-from cuadre.sources.tables import StoredTable
-from cuadre.streaming.job import StreamJob, first_arrivals
+from cuadre.sources.schemas import INPUT_SCHEMAS
+from cuadre.sources.staging import stage
+from cuadre.sources.tables import PartitionedTable, StoredTable
+from cuadre.streaming.job import StreamJob
 from cuadre.streaming.keyed_table import KeyedTable
 
 SECTOR_FEE_COLUMNS = """
@@ -69,7 +72,8 @@ class LatestEngagements(StreamJob):
 class SectorFees(StreamJob):
     """Keep fee statistics per sector and end month, counting a row that is sent again only once.
 
-    The stream's state remembers every distinct row, since a repeat may come at any distance.
+    A repeat may come at any distance, so all distinct rows are kept in a table by month, and a
+    micro-batch is checked against only the months that it touches. Executors hold no state.
     """
 
     name = "sector_fees"
@@ -79,18 +83,40 @@ class SectorFees(StreamJob):
     def table(self) -> StoredTable:
         return self.warehouse.table(self.name, SECTOR_FEE_COLUMNS)
 
+    @cached_property
+    def seen(self) -> PartitionedTable:
+        columns = f"{INPUT_SCHEMAS[self.source]}, fee_month date"
+        return self.warehouse.partitioned_table(f"{self.name}_seen", "fee_month", columns)
+
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals.where(F.isnotnull("fin_asesoria")))
+        ended = arrivals.where(F.isnotnull("fin_asesoria"))
+        return ended.withColumn("fee_month", month_of("fin_asesoria"))
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        if self.table.includes(batch):
-            return
+        """Rows are marked as seen last, so a retry before that finds the same ones new."""
+        if not self.seen.includes(batch):
+            new = stage(self.unseen(changes))
+            if not self.table.includes(batch):
+                self.table.publish(self._updated(new), changes=[batch])
+            self.seen.append(new, change=batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that no earlier micro-batch had."""
+        earlier = self.seen.read().where(among_dates_of("fee_month", rows.select("fee_month")))
+        # An anti join would send all copies of a row to one task; an aggregate merges them first.
+        both = stack([rows.withColumn("new", F.lit(True)), earlier.withColumn("new", F.lit(False))])
+        return both.groupBy(rows.columns).agg(F.every("new").alias("new")).where("new").drop("new")
+
+    def _updated(self, new: DataFrame) -> DataFrame:
         added = (
-            with_sector(changes, self.inputs.companies)
-            .groupBy(month_of("fin_asesoria").alias("fee_month"), "cod_sector")
+            with_sector(new, self.inputs.companies)
+            .groupBy("fee_month", "cod_sector")
             .agg(F.count("*").alias("jobs"), *fee_statistics())
         )
-        combined = (
+        return (
             added.unionByName(self.table.read())
             .groupBy("fee_month", "cod_sector")
             .agg(
@@ -101,7 +127,3 @@ class SectorFees(StreamJob):
                 F.max("max_fee").alias("max_fee"),
             )
         )
-        self.table.publish(combined, changes=[batch])
-
-    def result(self) -> DataFrame:
-        return self.table.read()

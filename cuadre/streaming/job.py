@@ -11,6 +11,7 @@ from cuadre.execution import cached
 from cuadre.session import sql_defaults
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS
+from cuadre.sources.versions import batch_label
 from cuadre.sources.warehouse import Warehouse
 
 _INBOX_OPTIONS = {
@@ -99,4 +100,4 @@ class StreamJob(ABC):
             # The stream's state commits only when the batch is computed in full, which a store
             # that finds its work already done would not do.
             changes.count()
-            self.store(changes, f"batch-{number}")
+            self.store(changes, batch_label(number))

@@ -11,7 +11,7 @@ from cuadre.sources.tables import StoredTable
 class KeyedTable:
     """Updates are appended, and a read keeps the row of each key that is greatest in ``recency``.
 
-    Once ``max_parts`` updates have piled up they are folded into one version, to keep reads cheap.
+    After ``max_parts`` writes the table is reduced to its current rows, to keep reads cheap.
     """
 
     def __init__(
@@ -27,8 +27,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         self._table.append(self._latest(rows), change=change)
-        if len(self._table.versions.current_paths()) > self._max_parts:
-            self._table.publish(self.read())
+        current = self._table.versions.current()
+        if current[0].number - current[-1].number >= self._max_parts:
+            self._table.publish(self.read(), changes=[change])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self._key, self._recency)

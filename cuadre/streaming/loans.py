@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.defaults import RUN_DATE
 from cuadre.reports.library.fines import charge_fines, returned_late
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.tables import StoredTable
@@ -34,7 +33,8 @@ class OpenLoans(StreamJob):
     name = "open_loans"
     source = "prestamo"
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, *, run_date: date = RUN_DATE) -> None:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, *, run_date: date | None = None) -> None:
+        """Without a ``run_date``, a loan is overdue as of the day on which each micro-batch runs."""
         super().__init__(inputs, warehouse)
         self.run_date = run_date
         self.loans = warehouse.table(self.name, OPEN_LOAN_COLUMNS)
@@ -61,7 +61,7 @@ class OpenLoans(StreamJob):
     def _by_book(self, open_loans: DataFrame) -> DataFrame:
         return open_loans.groupBy("libroid").agg(
             F.count("*").alias("open_loans"),
-            F.count_if(F.col("due") < self.run_date).alias("overdue_loans"),
+            F.count_if(F.col("due") < (self.run_date or date.today())).alias("overdue_loans"),
             F.min("due").alias("oldest_due"),
         )
 

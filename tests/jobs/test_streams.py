@@ -10,17 +10,21 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partialmethod
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cuadre.jobs import STREAMS
 from cuadre.sources.inputs import Inputs
+from cuadre.streaming.engagements import SectorFees
 from cuadre.streaming.keyed_table import KeyedTable
 from cuadre.streaming.loans import OpenLoans
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, rows_of
 from tests.support.crashes import Crash, crash_on_write
+from tests.support.plans import plan_of
 from tests.support.session import configured
 from tests.support.tables import write_file
 
@@ -148,6 +152,13 @@ def test_restarts_and_a_repeated_batch_change_nothing(inputs, warehouse, tmp_pat
     stream, inbox = STREAMS[expected.__name__], tmp_path / "inbox"
     rows = random.Random(5).sample(TABLES[stream.source], len(TABLES[stream.source]))
 
+    if stream is OpenLoans:
+
+        class OpenOnRunDate(OpenLoans):
+            __init__ = partialmethod(OpenLoans.__init__, run_date=date(2025, 7, 15))
+
+        stream = OpenOnRunDate
+
     class Dying(stream):
         def store(self, changes, batch):
             super().store(changes, batch)
@@ -182,6 +193,31 @@ def test_a_closed_loan_stays_closed_even_if_its_batch_was_half_stored(inputs, wa
     assert deliver("lent_again.parquet") == []
 
 
+def test_overdue_counts_follow_the_day_of_each_batch(inputs, warehouse, tmp_path, monkeypatch):
+    inbox, stream, overdue = tmp_path / "inbox", OpenLoans(inputs, warehouse), []
+    loan = {"prestamoid": 1, "libroid": 7, "fecha_termino": date(2030, 1, 1)}
+    for today in (date(2030, 1, 1), date(2030, 1, 2)):
+        monkeypatch.setattr("cuadre.streaming.loans.date", Mock(today=Mock(return_value=today)))
+        write_file(inbox / f"{today}.parquet", "prestamo", [loan])
+        stream.catch_up(str(inbox))
+        overdue.append(stream.result().first().overdue_loans)
+    assert overdue == [0, 1]
+
+
+def test_seen_engagements_are_stored_and_read_by_month(inputs, warehouse, tmp_path):
+    stream, inbox = SectorFees(inputs, warehouse), tmp_path / "inbox"
+    write_file(inbox / "a.parquet", "asesoria", TABLES["asesoria"])
+    with crash_on_write("sector_fees_seen"), pytest.raises(StreamingQueryException):
+        stream.catch_up(str(inbox))
+    stream.catch_up(str(inbox))
+    assert bag(stream.result()) == Counter(sector_fees())
+    assert not list(tmp_path.glob("output/checkpoints/sector_fees/state"))
+
+    repeats = stream.unseen(stream.changes(inputs.engagements).where("fee_month = '2024-03-01'"))
+    assert repeats.isEmpty()
+    assert re.search(r"PartitionFilters: .*fee_month#\d+ = 2024-03-01", plan_of(repeats))
+
+
 def test_a_keyed_table_folds_its_updates(spark, warehouse):
     stored = warehouse.table("t")
     table = KeyedTable(stored, key=["id"], recency=["version"], max_parts=2)
