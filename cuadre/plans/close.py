@@ -24,16 +24,20 @@ BEFORE, AFTER = "salaries_before", "salaries_after"
 class Stage(NamedTuple):
     table: str
     change: str
-    compute: Callable[[], DataFrame]
+    run: Callable[[], object]
 
 
 def close_stages(inputs: Inputs, warehouse: Warehouse, run_date: date) -> list[Stage]:
-    """The stages in order. Each reads the staff table as the stages before it have left it."""
+    """The stages in order. They are labelled by review month, so any later day resumes them."""
     engagements, companies, codes = inputs.engagements, inputs.companies, inputs.codes
     march, april = salaries.review_month(run_date), fees.summary_month(run_date)
+    stored_staff, label = warehouse.table(salaries.STAFF), close_label(run_date)
+
+    def report(table: str, compute: Callable[[], DataFrame]) -> Stage:
+        return Stage(table, label, lambda: warehouse.table(table).publish(compute(), changes=[label]))
 
     def staff() -> DataFrame:
-        return warehouse.table(salaries.ADJUSTED_STAFF).read_or(inputs.staff)
+        return salaries.staff_before_raise(stored_staff, inputs.staff, march)
 
     def cross_sector() -> DataFrame:
         return sectors.find_cross_sector(engagements, staff(), companies, codes, run_date)
@@ -41,22 +45,30 @@ def close_stages(inputs: Inputs, warehouse: Warehouse, run_date: date) -> list[S
     def fee_summary() -> DataFrame:
         return fees.summarise_professional_fees(engagements, staff(), companies, codes, april)
 
-    def snapshot() -> DataFrame:
+    def before() -> DataFrame:
         return salaries.snapshot_salaries(staff(), engagements, march)
 
-    def adjustment() -> DataFrame:
-        return salaries.apply_raises(staff(), salaries.earned_raises(engagements, [march]))
+    def adjust() -> None:
+        raises = salaries.earned_raises(engagements, [march])
+        salaries.adjust_salaries(stored_staff, inputs.staff, engagements, raises)
+
+    def after() -> DataFrame:
+        raised = salaries.staff_after_raise(stored_staff, inputs.staff, engagements, march)
+        return salaries.snapshot_salaries(raised, engagements, march)
 
-    this_close = f"close-{run_date}"
     return [
-        Stage("cross_sector_professionals", this_close, cross_sector),
-        Stage("monthly_fee_summary", this_close, fee_summary),
-        Stage(BEFORE, this_close, snapshot),
-        Stage(salaries.ADJUSTED_STAFF, salaries.raise_label(march), adjustment),
-        Stage(AFTER, this_close, snapshot),
+        report("cross_sector_professionals", cross_sector),
+        report("monthly_fee_summary", fee_summary),
+        report(BEFORE, before),
+        Stage(salaries.STAFF, salaries.raise_label(march), adjust),
+        report(AFTER, after),
     ]
 
 
+def close_label(run_date: date) -> str:
+    return f"close-{salaries.review_month(run_date).start:%Y-%m}"
+
+
 def run_stages(
     stages: Sequence[Stage], warehouse: Warehouse, *, stop_after: str | None = None
 ) -> list[str]:
@@ -67,9 +79,8 @@ def run_stages(
         stages = stages[: tables.index(stop_after) + 1]
     ran = []
     for stage in stages:
-        table = warehouse.table(stage.table)
-        if not table.includes(stage.change):
-            table.publish(stage.compute(), changes=[stage.change])
+        if not warehouse.table(stage.table).includes(stage.change):
+            stage.run()
             ran.append(stage.table)
     return ran
 
@@ -86,7 +97,7 @@ def consulting_close(
     data_dir: str,
     *,
     run_date: date = RUN_DATE,
-    restart_after: str | None = salaries.ADJUSTED_STAFF,
+    restart_after: str | None = salaries.STAFF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run or resume the close, and return the salaries from before and after it.
@@ -99,4 +110,5 @@ def consulting_close(
         run_stages(close_stages(inputs, warehouse, run_date), warehouse, stop_after=restart_after)
         warehouse = Warehouse(spark, warehouse.root)
     run_stages(close_stages(inputs, warehouse, run_date), warehouse)
-    return compare_snapshots(warehouse.table(BEFORE).read(), warehouse.table(AFTER).read())
+    label = close_label(run_date)
+    return compare_snapshots(*[warehouse.table(name).read_as(label) for name in (BEFORE, AFTER)])

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from cuadre.reports.consulting.engagements import fees_by_professional
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
 from cuadre.sources.tables import StoredTable
+from cuadre.sources.versions import Version
 from cuadre.sources.warehouse import Warehouse
 
 # Percent raise for a month's fees below this amount, and for fees that reach it.
 HIGH_FEES, LOW_RAISE, HIGH_RAISE = 1_000_000, 10, 15
 
-ADJUSTED_STAFF = "adjusted_staff"
+STAFF = "staff"
 
 
 def review_month(run_date: date) -> Period:
@@ -93,17 +95,56 @@ def apply_raises(staff: DataFrame, raises: DataFrame) -> DataFrame:
     )
 
 
-def adjust_salaries(table: StoredTable, staff: DataFrame, raises: DataFrame) -> DataFrame:
-    """Publish the raises of those months that ``table`` has not had yet, and read it back.
+def adjust_salaries(
+    table: StoredTable, staff: DataFrame, engagements: DataFrame, raises: DataFrame
+) -> DataFrame:
+    """Publish the ``raises`` of those months that ``table`` has not had yet, and read it back.
 
     ``staff`` is what the table holds before its first update. The months are recorded by the same
-    write that applies them, so no retry can raise anyone twice.
+    write that applies them, so no retry can raise anyone twice. Since the order of months matters,
+    one that comes late is applied to the table as it was before any later month, and those are then
+    earned again from ``engagements``.
     """
-    pending = [label for label in _month_labels(raises) if not table.includes(label)]
+    history = table.versions.history()
+    pending = sorted(set(_month_labels(raises)) - _labels(history))
     if not pending:
         return table.read()
-    adjusted = apply_raises(table.read_or(staff), raises.select("id_profesional", *pending))
-    return table.publish(adjusted, changes=pending)
+    kept = list(takewhile(lambda version: max(version.changes, default="") < pending[0], history))
+    months = sorted(_labels(history).union(pending) - _labels(kept))
+    if not set(months) <= set(raises.columns):
+        raises = earned_raises(engagements, [_labelled_month(label) for label in months])
+    base = _as_of(table, kept, staff)
+    return table.publish(apply_raises(base, raises.select("id_profesional", *months)), changes=months)
+
+
+def staff_before_raise(table: StoredTable, staff: DataFrame, month: Period) -> DataFrame:
+    """The staff as they stood when the month's raise was first applied, or stand if it is due."""
+    history, label = table.versions.history(), raise_label(month)
+    return _as_of(table, list(takewhile(lambda v: label not in v.changes, history)), staff)
+
+
+def staff_after_raise(
+    table: StoredTable, staff: DataFrame, engagements: DataFrame, month: Period
+) -> DataFrame:
+    """``staff_before_raise`` with that one raise, whatever else has been applied with it or since."""
+    label = raise_label(month)
+    raised = next(version for version in table.versions.history() if label in version.changes)
+    if raised.changes == [label]:
+        return table.read_versions([raised])
+    return apply_raises(staff_before_raise(table, staff, month), earned_raises(engagements, [month]))
+
+
+def _labels(versions: Sequence[Version]) -> set[str]:
+    return {label for version in versions for label in version.changes}
+
+
+def _labelled_month(label: str) -> Period:
+    _, year, month = label.split("-")
+    return Period.month(int(year), int(month))
+
+
+def _as_of(table: StoredTable, history: Sequence[Version], initial: DataFrame) -> DataFrame:
+    return table.read_versions(history[-1:]) if history else initial
 
 
 def salary_adjustment(
@@ -112,8 +153,9 @@ def salary_adjustment(
     """Raise the stored salaries, once, by what the fees for March of last year have earned."""
     inputs = Inputs(spark, data_dir)
     raises = earned_raises(inputs.engagements, [review_month(run_date)])
-    table = Warehouse(spark, output_dir).table(ADJUSTED_STAFF)
-    return adjust_salaries(table, inputs.staff, raises).select("id_profesional", "numrut", "sueldo")
+    table = Warehouse(spark, output_dir).table(STAFF)
+    adjusted = adjust_salaries(table, inputs.staff, inputs.engagements, raises)
+    return adjusted.select("id_profesional", "numrut", "sueldo")
 
 
 def compound_salary_adjustments(
@@ -123,8 +165,8 @@ def compound_salary_adjustments(
     inputs = Inputs(spark, data_dir)
     months = [Period.month(run_date.year - 1, month) for month in range(1, 13)]
     raises = stage(earned_raises(inputs.engagements, months))
-    table = Warehouse(spark, output_dir).table(ADJUSTED_STAFF)
-    adjusted = adjust_salaries(table, inputs.staff, raises)
+    table = Warehouse(spark, output_dir).table(STAFF)
+    adjusted = adjust_salaries(table, inputs.staff, inputs.engagements, raises)
     return (
         inputs.staff.join(adjusted.select("numrut", F.col("sueldo").alias("raised")), "numrut")
         .join(raises, "id_profesional", "left")

@@ -103,6 +103,10 @@ class StoredTable(_VersionedTable):
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         return _reader(self.spark, self._schema).parquet(*[version.path for version in versions])
 
+    def read_as(self, change: str) -> DataFrame:
+        """The table as it was last published under this label, even if it has been replaced since."""
+        return self.read_versions([v for v in self.versions.history() if change in v.changes][-1:])
+
     def publish(self, rows: DataFrame, *, changes: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``rows``, which may derive from it, and read them back."""
         return _reader(self.spark, rows.schema).parquet(self._store(rows, changes=changes))
