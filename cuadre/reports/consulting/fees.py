@@ -94,15 +94,28 @@ def fee_summary_backfill(
     new_since: date = date(2025, 6, 1),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the companies' monthly fee summary up to date with the newest engagements.
+    """Bring the companies' monthly fee summary up to date with the engagements that have arrived.
 
-    Engagements that start on ``new_since`` or later are new. The first run builds the summary from
-    the older ones before it refreshes it.
+    The first run builds it from those that start before ``new_since`` and then takes in the rest.
+    After that, arrivals are the files that no earlier run has recorded, whatever dates they hold.
+    If a recorded file has changed or gone, its old rows are unknown and the summary is built anew.
     """
-    engagements = Inputs(spark, data_dir).engagements
-    is_new = F.col("inicio_asesoria") >= new_since
-    summary = Warehouse(spark, output_dir).partitioned_table("company_fees", "fee_month")
-    if not summary.exists():
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    # Files are listed before rows, so one that arrives in between is taken in again and not missed.
+    files, engagements = inputs.files("asesoria"), inputs.engagements
+    whole_summary = summarise_company_fees(engagements)
+    summary = warehouse.partitioned_table("company_fees", "fee_month", whole_summary.schema.toDDL())
+    summarised = warehouse.table("company_fees_sources", files.schema.toDDL())
+
+    if not summarised.exists():
+        is_new = F.col("inicio_asesoria") >= new_since
         summary.publish(summarise_company_fees(engagements.where(~is_new)))
-    refresh_company_fees(summary, engagements, engagements.where(is_new))
+        refresh_company_fees(summary, engagements, engagements.where(is_new))
+    elif summarised.read().subtract(files).isEmpty():
+        arrived = [row.path for row in files.subtract(summarised.read()).collect()]
+        arrivals = spark.read.schema(engagements.schema).parquet(*arrived)
+        refresh_company_fees(summary, engagements, arrivals)
+    else:
+        summary.publish(whole_summary)
+    summarised.publish(files)
     return summary.read()

@@ -15,6 +15,7 @@ from cuadre.sources.versions import writer
 # A quoted line break makes a file unsplittable, so each must stay small enough for one task.
 ROWS_PER_FILE = 1_000_000
 
+_FILE = "file"
 _DIALECT = {
     "sep": ";",
     "quote": '"',
@@ -26,15 +27,26 @@ _DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str, *, header: Sequence[str] = ()) -> None:
+def write_delimited(
+    rows: DataFrame, path: str, *, header: Sequence[str] = (), line_number: str | None = None
+) -> None:
     """Write a new folder of text files, each starting with the ``header`` labels if there are any.
 
-    Taken in name order, the files keep the order of ``rows``, for up to 100,000 partitions.
+    If ``rows`` are in the order of a column ``line_number``, so are the paths of the files: each
+    lies alone in a subfolder with a zero-padded name, since Spark's own numbers outgrow their width.
     """
-    commas = {f.name: F.translate(f.name, ".", ",") for f in rows.schema if _is_decimal(f)}
-    text = rows.withColumns(commas).toDF(*header or rows.columns)
-    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
-    writer(text).options(**options).csv(path, header=bool(header))
+    fields = [
+        (F.translate(field.name, ".", ",") if _is_decimal(field) else F.col(field.name)).alias(label)
+        for field, label in zip(rows.schema, header or rows.columns, strict=True)
+    ]
+    if line_number:
+        block = F.call_function("div", F.col(line_number), F.lit(ROWS_PER_FILE))
+        placed = rows.withColumn(_FILE, F.format_string("%013d-%010d", block, F.spark_partition_id()))
+        ordered = placed.sortWithinPartitions(_FILE, line_number)
+        files = writer(ordered.select(*fields, _FILE)).partitionBy(_FILE)
+    else:
+        files = writer(rows.select(*fields)).option("maxRecordsPerFile", ROWS_PER_FILE)
+    files.options(**_DIALECT, emptyValue="").csv(path, header=bool(header))
 
 
 def read_delimited(
@@ -51,7 +63,7 @@ def read_delimited(
             for label, field in zip(header or declared.names, declared, strict=True)
         ]
     )
-    text = spark.read.options(**_DIALECT).csv(
+    text = spark.read.options(**_DIALECT, recursiveFileLookup=True).csv(
         path, as_written, header=bool(header), enforceSchema=False, multiLine=True, mode="FAILFAST"
     )
     decimals = filter(_is_decimal, declared)
