@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from cuadre.jobs import JOBS, STREAMS
-from cuadre.parameters import ParameterError, read_request, settable_parameters
+from cuadre.parameters import ParameterError, read_request, require, settable_parameters
 from cuadre.plans.report_run import REPORTS, choose_reports, run_reports
 from cuadre.session import build_session
-from cuadre.sources.inputs import Inputs, SchemaError
+from cuadre.sources.inputs import DataFolder, Inputs, SchemaError
 from cuadre.sources.warehouse import Warehouse
 
 
@@ -33,10 +33,11 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    request = read_request([job], dict(options.set), options.run_date, options.output)
+    request = read_request([job], dict(options.set), _run_date(options), options.output)
+    data = _data_folder(options)
     spark = build_session(options.job)
-    Inputs(spark, options.data).verify()
-    result = job(spark, options.data, **request[job])
+    Inputs(spark, data).verify()
+    result = job(spark, data, **request[job])
     if options.save_as:
         result = Warehouse(spark, options.output).table(options.save_as).publish(result)
     result.show(options.show, truncate=False)
@@ -44,13 +45,14 @@ def _run(options: argparse.Namespace) -> None:
 
 def _reports(options: argparse.Namespace) -> None:
     names, parameters = options.names or list(REPORTS), dict(options.set)
-    read_request(choose_reports(names), parameters, options.run_date, options.output)
+    read_request(choose_reports(names), parameters, _run_date(options), options.output)
+    data = _data_folder(options)
     log = run_reports(
         build_session("reports"),
-        options.data,
+        data,
         names,
         parameters,
-        run_date=options.run_date,
+        run_date=_run_date(options),
         output_dir=options.output,
     )
     log.orderBy("report").show(len(names), truncate=False)
@@ -58,15 +60,34 @@ def _reports(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     stream = STREAMS[options.stream]
-    request = read_request([stream], {}, options.run_date, options.output)
+    request = read_request([stream], {}, _run_date(options), options.output)
+    # A stream outlives the day on which it starts, so only a date that was asked for is passed on.
+    settings, data = request[stream] if options.run_date else {}, _data_folder(options)
     spark = build_session(options.stream)
-    inputs = Inputs(spark, options.data)
+    inputs = Inputs(spark, data)
     inputs.verify()
-    job = stream(inputs, Warehouse(spark, options.output), **request[stream])
+    job = stream(inputs, Warehouse(spark, options.output), **settings)
     job.start(options.inbox, every=options.every).awaitTermination()
     job.result().show(options.show, truncate=False)
 
 
+def _view(options: argparse.Namespace) -> None:
+    spark = build_session(options.view)
+    views = Warehouse(spark, options.output).views
+    names = views.restore()
+    require(options.view in names, f"unknown view {options.view!r}; choose from {names}")
+    spark.table(views.public_name(options.view)).show(options.show, truncate=False)
+
+
+def _run_date(options: argparse.Namespace) -> date | str:
+    return options.run_date or date.today()
+
+
+def _data_folder(options: argparse.Namespace) -> DataFolder:
+    stored = {name: f"{options.output}/{table}" for name, table in options.bind}
+    return DataFolder(options.data, **stored)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -78,7 +99,15 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--data", required=True, help="folder of the input tables")
     folders.add_argument("--output", required=True, help="folder in which tables are stored")
-    folders.add_argument("--run-date", default=date.today(), help="like 2025-07-15; default today")
+    folders.add_argument("--run-date", help="like 2025-07-15; default today")
+    folders.add_argument(
+        "--bind",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="INPUT=TABLE",
+        help="read a table stored in the output folder in place of an input; may be repeated",
+    )
 
     settable = argparse.ArgumentParser(add_help=False)
     settable.add_argument(
@@ -113,4 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.set_defaults(command=_stream)
+
+    view = commands.add_parser("view", parents=[shown], help="read a view that a job has published")
+    view.add_argument("view", metavar="VIEW")
+    view.add_argument("--output", required=True, help="folder in which the view was published")
+    view.set_defaults(command=_view)
     return parser

@@ -41,11 +41,24 @@ class Period:
         day = as_column(day)
         return (day >= self.start) & (day < self.end)
 
+    def contains_sql(self, column: str) -> str:
+        return f"{column} >= DATE '{self.start}' AND {column} < DATE '{self.end}'"
+
 
 def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """Months since the start of the year 0, so that consecutive months differ by one."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def numbered_month(number: ColumnOrName) -> Column:
+    """The first day of the month with this ``month_number``."""
+    return F.add_months(F.lit(date(2000, 1, 1)), as_column(number) - 2000 * 12)
+
+
 def whole_years(since: ColumnOrName, until: Column | date) -> Column:
     """Age or tenure in completed years, truncated toward zero."""
     return (F.months_between(F.lit(until), since, roundOff=False) / 12).cast("int")

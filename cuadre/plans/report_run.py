@@ -44,6 +44,8 @@ REPORT_INPUTS: Mapping[Job, Sequence[str]] = {
     properties.rent_by_property_type: ("propiedad", "catalogo"),
 }
 REPORTS = {report.__name__: report for report in REPORT_INPUTS}
+# These take an output folder for their definition, and store no rows in it.
+VIEWS = (companies.advised_company_tiers, bonuses.education_raises, fines.late_return_fines)
 
 
 def choose_reports(names: Sequence[str]) -> list[Job]:
@@ -75,7 +77,7 @@ def run_reports(
     def run(report: Job) -> DataFrame:
         """Store a report, unless it stores itself, and return its line of the log."""
         result = report(spark, data_dir, **request[report])
-        if not takes(report, "output_dir"):
+        if report in VIEWS or not takes(report, "output_dir"):
             result = warehouse.table(report.__name__).publish(result)
         return result.agg(
             F.lit(report.__name__).alias("report"),

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
-from cuadre.functions.dates import Period, whole_years
-from cuadre.functions.display import grouped_rut
-from cuadre.functions.money import percent_of, quotient, total, whole
+from cuadre.functions.dates import Period
+from cuadre.functions.money import quotient, total, whole
 from cuadre.operators.intervals import running_periods
 from cuadre.operators.skew import join_dimension
 from cuadre.parameters import require
-from cuadre.sources.catalog import as_shared_view
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
+from cuadre.sources.warehouse import Warehouse
 
 # Client tiers from lowest to highest, and the promotion that each is offered.
 TIERS = ("CLIENTE POCO CONCURRIDO", "CLIENTE", "CLIENTE PREMIUM")
@@ -53,44 +52,44 @@ def _by_rank(labels: tuple[str, ...], rank: Column) -> Column:
     return F.get(F.lit(list(labels)), rank)
 
 
-def tier_clients(companies: DataFrame, engagements: DataFrame, run_date: date) -> DataFrame:
+def client_tiers_sql(run_date: date) -> str:
     """Clients with engagements that ended last year. Each monthly engagement refunds 1% of tax."""
-    counts = (
-        engagements.where(Period.year(run_date.year - 1).contains("fin_asesoria"))
-        .groupBy("cod_empresa")
-        .agg(F.count("*").alias("jobs"))
-    )
-    monthly, rank = _per_month(F.col("jobs")), _tier_rank(F.col("jobs"))
-    # Fourteen digits keep the product within 38, beyond which Spark would drop decimals.
-    refund = percent_of("iva_declarado", monthly.cast("decimal(14,0)"))
-    return (
-        companies.join(counts, "cod_empresa")
-        .groupBy(*CLIENT_IDENTITY)
-        .agg(F.sum("jobs").alias("jobs"))
-        .select(
-            grouped_rut("rut_empresa", "dv_empresa").alias("rut"),
-            F.upper("nombre_empresa").alias("name"),
-            whole("iva_declarado").alias("tax"),
-            whole_years("fecha_iniciacion_actividades", run_date).alias("age_years"),
-            monthly.alias("monthly_jobs"),
-            whole(refund).alias("tax_refund"),
-            _by_rank(TIERS, rank).alias("tier"),
-            _by_rank(PROMOTIONS, rank).alias("promotion"),
+    year, identity = Period.year(run_date.year - 1), ", ".join(CLIENT_IDENTITY)
+    rank = f"int(monthly_jobs >= {REGULAR_FROM}) + int(monthly_jobs >= {PREMIUM_FROM})"
+    # Fourteen digits keep the refund within 38, beyond which Spark would drop decimals.
+    return f"""
+        WITH counts AS (
+            SELECT cod_empresa, count(*) AS jobs
+            FROM {{engagements}}
+            WHERE {year.contains_sql("fin_asesoria")}
+            GROUP BY cod_empresa
+        ), clients AS (
+            SELECT {identity}, (sum(jobs) + 6) div 12 AS monthly_jobs
+            FROM {{companies}} JOIN counts USING (cod_empresa)
+            GROUP BY {identity}
         )
-    )
+        SELECT
+            array_join(array(replace(format_number(rut_empresa, 0), ',', '.'), dv_empresa), '-', '')
+                AS rut,
+            upper(nombre_empresa) AS name,
+            bigint(round(iva_declarado)) AS tax,
+            int(months_between(DATE '{run_date}', fecha_iniciacion_actividades, false) / 12)
+                AS age_years,
+            monthly_jobs,
+            bigint(round(iva_declarado * CAST(monthly_jobs AS decimal(14, 0)) * 0.01)) AS tax_refund,
+            array{TIERS}[{rank}] AS tier,
+            array{PROMOTIONS}[{rank}] AS promotion
+        FROM clients
+    """
 
 
 def advised_company_tiers(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a shared view of each client's tier, tax refund and promotion for last year."""
-    inputs = Inputs(spark, data_dir)
-    tiers = tier_clients(
-        as_shared_view("companies", inputs.companies),
-        as_shared_view("engagements", inputs.engagements),
-        run_date,
-    )
-    return as_shared_view("advised_company_tiers", tiers).orderBy("name", "rut", "tax", "age_years")
+    """Publish a view of each client's tier, tax refund and promotion for last year."""
+    views, inputs = Warehouse(spark, output_dir).views, Inputs(spark, data_dir)
+    tiers = views.publish("advised_company_tiers", client_tiers_sql(run_date), inputs)
+    return tiers.orderBy("name", "rut", "tax", "age_years")
 
 
 def follow_tiers(

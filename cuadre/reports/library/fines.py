@@ -10,12 +10,12 @@ from cuadre.functions.columns import all_present, or_else
 from cuadre.functions.dates import Period
 from cuadre.functions.display import signed_pesos
 from cuadre.functions.money import percent_of, total, whole
-from cuadre.functions.text import full_name
+from cuadre.functions.text import full_name_sql
 from cuadre.operators.layout import sort_evenly
 from cuadre.operators.skew import join_dimension
-from cuadre.sources.catalog import as_view
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.warehouse import Warehouse
 
 # Percent of a book's price that is charged for each day late.
 DAILY_FINE = 3
@@ -55,45 +55,54 @@ def charge_fines(
     )
 
 
-def list_fines(
-    loans: DataFrame, people: DataFrame, products: DataFrame, codes: CodeLists, due: Period
-) -> DataFrame:
-    """One fine per record of a late return, for students of listed courses."""
-    late = loans.where(due.contains("fecha_termino") & returned_late()).withColumn(
-        "days_late", F.datediff("fecha_entrega", "fecha_termino")
-    )
-    students = people.select("numrun", "carreraid", "pnombre", "appaterno", "apmaterno")
-    fines = charge_fines(late, students, products, codes)
-    return fines.where(F.isnotnull("course")).select(
-        F.col("prestamoid").alias("loan_id"),
-        full_name("pnombre", "appaterno", "apmaterno").alias("student"),
-        "course",
-        F.col("libroid").alias("book_id"),
-        "price",
-        F.col("fecha_termino").alias("due_date"),
-        F.col("fecha_entrega").alias("return_date"),
-        "days_late",
-        "fine",
-        "rebate_percent",
-        "net_fine",
-    )
+def fines_sql(due: Period) -> str:
+    """One fine per record of a late return, for students of listed courses.
+
+    A view cannot sample for hot keys. Both large joins read plain shuffles, so that adaptive
+    execution splits a much-borrowed book or a busy student.
+    """
+    return f"""
+        WITH charged AS (
+            SELECT
+                prestamoid AS loan_id,
+                {full_name_sql("pnombre", "appaterno", "apmaterno")} AS student,
+                nombre AS course,
+                libroid AS book_id,
+                bigint(vunitario) AS price,
+                fecha_termino AS due_date,
+                fecha_entrega AS return_date,
+                datediff(fecha_entrega, fecha_termino) AS days_late,
+                price * days_late * {DAILY_FINE / 100} AS exact_fine,
+                CAST(coalesce(porcentaje, 0) AS decimal(5, 2)) AS rebate
+            FROM {{loans}}
+            JOIN {{products}} ON codproducto = libroid
+            JOIN {{people}} ON numrun = alumnoid
+            JOIN {{code_lists}} ON tabla = 'carrera' AND codigo = carreraid
+            WHERE {due.contains_sql("fecha_termino")} AND fecha_entrega > fecha_termino
+        )
+        SELECT
+            * EXCEPT (exact_fine, rebate),
+            bigint(round(exact_fine)) AS fine,
+            rebate AS rebate_percent,
+            bigint(round(exact_fine * (100 - rebate) * 0.01)) AS net_fine
+        FROM charged
+    """
 
 
 def late_return_fines(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a view of the fines for books that were due two years ago and came back late."""
-    inputs, due = Inputs(spark, data_dir), Period.year(run_date.year - 2)
-    fines = list_fines(inputs.loans, inputs.people, inputs.products, inputs.codes, due)
-    latest_first = [F.desc("return_date"), "loan_id", "due_date", "book_id", "student"]
-    return sort_evenly(as_view("late_return_fines", fines), latest_first)
+    views, due = Warehouse(spark, output_dir).views, Period.year(run_date.year - 2)
+    fines = views.publish("late_return_fines", fines_sql(due), Inputs(spark, data_dir))
+    return sort_evenly(fines, [F.desc("return_date"), "loan_id", "due_date", "book_id", "student"])
 
 
 def late_return_fines_display(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """List the fines view for printing, with its amounts written as pesos."""
-    fines = late_return_fines(spark, data_dir, run_date=run_date)
+    fines = late_return_fines(spark, data_dir, run_date=run_date, output_dir=output_dir)
     return fines.withColumns({name: signed_pesos(name) for name in ("price", "fine", "net_fine")})
 
 

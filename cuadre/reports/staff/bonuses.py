@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.dates import open_after, whole_years
-from cuadre.functions.display import aligned_pesos, aligned_rut, plain_rut
-from cuadre.functions.money import percent_of, raised_by, whole
-from cuadre.functions.text import full_name, title_case
+from cuadre.functions.display import aligned_pesos, aligned_rut
+from cuadre.functions.money import percent_of, whole
+from cuadre.functions.text import full_name, full_name_sql, title_case
 from cuadre.reports.staff.tickets import CASHIER
-from cuadre.sources.catalog import as_view
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.warehouse import Warehouse
 
 # The public health plan, and the percent of salary that its members get on top.
 PUBLIC_HEALTH_PLAN, PUBLIC_HEALTH_BONUS = "FONASA", 1
@@ -83,38 +83,34 @@ def worker_bonuses(spark: SparkSession, data_dir: str, *, run_date: date = RUN_D
     )
 
 
-def simulate_education_raises(staff: DataFrame, people: DataFrame, codes: CodeLists) -> DataFrame:
-    """The raise each eligible cashier would get. Here the category name must match exactly."""
-    cashiers = codes.lookup("categoria", "id_categoria", name="category").where(
-        F.col("category") == CASHIER
-    )
-    small_families = count_dependants(people).where(F.col("dependants") <= MAX_DEPENDANTS_FOR_RAISE)
-    levels = codes.lookup(
-        "escolaridad", "id_escolaridad", name="education", percent="bonus_percent"
-    )
-    return (
-        staff.join(cashiers, "id_categoria", "left_semi")
-        .join(small_families, "numrut", "left_semi")
-        .join(levels, "id_escolaridad")
-        .select(
-            plain_rut("numrut", "dvrut").alias("rut"),
-            full_name("nombre", "appaterno", "apmaterno").alias("name"),
-            "education",
-            "bonus_percent",
-            F.col("sueldo").cast("bigint").alias("salary"),
-            whole(percent_of("sueldo", "bonus_percent")).alias("raise_amount"),
-            raised_by("sueldo", "bonus_percent").alias("new_salary"),
-        )
+# The raise that each eligible cashier would get. Here the category name must match exactly.
+EDUCATION_RAISES_SQL = f"""
+    WITH small_families AS (
+        SELECT numrut_t FROM {{people}}
+        GROUP BY numrut_t HAVING count(*) <= {MAX_DEPENDANTS_FOR_RAISE}
     )
+    SELECT
+        array_join(array(string(numrut), dvrut), '-', '') AS rut,
+        {full_name_sql("worker.nombre", "appaterno", "apmaterno")} AS name,
+        education.nombre AS education,
+        porcentaje AS bonus_percent,
+        bigint(sueldo) AS salary,
+        bigint(round(sueldo * porcentaje * 0.01)) AS raise_amount,
+        bigint(round(sueldo + sueldo * porcentaje * 0.01)) AS new_salary
+    FROM {{staff}} worker
+    LEFT SEMI JOIN {{code_lists}} category
+        ON category.tabla = 'categoria' AND category.codigo = id_categoria
+        AND category.nombre = '{CASHIER}'
+    LEFT SEMI JOIN small_families ON numrut_t = numrut
+    JOIN {{code_lists}} education
+        ON education.tabla = 'escolaridad' AND education.codigo = id_escolaridad
+"""
 
 
-def education_raises(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_raises(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Publish a view of what cashiers with one or two dependants would get for their education."""
-    inputs = Inputs(spark, data_dir)
-    raises = simulate_education_raises(
-        as_view("staff", inputs.staff),
-        as_view("people", inputs.people),
-        CodeLists(as_view("code_lists", inputs.table("catalogo"))),
-    )
-    view = as_view("education_raises", raises)
-    return view.orderBy(F.asc_nulls_last("bonus_percent"), "name", "rut")
+    views = Warehouse(spark, output_dir).views
+    raises = views.publish("education_raises", EDUCATION_RAISES_SQL, Inputs(spark, data_dir))
+    return raises.orderBy(F.asc_nulls_last("bonus_percent"), "name", "rut")

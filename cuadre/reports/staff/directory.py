@@ -1,5 +1,7 @@
 """Listing workers and finding them by surname."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cuadre.functions.text import joined
 from cuadre.operators.layout import sort_evenly
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.tables import StoredTable
 from cuadre.sources.warehouse import Warehouse
 
 _LOOKUP_COLUMNS = ("numrut", "dvrut", "nombre", "appaterno", "apmaterno", "sueldo")
@@ -40,6 +43,16 @@ def worker_directory(
     return list_workers(inputs.staff, inputs.codes, min_salary, max_salary)
 
 
+def _search_copy(
+    inputs: Inputs, table: StoredTable, arrange: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The arranged copy of the staff. It is written only if the staff's files have changed."""
+    revision = inputs.revision("trabajador")
+    if any(revision in version.changes for version in table.versions.current()):
+        return table.read()
+    return table.publish(arrange(inputs.staff), changes=[revision])
+
+
 def find_by_second_surname(staff: DataFrame, surname: str | None) -> DataFrame:
     """The workers with exactly this second surname, or all of them without one to look for."""
     if surname is not None:
@@ -54,9 +67,12 @@ def surname_lookup(
     surname: str | None = "PEREZ",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the staff sorted by second surname, and look one up in that copy."""
-    by_surname = sort_evenly(Inputs(spark, data_dir).staff, ["apmaterno"])
-    stored = Warehouse(spark, output_dir).table("staff_by_second_surname").publish(by_surname)
+    """Look up a second surname in a sorted copy of the staff, which later lookups reuse."""
+    stored = _search_copy(
+        Inputs(spark, data_dir),
+        Warehouse(spark, output_dir).table("staff_by_second_surname"),
+        lambda staff: sort_evenly(staff, ["apmaterno"]),
+    )
     return find_by_second_surname(stored, surname)
 
 
@@ -73,7 +89,10 @@ def find_by_search_key(keyed_staff: DataFrame, surname: str) -> DataFrame:
 def surname_lookup_ignore_case(
     spark: SparkSession, data_dir: str, *, surname: str = "romero", output_dir: str | None = None
 ) -> DataFrame:
-    """Store the staff sorted by upper-cased first surname, and look one up in any case."""
-    by_key = sort_evenly(with_search_key(Inputs(spark, data_dir).staff), ["search_key"])
-    stored = Warehouse(spark, output_dir).table("staff_by_first_surname").publish(by_key)
+    """Look up a first surname, in any case, in a sorted copy that later lookups reuse."""
+    stored = _search_copy(
+        Inputs(spark, data_dir),
+        Warehouse(spark, output_dir).table("staff_by_first_surname"),
+        lambda staff: sort_evenly(with_search_key(staff), ["search_key"]),
+    )
     return find_by_search_key(stored, surname)
