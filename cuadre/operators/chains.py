@@ -46,11 +46,15 @@ def follow_links(links: DataFrame) -> DataFrame:
             "ending": F.when(F.isnull("link"), OK),
         }
     )
-    unfinished, finished = F.isnull("ending"), []
+    unfinished, finished, awaited = F.isnull("ending"), [], []
     while remaining := walks.where(unfinished).count():
-        every_walk = stack([*finished, walks])
+        going, known = walks.where(unfinished), stack([*awaited, walks])
+        if finished and not _fit_broadcast(walks, remaining):
+            # Walks only ever move to nodes that some walk is bound for now, so the rest can go.
+            known = stage(known.join(_goals(going).toDF("node"), "node", "left_semi"))
         finished.append(walks.where(~unfinished))
-        walks = stage(_extend_walks(walks.where(unfinished), remaining, every_walk))
+        awaited = [known.where(~unfinished)]
+        walks = stage(_extend_walks(going, remaining, known))
 
     return stack([*finished, walks]).select(
         *links.columns,
@@ -61,9 +65,13 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def _extend_walks(walks: DataFrame, count: int, every_walk: DataFrame) -> DataFrame:
-    """One pass over ``count`` unfinished walks."""
-    known = every_walk.select(F.col("node").alias("_at"), F.struct(*_PROGRESS).alias("then"))
+def _goals(walks: DataFrame) -> DataFrame:
+    return walks.select("ahead").distinct()
+
+
+def _extend_walks(walks: DataFrame, count: int, reachable: DataFrame) -> DataFrame:
+    """One pass over ``count`` unfinished walks, given all the walks that they can run into."""
+    known = reachable.select(F.col("node").alias("_at"), F.struct(*_PROGRESS).alias("then"))
     extended = [*walks.drop(*_PROGRESS).columns, *_joined_progress()]
     if not _fit_broadcast(walks, count):
         onward = walks.withColumn("_at", F.col("ahead"))

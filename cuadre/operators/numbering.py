@@ -20,13 +20,14 @@ def number_rows(
 ) -> DataFrame:
     """Put ``start``, ``start + step``, ... in a first column ``name``, following ``order``.
 
-    The rows are sorted across partitions and checkpointed, because range limits are sampled and
-    could differ between two passes. Each partition then counts on from the sizes of those before
-    it; only these sizes leave the executors. Tied rows get consecutive numbers, and the result
-    keeps its order.
+    The rows are sorted across partitions, or without an order left where they are. They are then
+    checkpointed, because two passes could place them differently. Each partition counts on from the
+    sizes of those before it; only these sizes leave the executors. Tied rows get consecutive
+    numbers, and the result keeps its order.
     """
     require(step != 0, "step must not be 0")
-    placed = freeze(sort_evenly(rows, order).withColumn(name, F.monotonically_increasing_id()))
+    arranged = sort_evenly(rows, order) if order else rows
+    placed = freeze(arranged.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
 

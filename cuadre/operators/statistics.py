@@ -1,6 +1,6 @@
 """Column statistics, exact and estimated."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 from math import ceil
@@ -74,7 +74,7 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.array(*map(F.count, rows.columns)),
             F.array(*map(sketch, rows.columns)),
         )
-        groups = _in_merge_groups(rows, F.count("*").alias("rows"), per_column.alias("columns"))
+        groups = in_merge_groups(rows, F.count("*").alias("rows"), per_column.alias("columns"))
         return groups.select("rows", F.inline("columns").alias("position", "filled", "sketch"))
 
     statistics = (
@@ -116,7 +116,7 @@ def heavy_values(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
     """
     require(_LEAST_SHARE <= share <= 1, f"share must be from {_LEAST_SHARE} to 1")
     counters, reported = ceil(35 / share), ceil(2 / share)
-    sketches = _in_merge_groups(
+    sketches = in_merge_groups(
         rows.where(F.isnotnull(column)),
         F.count("*").alias("column_rows"),
         F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters)).alias("sketch"),
@@ -132,6 +132,7 @@ def heavy_values(rows: DataFrame, column: str, share: Decimal) -> DataFrame:
     ).where(F.col("rows_estimate") > F.col("column_rows") * (share * 3 / 4))
 
 
-def _in_merge_groups(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def in_merge_groups(rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The first of two levels of merging, so that no task gets a sketch from every other task."""
     group = F.spark_partition_id() % _MERGE_GROUPS
-    return rows.withColumn("_group", group).groupBy("_group").agg(*aggregates)
+    return rows.withColumn("_group", group).groupBy(*by, "_group").agg(*aggregates)

@@ -7,26 +7,25 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import month_of
 from cuadre.functions.money import total, whole
-from cuadre.operators.statistics import SKETCH_PRECISION
+from cuadre.operators.statistics import SKETCH_PRECISION, in_merge_groups
 from cuadre.parameters import require
 from cuadre.reports.consulting.engagements import with_sector
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
-# A percentile is off by at most 1/2000 of its group in rank.
-PERCENTILE_ACCURACY = 2_000
+# With quantile sketches of this size, 99 in 100 percentiles are within 0.08% of their group in rank.
+SKETCH_SIZE = 4_000
 
 
 def sketch_professionals(engagements: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and start month: the engagements, and a fixed-size sketch of who did them."""
+    dated = with_sector(engagements, companies).withColumn("month", month_of("inicio_asesoria"))
+    key, sketch = ["cod_sector", "month"], F.hll_sketch_agg("id_profesional", SKETCH_PRECISION)
     return (
-        with_sector(engagements, companies)
-        .groupBy("cod_sector", month_of("inicio_asesoria").alias("month"))
-        .agg(
-            F.count("*").alias("jobs"),
-            F.hll_sketch_agg("id_profesional", SKETCH_PRECISION).alias("professionals"),
-        )
+        in_merge_groups(dated, F.count("*").alias("jobs"), sketch.alias("sketch"), by=key)
+        .groupBy(key)
+        .agg(F.sum("jobs").alias("jobs"), F.hll_union_agg("sketch").alias("professionals"))
     )
 
 
@@ -57,14 +56,15 @@ def approx_active_professionals(
 
 def estimate_fee_percentiles(engagements: DataFrame, companies: DataFrame) -> DataFrame:
     """Fee percentiles per sector and start year. Each estimate is a fee that occurs."""
-    fractions = [point / 100 for point in PERCENT_POINTS]
+    fractions = F.lit([point / 100 for point in PERCENT_POINTS])
+    paid = with_sector(engagements.where(F.isnotnull("honorario")), companies)
+    dated = paid.withColumn("start_year", F.year("inicio_asesoria"))
+    key, sketch = ["cod_sector", "start_year"], F.kll_sketch_agg_bigint("honorario", SKETCH_SIZE)
     return (
-        with_sector(engagements.where(F.isnotnull("honorario")), companies)
-        .groupBy("cod_sector", F.year("inicio_asesoria").alias("start_year"))
-        .agg(
-            F.count("*").alias("jobs"),
-            F.percentile_approx("honorario", fractions, PERCENTILE_ACCURACY).alias("fees"),
-        )
+        in_merge_groups(dated, F.count("*").alias("jobs"), sketch.alias("sketch"), by=key)
+        .groupBy(key)
+        .agg(F.sum("jobs").alias("jobs"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("all"))
+        .withColumn("fees", F.kll_sketch_get_quantile_bigint("all", fractions))
         .select("*", F.posexplode("fees").alias("position", "fee_estimate"))
         .withColumn("percent_point", F.get(F.lit(list(PERCENT_POINTS)), "position"))
         .select("cod_sector", "start_year", "percent_point", "jobs", "fee_estimate")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
@@ -111,8 +111,8 @@ def count_sector_overlap(
 ) -> DataFrame:
     """For each pair of listed sectors, the professionals who advise both or only one.
 
-    Professionals are first counted per combination of sectors that they advise. Only those
-    combinations are tested against the pairs, so this last step is bounded by the code list.
+    Professionals are first counted per combination of sectors that they advise, and each
+    combination adds to the pairs within it. A sector paired with itself counts all its advisers.
     """
     sectors = codes.lookup("sector", "cod_sector")
     combinations = (
@@ -127,22 +127,20 @@ def count_sector_overlap(
     listed = codes.lines("sector", "code", "name").agg(F.collect_list("code").alias("advised"))
     # A combination that nobody advises keeps every pair in the result when there are no others.
     nobody = listed.withColumn("professionals", F.lit(0))
+    a, b = F.col("sector_a"), F.col("sector_b")
 
-    def advises(sector: str) -> Column:
-        return F.array_contains("advised", F.col(sector))
+    def advise_only(sector: Column) -> Column:
+        advisers = F.max(F.when(a == b, F.col("in_both"))).over(Window.partitionBy(sector))
+        return advisers - F.col("in_both")
 
-    in_a, in_b = advises("sector_a"), advises("sector_b")
     return (
         combinations.unionByName(nobody)
-        .withColumn("listed", listed.scalar())
-        .withColumn("sector_a", F.explode("listed"))
-        .withColumn("sector_b", F.explode(F.filter("listed", lambda b: b > F.col("sector_a"))))
-        .groupBy("sector_a", "sector_b")
-        .agg(
-            total("professionals", where=in_a & in_b).alias("in_both"),
-            total("professionals", where=in_a & ~in_b).alias("only_a"),
-            total("professionals", where=~in_a & in_b).alias("only_b"),
-        )
+        .withColumn("sector_a", F.explode("advised"))
+        .withColumn("sector_b", F.explode(F.filter("advised", lambda other: other >= a)))
+        .groupBy(a, b)
+        .agg(total("professionals").alias("in_both"))
+        .withColumns({"only_a": advise_only(a), "only_b": advise_only(b)})
+        .where(a < b)
     )
 
 
