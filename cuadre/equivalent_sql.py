@@ -6,7 +6,7 @@ from pathlib import Path
 from cuadre.parameters import Job
 
 
-def equivalent_sql(job: Job) -> str | None:
-    """The text of ``<job name>.sql`` beside the job's module. Estimates and models have none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def equivalent_sql(job: Job, name: str | None = None) -> str | None:
+    """The ``.sql`` file of the job's name, or of ``name``, beside its module. Not every job has one."""
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,17 +1,17 @@
 """Every job and stream, by the name under which the command line runs it."""
 
-from cuadre.loading import declared_tables, engagements, product_files
+from cuadre.loading import card_ledger, declared_tables, engagements, product_files
 from cuadre.maintenance import clustering, keys, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
-from cuadre.plans import batch_load, close, rebuilds, report_run
+from cuadre.plans import batch_load, close, rebuilds, refresh, report_run
 from cuadre.quality import integrity, payroll, profiles, records, values
-from cuadre.reports.cards import credit, holders, instalments
+from cuadre.reports.cards import advances, arrears, credit, holders, instalments, statements
 from cuadre.reports.consulting import companies, estimates, fees, pay, salaries, sectors
 from cuadre.reports.library import fines, stock
 from cuadre.reports.rental import agents, branches, properties, tenants
 from cuadre.reports.retail import customers, invoices, products, sellers
-from cuadre.reports.staff import bonuses, directory, hierarchy, tickets
+from cuadre.reports.staff import bonuses, directory, hierarchy, payslips, tickets
 from cuadre.streaming.engagements import LatestEngagements, LineIntake, SectorFees
 from cuadre.streaming.job import StreamJob
 from cuadre.streaming.loans import FineLedger, OpenLoans
@@ -31,6 +31,10 @@ _JOBS = (
     credit.customer_credit_exposure,
     holders.recent_customers,
     instalments.card_instalment_schedule,
+    advances.cash_advance_levy,
+    arrears.overdue_instalments,
+    arrears.delinquency_roll_rates,
+    statements.card_statements,
     agents.agent_rental_earnings,
     branches.salary_by_category_branch,
     branches.staff_by_branch_age,
@@ -45,6 +49,7 @@ _JOBS = (
     directory.surname_lookup_ignore_case,
     hierarchy.supervisor_chain,
     hierarchy.team_payroll,
+    payslips.net_payslip,
     tickets.cashier_sales,
     tickets.ticket_bonus_statement,
     tickets.ticket_bonus_display,
@@ -71,6 +76,7 @@ _JOBS = (
     sectors.cross_sector_professionals,
     sectors.sector_fee_matrix,
     sectors.sector_overlap,
+    card_ledger.load_card_ledger,
     declared_tables.load_with_defaults,
     declared_tables.add_column_and_append,
     engagements.load_engagements,
@@ -103,6 +109,7 @@ _JOBS = (
     rebuilds.rebuild_consulting_schema,
     rebuilds.rebuild_staff_schema,
     rebuilds.rebuild_customer_schemas,
+    refresh.warehouse_refresh,
     report_run.run_reports,
     fee_forecast.sector_fee_forecast,
     late_returns.late_return_risk,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import total
-from cuadre.operators.constraints import REASON, Constraint, ForeignKey, Listed, screen
+from cuadre.operators.constraints import REASON, Constraint, ForeignKey, Listed, Unique, screen
 from cuadre.operators.rows import stack
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.versions import writer
@@ -23,11 +23,11 @@ class LoadedTable(NamedTuple):
     control_column: str | None
 
     def parent_of(self, column: str, key: str) -> ForeignKey:
-        """The constraint that a child's ``column`` names a loaded row by its unique ``key``."""
+        """The constraint that a child's ``column`` holds the ``key`` of a loaded row."""
         return ForeignKey(f"unknown_{column}", column, self.rows.select(key))
 
 
-def listed(codes: CodeLists, **list_of_column: str) -> list[Listed]:
+def listed(codes: CodeLists, **list_of_column: str) -> list[Constraint]:
     """The constraints that each column holds a code of the list given for it."""
     return [
         Listed(f"unlisted_{column}", codes.lookup(list_name, column))
@@ -35,6 +35,11 @@ def listed(codes: CodeLists, **list_of_column: str) -> list[Listed]:
     ]
 
 
+def primary_key(rows: DataFrame, key: str) -> Unique:
+    """The constraint that loads one row per ``key``: the least in all the other columns."""
+    return Unique(f"repeated_{key}", [key], prefer=rows.drop(key).columns)
+
+
 def load_table(
     warehouse: Warehouse,
     name: str,

@@ -26,9 +26,8 @@ def load_with_defaults(
     Returns the table with the size of each photo in place of the photo.
     """
     table = Warehouse(spark, output_dir).catalog_table("employees")
-    table.recreate(EMPLOYEE_COLUMNS)
-    table.insert(Inputs(spark, data_dir).staff.select(*HIRING_COLUMNS))
-    return table.read().withColumn("foto", F.length("foto")).withColumnRenamed("foto", "foto_bytes")
+    stored = table.rebuild(EMPLOYEE_COLUMNS, Inputs(spark, data_dir).staff.select(*HIRING_COLUMNS))
+    return stored.withColumn("foto", F.length("foto")).withColumnRenamed("foto", "foto_bytes")
 
 
 def add_column_and_append(

@@ -8,6 +8,8 @@ from cuadre.operators.rows import greatest_per_key
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
+LOANS = "loans"
+
 # Covers every column, so only identical engagements tie and the numbering is repeatable.
 ENGAGEMENT_ORDER = ("inicio_asesoria", "id_profesional", "cod_empresa", "fin_asesoria", "honorario")
 
@@ -46,4 +48,4 @@ def most_advanced_records(loans: DataFrame) -> DataFrame:
 def dedupe_loans(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the loans with one record each, so that the loan id is a key."""
     repaired = most_advanced_records(Inputs(spark, data_dir).loans)
-    return Warehouse(spark, output_dir).table("repaired_loans").publish(repaired)
+    return Warehouse(spark, output_dir).table(LOANS).publish(repaired)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cuadre.execution import run_together
 from cuadre.functions.columns import all_of, all_present
 from cuadre.functions.text import empty_as_null
-from cuadre.loading.constrained import listed, load_report, load_table
+from cuadre.loading.constrained import listed, load_report, load_table, primary_key
 from cuadre.operators.constraints import Check, ForeignKey, Unique
 from cuadre.operators.statistics import exact_profile
 from cuadre.rules import customer_status, document_status, within_fee_limit
@@ -41,6 +41,8 @@ def rebuild_consulting_schema(
         id_ciudad="comuna",
         cod_tpcontrato="tipo_contrato",
     )
+    company_rules.append(primary_key(inputs.companies, "cod_empresa"))
+    staff_rules.append(primary_key(inputs.staff, "numrut"))
     companies, staff = run_together(
         spark,
         [
@@ -49,11 +51,10 @@ def rebuild_consulting_schema(
         ],
     )
 
-    professionals = staff.rows.select("id_profesional").distinct()
     engagement_rules = [
         Check("missing", all_present("fin_asesoria", "honorario")),
         within_fee_limit(),
-        ForeignKey("unknown_id_profesional", "id_profesional", professionals),
+        staff.parent_of("id_profesional", key="id_profesional"),
         companies.parent_of("cod_empresa", key="cod_empresa"),
         Unique("duplicate", ENGAGEMENT_KEY, prefer=["honorario", "fin_asesoria"]),
     ]
@@ -79,6 +80,7 @@ def rebuild_staff_schema(
         id_ciudad="comuna",
         id_categoria="categoria",
     )
+    staff_rules.append(primary_key(inputs.staff, "numrut"))
     staff = load("trabajador", inputs.staff, staff_rules, "sueldo")
 
     of_worker = staff.parent_of("numrut_t", key="numrut")
@@ -114,7 +116,8 @@ def rebuild_customer_schemas(
     people_codes = listed(
         codes, codcomuna="comuna", cod_prof_ofic="profesion", cod_tipo_cliente="tipo_cliente"
     )
-    people = load("persona", inputs.people, [customer_status(), *people_codes], "saldo")
+    people_rules = [customer_status(), *people_codes, primary_key(inputs.people, "numrun")]
+    people = load("persona", inputs.people, people_rules, "saldo")
 
     workers = inputs.staff.select("numrut")
     of_customer = people.parent_of("numrun_cli", key="numrun")

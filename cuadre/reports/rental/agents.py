@@ -15,22 +15,30 @@ from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
 
-def pay_agents(
-    properties: DataFrame, staff: DataFrame, codes: CodeLists, run_date: date
-) -> DataFrame:
-    """Salary plus the best flat commission that an agent's number of let properties earns."""
-    let = is_let(run_date)
+def letting_commissions(properties: DataFrame, codes: CodeLists, day: date) -> DataFrame:
+    """Each agent's properties, and the best flat commission that the number let on ``day`` earns."""
+    let = is_let(day)
     portfolios = properties.groupBy(F.col("numrut_emp").alias("numrut")).agg(
         F.count("*").alias("properties"),
         F.count_if(let).alias("properties_let"),
         total("valor_arriendo", where=let).alias("rent_roll"),
     )
-    agents = portfolios.join(staff.select("numrut", "sueldo"), "numrut")
     return (
-        with_bands(agents, codes.bands("comision_arriendo"), "properties_let")
+        with_bands(portfolios, codes.bands("comision_arriendo"), "properties_let")
         .withColumn("commission", or_else(F.array_max("bands.band_amount"), 0))
+        .drop("bands")
+    )
+
+
+def pay_agents(
+    properties: DataFrame, staff: DataFrame, codes: CodeLists, run_date: date
+) -> DataFrame:
+    """Salary plus commission, for the agents who are on the staff."""
+    return (
+        letting_commissions(properties, codes, run_date)
+        .join(staff.select("numrut", "sueldo"), "numrut")
         .withColumn("earnings", F.col("sueldo") + F.col("commission"))
-        .drop("sueldo", "bands")
+        .drop("sueldo")
     )
 
 

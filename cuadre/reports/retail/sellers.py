@@ -12,29 +12,36 @@ from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
 
-def pay_sellers(invoices: DataFrame, staff: DataFrame, codes: CodeLists) -> DataFrame:
-    """Salary, commission and tenure bonus for each seller and month with invoices.
+def with_tenure_bonus(workers: DataFrame, codes: CodeLists) -> DataFrame:
+    """Add the ``tenure_bonus`` of each worker's ``pay_month``.
 
     Tenure is measured on the first of the month. Of the bands valid on that day, the best applies.
     """
+    tenured = workers.withColumn("tenure", whole_years("fecing", F.col("pay_month")))
+    best_percent = or_else(F.array_max("bands.band_percent"), 0)
+    return (
+        with_bands(tenured, codes.bands("tramo_antiguedad"), "tenure", valid_on="pay_month")
+        .withColumn("tenure_bonus", whole(percent_of("sueldo", best_percent)))
+        .drop("tenure", "bands")
+    )
+
+
+def pay_sellers(invoices: DataFrame, staff: DataFrame, codes: CodeLists) -> DataFrame:
+    """Salary, commission and tenure bonus for each seller and month with invoices."""
     monthly_sales = (
         invoices.where(all_present("numrut_t", "fecha"))
         .groupBy(F.col("numrut_t").alias("numrut"), month_of("fecha").alias("pay_month"))
         .agg(total("neto").alias("net_sales"))
     )
-    sellers = monthly_sales.join(staff, "numrut").withColumn(
-        "tenure", whole_years("fecing", F.col("pay_month"))
-    )
-    best_percent = or_else(F.array_max("bands.band_percent"), 0)
     return (
-        with_bands(sellers, codes.bands("tramo_antiguedad"), "tenure", valid_on="pay_month")
+        with_tenure_bonus(monthly_sales.join(staff, "numrut"), codes)
         .select(
             "numrut",
             "pay_month",
             "net_sales",
             F.col("sueldo").cast("bigint").alias("base_pay"),
             whole(F.col("net_sales") * or_else("comision", 0)).alias("commission"),
-            whole(percent_of("sueldo", best_percent)).alias("tenure_bonus"),
+            "tenure_bonus",
         )
         .withColumn("total_pay", F.col("base_pay") + F.col("commission") + F.col("tenure_bonus"))
     )

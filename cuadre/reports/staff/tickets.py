@@ -127,16 +127,15 @@ def _with_tickets(workers: DataFrame, tickets: DataFrame) -> DataFrame:
 def simulate_bonuses(
     staff: DataFrame, tickets: DataFrame, codes: CodeLists, run_date: date
 ) -> DataFrame:
-    """One line per covered worker, ticket and tenure band, numbered 100, 110, ... in that order.
+    """One line per covered worker, ticket and tenure band, numbered 100, 110, ... in any order.
 
     A worker without tickets or without a band still gets a line.
     """
     sales = _with_tickets(_covered_workers(staff, codes, run_date), tickets)
     lines = join_bands(sales, codes.bands("bono_antiguedad"), "tenure", "left")
-    order = ["numrut", "folio", "band_percent"]
     bonus = ticket_bonus(F.col("total"))
     return (
-        number_rows(lines.select(*sales.columns, "band_percent"), "num", order, start=100, step=10)
+        number_rows(lines.select(*sales.columns, "band_percent"), "num", [], start=100, step=10)
         .join(codes.lookup("isapre", "cod_isapre", name="health_plan"), "cod_isapre")
         .select(
             "num",
@@ -166,7 +165,8 @@ def ticket_bonus_statement(
         run_date,
     )
     table = Warehouse(spark, output_dir).catalog_table("ticket_bonus_statement")
-    return table.rebuild(STATEMENT_COLUMNS, lines).orderBy(F.desc("amount"), "name", "num")
+    statement = table.rebuild(STATEMENT_COLUMNS, lines)
+    return statement.orderBy(F.desc("amount"), "name", "rut", "ticket", "pay_with_tenure")
 
 
 def ticket_bonus_display(

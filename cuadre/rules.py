@@ -10,6 +10,8 @@ CUSTOMER_STATUSES = ("A", "B")
 DOCUMENT_STATUSES = ("EM", "PA", "NC")
 # The highest fee that an engagement may have.
 FEE_LIMIT = 1_000_000
+# The kinds of card transaction.
+PURCHASE, CASH_ADVANCE, SUPER_ADVANCE = 101, 102, 103
 
 
 def customer_status() -> Check:

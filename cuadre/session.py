@@ -36,6 +36,15 @@ def build_session(
     return spark
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and SQL settings, but none of this one's temporary names."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def sql_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has not made."""
