@@ -6,21 +6,41 @@ from cuadre.equivalent_sql import equivalent_sql
 from cuadre.jobs import JOBS
 from cuadre.operators import skew
 from tests.support.compare import assert_matches_sql, duck
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, plans_written
 from tests.support.session import NO_BROADCASTS, configured
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "CollectLimit")
 
 
+@pytest.fixture
+def salted_data(spark, awkward_data, monkeypatch):
+    """The awkward tables, in a session where nothing is broadcast and a few rows make a key hot."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    with configured(spark, NO_BROADCASTS):
+        yield awkward_data
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql(spark, request, name, tables):
     job, data_dir = JOBS[name], request.getfixturevalue(tables)
-    result = job(spark, data_dir)
+    with plans_written() as written:
+        result = job(spark, data_dir)
     assert_matches_sql(result, equivalent_sql(job), data_dir)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    plans = "".join([*written, plan_of(result)])
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data", "salted_data"])
+def test_the_bonus_statement_matches_its_sql_and_is_numbered_without_gaps(spark, request, tables):
+    job, data_dir = JOBS["ticket_bonus_statement"], request.getfixturevalue(tables)
+    result = job(spark, data_dir)
+    assert_matches_sql(result.drop("num"), equivalent_sql(job, "ticket_bonus_lines"), data_dir)
+    numbers = sorted(row.num for row in result.collect())
+    assert numbers == list(range(100, 100 + 10 * len(numbers), 10))
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
@@ -39,6 +59,7 @@ def test_the_tables_give_every_job_something_to_return(request, tables):
         "cross_sector_professionals",
         "fees_above_company_mean",
         "late_return_fines",
+        "load_card_ledger",
         "load_with_constraints",
         "monthly_fee_summary",
         "product_families",
@@ -46,14 +67,9 @@ def test_the_tables_give_every_job_something_to_return(request, tables):
         "student_fine_balance",
         "substitute_in_stock",
         "team_payroll",
-        "ticket_bonus_statement",
         "upsert_engagements",
     ],
 )
-def test_job_matches_its_sql_when_joins_are_salted(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+def test_job_matches_its_sql_when_joins_are_salted(spark, salted_data, name):
     job = JOBS[name]
-    with configured(spark, NO_BROADCASTS):
-        assert_matches_sql(job(spark, awkward_data), equivalent_sql(job), awkward_data)
+    assert_matches_sql(job(spark, salted_data), equivalent_sql(job), salted_data)

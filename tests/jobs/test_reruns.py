@@ -8,7 +8,7 @@ from cuadre.equivalent_sql import equivalent_sql
 from cuadre.jobs import JOBS
 from cuadre.plans.batch_load import DeliveryLoad
 from cuadre.plans.close import close_stages, run_stages
-from cuadre.sources.inputs import Inputs
+from cuadre.sources.inputs import DataFolder, Inputs
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.crashes import Crash, crash_on_write
 
@@ -30,10 +30,12 @@ def assert_right(awkward_data):
     [
         "add_column_and_append",
         "book_stock_control",
+        "card_statements",
         "compound_salary_adjustments",
         "credit_increase_candidates",
         "export_sorted_invoices",
         "fee_summary_backfill",
+        "load_card_ledger",
         "load_engagements",
         "monthly_allowances",
         "rebuild_customer_schemas",
@@ -55,7 +57,7 @@ def test_another_year_raises_salaries_further(run):
 
 def test_an_update_keeps_every_other_column(spark, run, awkward_data, warehouse):
     run("salary_adjustment")
-    stored, given = warehouse.table("adjusted_staff").read(), Inputs(spark, awkward_data).staff
+    stored, given = warehouse.table("staff").read(), Inputs(spark, awkward_data).staff
     assert stored.columns == given.columns
     assert bag(stored.drop("sueldo")) == bag(given.drop("sueldo"))
 
@@ -85,18 +87,19 @@ def test_a_written_delivery_is_pending_until_it_is_recorded(spark, awkward_data,
 
 def test_a_failed_append_can_be_repeated(spark, run, assert_right, awkward_data, warehouse):
     before = bag(Inputs(spark, awkward_data).engagements)
+    stored = Inputs(spark, DataFolder(awkward_data, asesoria=warehouse.path("engagements")))
     with crash_on_write("engagements", after=1), pytest.raises(Crash):
         run("load_with_constraints")
-    assert bag(warehouse.table("engagements").read()) == before
+    assert bag(stored.engagements) == before
 
     outcomes = run("load_with_constraints")
     assert_right("load_with_constraints", outcomes)
-    after = bag(warehouse.table("engagements").read())
+    after = bag(stored.engagements)
     assert before <= after
     assert (after - before).total() == outcomes.where("outcome = 'loaded'").count() > 0
 
     assert run("load_with_constraints").where("outcome = 'loaded'").isEmpty()
-    assert bag(warehouse.table("engagements").read()) == after
+    assert bag(stored.engagements) == after
 
 
 def test_merging_the_same_lines_again_alters_no_engagement(run):

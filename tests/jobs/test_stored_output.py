@@ -97,5 +97,5 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path, output_dir)
     assert sorted(Path(file).parts[-3:-1] for file in summary.inputFiles()) == [
         ("00000001.full", "fee_month=2025-02-01"),
         ("00000001.full", "fee_month=2025-09-01"),
-        ("00000002.part", "fee_month=2025-07-01"),
+        ("00000002.swap", "fee_month=2025-07-01"),
     ]

@@ -7,6 +7,7 @@ import pytest
 
 from cuadre.jobs import JOBS
 from tests.support.compare import rows_of
+from tests.support.rows import code, worker
 from tests.support.tables import write_tables
 
 
@@ -18,15 +19,6 @@ def run(spark, tmp_path):
     return run_job
 
 
-def code(table, number, name="", **values):
-    return {"tabla": table, "codigo": number, "nombre": name, **values}
-
-
-def worker(number, **values):
-    names = {"dvrut": "K", "nombre": "ANA", "appaterno": "soto", "apmaterno": "DÍAZ"}
-    return {"numrut": number, "id_profesional": number, **names, **values}
-
-
 def test_the_run_date_picks_the_year_of_invoices(run):
     invoices = [
         {"folio": 1, "tipo": "FACTURA", "fecha": date(2019, 2, 3), "numrun_cli": 123, "neto": -500},

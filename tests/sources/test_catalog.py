@@ -31,6 +31,15 @@ def test_one_null_refuses_a_required_insert(spark, warehouse):
     assert table.read().isEmpty()
 
 
+def test_a_refused_rebuild_leaves_the_earlier_table(spark, warehouse):
+    table = warehouse.catalog_table("t")
+    table.rebuild("id bigint", spark.range(3))
+    with pytest.raises(SparkRuntimeException):
+        table.rebuild("id bigint", spark.range(3).selectExpr("nullif(id, 2) AS id"), required=True)
+    assert table.read().count() == warehouse.table("t").read().count() == 3
+    assert rows_of(table.rebuild("id bigint, n int DEFAULT 7", spark.range(1))) == [(0, 7)]
+
+
 def test_adding_a_column_rewrites_no_file(spark, warehouse):
     table = warehouse.catalog_table("t")
     table.create_from(spark.range(1))

@@ -1,9 +1,12 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from cuadre.sources.folders import Folder
+from cuadre.sources.versions import batch_label
 from cuadre.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 from tests.support.session import configured
@@ -49,6 +52,24 @@ def test_a_labelled_append_happens_once_even_across_a_rewrite(spark, warehouse):
     assert ids(table.read()) == [0, 0]
 
 
+def test_many_batches_leave_few_parts_and_take_few_calls(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("cuadre.sources.tables.PARTS_PER_FOLD", 3)
+    monkeypatch.setattr("cuadre.sources.versions.VERSIONS_PER_FOLDER", 8)
+    table = warehouse.table("t")
+    for batch in range(40):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), change=batch_label(batch))
+        assert len(table.versions.current()) <= 6
+
+    with (
+        patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
+        patch.object(Folder, "contains", autospec=True, side_effect=Folder.contains) as probes,
+    ):
+        assert [table.includes(batch_label(batch)) for batch in (0, 39, 40)] == [True, True, False]
+        assert (listings.call_count, probes.call_count) == (6, 3)
+        assert ids(table.read()) == list(range(40))
+        assert listings.call_count <= 6 + 5 and probes.call_count == 3 + 4
+
+
 def test_writes_count_where_success_markers_are_turned_off(spark, warehouse):
     with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         warehouse.table("t").publish(spark.range(1))

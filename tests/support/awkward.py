@@ -78,6 +78,7 @@ BANDS = {
     "rango_sueldo": [(-(2**62), 5), (650_000, 900_000), (900_000, 3_000_000), (10**9, 2**62)],
     "comision_arriendo": [(0, 0), (1, 2), (1, 2), (2, 3), (5, 2**62), (None, None)],
 }
+LEVY_BANDS = [(-15, 25, 10), (50_000, 100_000, 5), (50_010, 100_050, 3), (9, 1, 7), (10**7, 2**62, 2)]
 
 
 class _Maker(random.Random):
@@ -222,6 +223,32 @@ class _Maker(random.Random):
             **{name: self.choice([*AMOUNTS, 10**15 + 1]) for name in limits},
         }
 
+    def transaccion(self, number: int) -> dict:
+        return {
+            "nro_tarjeta": self.link(),
+            "nro_transaccion": self.randint(1, 4),
+            "fecha_transaccion": self.choice(EVENT_DAYS),
+            "monto_transaccion": self.choice([*AMOUNTS, 10**15]),
+            "total_cuotas_transaccion": self.choice([0, 1, 3]),
+            "monto_total_transaccion": self.choice(AMOUNTS),
+            "cod_tptran_tarjeta": self.choice([101, 101, 102, 102, 103, 103, 104]),
+            "id_sucursal": self.code(),
+        }
+
+    def cuota(self, number: int) -> dict:
+        # Rows of one instalment draw from equal seeds, and so are copies.
+        key = self._instalment()
+        same = _Maker(hash(tuple(key.values())), self.size)
+        return {**key, "fecha_venc_cuota": same.choice(EVENT_DAYS), "valor_cuota": same.choice(FEES)}
+
+    def pago(self, number: int) -> dict:
+        paid = {"fecha_pago": self.maybe(EVENT_DAYS), "monto_pagado": self.maybe(FEES)}
+        return {"nro_pago": number, **self._instalment(), **paid}
+
+    def _instalment(self) -> dict:
+        numbers = self.link(), self.randint(1, 4), self.randint(1, 2)
+        return dict(zip(("nro_tarjeta", "nro_transaccion", "nro_cuota"), numbers))
+
     def comprobante(self, number: int) -> dict:
         overdue = self.choice(_around(0, 30, 90))
         return {
@@ -300,4 +327,9 @@ def awkward_tables(seed: int, size: int = 120) -> dict[str, Rows]:
     }
     for table in ("prestamo", "asesoria"):
         tables[table] += maker.choices(tables[table], k=size)
-    return {"catalogo": maker.catalogo(), **tables}
+    tables["catalogo"] = maker.catalogo()
+    for table, factor in {"transaccion": 3, "cuota": 6, "pago": 12}.items():
+        rows = [getattr(maker, table)(number) for number in range(1, size * factor + 1)]
+        tables[table] = rows + maker.choices(rows, k=size)
+    limits_and_rate = ("tramo_inf_av_sav", "tramo_sup_av_sav", "porc_aporte")
+    return tables | {"tramo_aporte": [dict(zip(limits_and_rate, band)) for band in LEVY_BANDS]}

@@ -1,16 +1,47 @@
 """Looking at how Spark runs a query."""
 
-import io
-from contextlib import redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+
+from cuadre.sources.catalog import CatalogTable
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the output would not be safe among threads."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The plan of all rows that the block writes, inserts or checkpoints, and not just returns."""
+    plans = []
+
+    def recording(method: Callable, position: int) -> Callable:
+        def record(*arguments, **options):
+            plans.append(plan_of(arguments[position]))
+            return method(*arguments, **options)
+
+        return record
+
+    with (
+        patch.object(DataFrameWriter, "__init__", recording(DataFrameWriter.__init__, 1)),
+        patch.object(CatalogTable, "insert", recording(CatalogTable.insert, 1)),
+        patch.object(ClassicDataFrame, "checkpoint", recording(ClassicDataFrame.checkpoint, 0)),
+    ):
+        yield plans
+
+
+def steps(plans: Iterable[str], kind: str, mentioning: str) -> int:
+    """How many steps of one kind, such as ``Exchange``, mention a column or path in the plans."""
+    described = (step for plan in plans for step in set(plan.split("\n\n")))
+    return sum(bool(re.match(rf"\s*\(\d+\) {kind}\b", s)) and mentioning in s for s in described)
 
 
 def largest_share(rows: DataFrame) -> float:

@@ -34,6 +34,15 @@ def test_run_prints_and_saves_a_result(cuadre, warehouse, capsys):
     assert {row.issue_year for row in warehouse.table("invoices").read().collect()} == {2022}
 
 
+def test_a_view_over_a_bound_table_can_be_read_by_a_later_command(cuadre, output_dir, capsys):
+    cuadre("run", "dedupe_loans")
+    cuadre("run", "late_return_fines", "--bind", "prestamo=loans", "--run-date", "2025-07-15")
+    capsys.readouterr()
+    main(["view", "late_return_fines", "--output", output_dir, "--show", "1000"])
+    loans = re.findall(r"^\|(\d+) *\|", capsys.readouterr().out, re.MULTILINE)
+    assert len(loans) == len(set(loans)) > 0
+
+
 def test_reports_prints_the_run_log(cuadre, capsys):
     cuadre("reports", "salary_by_category_branch", "--set", "salary_floor=9.000.000.000")
     assert f"|salary_by_category_branch|{date.today()}|0 " in capsys.readouterr().out
@@ -55,6 +64,8 @@ def test_stream_takes_what_is_in_the_inbox(cuadre, tmp_path, capsys):
         (["run", "card_instalment_schedule", "--set", "instalments=0"], "at least 1"),
         (["run", "approx_heavy_keys", "--set", "share=0"], "share must be"),
         (["run", "consulting_close", "--set", "restart_after=lunch"], "unknown stage"),
+        (["run", "worker_directory", "--bind", "workers=staff"], "unknown input tables"),
+        (["run", "worker_directory", "--bind", "trabajador=staff"], "nothing has been stored"),
         (["reports", "dedupe_loans"], "unknown reports"),
     ],
 )
@@ -74,7 +85,7 @@ def test_a_job_does_not_run_on_a_table_that_lacks_columns(spark, tmp_path, outpu
 @pytest.mark.parametrize("name", JOBS)
 def test_every_default_can_be_given_as_text(name):
     job = JOBS[name]
-    defaults = {parameter.name: str(parameter.default) for parameter in settable_parameters(job)}
+    defaults = {p.name: "" if p.default is None else str(p.default) for p in settable_parameters(job)}
     assert set(defaults) <= set(read_request([job], defaults, "2025-07-15", "out")[job])
 
 
