@@ -28,13 +28,17 @@ GRAM_BYTES = (4, 6, 8)
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 8
 # Words and n-grams get an embedding if a G-test ties them to the toxic class; labels are too scarce
-# to learn the rest. The commonest words get one as well, to serve as context.
+# to learn the rest. The commonest words get one as well, to serve as context, but only one for so
+# many toxic examples: with more, the network learns its examples by heart.
 MIN_EVIDENCE = 24.0
-CONTEXT_WORDS = 100
+EXAMPLES_PER_CONTEXT_WORD = 50
 
 _BUCKETS = 1 << 22
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_CLASS = 12
+# N-grams take a hundred times the memory of their text, so they are made from this much at a time.
+_SPELLING_BYTES = 1 << 17
+_WITHOUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
 class _Spellings(NamedTuple):
@@ -77,11 +81,15 @@ class ToxicityModel:
         return pa.array(sigmoid(worst))
 
     def spell(self, distinct: pa.Array) -> _Spellings:
-        owners, buckets = _gram_buckets(distinct)
-        rows = _rows_of(buckets, self.known_grams)
-        counts = np.bincount(owners[rows > 0], minlength=len(distinct))
-        word_rows = _rows_of(_word_buckets(distinct), self.known_words)
-        return _Spellings(word_rows, rows[rows > 0], batches.offsets_of(counts))
+        gram_rows, counts, row_of = [np.empty(0, np.int32)], [[]], _row_table(self.known_grams)
+        for part in batches.slices(distinct, _SPELLING_BYTES):
+            owners, buckets = _gram_buckets(distinct[part])
+            rows = row_of[buckets]
+            gram_rows.append(rows[rows > 0])
+            counts.append(np.bincount(owners[rows > 0], minlength=part.stop - part.start))
+        word_rows = _row_table(self.known_words)[_word_buckets(distinct)]
+        offsets = batches.offsets_of(np.concatenate(counts))
+        return _Spellings(word_rows, np.concatenate(gram_rows), offsets)
 
 
 def train_toxicity(
@@ -212,7 +220,7 @@ def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the words, and those of the n-grams, that get an embedding."""
     word_texts, gram_texts = np.zeros((2, 2, _BUCKETS), np.int32)
-    for part in batches.slices(texts, batches.SLICE_BYTES // 4):
+    for part in batches.slices(texts, _SPELLING_BYTES):
         words, labels = _bare_words(texts[part]), toxic[part].astype(int)
         text, word = _distinct_pairs(batches.owners(words.counts), words.ids)
         _tally(word_texts, labels[text], _word_buckets(words.distinct)[word])
@@ -226,8 +234,9 @@ def _vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     class_sizes = np.bincount(toxic.astype(int), minlength=2)
     seen = np.flatnonzero(word_texts.any(0))
-    commonest = seen[np.argsort(-word_texts[:, seen].sum(0), kind="stable")[:CONTEXT_WORDS]]
-    words = np.union1d(_signs_of_toxicity(word_texts, class_sizes), commonest)
+    commonest_first = seen[np.argsort(-word_texts[:, seen].sum(0), kind="stable")]
+    context = commonest_first[: class_sizes[1] // EXAMPLES_PER_CONTEXT_WORD]
+    words = np.union1d(_signs_of_toxicity(word_texts, class_sizes), context)
     return words, _signs_of_toxicity(gram_texts, class_sizes)
 
 
@@ -252,8 +261,7 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 def _bare_words(texts: pa.Array) -> Words:
     """Lower-cased words, split at white space and ASCII punctuation."""
     data, offsets = batches.utf8_bytes(pc.utf8_lower(texts))
-    blanked = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-    buffers = pa.py_buffer(offsets), pa.py_buffer(blanked.take(data))
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_WITHOUT_PUNCTUATION))
     return Words.of(pa.LargeStringArray.from_buffers(len(texts), *buffers))
 
 
@@ -273,8 +281,8 @@ def _gram_buckets(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(owners, fits.sum(1)), (batches.mix(grams[fits]) % _BUCKETS).astype(np.int64)
 
 
-def _rows_of(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _row_table(known: np.ndarray) -> np.ndarray:
     """Each bucket's row of an embedding table; row 0 stands for all unknown ones."""
     rows = np.zeros(_BUCKETS, np.int32)
     rows[known] = np.arange(1, len(known) + 1)
-    return rows[buckets]
+    return rows
