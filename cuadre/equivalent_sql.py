@@ -7,6 +7,6 @@ from cuadre.parameters import Job
 
 
 def equivalent_sql(job: Job, name: str | None = None) -> str | None:
-    """The ``.sql`` file of the job's name, or of ``name``, beside its module. Not every job has one."""
+    """The ``.sql`` file of the job's name, or of ``name``, if there is one beside its module."""
     path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -27,7 +27,7 @@ from cuadre.sources.warehouse import Warehouse
 
 
 def _unambiguous(rows: DataFrame, key: Sequence[str]) -> list[Constraint]:
-    """Refuse all rows of a key if they disagree, since none can be trusted, and else all but one."""
+    """Refuse all rows of a key if they disagree, as none can be trusted, or else all but one."""
     return [NotTaken("key_conflict", conflicting_keys(rows, key)), Unique("copy", key, prefer=[])]
 
 
@@ -42,7 +42,7 @@ def _outcomes(table: LoadedTable) -> DataFrame:
 def load_card_ledger(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the three ledger tables under their keys and references; total the rows by outcome."""
+    """Rebuild the ledger tables under their keys and references; total the rows by outcome."""
     inputs = Inputs(spark, data_dir)
     load = partial(load_table, Warehouse(spark, output_dir).schema("card_ledger"))
 

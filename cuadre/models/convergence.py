@@ -1,4 +1,7 @@
-"""Iterative fits end when they converge. The limit only keeps a broken one from running for ever."""
+"""Iterative fits end when they converge.
+
+The limit only keeps a broken one from running for ever.
+"""
 
 SAFETY_LIMIT = 2_000
 

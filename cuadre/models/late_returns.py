@@ -94,7 +94,8 @@ def train_risk_model(
     # One imagined loan of each kind keeps the fit defined on an empty or one-sided history.
     imagined = outcomes.sparkSession.sql("VALUES (0, 1), (1, 1) AS imagined(label, weight)")
     examples = _with_features(stage(alike.unionByName(imagined, allowMissingColumns=True)))
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=SAFETY_LIMIT).fit(examples)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=SAFETY_LIMIT)
+    model = regression.fit(examples)
     require_convergence("logistic regression", model.summary.totalIterations)
     return model
 

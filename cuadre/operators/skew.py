@@ -83,7 +83,9 @@ class KeySet:
         self._keys = stage(keys)
         self.is_broadcast = self._keys.count() <= MAX_BROADCAST_KEYS
 
-    def mark(self, rows: DataFrame, name: str, *, sample_from: DataFrame | None = None) -> DataFrame:
+    def mark(
+        self, rows: DataFrame, name: str, *, sample_from: DataFrame | None = None
+    ) -> DataFrame:
         """Add the column ``name``: true where a row's key is in the set, and else null."""
         on, marks = self._keys.columns, self._keys.withColumn(name, F.lit(True))
         if self.is_broadcast:
@@ -99,7 +101,8 @@ def _sample_hot_keys(values: DataFrame, slots: int) -> HotKeys:
     for key_hash, count in counts[1:]:
         parts = ceil(count / max(counts[0]["count"] / slots, HOT_KEY_ROWS * SAMPLE_FRACTION))
         if parts > 1:
-            # Salts land in partitions at random, so smaller pieces than needed fill them more evenly.
+            # Salts land in partitions at random, so smaller pieces than needed fill them more
+            # evenly.
             hot[4 << (parts - 1).bit_length()].append(key_hash)
     return dict(hot)
 

@@ -86,7 +86,7 @@ def read_reports(warehouse: Warehouse, shared: DataFolder, run_date: date) -> Da
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge, raise and repair the shared tables, and return what the reports show after each step."""
+    """Merge, raise and repair the shared tables; return what the reports show after each step."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     shared, root = shared_tables(data_dir, warehouse), warehouse.root
 

@@ -22,7 +22,7 @@ ARREARS_STAGES = {"1_30": 30, "31_60": 60, "61_90": 90}
 
 
 def _movements(instalments: DataFrame, payments: DataFrame) -> DataFrame:
-    """Under the instalment's key: what falls ``due`` and its ``value``, or a payment and its day."""
+    """Under an instalment's key: when it is ``due`` and its ``value``, or a dated payment."""
     owed = instalments.distinct().select(*INSTALMENT_KEY, "fecha_venc_cuota", "valor_cuota")
     paid = payments.distinct().select(*INSTALMENT_KEY, "fecha_pago", "monto_pagado")
     return owed.toDF(*INSTALMENT_KEY, "due", "value").unionByName(
@@ -61,15 +61,16 @@ def total_arrears(
 def overdue_instalments(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Set each card's due instalments against its payments, to show what is overdue and since when."""
+    """Set each card's instalments against its payments, to show what is overdue since when."""
     inputs = Inputs(spark, data_dir)
     return total_arrears(inputs.instalments, inputs.payments, inputs.cards, run_date)
 
 
 def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
-    """Per card and numbered ``month``: the ``oldest`` overdue due date at its end, and the ``amount``.
+    """Per card and numbered ``month``: the ``amount`` overdue at its end, since ``oldest``.
 
-    A card's months run from its first due date through the last month that ended before ``run_date``.
+    A card's months run from its first due date through the last month that ended before
+    ``run_date``.
     """
     cutoff = month_start(run_date)
     last_month, month = month_number(F.lit(cutoff)) - 1, F.col("month")
@@ -79,7 +80,9 @@ def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: dat
     )
     so_far = Window.partitionBy(*INSTALMENT_KEY).orderBy(month)
     balances = (
-        movements.groupBy(*INSTALMENT_KEY, month_number(F.coalesce("due", "paid_on")).alias("month"))
+        movements.groupBy(
+            *INSTALMENT_KEY, month_number(F.coalesce("due", "paid_on")).alias("month")
+        )
         .agg(F.max("due").alias("due"), (total("value") - total("paid")).alias("change"))
         .select(
             "nro_tarjeta",

@@ -76,7 +76,8 @@ def client_tiers_sql(run_date: date) -> str:
             int(months_between(DATE '{run_date}', fecha_iniciacion_actividades, false) / 12)
                 AS age_years,
             monthly_jobs,
-            bigint(round(iva_declarado * CAST(monthly_jobs AS decimal(14, 0)) * 0.01)) AS tax_refund,
+            bigint(round(iva_declarado * CAST(monthly_jobs AS decimal(14, 0)) * 0.01))
+                AS tax_refund,
             array{TIERS}[{rank}] AS tier,
             array{PROMOTIONS}[{rank}] AS promotion
         FROM clients

@@ -14,7 +14,8 @@ from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
-# With quantile sketches of this size, 99 in 100 percentiles are within 0.08% of their group in rank.
+# With quantile sketches of this size, 99 in 100 percentiles are within 0.08% of their group in
+# rank.
 SKETCH_SIZE = 4_000
 
 
@@ -63,7 +64,9 @@ def estimate_fee_percentiles(engagements: DataFrame, companies: DataFrame) -> Da
     return (
         in_merge_groups(dated, F.count("*").alias("jobs"), sketch.alias("sketch"), by=key)
         .groupBy(key)
-        .agg(F.sum("jobs").alias("jobs"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("all"))
+        .agg(
+            F.sum("jobs").alias("jobs"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("all")
+        )
         .withColumn("fees", F.kll_sketch_get_quantile_bigint("all", fractions))
         .select("*", F.posexplode("fees").alias("position", "fee_estimate"))
         .withColumn("percent_point", F.get(F.lit(list(PERCENT_POINTS)), "position"))

@@ -114,7 +114,9 @@ def adjust_salaries(
     if not set(months) <= set(raises.columns):
         raises = earned_raises(engagements, [_labelled_month(label) for label in months])
     base = _as_of(table, kept, staff)
-    return table.publish(apply_raises(base, raises.select("id_profesional", *months)), changes=months)
+    return table.publish(
+        apply_raises(base, raises.select("id_profesional", *months)), changes=months
+    )
 
 
 def staff_before_raise(table: StoredTable, staff: DataFrame, month: Period) -> DataFrame:
@@ -126,12 +128,14 @@ def staff_before_raise(table: StoredTable, staff: DataFrame, month: Period) -> D
 def staff_after_raise(
     table: StoredTable, staff: DataFrame, engagements: DataFrame, month: Period
 ) -> DataFrame:
-    """``staff_before_raise`` with that one raise, whatever else has been applied with it or since."""
+    """``staff_before_raise`` with that one raise, whatever else was applied with it or since."""
     label = raise_label(month)
     raised = next(version for version in table.versions.history() if label in version.changes)
     if raised.changes == [label]:
         return table.read_versions([raised])
-    return apply_raises(staff_before_raise(table, staff, month), earned_raises(engagements, [month]))
+    return apply_raises(
+        staff_before_raise(table, staff, month), earned_raises(engagements, [month])
+    )
 
 
 def _labels(versions: Sequence[Version]) -> set[str]:

@@ -16,7 +16,7 @@ from cuadre.sources.warehouse import Warehouse
 
 
 def letting_commissions(properties: DataFrame, codes: CodeLists, day: date) -> DataFrame:
-    """Each agent's properties, and the best flat commission that the number let on ``day`` earns."""
+    """Each agent's properties, and the best flat commission for the number let on ``day``."""
     let = is_let(day)
     portfolios = properties.groupBy(F.col("numrut_emp").alias("numrut")).agg(
         F.count("*").alias("properties"),

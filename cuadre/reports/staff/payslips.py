@@ -25,7 +25,10 @@ def draw_up_payslips(
     month: Period,
     meal_allowance: int,
 ) -> DataFrame:
-    """A payslip for everyone hired by the month's end. Each part is rounded, and none is prorated."""
+    """A payslip for everyone hired by the month's end.
+
+    Each part is rounded, and none is prorated.
+    """
     sold = (
         sales.where(month.contains("fecha"))
         .groupBy(F.col("numrut_t").alias("numrut"))
@@ -76,7 +79,7 @@ def net_payslip(
     run_date: date = RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the payslips of a month, by default the last finished one, leaving other months alone."""
+    """Store one month's payslips, by default last month's, leaving other months alone."""
     inputs = Inputs(spark, data_dir)
     period = Period.months_back(month, 0) if month else Period.months_back(run_date, 1)
     payslips = draw_up_payslips(

@@ -33,15 +33,16 @@ def write_delimited(
     """Write a new folder of text files, each starting with the ``header`` labels if there are any.
 
     If ``rows`` are in the order of a column ``line_number``, so are the paths of the files: each
-    lies alone in a subfolder with a zero-padded name, since Spark's own numbers outgrow their width.
+    lies alone in a subfolder with a zero-padded name, since Spark's own numbers outgrow their
+    width.
     """
-    fields = [
-        (F.translate(field.name, ".", ",") if _is_decimal(field) else F.col(field.name)).alias(label)
-        for field, label in zip(rows.schema, header or rows.columns, strict=True)
-    ]
+    texts = [F.translate(f.name, ".", ",") if _is_decimal(f) else rows[f.name] for f in rows.schema]
+    fields = [text.alias(label) for text, label in zip(texts, header or rows.columns, strict=True)]
     if line_number:
         block = F.call_function("div", F.col(line_number), F.lit(ROWS_PER_FILE))
-        placed = rows.withColumn(_FILE, F.format_string("%013d-%010d", block, F.spark_partition_id()))
+        placed = rows.withColumn(
+            _FILE, F.format_string("%013d-%010d", block, F.spark_partition_id())
+        )
         ordered = placed.sortWithinPartitions(_FILE, line_number)
         files = writer(ordered.select(*fields, _FILE)).partitionBy(_FILE)
     else:

@@ -29,7 +29,9 @@ class DataFolder(str):
 
     def __new__(cls, path: str, /, **stored: str) -> "DataFolder":
         if unknown := sorted(set(stored) - set(INPUT_SCHEMAS)):
-            raise SchemaError(f"unknown input tables {unknown}; choose from {sorted(INPUT_SCHEMAS)}")
+            raise SchemaError(
+                f"unknown input tables {unknown}; choose from {sorted(INPUT_SCHEMAS)}"
+            )
         folder = super().__new__(cls, path)
         folder.stored = (path.stored if isinstance(path, DataFolder) else {}) | stored
         return folder
@@ -68,7 +70,8 @@ class Inputs:
         return f"of-{digest % 2**64:016x}"
 
     def _locations(self, name: str) -> list[str]:
-        return data_folders(self.spark, self.path(name)) if self.is_bound(name) else [self.path(name)]
+        path = self.path(name)
+        return data_folders(self.spark, path) if self.is_bound(name) else [path]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}

@@ -46,7 +46,10 @@ class _VersionedTable(ABC):
         columns: str | None = None,
         on_change: Callable[[str], None] = lambda path: None,
     ) -> None:
-        """With declared ``columns`` the table starts out empty. ``on_change`` follows each write."""
+        """With declared ``columns`` the table starts out empty.
+
+        ``on_change`` follows each write.
+        """
         self.spark = spark
         self.versions = Versions(spark, path)
         self._schema: StructType | str | None = columns
@@ -104,7 +107,7 @@ class StoredTable(_VersionedTable):
         return _reader(self.spark, self._schema).parquet(*[version.path for version in versions])
 
     def read_as(self, change: str) -> DataFrame:
-        """The table as it was last published under this label, even if it has been replaced since."""
+        """The table as last published under this label, even if it has been replaced since."""
         return self.read_versions([v for v in self.versions.history() if change in v.changes][-1:])
 
     def publish(self, rows: DataFrame, *, changes: Sequence[str] = ()) -> DataFrame:
@@ -153,7 +156,7 @@ class PartitionedTable(_VersionedTable):
         return self._balanced(self.read_versions(parts))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """A shuffle that gives a small partition one file and splits a large one over many tasks."""
+        """A shuffle that gives a small partition one file, and a large one many tasks."""
         return rows.hint("rebalance", self.column)
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -167,7 +170,7 @@ def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameRe
 
 
 def _ready_to_fold(newest: Sequence[Version]) -> bool:
-    """Whether these are enough appended parts, the oldest standing for about as many as the newest."""
+    """Whether these are enough appended parts, and all of one generation."""
     if len(newest) < PARTS_PER_FOLD or any(part.kind not in (PART, FOLD) for part in newest):
         return False
     spans = [part.number - part.first + 1 for part in newest]

@@ -1,8 +1,8 @@
 """Catalog views that are evaluated on each read, and that outlast the application.
 
-A report's view is SQL over aliases, and an alias names an input table or a stored one. When a stored
-table changes, only its alias is pointed at the new files. All definitions are also kept in the
-warehouse folder, so an application without a metastore can put them back in its catalog.
+A report's view is SQL over aliases, and an alias names an input table or a stored one. When a
+stored table changes, only its alias is pointed at the new files. All definitions are also kept in
+the warehouse folder, so an application without a metastore can put them back in its catalog.
 """
 
 import json
@@ -31,7 +31,8 @@ ALIASES = {
 # Jobs that run side by side share aliases and the file of definitions.
 _DEFINING = threading.Lock()
 
-# A view's "sql"; or an alias's input "table", with the path of its "files" or of its "stored" table.
+# A view's "sql"; or an alias's input "table", with the path of its "files" or of its "stored"
+# table.
 Definition = Mapping[str, str]
 
 

@@ -33,8 +33,10 @@ class OpenLoans(StreamJob):
     name = "open_loans"
     source = "prestamo"
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, *, run_date: date | None = None) -> None:
-        """Without a ``run_date``, a loan is overdue as of the day on which each micro-batch runs."""
+    def __init__(
+        self, inputs: Inputs, warehouse: Warehouse, *, run_date: date | None = None
+    ) -> None:
+        """Without a ``run_date``, each micro-batch counts what is overdue on its own day."""
         super().__init__(inputs, warehouse)
         self.run_date = run_date
         self.loans = warehouse.table(self.name, OPEN_LOAN_COLUMNS)

@@ -165,7 +165,7 @@ def test_a_fit_that_has_not_converged_is_an_error(spark, sample_data, monkeypatc
 def test_the_risk_model_fits_billions_of_long_loans_by_their_length(spark):
     late_percent = {100: 40, 200: 10}
     counts = [
-        (None, round(np.log1p(days) * 20) / 20, label, (percent if label else 100 - percent) * 10**9)
+        (None, float(np.log1p(days)), label, (percent if label else 100 - percent) * 10**9)
         for days, percent in late_percent.items()
         for label in (0, 1)
     ]

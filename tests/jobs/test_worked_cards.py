@@ -14,7 +14,9 @@ CARDS = [{"nro_tarjeta": 1, "numrun": 70}]
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, **tables: sorted(rows_of(JOBS[name](spark, write_tables(tmp_path, **tables))))
+    return lambda name, **tables: sorted(
+        rows_of(JOBS[name](spark, write_tables(tmp_path, **tables)))
+    )
 
 
 def day(month, number=1):
@@ -77,7 +79,9 @@ def test_a_balance_is_carried_through_idle_months(run):
             (1, 3, day(7), 50, 1, 55, 101, 1),
             (9, 1, day(3), 50, 1, 55, 101, 1),
         ),
-        pago=rows("pago", (1, 1, 8, 8, day(5), 200), (2, 1, 1, 1, None, 5), (3, 1, 1, 1, day(5), None)),
+        pago=rows(
+            "pago", (1, 1, 8, 8, day(5), 200), (2, 1, 1, 1, None, 5), (3, 1, 1, 1, day(5), None)
+        ),
     )
     assert found == [
         (1, day(3), 70, 0, 100, 50, 15, 0, 165),

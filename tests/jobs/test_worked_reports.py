@@ -1,4 +1,4 @@
-"""Reports at their limits, nulls and sort order, on made-up rows with answers worked out by hand."""
+"""The reports' limits, nulls and sort order, on made-up rows with answers worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
@@ -28,7 +28,9 @@ def test_cashiers_are_reported_above_50000_best_first(run):
     rows = run(
         "cashier_sales",
         catalogo=[code("categoria", 1, "Cajero"), code("comuna", 1, "Ñuble")],
-        trabajador=[worker(n, id_categoria=1, id_ciudad=1 if n < 4 else None) for n in (1, 2, 3, 4)],
+        trabajador=[
+            worker(n, id_categoria=1, id_ciudad=1 if n < 4 else None) for n in (1, 2, 3, 4)
+        ],
         comprobante=[
             sale("TICKET", 1, total=50_001, valor_comision=-500),
             sale("TICKET", 1),
@@ -83,7 +85,9 @@ def test_recent_customers_joined_after_everyones_rounded_mean_year(run):
             code("profesion", 1, "Contador"),
         ],
         # The mean is 2019.5, which rounds to 2020.
-        persona=[*map(person, (2000, 1000, 3, 4), (2021, 2021, 2020, None)), person(5, 2016, kind=9)],
+        persona=[
+            *map(person, (2000, 1000, 3, 4), (2021, 2021, 2020, None)), person(5, 2016, kind=9)
+        ],
     )
     assert rows == [
         ("1.000-k", "Eva  O'Neil Paz", "CONTADOR", "31-01-2021", None),
@@ -152,7 +156,9 @@ def test_a_missing_fee_counts_as_nothing_in_aprils_statistics(run):
         catalogo=[code("profesion", 1, "Abogada")],
         empresa=[company(1)],
         trabajador=[worker(1, cod_profesion=1), worker(2, cod_profesion=9)],
-        asesoria=[engagement(n, client, *fee) for n in (1, 2) for client in (1, 99) for fee in fees],
+        asesoria=[
+            engagement(n, client, *fee) for n in (1, 2) for client in (1, 99) for fee in fees
+        ],
     )
     assert rows == [(1, "Soto Díaz Ana", "Abogada", None, 2, 5, 3, 0, 5)]
 
@@ -170,7 +176,9 @@ MARCH_WORK = {
 
 
 def test_the_snapshot_needs_fees_above_nothing(run):
-    assert run("fee_salary_snapshot", **MARCH_WORK) == [(1_000_000, 1, 1, 1005), (999_999, 2, 2, 1005)]
+    assert run("fee_salary_snapshot", **MARCH_WORK) == [
+        (1_000_000, 1, 1, 1005), (999_999, 2, 2, 1005)
+    ]
 
 
 def test_a_million_earns_the_higher_raise_and_even_nothing_the_lower(run):
@@ -189,7 +197,9 @@ def test_the_education_raise_needs_one_or_two_dependants_and_an_exact_category(r
             code("categoria", 2, "Cajero"),
             *[code("escolaridad", n, f"Nivel {n}", porcentaje=p) for n, p in enumerate(levels)],
         ],
-        trabajador=[worker(n, id_categoria=c, id_escolaridad=e, sueldo=100) for n, c, e, _ in staff],
+        trabajador=[
+            worker(n, id_categoria=c, id_escolaridad=e, sueldo=100) for n, c, e, _ in staff
+        ],
         persona=[{"numrut_t": n} for n, *_, dependants in staff for _ in range(dependants)],
     )
     assert rows == [
@@ -229,7 +239,9 @@ def test_branches_of_one_name_are_pooled_and_the_exact_mean_must_pass_the_floor(
 
 def tenure_band(number, percent, valid_from, valid_to=None):
     validity = {"vig_desde": valid_from, "vig_hasta": valid_to}
-    return code("tramo_antiguedad", number, desde=5, hasta=9, porcentaje=Decimal(percent), **validity)
+    return code(
+        "tramo_antiguedad", number, desde=5, hasta=9, porcentaje=Decimal(percent), **validity
+    )
 
 
 def test_a_seller_gets_the_best_tenure_band_that_is_valid_on_the_first_of_the_month(run):
@@ -344,8 +356,12 @@ def test_companies_with_equal_gaps_are_duplicates_but_case_matters(run):
 
 
 def test_receivables_change_class_after_0_30_and_90_days(run):
-    due = [RUN_DATE, date(2025, 6, 15), date(2025, 6, 14), date(2025, 4, 16), date(2025, 4, 15), None]
-    invoices = [sale("FACTURA", 1, estado="EM", fecha=day, total=10**n) for n, day in enumerate(due)]
+    due = [
+        RUN_DATE, date(2025, 6, 15), date(2025, 6, 14), date(2025, 4, 16), date(2025, 4, 15), None
+    ]
+    invoices = [
+        sale("FACTURA", 1, estado="EM", fecha=day, total=10**n) for n, day in enumerate(due)
+    ]
     assert run("receivables_aging", comprobante=invoices) == [
         (None, 6, 1, 10, 1100, 10_000, 100_000, 111_111)
     ]

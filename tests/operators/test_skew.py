@@ -66,7 +66,9 @@ def test_joins_that_keep_unmatched_dimension_rows_are_refused(skewed, dimension)
 
 
 @pytest.mark.parametrize("limit", [0, 3])
-def test_a_key_set_marks_its_keys_but_never_null(spark, as_on_a_cluster, skewed, monkeypatch, limit):
+def test_a_key_set_marks_its_keys_but_never_null(
+    spark, as_on_a_cluster, skewed, monkeypatch, limit
+):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
     marked = KeySet(small_table(spark, [(7,), (5000,), (None,)], "key bigint")).mark(skewed, "hit")
     assert rows_of(marked.where("hit").select("key").distinct()) == [(7,)]

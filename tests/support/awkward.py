@@ -78,7 +78,9 @@ BANDS = {
     "rango_sueldo": [(-(2**62), 5), (650_000, 900_000), (900_000, 3_000_000), (10**9, 2**62)],
     "comision_arriendo": [(0, 0), (1, 2), (1, 2), (2, 3), (5, 2**62), (None, None)],
 }
-LEVY_BANDS = [(-15, 25, 10), (50_000, 100_000, 5), (50_010, 100_050, 3), (9, 1, 7), (10**7, 2**62, 2)]
+LEVY_BANDS = [
+    (-15, 25, 10), (50_000, 100_000, 5), (50_010, 100_050, 3), (9, 1, 7), (10**7, 2**62, 2)
+]
 
 
 class _Maker(random.Random):
@@ -239,7 +241,9 @@ class _Maker(random.Random):
         # Rows of one instalment draw from equal seeds, and so are copies.
         key = self._instalment()
         same = _Maker(hash(tuple(key.values())), self.size)
-        return {**key, "fecha_venc_cuota": same.choice(EVENT_DAYS), "valor_cuota": same.choice(FEES)}
+        return {
+            **key, "fecha_venc_cuota": same.choice(EVENT_DAYS), "valor_cuota": same.choice(FEES)
+        }
 
     def pago(self, number: int) -> dict:
         paid = {"fecha_pago": self.maybe(EVENT_DAYS), "monto_pagado": self.maybe(FEES)}

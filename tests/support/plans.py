@@ -13,7 +13,10 @@ from cuadre.sources.catalog import CatalogTable
 
 
 def plan_of(rows: DataFrame) -> str:
-    """What ``explain("formatted")`` prints. Capturing the output would not be safe among threads."""
+    """What ``explain("formatted")`` prints.
+
+    Capturing the output would not be safe among threads.
+    """
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 

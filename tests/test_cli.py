@@ -85,7 +85,9 @@ def test_a_job_does_not_run_on_a_table_that_lacks_columns(spark, tmp_path, outpu
 @pytest.mark.parametrize("name", JOBS)
 def test_every_default_can_be_given_as_text(name):
     job = JOBS[name]
-    defaults = {p.name: "" if p.default is None else str(p.default) for p in settable_parameters(job)}
+    defaults = {
+        p.name: "" if p.default is None else str(p.default) for p in settable_parameters(job)
+    }
     assert set(defaults) <= set(read_request([job], defaults, "2025-07-15", "out")[job])
 
 
