@@ -2,7 +2,8 @@
 
 They take documents as ``(doc_id, text)`` and read no other column, so extra columns never clash
 with their own. A null text counts as an empty one, and texts are always processed whole.
-``queries`` applies each operator to a data folder. Nothing else in the library imports this package.
+``queries`` applies each operator to a data folder. Nothing else in the library imports this
+package.
 """
 
 import sys

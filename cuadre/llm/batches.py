@@ -36,7 +36,7 @@ def text_column(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Co
 def map_texts(
     docs: DataFrame, compute: Callable[[pa.Array], Mapping[str, pa.Array]], columns: str
 ) -> DataFrame:
-    """``doc_id`` and the ``columns`` that ``compute`` gives each text, handed back slice by slice."""
+    """``doc_id`` and the ``columns`` that ``compute`` gives each text, slice by slice."""
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

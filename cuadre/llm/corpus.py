@@ -12,7 +12,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# Below the first size, more tasks cost more than they save; above the second, Spark splits the file.
+# Below the first size, more tasks cost more than they save; above the second, Spark splits the
+# file.
 _WORTH_SPREADING = range(1 << 20, 128 << 20)
 
 

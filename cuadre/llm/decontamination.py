@@ -45,12 +45,15 @@ def find_leaks(
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, words)``: each item's best window in a document.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of equally
-    good windows the first is given. Null texts, and texts or items shorter than one shingle, match
-    nothing. Rows that share an id, null or not, count as one document, or as one item.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of
+    equally good windows the first is given. Null texts, and texts or items shorter than one
+    shingle, match nothing. Rows that share an id, null or not, count as one document, or as one
+    item.
     """
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "first_word", "words", "similarity"))
+    best = F.min(
+        F.struct((-F.col("similarity")).alias("rank"), "first_word", "words", "similarity")
+    )
     return (
         windows.groupBy("doc.doc_id", "item_id")
         .agg(best.alias("best"))
@@ -100,7 +103,9 @@ def _leaking_windows(
     items = _Items(benchmark.select(_identity("item_id").alias("item"), shingles))
     texts = docs.select(_identity("doc_id").alias("doc"), "text")
 
-    known = stage(_known_positions(texts.select("doc", words), items, shingle_words, min_similarity))
+    known = stage(
+        _known_positions(texts.select("doc", words), items, shingle_words, min_similarity)
+    )
     suspected = KeySet(known.select("doc")).mark(texts, "suspected").where("suspected")
     suspects = stage(
         suspected.join(known, "doc").select(
@@ -146,7 +151,10 @@ class _Items:
         return exploded.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
 
     def weights(self) -> DataFrame:
-        """``(shingle, weight)``. Wording that many items share, such as an instruction, weighs less."""
+        """``(shingle, weight)``.
+
+        Wording that many items share, such as an instruction, weighs less.
+        """
         return self.occurrences().groupBy("shingle").agg(self.weight(F.count("*")).alias("weight"))
 
     def weight(self, items_with_shingle: Column) -> Column:
@@ -164,7 +172,7 @@ def _bounded(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def _needed(length: Column, min_similarity: float) -> Column:
-    """How many of a window's shingles the benchmark must have, since unknown ones weigh the most."""
+    """How many of a window's shingles the benchmark must have, as unknown ones weigh most."""
     return F.ceil(length * min_similarity - 1e-9).cast("int")
 
 
@@ -241,9 +249,8 @@ def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
     )
     difference = F.col("print").bitwiseXOR(F.col("item_print"))
     # A pair may meet in several blocks, and is kept in the first.
-    first_close = F.coalesce(
-        *[F.when(F.bit_count(bits) <= slack, block) for block, bits in enumerate(blocks(difference))]
-    )
+    close = [F.bit_count(bits) <= slack for bits in blocks(difference)]
+    first_close = F.coalesce(*[F.when(is_close, block) for block, is_close in enumerate(close)])
     return (
         by_block(windows, "print")
         .join(_bounded(index, items.count * sum(map(len, flips))), ["size", "block", "value"])

@@ -1,7 +1,7 @@
 """Language identification with a small convolutional network over UTF-8 bytes.
 
-Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps its
-largest response, and a softmax turns these into one probability per language. A text's
+Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps
+its largest response, and a softmax turns these into one probability per language. A text's
 probabilities are the mean over all its windows, weighted by their lengths.
 """
 
@@ -141,7 +141,10 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> tup
 
 
 def _taps(filters: int) -> np.ndarray:
-    """Which inputs each filter sees. Padding narrow ones with zeros makes all widths one product."""
+    """Which inputs each filter sees.
+
+    Padding narrow ones with zeros makes all widths one product.
+    """
     widths = np.repeat(FILTER_WIDTHS, filters // len(FILTER_WIDTHS))
     return np.arange(_REACH * EMBEDDING_SIZE)[:, None] < widths * EMBEDDING_SIZE
 

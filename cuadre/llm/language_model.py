@@ -1,9 +1,9 @@
 """Scoring texts with an n-gram language model that is kept in a log-frequency Bloom filter.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end of text. Every
-n-gram of the training texts is counted, however rare. The filter is built in shards, each from the
-n-grams that hash to it, so it grows with the corpus while no task does. It is broadcast if its
-measured size allows; otherwise the probes travel to the shards, with the same result.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end of text.
+Every n-gram of the training texts is counted, however rare. The filter is built in shards, each
+from the n-grams that hash to it, so it grows with the corpus while no task does. It is broadcast if
+its measured size allows; otherwise the probes travel to the shards, with the same result.
 
 Beside the model's score stands an exact add-one unigram score, as a baseline to compare it with.
 """
@@ -134,13 +134,15 @@ def _probe_broadcast(docs: DataFrame, model: BloomLanguageModel, score: Callable
 
 
 def _probe_shards(docs: DataFrame, model: BloomLanguageModel, score: Callable) -> DataFrame:
-    """Each block of texts sends its distinct n-grams to their shards, and is scored on the replies."""
+    """Each block of texts sends its n-grams to their shards, and is scored on the replies."""
     order, shard_count = model.order, model.shard_count
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for part in batches.slices(batch["text"]):
-                block = pa.ListArray.from_arrays([0, len(batch[part])], batch[part].to_struct_array())
+                block = pa.ListArray.from_arrays(
+                    [0, len(batch[part])], batch[part].to_struct_array()
+                )
                 yield pa.record_batch({"rows": block})
 
     def ask(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,10 @@ def _tokens(texts: pa.Array) -> batches.Words:
 
 
 def _ngram_keys(tokens: batches.Words, order: int) -> np.ndarray:
-    """``[n - 1, token]``: the key of the n-gram that ends at each token. Ends pad a text's start."""
+    """``[n - 1, token]``: the key of the n-gram that ends at each token.
+
+    Ends pad a text's start.
+    """
     hashes = batches.hash_strings(tokens.distinct)
     keys, padding = [hashes[tokens.ids]], hashes[-1:]
     for _ in range(1, order):

@@ -1,9 +1,9 @@
 """Finding licences in documents by their likeness to templates, with DataFrame functions alone.
 
-A licence may be a whole file, a paragraph, a line or one sentence, so a text is compared at all four
-levels. Likeness is the Dice coefficient of two bags of word bigrams, 2|A ∩ B| / (|A| + |B|). It
-cannot reach ``t`` unless the sizes are within a factor (2 - t) / t, which rules out most templates
-for a passage, and most long passages altogether, before any bigram is compared.
+A licence may be a whole file, a paragraph, a line or one sentence, so a text is compared at all
+four levels. Likeness is the Dice coefficient of two bags of word bigrams, 2|A ∩ B| / (|A| + |B|).
+It cannot reach ``t`` unless the sizes are within a factor (2 - t) / t, which rules out most
+templates for a passage, and most long passages altogether, before any bigram is compared.
 """
 
 from collections.abc import Sequence
@@ -75,7 +75,9 @@ def _best_matches(docs: DataFrame, templates: DataFrame, min_dice: float) -> Dat
         .where(sizes_agree & (F.col("rarer_bigrams") <= may_lack))
         .join(F.broadcast(templates.drop("template_size")), "template")
     )
-    dice = 2 * _overlap(shingle_hashes(words, 2), F.col("template_bigrams")) / (size + template_size)
+    dice = 2 * _overlap(
+        shingle_hashes(words, 2), F.col("template_bigrams")
+    ) / (size + template_size)
     return (
         candidates.withColumn("dice", dice)
         .where(F.col("dice") >= min_dice)

@@ -1,8 +1,8 @@
 """Formatting preference pairs for training, with DataFrame functions alone.
 
-A chosen and a rejected conversation usually open alike. The turns that they share are rendered once,
-as the prompt, and what follows in each becomes a completion in which only the assistant's words
-count towards the loss.
+A chosen and a rejected conversation usually open alike. The turns that they share are rendered
+once, as the prompt, and what follows in each becomes a completion in which only the assistant's
+words count towards the loss.
 """
 
 from dataclasses import dataclass

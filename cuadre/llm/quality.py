@@ -2,8 +2,8 @@
 
 Several heuristic labellers vote a text good or bad, or abstain. They overlap and err, so
 expectation-maximisation works out from their agreement how each votes on good and on bad texts
-(Dawid and Skene, 1979). The posterior of each text then trains a linear scorer over hashed features,
-which also judges texts about which the labellers say little.
+(Dawid and Skene, 1979). The posterior of each text then trains a linear scorer over hashed
+features, which also judges texts about which the labellers say little.
 """
 
 from collections.abc import Mapping
@@ -63,7 +63,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Run EM to convergence on distinct ``[pattern, labeller]`` votes, from the majority vote."""
+        """Run EM on distinct ``[pattern, labeller]`` votes, from the majority to convergence."""
         cast = np.eye(3)[patterns]
         good = (cast[..., GOOD].sum(1) + 0.5) / ((patterns != ABSTAIN).sum(1) + 1)
         # One imagined vote of each kind, and one more right vote, tie the classes to their names.

@@ -46,7 +46,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, to measure by."""
     held_out = in_fold(2, 4)
-    identifier = language.train_identifier(read_table(spark, data_dir, "documents").where(~held_out))
+    identifier = language.train_identifier(
+        read_table(spark, data_dir, "documents").where(~held_out)
+    )
     found = language.identify_languages(_documents(spark, data_dir), identifier)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -64,13 +64,16 @@ def drop_near_duplicates(
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of ``text``: each bit that is set in over half of the shingles' hashes.
 
-    Words are split at ASCII white space, with A-Z lower-cased. A text of too few words is one shingle.
+    Words are split at ASCII white space, with A-Z lower-cased. A text of too few words is one
+    shingle.
     """
     return batches.text_column(partial(_fingerprints, shingle_words=shingle_words), "bigint")
 
 
-def close_pairs(points: DataFrame, max_distance: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:
-    """The ``node`` pairs, perhaps repeated, whose distinct fingerprints are within ``max_distance``.
+def close_pairs(
+    points: DataFrame, max_distance: int, segment_bits: int = SEGMENT_BITS
+) -> DataFrame:
+    """The ``node`` pairs, perhaps repeated, of distinct fingerprints within ``max_distance``.
 
     Each point is entered in the grid cells up to half that distance away. Two points are within
     Manhattan range exactly if they meet in a cell, and only those have their bits compared.

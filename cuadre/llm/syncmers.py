@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), with DataFrame functions alone.
 
-A k-mer is a run of k words. It is a closed syncmer if, of its inner runs of s words, the one with the
-least hash is its first or its last. That depends on the k-mer alone, so a passage has the same
+A k-mer is a run of k words. It is a closed syncmer if, of its inner runs of s words, the one with
+the least hash is its first or its last. That depends on the k-mer alone, so a passage has the same
 anchors wherever it stands, and any shared passage of 2k - s - 1 words holds a shared anchor.
 """
 
@@ -45,7 +45,9 @@ def anchors(text: Column, *, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Colum
             # The inner runs that tile a k-mer identify it, and are quicker to hash than its words.
             tiles = [*range(s, k - s, s), k - s]
             return F.transform(
-                closed, lambda at: anchor(at, F.xxhash64(inner[at], *[inner[at + t] for t in tiles]))
+                closed, lambda at: anchor(
+                    at, F.xxhash64(inner[at], *[inner[at + t] for t in tiles])
+                )
             )
 
         whole = F.array(anchor(F.lit(0), F.xxhash64(words)))

@@ -205,7 +205,7 @@ def _sum_rows(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
 
 
 def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """One text per class and MinHash: copies of a toxic text would make all its words look toxic."""
+    """One text per class and MinHash: copies of a toxic text would taint all its words."""
     least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
     for part in batches.slices(texts):
         words = _bare_words(texts[part])
@@ -270,7 +270,10 @@ def _word_buckets(distinct: pa.Array) -> np.ndarray:
 
 
 def _gram_buckets(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and bucket of every n-gram, in word order. Spaces mark where a word starts and ends."""
+    """The word and bucket of every n-gram, in word order.
+
+    Spaces mark where a word starts and ends.
+    """
     data, offsets = batches.utf8_bytes(
         pc.binary_join_element_wise("", distinct.cast(pa.string()), "", " ")
     )

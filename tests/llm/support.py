@@ -12,7 +12,9 @@ from cuadre.operators.rows import small_table
 CLASHING = ("score", "fingerprint", "words", "row", "doc", "place", "label", "count", "size", "a.b")
 
 
-def prose(words: int, seed: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu", "sa")) -> str:
+def prose(
+    words: int, seed: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu", "sa")
+) -> str:
     """Sentences of invented words, the same for the same seed."""
     choose = random.Random(seed)
     made = ["".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words)]

@@ -46,7 +46,9 @@ def try_every_window(rows, min_similarity, radius):
     spread = Counter(shingle for item in items.values() for shingle in set(item))
 
     def weight(bag):
-        return sum(n * math.ceil(math.log1p(len(items) / (spread[s] or 1)) * 1e6) for s, n in bag.items())
+        return sum(
+            n * math.ceil(math.log1p(len(items) / (spread[s] or 1)) * 1e6) for s, n in bag.items()
+        )
 
     for doc_id, text in rows:
         doc = shingles(text)
@@ -72,7 +74,9 @@ def leaky_rows():
             words[choose.randrange(len(words))] = "changed"
         if n // 11 in (3, 4):
             words = words[: len(words) - n % 5]
-        around = [prose(choose.randrange(40) * (n // 11 != 4), seed=2 * n + side) for side in (0, 1)]
+        around = [
+            prose(choose.randrange(40) * (n // 11 != 4), seed=2 * n + side) for side in (0, 1)
+        ]
         rows.append((n, f"{around[0]} {' | '.join(words).upper()}\n{around[1]}"))
     return rows
 
@@ -80,7 +84,9 @@ def leaky_rows():
 @pytest.mark.parametrize(("min_similarity", "radius"), [(0.8, 14), (0.5, 9)])
 def test_leaks_equal_those_of_trying_every_window(spark, min_similarity, radius):
     rows = leaky_rows()
-    found = find_leaks(corpus(spark, rows), benchmark(spark), min_similarity=min_similarity, radius=radius)
+    found = find_leaks(
+        corpus(spark, rows), benchmark(spark), min_similarity=min_similarity, radius=radius
+    )
     expected = sorted(try_every_window(rows, min_similarity, radius))
     assert sorted(rows_of(found)) == expected
     assert {similarity < 1 for _, _, similarity, _, _ in expected} == {True, False}

@@ -50,7 +50,9 @@ def test_texts_without_a_letter_are_undetermined(spark, identifier):
 
 
 def test_only_wanted_languages_stay(spark, identifier):
-    docs = corpus(spark, [*((n, prose(30, 99, s)) for n, s in enumerate(TONGUES.values())), (9, None)])
+    docs = corpus(
+        spark, [*((n, prose(30, 99, s)) for n, s in enumerate(TONGUES.values())), (9, None)]
+    )
     assert ids_of(language.keep_identified(docs, identifier)) == [0, 1, 2]
     kept = language.keep_identified(docs, identifier, languages=["cc"])
     assert (ids_of(kept), kept.columns) == ([2], docs.columns)
@@ -58,7 +60,9 @@ def test_only_wanted_languages_stay(spark, identifier):
 
 def test_without_examples_everything_is_undetermined(spark):
     untrained = language.train_identifier(labelled(spark, []))
-    assert language.identify_languages(corpus(spark, [(1, "ka")]), untrained).first() == (1, "und", 0)
+    assert language.identify_languages(
+        corpus(spark, [(1, "ka")]), untrained
+    ).first() == (1, "und", 0)
     assert language.identify_languages(corpus(spark, []), untrained).collect() == []
 
 

@@ -76,7 +76,9 @@ def test_scores_follow_exact_counts(spark, order):
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     model = train_language_model(corpus(spark, TRAINING), order=3, tokens_per_shard=9000)
     broadcast, routed = (
-        sorted(score_texts(corpus(spark, SCORED), model, max_broadcast_bytes=size).collect(), key=str)
+        sorted(
+            score_texts(corpus(spark, SCORED), model, max_broadcast_bytes=size).collect(), key=str
+        )
         for size in (1 << 30, 0)
     )
     assert routed == broadcast

@@ -43,12 +43,13 @@ def test_pruning_loses_no_match(spark, min_dice):
 
 
 def test_licences_are_found_as_files_paragraphs_lines_and_sentences(spark):
+    in_paragraphs = MIT.replace("THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
     wrapped = textwrap.fill(MIT, 60, initial_indent=" * ", subsequent_indent=" * ")
     texts = [
         # The copyright holder is made up.
-        f"Copyright (c) 2020 A. Nobody\n\n{MIT.replace('THE SOFTWARE IS', chr(10) * 2 + 'THE SOFTWARE IS')}",
+        f"Copyright (c) 2020 A. Nobody\n\n{in_paragraphs}",
         f"{prose(500, 1)}\n\n{wrapped}\n\n{prose(500, 2)}",
-        f"{prose(30_000, 3)}\nThis work is licensed under the GNU General Public License, version 3.",
+        f"{prose(30_000, 3)}\nReleased under the GNU General Public License, version 3.",
         f"{prose(50, 4)} LICENSED UNDER CC BY-NC 4.0. {prose(50, 5)} All rights reserved.",
         "The fishing license was released under the door.",
     ]

@@ -10,7 +10,9 @@ from tests.llm.support import ODD_ROWS, corpus, ids_of
 def test_toxic_repeated_and_leaking_documents_go_and_most_others_stay(spark, sample_data):
     kept = set(ids_of(corpus_pipeline.run(spark, sample_data).where("n_tokens > 0")))
     docs, labels, items = (
-        read_table(spark, sample_data, name).collect() for name in ("documents", "labels", "benchmark")
+        read_table(spark, sample_data, name).collect() for name in (
+            "documents", "labels", "benchmark"
+        )
     )
     texts = [doc.text for doc in docs if doc.doc_id in kept]
     assert len(set(texts)) == len(texts) > 0.7 * len(docs)

@@ -28,7 +28,9 @@ def trained(example, side):
 
 def test_shared_turns_become_the_prompt_and_only_answers_are_trained(spark):
     opening = [("system", "Be brief."), ASK, says("Hm."), MORE]
-    examples = formatted(spark, ([*opening, says("4 🙂"), MORE, says("Yes.")], [*opening, says("5")]))
+    examples = formatted(
+        spark, ([*opening, says("4 🙂"), MORE, says("Yes.")], [*opening, says("5")])
+    )
     (example,) = examples.collect()
     assert example.prompt == "[system]Be brief.;[user]2+2? 🙂;[assistant]Hm.;[user]Sure?;"
     assert example.chosen == "[assistant]4 🙂;[user]Sure?;[assistant]Yes.;"
@@ -69,7 +71,9 @@ def test_nulls_and_empty_tables(spark):
 def test_turns_are_gathered_in_order_and_once(spark):
     rows = [(1, 2, "user", "c"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, None, None, None)]
     turns = small_table(
-        spark, [*rows, *rows, (None, 0, "user", "lost")], "conv_id int, turn int, role string, text string"
+        spark, [
+            *rows, *rows, (None, 0, "user", "lost")
+        ], "conv_id int, turn int, role string, text string"
     )
     (conversation,) = gather_turns(turns).collect()
     assert [turn.text for turn in conversation.turns] == [None, "a", "b", "c"]

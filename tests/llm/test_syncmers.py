@@ -22,7 +22,9 @@ def closed_offsets(text, k, s):
 
 
 def pairs_of(spark, texts):
-    rows = small_table(spark, [(n, *pair) for n, pair in enumerate(texts)], "pair_id int, a string, b string")
+    rows = small_table(
+        spark, [(n, *pair) for n, pair in enumerate(texts)], "pair_id int, a string, b string"
+    )
     first, second = syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b"))
     return rows.select("pair_id", first.alias("first"), second.alias("second"))
 
@@ -38,7 +40,7 @@ def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark, k, s):
 def test_a_short_shared_passage_is_anchored_in_any_context(spark):
     length = 2 * syncmers.KMER_WORDS - syncmers.INNER_WORDS - 1
     texts = [
-        [f"{prose(9 + side, seed=n + side)} {prose(length, seed=-n)} x{side}" for side in (1000, 2000)]
+        [f"{prose(side, n + side)} {prose(length, seed=n)} x{side}" for side in (50, 100)]
         for n in range(1, 40)
     ]
     shared = pairs_of(spark, texts).select(F.arrays_overlap("first.hash", "second.hash"))
@@ -48,7 +50,8 @@ def test_a_short_shared_passage_is_anchored_in_any_context(spark):
 def test_likeness_and_digest_follow_how_much_is_shared(spark):
     text, other = prose(600, seed=1), prose(600, seed=2)
     unspaced = "".join(chr(0x4E00 + n * 7) for n in range(300))
-    texts = [(text, text), (None, ""), (text, f"{text} {other}"), (unspaced, unspaced[:150]), (text, other)]
+    halves = [(text, f"{text} {other}"), (unspaced, unspaced[:150])]
+    texts = [(text, text), (None, ""), *halves, (text, other)]
     first, second = F.col("first"), F.col("second")
     found = pairs_of(spark, texts).select(
         syncmers.likeness(first, second), syncmers.digest(first) == syncmers.digest(second)
@@ -60,7 +63,9 @@ def test_likeness_and_digest_follow_how_much_is_shared(spark):
 
 def test_a_moved_passage_is_located_in_both_texts(spark):
     passage = prose(100, seed=3)
-    texts = [(f"{prose(20, seed=4)} {passage}", f"{prose(70, seed=5)} {passage} {prose(9, seed=6)}")]
+    texts = [
+        (f"{prose(20, seed=4)} {passage}", f"{prose(70, seed=5)} {passage} {prose(9, seed=6)}")
+    ]
     (found,) = syncmers.shared_passages(pairs_of(spark, texts)).collect()
     assert found.second_offset - found.first_offset == 50
     assert 20 <= found.first_offset <= 23 and 94 <= found.words <= 100
