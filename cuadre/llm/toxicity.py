@@ -32,10 +32,13 @@ HIDDEN_SIZE = 8
 # many toxic examples: with more, the network learns its examples by heart.
 MIN_EVIDENCE = 24.0
 EXAMPLES_PER_CONTEXT_WORD = 50
+# An n-gram counts for up to so many different words of one text, so a stem needs fewer examples.
+WORDS_PER_GRAM = 5
 
 _BUCKETS = 1 << 22
 _WINDOWS_AT_ONCE = 512
-_TEXTS_PER_CLASS = 12
+# The clean and the toxic texts of a training batch.
+_TEXTS_PER_CLASS = (24, 6)
 # N-grams take a hundred times the memory of their text, so they are made from this much at a time.
 _SPELLING_BYTES = 1 << 17
 _WITHOUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
@@ -126,7 +129,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRE
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
-    """Train on batches that hold equally many texts of each class."""
+    """Train on batches that hold a fixed number of texts of each class, however rare one is."""
     random = np.random.default_rng(0)
     originals = _originals(texts, toxic)
     texts, toxic = texts.take(originals), toxic[originals]
@@ -149,7 +152,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     first_window = batches.offsets_of(np.bincount(windows.owner, minlength=len(texts)))
     optimiser = Adam(weights, rate=0.02, steps=steps, decay=0.05)
     for _ in range(steps):
-        batch = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
+        batch = np.concatenate(list(map(random.choice, classes, _TEXTS_PER_CLASS)))
         counts = first_window[batch + 1] - first_window[batch]
         chosen = np.repeat(first_window[batch], counts) + batches.places(counts)
         ids = windows.read(words.ids, chosen, padding=-1)
@@ -222,14 +225,14 @@ def _vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
     word_texts, gram_texts = np.zeros((2, 2, _BUCKETS), np.int32)
     for part in batches.slices(texts, _SPELLING_BYTES):
         words, labels = _bare_words(texts[part]), toxic[part].astype(int)
-        text, word = _distinct_pairs(batches.owners(words.counts), words.ids)
+        text, word = _pairs(batches.owners(words.counts), words.ids, times=1)
         _tally(word_texts, labels[text], _word_buckets(words.distinct)[word])
 
         owners, buckets = _gram_buckets(words.distinct)
         offsets = batches.offsets_of(np.bincount(owners, minlength=len(words.distinct)))
         counts = np.diff(offsets)[word]
         grams = buckets[np.repeat(offsets[word], counts) + batches.places(counts)]
-        text, gram = _distinct_pairs(np.repeat(text, counts), grams)
+        text, gram = _pairs(np.repeat(text, counts), grams, times=WORDS_PER_GRAM)
         _tally(gram_texts, labels[text], gram)
 
     class_sizes = np.bincount(toxic.astype(int), minlength=2)
@@ -237,7 +240,7 @@ def _vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
     commonest_first = seen[np.argsort(-word_texts[:, seen].sum(0), kind="stable")]
     context = commonest_first[: class_sizes[1] // EXAMPLES_PER_CONTEXT_WORD]
     words = np.union1d(_signs_of_toxicity(word_texts, class_sizes), context)
-    return words, _signs_of_toxicity(gram_texts, class_sizes)
+    return words, _signs_of_toxicity(gram_texts, class_sizes * WORDS_PER_GRAM)
 
 
 def _signs_of_toxicity(texts_with: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -253,9 +256,10 @@ def _tally(counts: np.ndarray, labels: np.ndarray, buckets: np.ndarray) -> None:
     np.add.at(counts.reshape(-1), labels * _BUCKETS + buckets, np.int32(1))
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(first << 32 | second)
-    return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)
+def _pairs(first: np.ndarray, second: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of two arrays' elements, with none more than so many ``times``."""
+    packed = np.concatenate([np.full(times, -1), np.sort(first << 32 | second)])
+    return np.divmod(packed[times:][packed[times:] != packed[:-times]], 1 << 32)
 
 
 def _bare_words(texts: pa.Array) -> Words:
