@@ -1,13 +1,13 @@
 """Byte-pair encoding and decoding with a published byte-level vocabulary.
 
-The merges are made here, with a segment tree. The ``tokenizers`` package only normalises words and
+The merges are made in ``merges``. The ``tokenizers`` package only normalises words and
 cuts them into pieces, because those steps must agree with its Unicode tables.
 """
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cuadre.llm.batches import map_texts, offsets_of
+from cuadre.llm.batches import map_texts, offsets_of, utf8_bytes
+from cuadre.llm.merges import GONE, Merges
 
-# How many words, and how many pieces, each Python worker remembers; longer ones are not kept.
-MEMO_ENTRIES = 400_000
-MEMO_KEY_LENGTH = 40
+# How many words each Python worker remembers the ids of; longer words are not kept.
+MEMO_WORDS = 500_000
+MEMO_WORD_LENGTH = 24
 
-# Unicode white space. No piece reaches from a word into the space after it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-
-# A leaf of the tree is rank * 2**32 + position, so the least is the leftmost of the lowest rank.
-_POSITION_BITS = 32
-_NO_MERGE = 1 << 59
+# No piece reaches from a word into the white space after it, so a text can be cut there. It is left
+# uncut after any byte that could be the last of some Unicode space.
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_MAY_END_SPACE = np.isin(
+    range(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]
+)
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -39,11 +39,13 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     and nothing is truncated or padded. ``tokenizer_file`` is read where the job is submitted.
     """
     codec = _shared_codec(docs.sparkSession, tokenizer_file)
-    return map_texts(docs, lambda texts: {"token_ids": codec().encode(texts)}, "token_ids array<int>")
+    return map_texts(
+        docs, lambda texts: {"token_ids": codec().encode(texts)}, "token_ids array<int>"
+    )
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, decoded)`` for each row of ``token_ids``; null lists and unknown ids add no text."""
+    """``(doc_id, decoded)`` for each row of ``token_ids``. Nulls and unknown ids add no text."""
     codec = _shared_codec(encoded.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
@@ -64,67 +66,18 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_texts(docs, there_and_back, "token_ids array<int>, decoded string")
 
 
-def merge_pairs(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge the leftmost pair of the lowest rank until none is left, in O(n log n).
-
-    ``merges`` maps two adjacent symbols to their rank and the symbol that replaces them. Leaf ``i``
-    of a segment tree holds the pair that starts at position ``i``, and each node the least below it.
-    """
-    count = len(symbols)
-    leaves = 1 << (count - 1).bit_length()
-    symbols = [*symbols, None]
-    before, after = list(range(-1, count)), list(range(1, count + 1))
-
-    def leaf(position: int) -> int:
-        merge = merges.get((symbols[position], symbols[after[position]]))
-        return merge[0] << _POSITION_BITS | position if merge else _NO_MERGE
-
-    tree = [_NO_MERGE] * (2 * leaves)
-    tree[leaves : leaves + count] = map(leaf, range(count))
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != _NO_MERGE:
-        left = tree[1] % (1 << _POSITION_BITS)
-        right = after[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
-        after[left], before[after[right]] = after[right], left
-        for position in (right, before[left], left) if left else (right, left):
-            node, least = leaves + position, leaf(position)
-            while node and tree[node] != least:
-                tree[node] = least
-                if tree[node ^ 1] < least:
-                    least = tree[node ^ 1]
-                node >>= 1
-    return [symbol for symbol in symbols if symbol is not None]
-
-
-class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class _Codec:
-    """One tokenizer file, ready for use. Ids travel between its methods as packed 32-bit integers."""
+    """One tokenizer file, ready for use. A word's ids are kept as packed 32-bit integers."""
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        # The id of each byte's character, by its code point: inside a piece, and at its end.
+        self._symbols = np.array(
+            [[ids.get(chr(c) + e, 0) for c in range(512)] for e in ("", word_end)]
+        )
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -133,20 +86,31 @@ class _Codec:
         steps = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._cut = steps.pre_tokenizer.pre_tokenize_str
-        self._words, self._pieces = _Memo(self._encode_word), _Memo(self._encode_piece)
+        self._memo: dict[str, bytes] = {}
 
         self._restores_bytes = spec["decoder"] is not None
         byte_of = dict(zip(_byte_characters(), range(256)))
-        spell = (lambda token: bytes(map(byte_of.get, token))) if self._restores_bytes else str.encode
-        spelling = {number: spell(token) for token, number in self._ids.items()}
+        spelling = {
+            number: bytes(map(byte_of.get, token)) if self._restores_bytes else token.encode()
+            for token, number in ids.items()
+        }
         spelling |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.binary())
         self._known = np.append(self._spellings.is_valid().to_numpy(zero_copy_only=False), False)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(self._encode_text(text)) for text in texts.to_pylist()]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        data, text_starts = utf8_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = _IS_SPACE[data[1:]] & ~_MAY_END_SPACE[data[:-1]]
+        cuts[text_starts] = True
+        starts = np.flatnonzero(cuts)
+        buffers = pa.py_buffer(starts), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
+
+        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
+        packed, offsets = utf8_bytes(encoded.take(words.indices))
+        offsets = offsets[np.searchsorted(starts, text_starts)] // 4
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The original bytes, or the tokens between spaces if the file declares no decoder."""
@@ -157,19 +121,41 @@ class _Codec:
         joined = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> Iterator[bytes]:
-        for index, part in enumerate(self._around_special.split(text)):
-            if index % 2:
-                yield array("i", [self._special[part]]).tobytes()
-            else:
-                yield b"".join(map(self._words.__getitem__, _WORD.findall(part)))
-
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join([self._pieces[piece] for piece, _ in self._cut(self._normalise(word))])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        symbols = [*map(self._ids.get, piece[:-1]), self._ids[piece[-1] + self._word_end]]
-        return array("i", merge_pairs(symbols, self._merges)).tobytes()
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, of which only those not met before are encoded."""
+        recalled = list(map(self._memo.get, words))
+        unknown = [index for index, ids in enumerate(recalled) if ids is None]
+        if len(self._memo) + len(unknown) > MEMO_WORDS:
+            self._memo.clear()
+        for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
+            recalled[index] = ids
+            if len(words[index]) <= MEMO_WORD_LENGTH:
+                self._memo[words[index]] = ids
+        return recalled
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        pieces, first_pieces, special = [], [0], {}
+        for word in words:
+            for index, part in enumerate(self._around_special.split(word)):
+                if index % 2:
+                    # A special token is a piece of one symbol, whose id is filled in below.
+                    special[len(pieces)] = self._special[part]
+                    pieces.append("?")
+                else:
+                    pieces += [piece for piece, _ in self._cut(self._normalise(part))]
+            first_pieces.append(len(pieces))
+
+        sizes = np.fromiter(map(len, pieces), np.int64)
+        starts = offsets_of(sizes)
+        characters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
+        symbols = self._symbols[0, characters]
+        symbols[starts[1:] - 1] = self._symbols[1, characters[starts[1:] - 1]]
+        symbols[starts[list(special)]] = list(special.values())
+
+        merged = self._merges.apply(symbols, sizes)
+        packed = merged[merged != GONE].astype(np.int32).tobytes()
+        limits = 4 * offsets_of(merged != GONE)[starts[first_pieces]]
+        return [packed[start:end] for start, end in pairwise(limits.tolist())]
 
 
 def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], _Codec]:
@@ -192,6 +178,8 @@ def _refuse_unsupported(spec: dict) -> None:
     decoder = (spec["decoder"] or {}).get("type", "ByteLevel")
     if (model["type"], last_cut.get("type"), decoder) != ("BPE", "ByteLevel", "ByteLevel"):
         raise ValueError("the tokenizer must be a byte-level BPE")
+    if any(re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
+        raise ValueError("added tokens must not hold white space")
     unsupported = [
         (model, ("dropout", "continuing_subword_prefix", "ignore_merges")),
         (last_cut, ("add_prefix_space",)),

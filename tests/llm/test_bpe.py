@@ -2,15 +2,18 @@ import hashlib
 import json
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cuadre.llm import bpe, queries
 from cuadre.llm.corpus import read_table
+from cuadre.llm.merges import GONE, Merges
 from cuadre.operators.rows import small_table
 from tests.llm.support import ODD_ROWS, by_id, corpus, ids_of
 
@@ -19,9 +22,10 @@ WORD_LEVEL, BYTE_LEVEL = str(FOLDER / "word_bpe_49k.json"), str(FOLDER / "byte_b
 
 
 def merge_by_rescanning(symbols, merges):
-    while ranked := [(merges[p][0], i) for i, p in enumerate(zip(symbols, symbols[1:])) if p in merges]:
-        _, at = min(ranked)
-        symbols = [*symbols[:at], merges[symbols[at], symbols[at + 1]][1], *symbols[at + 2 :]]
+    ranks = list(merges)
+    while found := [(ranks.index(p), at) for at, p in enumerate(pairwise(symbols)) if p in merges]:
+        rank, at = min(found)
+        symbols = [*symbols[:at], merges[ranks[rank]], *symbols[at + 2 :]]
     return symbols
 
 
@@ -40,9 +44,18 @@ def awkward_texts():
 symbol = st.integers(0, 3)
 
 
-@given(st.lists(symbol, max_size=40), st.dictionaries(st.tuples(symbol, symbol), st.tuples(symbol, symbol)))
-def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(symbols, merges):
-    assert bpe.merge_pairs(symbols, merges) == merge_by_rescanning(symbols, merges)
+@pytest.mark.parametrize("copies", [1, 40])
+@settings(deadline=None)
+@given(
+    pieces=st.lists(st.lists(symbol, min_size=1, max_size=40), max_size=5),
+    merges=st.dictionaries(st.tuples(symbol, symbol), symbol),
+)
+def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(pieces, merges, copies):
+    symbols = np.array([symbol for piece in pieces * copies for symbol in piece], int)
+    sizes = np.array([len(piece) for piece in pieces * copies], int)
+    merged = Merges([(*pair, new) for pair, new in merges.items()]).apply(symbols, sizes)
+    expected = [symbol for piece in pieces for symbol in merge_by_rescanning(piece, merges)]
+    assert merged[merged != GONE].tolist() == expected * copies
 
 
 @pytest.mark.parametrize("file", [WORD_LEVEL, BYTE_LEVEL])
@@ -80,7 +93,8 @@ def test_a_tokenizer_that_would_be_encoded_wrongly_is_refused(spark, tmp_path):
 
 
 def test_digests_cover_every_document(spark, sample_data):
-    found, library = by_id(queries.token_digests(spark, sample_data)), Tokenizer.from_file(WORD_LEVEL)
+    found = by_id(queries.token_digests(spark, sample_data))
+    library = Tokenizer.from_file(WORD_LEVEL)
     for doc in read_table(spark, sample_data, "documents").collect():
         ids = library.encode(doc.text, add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
