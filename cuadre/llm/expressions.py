@@ -21,6 +21,22 @@ def from_to(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each element plus all before it, in log n steps that each add a shifted copy."""
+
+    def add_shifted(sums: Column, doubling: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), doubling))
+        shifted = F.slice(F.concat(zeros, sums), 1, F.size(sums))
+        return F.zip_with(sums, shifted, lambda own, earlier: own + earlier)
+
+    def of(bound: Column) -> Column:
+        return F.aggregate(
+            from_to(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, add_shifted
+        )
+
+    return let(numbers.cast("array<int>"), of)
+
+
 def plain_words(lowered: Column) -> Column:
     """The runs of letters and digits, which leave out punctuation, markup and spacing."""
     return F.array_remove(F.split(lowered, r"\P{LD}+"), "")

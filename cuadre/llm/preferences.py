@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.expressions import from_to, let
+from cuadre.llm.expressions import running_sums
 
 SIDES = ("chosen", "rejected")
 
@@ -70,38 +70,22 @@ def _tidy(turns: Column, template: ChatTemplate) -> Column:
     )
 
 
-def _header(turn: Column, template: ChatTemplate) -> Column:
-    return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
-
-
 def _written(turn: Column, template: ChatTemplate) -> Column:
-    return F.concat(_header(turn, template), turn["text"], F.lit(template.closing))
+    header = F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
+    return F.concat(header, turn["text"], F.lit(template.closing))
 
 
 def _render(turns: Column, template: ChatTemplate) -> Column:
     return F.array_join(F.transform(turns, lambda turn: _written(turn, template)), "")
 
 
-def _mask(completion: Column, template: ChatTemplate) -> Column:
+def _mask(turns: Column, template: ChatTemplate) -> Column:
     """Spans come from the turns' lengths, so a text that quotes the template cannot move them."""
 
-    def spans(turns: Column, lengths: Column) -> Column:
-        def span(index: Column) -> Column:
-            before = F.aggregate(F.slice(lengths, 1, index), F.lit(0), lambda total, n: total + n)
-            return let(
-                before,
-                lambda at: F.struct(
-                    (at + F.length(_header(turns[index], template))).alias("start"),
-                    (at + lengths[index]).alias("end"),
-                ),
-            )
-
-        indexes = from_to(F.lit(0), F.size(turns) - 1)
-        trained = F.filter(indexes, lambda index: turns[index]["role"] == template.trained_role)
-        return F.transform(trained, span)
-
-    def of_turns(turns: Column) -> Column:
-        lengths = F.transform(turns, lambda turn: F.length(_written(turn, template)))
-        return let(lengths, lambda bound: spans(turns, bound))
-
-    return let(completion, of_turns)
+    def span(turn: Column, end: Column) -> Column:
+        start = end - F.length(turn["text"]) - len(template.closing)
+        trained = turn["role"] == template.trained_role
+        return F.when(trained, F.struct(start.alias("start"), end.alias("end")))
+
+    ends = running_sums(F.transform(turns, lambda turn: F.length(_written(turn, template))))
+    return F.array_compact(F.zip_with(turns, ends, span))

@@ -59,6 +59,12 @@ def test_a_text_that_quotes_the_template_does_not_move_the_mask(spark):
     assert (trained(example, "chosen"), trained(example, "rejected")) == ([f"{long};"], [";"])
 
 
+def test_every_answer_of_a_very_long_conversation_is_masked(spark):
+    chosen = [turn for n in range(20_000) for turn in (MORE, says(str(n)))]
+    (example,) = formatted(spark, (chosen, chosen[:3])).collect()
+    assert trained(example, "chosen") == [f"{n};" for n in range(1, 20_000)]
+
+
 def test_nulls_and_empty_tables(spark):
     examples = formatted(spark, (None, []), ([(None, None), None], [("unknown", ""), says(None)]))
     assert [(e.prompt, e.chosen, e.rejected, e.usable) for e in examples.collect()] == [
