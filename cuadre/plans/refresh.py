@@ -90,14 +90,14 @@ def warehouse_refresh(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     shared, root = shared_tables(data_dir, warehouse), warehouse.root
 
-    def load() -> None:
-        store_inputs(inputs, warehouse)
-        companies.advised_company_tiers(spark, shared, run_date=run_date, output_dir=root)
-        bonuses.education_raises(spark, shared, output_dir=root)
-        fines.late_return_fines(spark, shared, run_date=run_date, output_dir=root)
+    # Tables that are already stored, and views that are already defined, are left as they are.
+    store_inputs(inputs, warehouse)
+    companies.advised_company_tiers(spark, shared, run_date=run_date, output_dir=root)
+    bonuses.education_raises(spark, shared, output_dir=root)
+    fines.late_return_fines(spark, shared, run_date=run_date, output_dir=root)
 
     stages = {
-        "loaded": load,
+        "loaded": lambda: None,
         "merged": partial(engagements.upsert_engagements, spark, shared, output_dir=root),
         "raised": partial(
             salaries.salary_adjustment, spark, shared, run_date=run_date, output_dir=root
@@ -106,7 +106,6 @@ def warehouse_refresh(
     }
     refresh = f"{run_date}-{inputs.revision('asesoria_carga')}"
     log = warehouse.table("refresh_log", LOG_COLUMNS)
-    warehouse.views.restore()
     for stage, change in stages.items():
         if not log.includes(label := f"{stage}-{refresh}"):
             change()

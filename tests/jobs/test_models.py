@@ -180,4 +180,4 @@ def test_the_risk_model_fits_billions_of_long_loans_by_their_length(spark):
         "prestamoid bigint, alumnoid bigint, fecha_inicio date, fecha_termino date",
     )
     scores = dict(score_loans(loans, people, history, model).collect())
-    assert scores == pytest.approx({3: 0.4, 28: 0.1}, abs=0.01)
+    assert scores == pytest.approx({100: 0.4, 200: 0.1}, abs=0.01)

@@ -221,7 +221,7 @@ def test_seen_engagements_are_stored_and_read_by_month(inputs, warehouse, tmp_pa
 def test_a_keyed_table_folds_its_updates(spark, warehouse):
     stored = warehouse.table("t")
     table = KeyedTable(stored, key=["id"], recency=["version"], max_parts=2)
-    for version in (2, 1, 0):
+    for batch, version in enumerate((2, 1, 0)):
         rows = spark.range(3 - version).selectExpr("id", f"{version} AS version")
-        table.upsert(rows, f"batch-{version}")
+        table.upsert(rows, f"batch-{batch}")
     assert bag(stored.read()) == bag(table.read()) == Counter([(0, 2), (1, 1), (2, 0)])
