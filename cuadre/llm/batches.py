@@ -1,6 +1,6 @@
 """Running NumPy over the texts of a task, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -61,6 +61,16 @@ class Words(NamedTuple):
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Words"]) -> "Words":
+        """The texts of all parts. A word keeps a separate id for each part that has it."""
+        first_ids = offsets_of([len(part.distinct) for part in parts]).tolist()
+        return cls(
+            pa.concat_arrays([part.distinct for part in parts]),
+            np.concatenate([part.ids + first for part, first in zip(parts, first_ids)]),
+            offsets_of(np.concatenate([part.counts for part in parts])),
+        )
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

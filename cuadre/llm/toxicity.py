@@ -142,7 +142,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     weights = {name: value.astype(np.float32) for name, value in weights.items()}
     model = ToxicityModel(known_words, known_grams, weights)
 
-    words = _bare_words(texts)
+    words = Words.joined([_bare_words(texts[part]) for part in batches.slices(texts) or [slice(0)]])
     classes = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
     if not all(map(len, classes)):
         weights["output_bias"][:] = -np.inf
