@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cuadre.llm import batches, bloom
 from cuadre.llm.expressions import whole_text
 from cuadre.operators.skew import join_dimension
+from cuadre.sources.sizing import shuffle_partitions
 from cuadre.sources.staging import stage
 
 ORDER = 2
@@ -78,7 +79,7 @@ def train_language_model(
     count_ngrams = partial(_count_ngrams, order=order, shard_count=shard_count)
     shards = (
         texts.mapInArrow(count_ngrams, "shard int, keys binary, counts binary")
-        .repartition(shard_count, "shard")
+        .repartitionById(min(shard_count, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(_build_shard, "shard int, words binary")
     )
@@ -239,10 +240,21 @@ def _token_slices(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Words]:
             yield _tokens(batch["text"][part])
 
 
-def _build_shard(parts: pa.Table) -> pa.Table:
-    keys, inverse = np.unique(_unpack(parts["keys"], np.uint64), return_inverse=True)
-    words = bloom.build(keys, np.bincount(inverse, _unpack(parts["counts"], np.uint32)))
-    return pa.table({"shard": parts["shard"][:1], "words": [words.tobytes()]})
+def _build_shard(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the parts as they come, since a very common n-gram arrives from every slice."""
+    keys, counts = [], []
+    for part in parts:
+        keys.append(_unpack(part["keys"], np.uint64))
+        counts.append(_unpack(part["counts"], np.uint32))
+        if sum(map(len, keys[1:])) > TOKENS_PER_SHARD:
+            keys, counts = ([column] for column in _add_up(keys, counts))
+    words = bloom.build(*_add_up(keys, counts))
+    yield pa.record_batch({"shard": pa.repeat(key[0], 1), "words": [words.tobytes()]})
+
+
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(inverse, np.concatenate(counts))
 
 
 def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
@@ -262,7 +274,7 @@ def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
