@@ -151,10 +151,7 @@ class _Items:
         return exploded.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
 
     def weights(self) -> DataFrame:
-        """``(shingle, weight)``.
-
-        Wording that many items share, such as an instruction, weighs less.
-        """
+        """``(shingle, weight)``: wording that many items share, like an instruction, is light."""
         return self.occurrences().groupBy("shingle").agg(self.weight(F.count("*")).alias("weight"))
 
     def weight(self, items_with_shingle: Column) -> Column:

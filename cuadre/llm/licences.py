@@ -41,6 +41,8 @@ def scan_licences(
     go to the licence that sorts first. Without a match, as for a null or empty text, ``licence`` is
     null, ``dice`` 0 and ``licences`` empty. Rows that share an id, null or not, are one document.
     """
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
     found = _best_matches(docs, _template_table(docs.sparkSession, templates), min_dice)
     best = F.min("match")
     return (
@@ -75,11 +77,9 @@ def _best_matches(docs: DataFrame, templates: DataFrame, min_dice: float) -> Dat
         .where(sizes_agree & (F.col("rarer_bigrams") <= may_lack))
         .join(F.broadcast(templates.drop("template_size")), "template")
     )
-    dice = 2 * _overlap(
-        shingle_hashes(words, 2), F.col("template_bigrams")
-    ) / (size + template_size)
+    shared = _overlap(shingle_hashes(words, 2), F.col("template_bigrams"))
     return (
-        candidates.withColumn("dice", dice)
+        candidates.withColumn("dice", 2 * shared / (size + template_size))
         .where(F.col("dice") >= min_dice)
         .groupBy("doc_id", F.xxhash64(words).alias("passage"))
         .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice")).alias("match"))
