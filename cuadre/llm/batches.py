@@ -119,6 +119,12 @@ def places(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
+def chosen_runs(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of every element of the chosen runs, and the size of each of them."""
+    sizes = offsets[chosen + 1] - offsets[chosen]
+    return np.repeat(offsets[chosen], sizes) + places(sizes), sizes
+
+
 class Windows(NamedTuple):
     """Windows that cover every element of several runs. An empty run has none."""
 

@@ -35,20 +35,19 @@ def anchors(text: Column, *, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Colum
     """
     if not 0 < s < k:
         raise ValueError("the inner run must be shorter than the k-mer")
+    # The inner runs that tile a k-mer identify it, and are quicker to hash than its words.
+    tiles = [*range(s, k - s, s), k - s]
 
     def anchor(offset: Column, value: Column) -> Column:
         return F.struct(offset.alias("offset"), value.alias("hash"))
 
     def of_words(words: Column) -> Column:
         def of_inner(inner: Column) -> Column:
+            def anchor_at(at: Column) -> Column:
+                return anchor(at, F.xxhash64(inner[at], *[inner[at + tile] for tile in tiles]))
+
             closed = F.filter(shingle_starts(words, k), lambda at: _is_closed(inner, at, k - s))
-            # The inner runs that tile a k-mer identify it, and are quicker to hash than its words.
-            tiles = [*range(s, k - s, s), k - s]
-            return F.transform(
-                closed, lambda at: anchor(
-                    at, F.xxhash64(inner[at], *[inner[at + t] for t in tiles])
-                )
-            )
+            return F.transform(closed, anchor_at)
 
         whole = F.array(anchor(F.lit(0), F.xxhash64(words)))
         found = let(shingle_hashes(words, s), of_inner)

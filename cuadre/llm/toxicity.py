@@ -11,62 +11,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm import batches, recurrent
 from cuadre.llm.batches import Windows, Words
 from cuadre.llm.training import Adam, Weights, labelled_sample, sigmoid
+from cuadre.llm.vocabulary import Spellings, Vocabulary, bare_words
 
 THRESHOLD = 0.5
 
 WINDOW_WORDS = 48
 WINDOW_STRIDE = 36
-GRAM_BYTES = (4, 6, 8)
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 8
-# Words and n-grams get an embedding if a G-test ties them to the toxic class; labels are too scarce
-# to learn the rest. The commonest words get one as well, to serve as context, but only one for so
-# many toxic examples: with more, the network learns its examples by heart.
-MIN_EVIDENCE = 24.0
-EXAMPLES_PER_CONTEXT_WORD = 50
-# An n-gram counts for up to so many different words of one text, so a stem needs fewer examples.
-WORDS_PER_GRAM = 5
-
-_BUCKETS = 1 << 22
+
 _WINDOWS_AT_ONCE = 512
 # The clean and the toxic texts of a training batch.
 _TEXTS_PER_CLASS = (24, 6)
-# N-grams take a hundred times the memory of their text, so they are made from this much at a time.
-_SPELLING_BYTES = 1 << 17
-_WITHOUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-
-
-class _Spellings(NamedTuple):
-    """For each distinct word, its row of the word table and its rows of the n-gram table."""
-
-    word_rows: np.ndarray
-    gram_rows: np.ndarray
-    gram_offsets: np.ndarray
-
-    def of(self, words: np.ndarray) -> "_Spellings":
-        counts = self.gram_offsets[words + 1] - self.gram_offsets[words]
-        grams = np.repeat(self.gram_offsets[words], counts) + batches.places(counts)
-        return _Spellings(self.word_rows[words], self.gram_rows[grams], batches.offsets_of(counts))
-
-    @property
-    def gram_owners(self) -> np.ndarray:
-        return batches.owners(np.diff(self.gram_offsets))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, and the sorted hash buckets of the words and n-grams that have an embedding."""
-
-    known_words: np.ndarray
-    known_grams: np.ndarray
+    vocabulary: Vocabulary
     weights: Weights
 
     def score(self) -> Column:
@@ -74,26 +41,15 @@ class ToxicityModel:
         return batches.text_column(self.predict, "double")
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        words = _bare_words(texts)
+        words = bare_words(texts)
         windows = Windows.over(words.offsets, WINDOW_WORDS, WINDOW_STRIDE)
-        vectors = _embed(self.weights, self.spell(words.distinct))
+        vectors = _embed(self.weights, self.vocabulary.spell(words.distinct))
         worst = np.full(len(texts), -np.inf)
         for batch in windows.in_batches(_WINDOWS_AT_ONCE):
             ids = windows.read(words.ids, batch, padding=-1)
             np.maximum.at(worst, windows.owner[batch], _logits(self.weights, vectors, ids))
         return pa.array(sigmoid(worst))
 
-    def spell(self, distinct: pa.Array) -> _Spellings:
-        gram_rows, counts, row_of = [np.empty(0, np.int32)], [[]], _row_table(self.known_grams)
-        for part in batches.slices(distinct, _SPELLING_BYTES):
-            owners, buckets = _gram_buckets(distinct[part])
-            rows = row_of[buckets]
-            gram_rows.append(rows[rows > 0])
-            counts.append(np.bincount(owners[rows > 0], minlength=part.stop - part.start))
-        word_rows = _row_table(self.known_words)[_word_buckets(distinct)]
-        offsets = batches.offsets_of(np.concatenate(counts))
-        return _Spellings(word_rows, np.concatenate(gram_rows), offsets)
-
 
 def train_toxicity(
     docs: DataFrame,
@@ -133,28 +89,27 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     random = np.random.default_rng(0)
     originals = _originals(texts, toxic)
     texts, toxic = texts.take(originals), toxic[originals]
-    known_words, known_grams = _vocabulary(texts, toxic)
+    vocabulary = Vocabulary.choose(texts, toxic)
     weights = recurrent.initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random) | {
-        "words": np.zeros((1 + len(known_words), EMBEDDING_SIZE)),
+        "words": np.zeros((1 + len(vocabulary.words), EMBEDDING_SIZE)),
         # All n-grams were chosen as signs of toxicity, so they start out alike.
-        "grams": np.tile(random.normal(0, 0.3, EMBEDDING_SIZE), (1 + len(known_grams), 1)),
+        "grams": np.tile(random.normal(0, 0.3, EMBEDDING_SIZE), (1 + len(vocabulary.grams), 1)),
     }
     weights = {name: value.astype(np.float32) for name, value in weights.items()}
-    model = ToxicityModel(known_words, known_grams, weights)
+    model = ToxicityModel(vocabulary, weights)
 
-    words = Words.joined([_bare_words(texts[part]) for part in batches.slices(texts) or [slice(0)]])
+    words = Words.joined([bare_words(texts[part]) for part in batches.slices(texts) or [slice(0)]])
     classes = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
     if not all(map(len, classes)):
         weights["output_bias"][:] = -np.inf
         return model
-    spellings = model.spell(words.distinct)
+    spellings = vocabulary.spell(words.distinct)
     windows = Windows.over(words.offsets, WINDOW_WORDS, WINDOW_STRIDE)
     first_window = batches.offsets_of(np.bincount(windows.owner, minlength=len(texts)))
     optimiser = Adam(weights, rate=0.02, steps=steps, decay=0.05)
     for _ in range(steps):
         batch = np.concatenate(list(map(random.choice, classes, _TEXTS_PER_CLASS)))
-        counts = first_window[batch + 1] - first_window[batch]
-        chosen = np.repeat(first_window[batch], counts) + batches.places(counts)
+        chosen, counts = batches.chosen_runs(first_window, batch)
         ids = windows.read(words.ids, chosen, padding=-1)
         worst = _worst_windows(weights, spellings, ids, counts)
         optimiser.step(_gradients(weights, spellings, ids[:, worst], toxic[batch]))
@@ -162,7 +117,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
 
 
 def _worst_windows(
-    weights: Weights, spellings: _Spellings, ids: np.ndarray, counts: np.ndarray
+    weights: Weights, spellings: Spellings, ids: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """The highest-scoring window in each of several runs of ``counts`` windows."""
     spellings, ids = _narrow(spellings, ids)
@@ -173,7 +128,7 @@ def _worst_windows(
 
 
 def _gradients(
-    weights: Weights, spellings: _Spellings, ids: np.ndarray, toxic: np.ndarray
+    weights: Weights, spellings: Spellings, ids: np.ndarray, toxic: np.ndarray
 ) -> Weights:
     spellings, ids = _narrow(spellings, ids)
     vectors, present = _embed(weights, spellings), ids >= 0
@@ -187,13 +142,13 @@ def _gradients(
     }
 
 
-def _narrow(spellings: _Spellings, ids: np.ndarray) -> tuple[_Spellings, np.ndarray]:
+def _narrow(spellings: Spellings, ids: np.ndarray) -> tuple[Spellings, np.ndarray]:
     """Renumber the words of some windows, so that only those need embedding."""
     used, renumbered = np.unique(ids.clip(0), return_inverse=True)
     return spellings.of(used), np.where(ids < 0, -1, renumbered.reshape(ids.shape))
 
 
-def _embed(weights: Weights, spellings: _Spellings) -> np.ndarray:
+def _embed(weights: Weights, spellings: Spellings) -> np.ndarray:
     grams = weights["grams"][spellings.gram_rows]
     spelled = _sum_rows(grams, spellings.gram_owners, len(spellings.word_rows))
     return np.hstack([weights["words"][spellings.word_rows], np.tanh(spelled)])
@@ -211,85 +166,10 @@ def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """One text per class and MinHash: copies of a toxic text would taint all its words."""
     least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
     for part in batches.slices(texts):
-        words = _bare_words(texts[part])
+        words = bare_words(texts[part])
         hashes = batches.hash_strings(words.distinct)[words.ids]
         shingles = hashes
         for _ in range(3):
             shingles = batches.mix(np.roll(shingles, 1)) + hashes
         np.minimum.at(least[part], batches.owners(words.counts), shingles)
     return np.sort(np.unique(least ^ toxic, return_index=True)[1])
-
-
-def _vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the words, and those of the n-grams, that get an embedding."""
-    word_texts, gram_texts = np.zeros((2, 2, _BUCKETS), np.int32)
-    for part in batches.slices(texts, _SPELLING_BYTES):
-        words, labels = _bare_words(texts[part]), toxic[part].astype(int)
-        text, word = _pairs(batches.owners(words.counts), words.ids, times=1)
-        _tally(word_texts, labels[text], _word_buckets(words.distinct)[word])
-
-        owners, buckets = _gram_buckets(words.distinct)
-        offsets = batches.offsets_of(np.bincount(owners, minlength=len(words.distinct)))
-        counts = np.diff(offsets)[word]
-        grams = buckets[np.repeat(offsets[word], counts) + batches.places(counts)]
-        text, gram = _pairs(np.repeat(text, counts), grams, times=WORDS_PER_GRAM)
-        _tally(gram_texts, labels[text], gram)
-
-    class_sizes = np.bincount(toxic.astype(int), minlength=2)
-    seen = np.flatnonzero(word_texts.any(0))
-    commonest_first = seen[np.argsort(-word_texts[:, seen].sum(0), kind="stable")]
-    context = commonest_first[: class_sizes[1] // EXAMPLES_PER_CONTEXT_WORD]
-    words = np.union1d(_signs_of_toxicity(word_texts, class_sizes), context)
-    return words, _signs_of_toxicity(gram_texts, class_sizes * WORDS_PER_GRAM)
-
-
-def _signs_of_toxicity(texts_with: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The buckets that occur in significantly more toxic texts than their share explains."""
-    buckets = np.flatnonzero(texts_with[1])
-    observed = np.stack([texts_with[:, buckets], class_sizes[:, None] - texts_with[:, buckets]])
-    expected = observed.sum(1, keepdims=True) * class_sizes[:, None] / max(class_sizes.sum(), 1)
-    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum((0, 1))
-    return buckets[(evidence >= MIN_EVIDENCE) & (observed[0, 1] > expected[0, 1])]
-
-
-def _tally(counts: np.ndarray, labels: np.ndarray, buckets: np.ndarray) -> None:
-    np.add.at(counts.reshape(-1), labels * _BUCKETS + buckets, np.int32(1))
-
-
-def _pairs(first: np.ndarray, second: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of two arrays' elements, with none more than so many ``times``."""
-    packed = np.concatenate([np.full(times, -1), np.sort(first << 32 | second)])
-    return np.divmod(packed[times:][packed[times:] != packed[:-times]], 1 << 32)
-
-
-def _bare_words(texts: pa.Array) -> Words:
-    """Lower-cased words, split at white space and ASCII punctuation."""
-    data, offsets = batches.utf8_bytes(pc.utf8_lower(texts))
-    buffers = pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_WITHOUT_PUNCTUATION))
-    return Words.of(pa.LargeStringArray.from_buffers(len(texts), *buffers))
-
-
-def _word_buckets(distinct: pa.Array) -> np.ndarray:
-    return (batches.hash_strings(distinct) % _BUCKETS).astype(np.int64)
-
-
-def _gram_buckets(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and bucket of every n-gram, in word order.
-
-    Spaces mark where a word starts and ends.
-    """
-    data, offsets = batches.utf8_bytes(
-        pc.binary_join_element_wise("", distinct.cast(pa.string()), "", " ")
-    )
-    owners = batches.owners(np.diff(offsets))
-    ahead = sliding_window_view(np.pad(data, (0, 8)), 8)[:-1].copy().view("<u8")
-    grams = ahead & np.array([(1 << 8 * size) - 1 for size in GRAM_BYTES], np.uint64)
-    fits = (offsets[owners + 1] - np.arange(len(data)))[:, None] >= GRAM_BYTES
-    return np.repeat(owners, fits.sum(1)), (batches.mix(grams[fits]) % _BUCKETS).astype(np.int64)
-
-
-def _row_table(known: np.ndarray) -> np.ndarray:
-    """Each bucket's row of an embedding table; row 0 stands for all unknown ones."""
-    rows = np.zeros(_BUCKETS, np.int32)
-    rows[known] = np.arange(1, len(known) + 1)
-    return rows
