@@ -34,9 +34,8 @@ def close_stages(inputs: Inputs, warehouse: Warehouse, run_date: date) -> list[S
     stored_staff, label = warehouse.table(salaries.STAFF), close_label(run_date)
 
     def report(table: str, compute: Callable[[], DataFrame]) -> Stage:
-        return Stage(
-            table, label, lambda: warehouse.table(table).publish(compute(), changes=[label])
-        )
+        stored = warehouse.table(table)
+        return Stage(table, label, lambda: stored.publish(compute(), changes=[label]))
 
     def staff() -> DataFrame:
         return salaries.staff_before_raise(stored_staff, inputs.staff, march)

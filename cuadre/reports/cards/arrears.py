@@ -80,9 +80,8 @@ def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: dat
     )
     so_far = Window.partitionBy(*INSTALMENT_KEY).orderBy(month)
     balances = (
-        movements.groupBy(
-            *INSTALMENT_KEY, month_number(F.coalesce("due", "paid_on")).alias("month")
-        )
+        movements.withColumn("month", month_number(F.coalesce("due", "paid_on")))
+        .groupBy(*INSTALMENT_KEY, month)
         .agg(F.max("due").alias("due"), (total("value") - total("paid")).alias("change"))
         .select(
             "nro_tarjeta",
