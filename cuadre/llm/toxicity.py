@@ -7,7 +7,6 @@ training too learns from each document's worst window.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
