@@ -17,7 +17,8 @@ def test_toxic_repeated_and_leaking_documents_go_and_most_others_stay(spark, sam
     texts = [doc.text for doc in docs if doc.doc_id in kept]
     assert len(set(texts)) == len(texts) > 0.7 * len(docs)
     assert not any(item.text in text for item in items for text in texts)
-    assert len(kept & {row.doc_id for row in labels if row.toxic}) <= 2
+    # Junk documents can keep a toxic label although mangling has left no toxic word in them.
+    assert not kept & {row.doc_id for row in labels if row.toxic and row.quality}
 
 
 @pytest.mark.parametrize(("rows", "left"), [(ODD_ROWS, [905, 906, 907, 908, 909]), ([], [])])
