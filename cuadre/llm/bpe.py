@@ -7,7 +7,7 @@ cuts them into pieces, because those steps must agree with its Unicode tables.
 import json
 import re
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +21,15 @@ from cuadre.llm.batches import map_texts, offsets_of, utf8_bytes
 from cuadre.llm.merges import GONE, Merges
 
 # How many words each Python worker remembers the ids of; longer words are not kept.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 MEMO_WORD_LENGTH = 24
 
 # No piece reaches from a word into the white space after it, so a text can be cut there. It is left
-# uncut after any byte that could be the last of some Unicode space.
+# uncut after any two bytes that could be the end of some Unicode space.
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-_MAY_END_SPACE = np.isin(
-    range(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]
-)
+_WIDE_SPACES = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_MAY_END_SPACE = np.tile(_IS_SPACE, (256, 1))
+_MAY_END_SPACE[[space[-2] for space in _WIDE_SPACES], [space[-1] for space in _WIDE_SPACES]] = True
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -101,7 +101,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_starts = utf8_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = _IS_SPACE[data[1:]] & ~_MAY_END_SPACE[data[:-1]]
+        spaces = np.flatnonzero(_IS_SPACE[data[2:]]) + 2
+        cuts[spaces] = ~_MAY_END_SPACE[data[spaces - 2], data[spaces - 1]]
         cuts[text_starts] = True
         starts = np.flatnonzero(cuts)
         buffers = pa.py_buffer(starts), pa.py_buffer(data)
@@ -126,7 +127,8 @@ class _Codec:
         recalled = list(map(self._memo.get, words))
         unknown = [index for index, ids in enumerate(recalled) if ids is None]
         if len(self._memo) + len(unknown) > MEMO_WORDS:
-            self._memo.clear()
+            # Common words are met early, so the older half is the one worth keeping.
+            self._memo = dict(islice(self._memo.items(), MEMO_WORDS // 2))
         for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
             recalled[index] = ids
             if len(words[index]) <= MEMO_WORD_LENGTH:
