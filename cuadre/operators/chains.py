@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cuadre.operators.rows import stack
 from cuadre.operators.skew import join_dimension
 from cuadre.sources.sizing import broadcast_limit
-from cuadre.sources.staging import stage
+from cuadre.sources.staging import Passes, stage
 
 # How a chain ends: at a row without a link, at a link to an unknown row, or never.
 OK, BROKEN, CYCLE = "ok", "broken", "cycle"
@@ -47,11 +47,12 @@ def follow_links(links: DataFrame) -> DataFrame:
         }
     )
     unfinished, finished, awaited = F.isnull("ending"), [], []
+    goals = Passes()
     while remaining := walks.where(unfinished).count():
         going, known = walks.where(unfinished), stack([*awaited, walks])
         if finished and not _fit_broadcast(walks, remaining):
             # Walks only ever move to nodes that some walk is bound for now, so the rest can go.
-            known = stage(known.join(_goals(going).toDF("node"), "node", "left_semi"))
+            known = goals.stage(known.join(_goals(going).toDF("node"), "node", "left_semi"))
         finished.append(walks.where(~unfinished))
         awaited = [known.where(~unfinished)]
         walks = stage(_extend_walks(going, remaining, known))

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folders on any file system that Spark can reach. Only a ``ScratchFolder`` can be removed."""
 
 import tempfile
 import uuid
@@ -54,6 +54,17 @@ class Folder:
             raise OSError(f"could not create {name} in {self.absolute_path()}")
 
 
+class ScratchFolder(Folder):
+    """A folder under a new random name, which therefore holds only what its owner writes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = scratch_path(spark, "scratch")
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """This application's part of the shared folder named by ``spark.checkpoint.dir``.
 

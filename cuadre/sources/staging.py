@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cuadre.sources.folders import checkpoint_dir, scratch_path
+from cuadre.sources.folders import ScratchFolder, checkpoint_dir, scratch_path
 
 
 def stage(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
@@ -10,14 +10,32 @@ def stage(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
 
     Later steps can prune columns, and Spark knows the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return _store(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
+
+
+class Passes:
+    """Stages the states of a loop, and keeps only the latest on disk however long the loop runs."""
+
+    def __init__(self) -> None:
+        self._latest: ScratchFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``. They may derive from the state before, which is unreadable afterwards."""
+        folder = ScratchFolder(rows.sparkSession)
+        stored = _store(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
 
 
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, which fixes for good the partition and position of every row."""
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored

@@ -1,7 +1,10 @@
 """Staged and frozen rows live in the shared checkpoint folder, not on an executor."""
 
-from cuadre.sources.folders import checkpoint_dir
-from cuadre.sources.staging import freeze, stage
+import pytest
+from pyspark.sql import functions as F
+
+from cuadre.sources.folders import Folder, checkpoint_dir
+from cuadre.sources.staging import Passes, freeze, stage
 from tests.support.compare import rows_of
 
 
@@ -15,3 +18,21 @@ def test_frozen_rows_depend_on_no_shuffle_or_cache(spark):
     lineage = freeze(spark.range(9).repartition(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
     assert "Shuffle" not in lineage
+
+
+def test_a_loop_keeps_its_latest_pass_and_leaves_other_stages_alone(spark):
+    shared, passes = Folder(spark, checkpoint_dir(spark)), Passes()
+    rows = first = stage(spark.range(1, numPartitions=1))
+    before = set(shared.names())
+    for _ in range(3):
+        rows = passes.stage(rows.withColumn("id", F.col("id") + 1))
+    assert (rows_of(first), rows_of(rows)) == ([(0,)], [(3,)])
+    assert len(set(shared.names()) - before) == 1
+
+
+def test_a_failed_pass_leaves_the_one_before_readable(spark):
+    passes = Passes()
+    rows = passes.stage(spark.range(1, numPartitions=1))
+    with pytest.raises(Exception, match="stopped"):
+        passes.stage(rows.withColumn("id", F.raise_error("stopped").cast("bigint")))
+    assert rows_of(rows) == [(0,)]
