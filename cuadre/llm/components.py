@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.skew import join_dimension
-from cuadre.sources.staging import stage
+from cuadre.sources.staging import Passes
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that is not the smallest of its component.
 
     ``links`` has two columns of node ids. No step adds links, and the passes grow with the
-    logarithm of a component's size. Each step is written to the shared folder.
+    logarithm of a component's size. Each step replaces the one before in the shared folder.
     """
     high, low = F.greatest(*links.columns), F.least(*links.columns)
-    links = stage(links.where(high != low).select(high.alias("high"), low.alias("low")).distinct())
+    ordered = links.where(high != low).select(high.alias("high"), low.alias("low"))
+    steps = Passes()
+    links = steps.stage(ordered.distinct())
     while not _form_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        links = steps.stage(_small_star(steps.stage(_large_star(links))))
     return links.toDF("node", "root")
 
 
