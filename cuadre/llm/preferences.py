@@ -3,6 +3,9 @@
 A chosen and a rejected conversation usually open alike. The turns that they share are rendered
 once, as the prompt, and what follows in each becomes a completion in which only the assistant's
 words count towards the loss.
+
+Conversations that come as a row per turn are handled in parts, so that a huge one is spread over
+many tasks. An ordinary conversation is a single part.
 """
 
 from dataclasses import dataclass
@@ -11,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.expressions import running_sums
+from cuadre.operators.skew import join_dimension
+from cuadre.sources.staging import stage
 
 SIDES = ("chosen", "rejected")
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -26,15 +32,18 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
-    """``(conv_id, turns)`` from rows of ``(conv_id, turn, role, text)``.
+def gather_turns(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``(conv_id, part, turns)`` from rows of ``(conv_id, turn, role, text)``.
 
+    A part spans ``turns_per_part`` turn numbers; null and negative ones belong to part 0.
     A repeated row counts once, and is dropped before the shuffle. Turns are ordered by number, null
     first, then by role and text. Rows without a conversation id belong to none and are left out.
     """
     ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     spoken = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(spoken.alias("turns"))
+    part = F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(turns_per_part))
+    named = turns.where(F.col("conv_id").isNotNull())
+    return named.groupBy("conv_id", part.alias("part")).agg(spoken.alias("turns"))
 
 
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -47,19 +56,53 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     A null conversation has no turns, a null text is empty and a null role is ``unknown``. Equal
     conversations are all prompt. Repeated rows each get their example.
     """
-    tidy = pairs.select("pair_id", *[_tidy(F.col(side), template).alias(side) for side in SIDES])
+    return _examples(pairs.select("pair_id", *_tidy_sides(template)), _common_turns(), template)
+
+
+def format_preference_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like ``format_preferences`` for ``(pair_id, part, chosen, rejected)``, both sides cut alike.
+
+    Returns a row for each part. Joined in order of ``part``, the prompts and completions are those
+    of the whole pair: the prompt ends at the first difference, even if later parts agree again.
+    Masks and ``usable`` describe their own row. A null or negative part is part 0, and a row
+    without an id is a pair of its own.
+    """
+    part = F.col("part")
+    tidy = parts.select("pair_id", F.greatest(part, F.lit(0)).alias("part"), *_tidy_sides(template))
+    # Only later parts depend on other rows, so ordinary pairs take no part in the join.
+    later = tidy.where(part > 0)
+    long_pairs = stage(later.select("pair_id").distinct())
+    forks = stage(
+        join_dimension(tidy, long_pairs, "pair_id", "left_semi")
+        .groupBy("pair_id")
+        .agg(F.min(F.when(F.col("chosen") != F.col("rejected"), part)).alias("fork"))
+    )
+    placed = tidy.where(part == 0).unionByName(
+        join_dimension(later, forks, "pair_id", "left"), allowMissingColumns=True
+    )
+    shared = F.when(part > F.col("fork"), 0).otherwise(_common_turns())
+    return _examples(placed, shared, template).drop("fork")
+
+
+def _common_turns() -> Column:
     agreements = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
-    shared = F.array_position(F.array_append(agreements, False), False) - 1
-    split = tidy.withColumn("prompt_turns", shared.cast("int"))
+    return F.array_position(F.array_append(agreements, False), False) - 1
 
+
+def _examples(tidy: DataFrame, prompt_turns: Column, template: ChatTemplate) -> DataFrame:
+    split = tidy.withColumn("prompt_turns", prompt_turns.cast("int"))
     columns = {"prompt": _render(F.slice("chosen", 1, F.col("prompt_turns")), template)}
     for side in SIDES:
         rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
         columns |= {side: _render(rest, template), f"{side}_mask": _mask(rest, template)}
-    examples = split.select("pair_id", "prompt_turns", *[c.alias(n) for n, c in columns.items()])
+    examples = split.select(*split.drop(*SIDES).columns, *[c.alias(n) for n, c in columns.items()])
     return examples.withColumn("usable", F.least(*[F.size(f"{side}_mask") for side in SIDES]) > 0)
 
 
+def _tidy_sides(template: ChatTemplate) -> list[Column]:
+    return [_tidy(F.col(side), template).alias(side) for side in SIDES]
+
+
 def _tidy(turns: Column, template: ChatTemplate) -> Column:
     return F.transform(
         F.coalesce(turns, F.array()),

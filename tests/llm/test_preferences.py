@@ -1,12 +1,22 @@
 """All chat turns here are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from cuadre.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from cuadre.llm.preferences import (
+    SIDES,
+    ChatTemplate,
+    format_preference_parts,
+    format_preferences,
+    gather_turns,
+)
 from cuadre.operators.rows import small_table
 from tests.support.plans import plan_of
+from tests.support.session import NO_BROADCASTS, configured
 
 TURNS = "array<struct<role: string, text: string>>"
+PARTS = f"pair_id int, part int, chosen {TURNS}, rejected {TURNS}"
+TURN_ROWS = "conv_id int, turn int, role string, text string"
 BRACKETS = ChatTemplate(opening="[", separator="]", closing=";")
 ASK, MORE = ("user", "2+2? 🙂"), ("user", "Sure?")
 
@@ -76,10 +86,50 @@ def test_nulls_and_empty_tables(spark):
 
 def test_turns_are_gathered_in_order_and_once(spark):
     rows = [(1, 2, "user", "c"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, None, None, None)]
-    turns = small_table(
-        spark, [
-            *rows, *rows, (None, 0, "user", "lost")
-        ], "conv_id int, turn int, role string, text string"
-    )
+    turns = small_table(spark, [*rows, *rows, (None, 0, "user", "lost")], TURN_ROWS)
     (conversation,) = gather_turns(turns).collect()
     assert [turn.text for turn in conversation.turns] == [None, "a", "b", "c"]
+
+
+def test_a_long_conversation_is_gathered_whole_in_bounded_parts(spark):
+    turns = small_table(spark, [(1, n, "user", str(n)) for n in range(-1, 10)], TURN_ROWS)
+    clashing = turns.withColumn("part", F.lit("extra"))
+    parts = sorted(gather_turns(clashing, turns_per_part=4).collect())
+    assert [[int(turn.text) for turn in part.turns] for part in parts] == [
+        [-1, 0, 1, 2, 3],
+        [4, 5, 6, 7],
+        [8, 9],
+    ]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_parts_add_up_to_the_example_of_the_whole_pair(spark, settings):
+    chosen = [turn for n in range(5) for turn in (MORE, says(str(n)))]
+    changed = [[*chosen[:n], says("other"), *chosen[n + 1 :]] for n in range(10)]
+    pairs = [(chosen, rejected) for rejected in (*changed, *(chosen[:n] for n in range(11)))]
+    rows = [
+        (pair_id, part, *[side[3 * part : 3 * part + 3] for side in pair])
+        for pair_id, pair in enumerate(pairs)
+        for part in range(4)
+    ]
+    with configured(spark, settings):
+        found = sorted(
+            format_preference_parts(spark.createDataFrame(rows, PARTS), BRACKETS).collect()
+        )
+    for pair_id, whole in enumerate(formatted(spark, *pairs).collect()):
+        parts = [part for part in found if part.pair_id == pair_id]
+        assert sum(part.prompt_turns for part in parts) == whole.prompt_turns
+        for column in ("prompt", *SIDES):
+            assert "".join(part[column] for part in parts) == whole[column]
+        for side in SIDES:
+            assert [text for part in parts for text in trained(part, side)] == trained(whole, side)
+
+
+def test_parts_with_nulls_repeats_and_no_rows(spark):
+    alike, unlike = ([MORE], [MORE]), ([MORE], None)
+    rows = [(1, None, *unlike), (1, 1, *alike), (1, 1, *alike)]
+    parts = spark.createDataFrame([*rows, (None, 0, *unlike), (None, 1, *alike)], PARTS).coalesce(1)
+    found = format_preference_parts(parts.withColumn("fork", F.lit("extra"))).collect()
+    expected = [(1, 0, 0), (1, 1, 0), (1, 1, 0), (None, 0, 0), (None, 1, 1)]
+    assert sorted((row[:3] for row in found), key=str) == expected
+    assert format_preference_parts(parts.limit(0)).collect() == []
