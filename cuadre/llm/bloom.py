@@ -51,7 +51,7 @@ def read_levels(
 
 def _entries(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word, and the bits in it, that stand for each key at this level."""
-    hashes = mix(keys + np.uint64(level))
+    hashes = mix(keys.astype(np.uint64) + np.uint64(level << 32))
     bits = np.zeros_like(hashes)
     for shift in range(0, 6 * _BITS_SET, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)

@@ -4,6 +4,7 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and then o
 Every n-gram of the training texts is counted, however rare. The filter is built in shards, each
 from the n-grams that hash to it, so it grows with the corpus while no task does. It is broadcast if
 its measured size allows; otherwise the probes travel to the shards, with the same result.
+The high half of an n-gram's 64-bit key picks its shard, so only the low half has to be shuffled.
 
 Beside the model's score stands an exact add-one unigram score, as a baseline to compare it with.
 """
@@ -32,6 +33,7 @@ ORDER = 2
 CONTEXT_WEIGHT = 0.6
 CONTEXT_PRIOR = 20.0
 
+# Few enough that 32-bit keys collide within a shard far less often than the filter errs.
 TOKENS_PER_SHARD = 1 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 # The baseline broadcasts the counts of this many of the commonest short words, and joins the rest.
@@ -129,7 +131,7 @@ def _probe_broadcast(docs: DataFrame, model: BloomLanguageModel, score: Callable
 
     def lookup(keys: np.ndarray) -> np.ndarray:
         shards = _shard_of(keys, len(sizes))
-        return bloom.read_levels(shared.value, keys, starts[shards], sizes[shards])
+        return bloom.read_levels(shared.value, _within_shard(keys), starts[shards], sizes[shards])
 
     return batches.map_texts(docs, lambda texts: score(texts, lookup), _SCORED)
 
@@ -155,9 +157,9 @@ def _probe_shards(docs: DataFrame, model: BloomLanguageModel, score: Callable) -
                 yield request.append_column("block", pa.repeat(block, len(request)))
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        words, keys = _unpack(shard["words"], np.uint64), _unpack(requests["keys"], np.uint64)
-        offsets = batches.offsets_of(pc.binary_length(requests["keys"]).to_numpy() // 8)
-        levels = _pack(bloom.read_levels(words, keys, 0, len(words)), offsets)
+        words, keys = _unpack(shard["words"], np.uint64), _unpack(requests["keys"], np.uint32)
+        sizes = pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize
+        levels = _pack(bloom.read_levels(words, keys, 0, len(words)), batches.offsets_of(sizes))
         return requests.select(["block", "shard"]).append_column("levels", levels)
 
     def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -244,7 +246,7 @@ def _build_shard(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     """Adds up the parts as they come, since a very common n-gram arrives from every slice."""
     keys, counts = [], []
     for part in parts:
-        keys.append(_unpack(part["keys"], np.uint64))
+        keys.append(_unpack(part["keys"], np.uint32))
         counts.append(_unpack(part["counts"], np.uint32))
         if sum(map(len, keys[1:])) > TOKENS_PER_SHARD:
             keys, counts = ([column] for column in _add_up(keys, counts))
@@ -261,10 +263,14 @@ def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shard_count) >> 32).astype(np.int32)
 
 
+def _within_shard(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
 def _by_shard(shard_count: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     """Sorted keys and their values, packed into one row per shard."""
     shards, sizes = np.unique(_shard_of(keys, shard_count), return_counts=True)
-    columns = {"keys": keys, **values}
+    columns = {"keys": _within_shard(keys), **values}
     packed = {name: _pack(column, batches.offsets_of(sizes)) for name, column in columns.items()}
     return pa.record_batch({"shard": shards, **packed})
 

@@ -55,6 +55,13 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     assert bloom.expected_counts(bloom.quantise(np.arange(5))).tolist() == [0, 1, 2.5, 2.5, 5.5]
 
 
+def test_neighbouring_short_keys_do_not_read_each_others_levels():
+    stored = np.arange(0, 100_000, 2, dtype=np.uint32)
+    words = bloom.build(stored, np.full(len(stored), 8))
+    assert bloom.read_levels(words, stored, 0, len(words)).min() == 4
+    assert (bloom.read_levels(words, stored + 1, 0, len(words)) > 0).mean() < 0.02
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_follow_exact_counts(spark, order):
     model = train_language_model(corpus(spark, TRAINING), order=order, tokens_per_shard=9000)
