@@ -19,6 +19,8 @@ from cuadre.sources.staging import stage
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
+# Pairs of several parts are picked out by the hash buckets of their ids, which bounds that list.
+_ID_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -70,20 +72,27 @@ def format_preference_parts(parts: DataFrame, template: ChatTemplate = ChatTempl
     part = F.col("part")
     tidy = parts.select("pair_id", F.greatest(part, F.lit(0)).alias("part"), *_tidy_sides(template))
     # Only later parts depend on other rows, so ordinary pairs take no part in the join.
-    later = tidy.where(part > 0)
-    long_pairs = stage(later.select("pair_id").distinct())
-    forks = stage(
-        join_dimension(tidy, long_pairs, "pair_id", "left_semi")
-        .groupBy("pair_id")
-        .agg(F.min(F.when(F.col("chosen") != F.col("rejected"), part)).alias("fork"))
-    )
-    placed = tidy.where(part == 0).unionByName(
-        join_dimension(later, forks, "pair_id", "left"), allowMissingColumns=True
-    )
+    later = join_dimension(tidy.where(part > 0), stage(_forks(tidy)), "pair_id", "left")
+    placed = tidy.where(part == 0).unionByName(later, allowMissingColumns=True)
     shared = F.when(part > F.col("fork"), 0).otherwise(_common_turns())
     return _examples(placed, shared, template).drop("fork")
 
 
+def _forks(tidy: DataFrame) -> DataFrame:
+    """``(pair_id, fork)``: the first part in which the sides differ, for pairs of several parts."""
+    part, bucket = F.col("part"), F.pmod(F.xxhash64("pair_id"), _ID_BUCKETS)
+    wanted = [row[0] for row in tidy.where(part > 0).select(bucket).distinct().collect()]
+    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), part))
+    # Unlike a semi join, this filter reaches the scan, so other pairs are not gathered twice.
+    return (
+        tidy.where(bucket.isin(wanted))
+        .groupBy("pair_id")
+        .agg(fork.alias("fork"), F.max(part).alias("last"))
+        .where("fork < last")
+        .drop("last")
+    )
+
+
 def _common_turns() -> Column:
     agreements = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     return F.array_position(F.array_append(agreements, False), False) - 1
