@@ -4,6 +4,9 @@ A licence may be a whole file, a paragraph, a line or one sentence, so a text is
 four levels. Likeness is the Dice coefficient of two bags of word bigrams, 2|A ∩ B| / (|A| + |B|).
 It cannot reach ``t`` unless the sizes are within a factor (2 - t) / t, which rules out most
 templates for a passage, and most long passages altogether, before any bigram is compared.
+
+A licence may also span paragraphs or comment lines of a longer text, so each template is compared
+with every window of as many words too, wherever it starts.
 """
 
 from collections.abc import Sequence
@@ -38,12 +41,15 @@ def scan_licences(
     """``(doc_id, licence, dice, licences)``: each document's best match, and all that it has.
 
     ``templates`` are ``(licence, text)``. A passage counts for the template most like it, and ties
-    go to the licence that sorts first. Without a match, as for a null or empty text, ``licence`` is
-    null, ``dice`` 0 and ``licences`` empty. Rows that share an id, null or not, are one document.
+    go to the licence that sorts first. Where windows overlap, one counts if it is the best on over
+    half of its length. Without a match, as for a null or empty text, ``licence`` is null, ``dice``
+    0 and ``licences`` empty. Rows that share an id, null or not, are one document.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    found = _best_matches(docs, _template_table(docs.sparkSession, templates), min_dice)
+    table = _template_table(docs.sparkSession, templates)
+    windows = _best_windows(_peaks(_shared_bigrams(docs, table, min_dice), min_dice))
+    found = _best_matches(docs, table, min_dice).unionByName(windows)
     best = F.min("match")
     return (
         found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
@@ -82,11 +88,92 @@ def _best_matches(docs: DataFrame, templates: DataFrame, min_dice: float) -> Dat
         candidates.withColumn("dice", 2 * shared / (size + template_size))
         .where(F.col("dice") >= min_dice)
         .groupBy("doc_id", F.xxhash64(words).alias("passage"))
-        .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice")).alias("match"))
+        .agg(F.min(_match()).alias("match"))
         .drop("passage")
     )
 
 
+def _match() -> Column:
+    return F.struct((-F.col("dice")).alias("rank"), "licence", "dice")
+
+
+def _shared_bigrams(docs: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+    """The ``positions`` at which a text has a bigram that a template has ``times`` times.
+
+    A matching window holds one of the template's rarest bigrams, so only the words within a
+    window's reach of those are listed, and only if they have enough of the template for a match.
+    """
+    words, hit, size = F.col("words"), F.col("hit"), F.col("template_size")
+    may_lack = size * (1 - min_dice) + _ROUNDING
+    rare = _bigram_index(templates).where(F.col("rarer_bigrams") <= may_lack)
+    bags = _bigram_index(templates).groupBy("template", "bigram").agg(F.count("*").alias("times"))
+    first = F.greatest(hit - size + 1, F.lit(0))
+
+    def if_enough(bigrams: Column) -> Column:
+        return F.when(F.size(F.array_except("template_bigrams", bigrams)) <= may_lack, bigrams)
+
+    around = let(shingle_hashes(F.col("around"), 2), if_enough)
+    pair = ("doc_id", "text_hash", "template", "licence", "template_size", "last_start")
+    return (
+        docs.select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            plain_words(F.lower(whole_text())).alias("words"),
+        )
+        .withColumn("hit", F.explode(shingle_starts(words, 2)))
+        .withColumn("bigram", shingle_at(words, hit, 2))
+        .join(F.broadcast(rare.select("template", "bigram").distinct()), "bigram")
+        .join(F.broadcast(templates), "template")
+        .withColumn("last_start", F.size(words) - 1 - size)
+        .withColumns({"first": first, "around": F.slice(words, first + 1, hit + size + 1 - first)})
+        .select(*pair, "first", F.posexplode(around).alias("offset", "bigram"))
+        .join(F.broadcast(bags), ["template", "bigram"])
+        .groupBy(*pair, "bigram", "times")
+        .agg(F.sort_array(F.collect_set(F.col("first") + F.col("offset"))).alias("positions"))
+    )
+
+
+def _peaks(shared: DataFrame, min_dice: float) -> DataFrame:
+    """The ``start`` and ``dice`` of each match at which a sliding window's likeness peaks.
+
+    A bigram counts in the windows that hold it and fewer than ``times`` of its earlier copies.
+    Their starts form a range, so one running sum over the ranges' ends scores all windows.
+    """
+    at, size, change = F.col("at"), F.col("template_size"), F.col("change")
+    surplus = F.get("positions", F.col("nth") - F.col("times"))
+    earliest, latest = F.greatest(at - size + 1, surplus + 1, F.lit(0)), F.least(at, "last_start")
+    ends = F.explode(F.create_map(earliest, F.lit(1), latest + 1, F.lit(-1)))
+    along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("start")
+    return (
+        shared.select("*", F.posexplode("positions").alias("nth", "at"))
+        .where(earliest <= latest)
+        .select("*", ends.alias("start", "change"))
+        .groupBy("doc_id", "text_hash", "template", "licence", "template_size", "start")
+        .agg(F.sum(change).alias("change"))
+        .where(change != 0)
+        .withColumns({"dice": F.sum(change).over(along) / size, "next": F.lead(change).over(along)})
+        .where((F.col("dice") >= min_dice) & (change > 0) & (F.col("next") < 0))
+    )
+
+
+def _best_windows(peaks: DataFrame) -> DataFrame:
+    """``(doc_id, match)`` for each window that is the best match on over half of its length.
+
+    Thus a BSD-3-Clause text does not count as BSD-2-Clause too, while adjacent licences both do.
+    """
+    start, size = F.col("start"), F.col("template_size")
+    window = F.struct(_match().alias("match"), start, size)
+    return (
+        peaks.withColumn("at", F.explode(F.sequence(start, start + size - 1)))
+        .groupBy("doc_id", "text_hash", "at")
+        .agg(F.min(window).alias("best"))
+        .groupBy("doc_id", "text_hash", "best")
+        .agg(F.count("*").alias("won"))
+        .where(2 * F.col("won") > F.col("best.template_size"))
+        .select("doc_id", "best.match")
+    )
+
+
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")

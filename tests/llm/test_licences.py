@@ -2,6 +2,8 @@ import random
 import re
 import textwrap
 from collections import Counter
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -13,11 +15,38 @@ from tests.support.plans import plan_of
 MIT = max((text for licence, text in TEMPLATES if licence == "MIT"), key=len)
 
 
+def wording_of(licence):
+    return next(text for name, text in TEMPLATES if name == licence)
+
+
+def commented(text, mark):
+    return textwrap.fill(text, 72, initial_indent=mark, subsequent_indent=mark)
+
+
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return Counter(zip(words, words[1:]))
 
 
+def try_every_window(text, min_dice):
+    words = re.findall(r"[^\W_]+", text.lower())
+    pairs, best_at = list(pairwise(words)), {}
+    for licence, wording in TEMPLATES:
+        template = bigrams(wording)
+        size = template.total()
+        shared = [
+            (template & Counter(pairs[start : start + size])).total()
+            for start in range(len(pairs) - size + 1)
+        ]
+        levels = [(0, 0), *(next(run) for _, run in groupby(enumerate(shared), itemgetter(1)))]
+        for (_, before), (start, n), (_, after) in zip(levels, levels[1:], [*levels[2:], (0, 0)]):
+            if before < n > after and n / size >= min_dice:
+                window = (-n / size, licence, start, size)
+                for at in range(start, start + size):
+                    best_at[at] = min(window, best_at.get(at, window))
+    return [window[:2] for window, won in Counter(best_at.values()).items() if 2 * won > window[3]]
+
+
 def compare_with_every_template(text, min_dice):
     breaks = (r"\n\s*\n", r"\n", r"[.!?]\s|\n")
     passages = [bigrams(p) for p in {text, *(p for b in breaks for p in re.split(b, text))}]
@@ -26,7 +55,7 @@ def compare_with_every_template(text, min_dice):
         min((-2 * (p & t).total() / (p.total() + t.total()), licence) for licence, t in templates)
         for p in passages
     ]
-    matches = [match for match in best if -match[0] >= min_dice]
+    matches = [match for match in best if -match[0] >= min_dice] + try_every_window(text, min_dice)
     rank, licence = min(matches, default=(0.0, None))
     return licence, -rank, sorted({licence for _, licence in matches})
 
@@ -64,6 +93,31 @@ def test_licences_are_found_as_files_paragraphs_lines_and_sentences(spark):
     assert "Python" not in plan_of(scanned)
 
 
+def test_licences_that_span_paragraphs_or_comment_lines_are_found_in_long_texts(spark):
+    two, three = (
+        re.sub(r"\s(\d\.|THIS SOFTWARE IS)", r"\n\n\1", wording_of(f"BSD-{n}-Clause"))
+        for n in (2, 3)
+    )
+    edited = three.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR")
+    cases = [
+        (two, ["BSD-2-Clause"]),
+        (three, ["BSD-3-Clause"]),
+        (f"{three}\n\n{two}\n\n{three}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"All rights reserved {edited}", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+        (commented(f"{prose(20, 1)} {wording_of('GPL-2.0')} {prose(40, 2)}", "# "), ["GPL-2.0"]),
+        (commented(f"{prose(20, 3)} {wording_of('GPL-3.0')} {prose(40, 4)}", " * "), ["GPL-3.0"]),
+    ]
+    placed = [
+        (f"{prose(before, 5)}\n{text}\n{prose(after, 6)}", licences)
+        for text, licences in cases
+        for before, after in ((150, 150), (0, 200), (200, 0))
+    ]
+    found = by_id(scan_licences(corpus(spark, [(n, text) for n, (text, _) in enumerate(placed)])))
+    for n, (text, licences) in enumerate(placed):
+        assert found[n].licences == licences
+        assert found[n][1:] == compare_with_every_template(text, 0.8)
+
+
 def test_a_tie_goes_to_the_first_licence(spark):
     templates = [("B", "do as you please"), ("A", "Do as you please!"), ("C", "word")]
     (found,) = scan_licences(corpus(spark, [(1, "do as you please")]), templates).collect()
