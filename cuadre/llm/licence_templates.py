@@ -21,8 +21,14 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-ND-4.0": (
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-SA-4.0": (
         "CC BY-SA 4.0",
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -58,9 +64,22 @@ ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSI
 DAMAGE."""
 
 _GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either version
+terms of the {} General Public License as published by the Free Software Foundation, either version
 {} of the License, or (at your option) any later version."""
 
+# The sentence with which each legal code of Creative Commons 4.0 opens, and its title there.
+_CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be
+bound by the terms and conditions of this Creative Commons {} 4.0 International Public License
+("Public License")."""
+
+_CC_TITLES = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+}
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -75,7 +94,8 @@ HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTIO
 OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
 IN THE SOFTWARE."""
 
-# Standard wordings: whole licences, and the headers that their stewards prescribe.
+# Standard wordings: whole licences, the headers that their stewards prescribe, and sentences by
+# which a long licence names itself.
 _WORDINGS = (
     (
         "Apache-2.0",
@@ -84,8 +104,8 @@ _WORDINGS = (
     ),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
-    ("GPL-2.0", _GPL_HEADER.format(2)),
-    ("GPL-3.0", _GPL_HEADER.format(3)),
+    ("GPL-2.0", _GPL_HEADER.format("GNU", 2)),
+    ("GPL-3.0", _GPL_HEADER.format("GNU", 3)),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -100,6 +120,31 @@ _WORDINGS = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("AGPL-3.0", _GPL_HEADER.format("GNU Affero", 3)),
+    (
+        "AGPL-3.0",
+        """The GNU Affero General Public License is a free, copyleft license for software and other
+        kinds of works, specifically designed to ensure cooperation with the community in the case
+        of network server software.""",
+    ),
+    ("LGPL-3.0", _GPL_HEADER.format("GNU Lesser", 3)),
+    (
+        "LGPL-3.0",
+        """This version of the GNU Lesser General Public License incorporates the terms and
+        conditions of version 3 of the GNU General Public License, supplemented by the additional
+        permissions listed below.""",
+    ),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related
+        and neighboring rights to this software to the public domain worldwide.""",
+    ),
+    (
+        "CC0-1.0",
+        """A Work made available under CC0 may be protected by copyright and related or neighboring
+        rights ("Copyright and Related Rights").""",
+    ),
+    *((licence, _CC_ACCEPTANCE.format(title)) for licence, title in _CC_TITLES.items()),
 )
 
 TEMPLATES: tuple[tuple[str, str], ...] = (

@@ -118,6 +118,33 @@ def test_licences_that_span_paragraphs_or_comment_lines_are_found_in_long_texts(
         assert found[n][1:] == compare_with_every_template(text, 0.8)
 
 
+def test_headers_and_legal_codes_are_told_from_those_of_related_licences(spark):
+    header = wording_of("GPL-3.0")
+    accept = """By exercising the Licensed Rights (defined below), You accept and agree
+    to be bound by the terms and conditions of this Creative Commons
+    Attribution{} 4.0 International Public License ("Public License")."""
+    waiver = """1. Copyright and Related Rights. A Work made available under CC0 may be
+    protected by copyright and related or neighboring rights ("Copyright and
+    Related Rights")."""
+    lesser = """This version of the GNU Lesser General Public License incorporates
+    the terms and conditions of version 3 of the GNU General Public
+    License, supplemented by the additional permissions listed below."""
+    cases = [
+        ("AGPL-3.0", commented(header.replace("GNU", "GNU Affero"), "# ")),
+        ("LGPL-3.0", commented(header.replace("GNU", "GNU Lesser"), "# ")),
+        ("LGPL-3.0", lesser),
+        ("CC0-1.0", waiver),
+        ("CC-BY-4.0", accept.format("")),
+        ("CC-BY-NC-4.0", accept.format("-NonCommercial")),
+        ("CC-BY-NC-SA-4.0", accept.format("-NonCommercial-ShareAlike")),
+        ("CC-BY-ND-4.0", accept.format("-NoDerivatives")),
+        ("CC-BY-SA-4.0", accept.format("-ShareAlike")),
+    ]
+    rows = [(n, f"{prose(60, 1)} {text} {prose(60, 2)}") for n, (_, text) in enumerate(cases)]
+    found = sorted(scan_licences(corpus(spark, rows)).collect())
+    assert [row[1:] for row in found] == [(licence, 1.0, [licence]) for licence, _ in cases]
+
+
 def test_a_tie_goes_to_the_first_licence(spark):
     templates = [("B", "do as you please"), ("A", "Do as you please!"), ("C", "word")]
     (found,) = scan_licences(corpus(spark, [(1, "do as you please")]), templates).collect()
