@@ -1,17 +1,18 @@
 """Finding benchmark items that have leaked into documents, with DataFrame functions alone.
 
 Every window of a document that is as long as some item is a possible leak. Windows are paired with
-items by SimHash: a multi-index over blocks of the fingerprint finds all those within a bit radius.
+items by the items' rarest shingles, which misses no leak. Given a ``radius``, they are paired by
+SimHash instead: a multi-index over blocks of the fingerprint finds all those within so many bits.
 The exact weighted Jaccard similarity of their shingles then decides.
 
 A window cannot reach similarity ``t`` unless a share ``t`` of its shingles occurs somewhere in the
-benchmark. Windows below that bound are not fingerprinted, which changes no result.
+benchmark. Windows below that bound are not paired, which changes no result.
 """
 
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.llm.expressions import (
@@ -28,8 +29,6 @@ from cuadre.sources.staging import stage
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Fingerprints at similarity 0.8 differ in about 10 of their 64 bits, give or take 3.
-RADIUS = 14
 BLOCKS = 5
 # A table made from the benchmark is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -41,7 +40,7 @@ def find_leaks(
     *,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
+    radius: int | None = None,
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, words)``: each item's best window in a document.
 
@@ -49,6 +48,9 @@ def find_leaks(
     equally good windows the first is given. Null texts, and texts or items shorter than one
     shingle, match nothing. Rows that share an id, null or not, count as one document, or as one
     item.
+
+    A ``radius`` keeps only windows whose SimHash is that near to the item's, and so can miss edited
+    items: at similarity 0.8 about 10 of the 64 bits differ, give or take 3.
     """
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
     best = F.min(
@@ -67,7 +69,7 @@ def drop_contaminated(
     *,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
+    radius: int | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose own text holds no item, whatever their id."""
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
@@ -94,7 +96,11 @@ def simhash(shingle: Column, most_rows: int) -> Column:
 
 
 def _leaking_windows(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_similarity: float, radius: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int,
+    min_similarity: float,
+    radius: int | None,
 ) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -115,10 +121,12 @@ def _leaking_windows(
     # Suspects are few bytes but much work, so their partitions are set and not left to shrink.
     spread = suspects.repartition(shuffle_partitions(docs.sparkSession), "suspect")
     windows = _possible_windows(spread, items, min_similarity)
-    candidates = (
-        _within_radius(windows, items, radius)
-        .join(suspects, "suspect")
-        .withColumn("shingles", F.slice("shingles", F.col("start") + 1, F.col("size")))
+    if radius is None:
+        pairs = _sharing_rare_shingles(windows, items, min_similarity)
+    else:
+        pairs = _within_radius(windows, items, radius)
+    candidates = pairs.join(suspects, "suspect").withColumn(
+        "shingles", F.slice("shingles", F.col("start") + 1, F.col("size"))
     )
     return (
         _similarities(candidates, items)
@@ -212,6 +220,32 @@ def _possible_windows(suspects: DataFrame, items: _Items, min_similarity: float)
     )
 
 
+def _sharing_rare_shingles(windows: DataFrame, items: _Items, min_similarity: float) -> DataFrame:
+    """``(suspect, size, start, item)`` for each window and item of one size that could match.
+
+    A match lacks at most a share ``1 - min_similarity`` of the item's weight, so it has one of the
+    rarest shingles that together weigh more than that.
+    """
+    of_item = Window.partitionBy("item")
+    weight = F.col("in_item") * F.col("weight")
+    rarer = F.sum(weight).over(of_item.orderBy(F.desc("weight"), "shingle")) - weight
+    may_lack = F.sum(weight).over(of_item) * (1 - min_similarity + 1e-9)
+    size = F.sum("in_item").over(of_item).cast("int")
+    index = (
+        items.occurrences()
+        .join(_bounded(items.weights(), items.shingle_count), "shingle")
+        .withColumns({"size": size, "is_rare": rarer <= may_lack})
+        .where("is_rare")
+        .select("item", "size", "shingle")
+    )
+    return (
+        windows.withColumn("shingle", F.explode_outer("shingles"))
+        .join(_bounded(index, items.shingle_count), ["size", "shingle"])
+        .select("suspect", "size", "start", "item")
+        .distinct()
+    )
+
+
 def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
     """``(suspect, size, start, item)`` for each window and item of one size within the bit radius.
 

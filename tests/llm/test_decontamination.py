@@ -93,6 +93,22 @@ def test_leaks_equal_those_of_trying_every_window(spark, min_similarity, radius)
     assert "Python" not in plan_of(found)
 
 
+def test_edited_items_are_found_however_far_their_fingerprints_lie(spark):
+    def farthest_edit(text):
+        # Made-up edits: each replaces the third word.
+        words, bits = text.split(), majority(shingles(text))
+        edits = [" ".join([*words[:2], f"changed{n}", *words[3:]]) for n in range(300)]
+        return max(edits, key=lambda edit: (majority(shingles(edit)) ^ bits).bit_count())
+
+    edits = [farthest_edit(text) for _, text in ITEMS[:11]]
+    rows = [*leaky_rows(), *enumerate(edits, 100)]
+    expected = sorted(try_every_window(rows, 0.8, radius=64))
+    assert len(list(try_every_window(rows, 0.8, radius=14))) < len(expected)
+    found = find_leaks(corpus(spark, rows), benchmark(spark))
+    assert sorted(rows_of(found)) == expected
+    assert "Python" not in plan_of(found)
+
+
 @pytest.mark.parametrize("most_rows", [63, 64, 20_000])
 def test_packed_vote_counting_equals_counting_each_bit(spark, most_rows):
     choose = random.Random(4)
