@@ -7,6 +7,8 @@ The exact weighted Jaccard similarity of their shingles then decides.
 
 A window cannot reach similarity ``t`` unless a share ``t`` of its shingles occurs somewhere in the
 benchmark. Windows below that bound are not paired, which changes no result.
+
+An item too short for a shingle leaks wherever exactly its words stand in a row.
 """
 
 from functools import reduce
@@ -45,9 +47,9 @@ def find_leaks(
     """``(doc_id, item_id, similarity, first_word, words)``: each item's best window in a document.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of
-    equally good windows the first is given. Null texts, and texts or items shorter than one
-    shingle, match nothing. Rows that share an id, null or not, count as one document, or as one
-    item.
+    equally good windows the first is given. An item shorter than one shingle must occur word for
+    word. Texts and items without a word, null ones included, match nothing. Rows that share an id,
+    null or not, count as one document, or as one item.
 
     A ``radius`` keeps only windows whose SimHash is that near to the item's, and so can miss edited
     items: at similarity 0.8 about 10 of the 64 bits differ, give or take 3.
@@ -106,7 +108,8 @@ def _leaking_windows(
         raise ValueError("min_similarity must be above 0 and at most 1")
     words = plain_words(F.lower(whole_text())).alias("words")
     shingles = shingle_hashes(words, shingle_words).alias("shingles")
-    items = _Items(benchmark.select(_identity("item_id").alias("item"), shingles))
+    phrase = F.when(F.size(words).between(1, shingle_words - 1), words).alias("phrase")
+    items = _Items(benchmark.select(_identity("item_id").alias("item"), shingles, phrase))
     texts = docs.select(_identity("doc_id").alias("doc"), "text")
 
     known = stage(
@@ -128,7 +131,7 @@ def _leaking_windows(
     candidates = pairs.join(suspects, "suspect").withColumn(
         "shingles", F.slice("shingles", F.col("start") + 1, F.col("size"))
     )
-    return (
+    leaks = (
         _similarities(candidates, items)
         .where(F.col("similarity") >= min_similarity)
         .select(
@@ -139,6 +142,9 @@ def _leaking_windows(
             (F.col("length") + shingle_words - 1).cast("int").alias("words"),
         )
     )
+    if not items.phrase_count:
+        return leaks
+    return leaks.unionByName(_phrase_windows(texts.select("doc", words), items))
 
 
 class _Items:
@@ -146,12 +152,18 @@ class _Items:
 
     def __init__(self, shingled: DataFrame) -> None:
         sized = shingled.distinct().withColumn("size", F.size("shingles"))
-        self.rows = stage(sized).where("size > 0")
+        stored = stage(sized)
+        self.rows = stored.where("size > 0").drop("phrase")
         # Items with n different sizes hold at least n² / 2 words, so this list stays short.
         by_size = dict(self.rows.groupBy("size").count().collect())
         self.sizes = sorted(by_size) or [1]
         self.count = sum(by_size.values())
         self.shingle_count = sum(size * items for size, items in by_size.items())
+        # Phrases are the items that are too short for a shingle.
+        self.phrases = stored.where(F.isnotnull("phrase")).select("item.item_id", "phrase")
+        by_length = dict(self.phrases.groupBy(F.size("phrase")).count().collect())
+        self.phrase_lengths = sorted(by_length)
+        self.phrase_count = sum(by_length.values())
 
     def occurrences(self) -> DataFrame:
         """``(item, shingle, in_item)``: how often each item has each of its shingles."""
@@ -181,6 +193,19 @@ def _needed(length: Column, min_similarity: float) -> Column:
     return F.ceil(length * min_similarity - 1e-9).cast("int")
 
 
+def _phrase_windows(worded: DataFrame, items: _Items) -> DataFrame:
+    """``(doc, item_id, similarity, first_word, words)`` for each run of words that is a phrase."""
+    words, first, length = F.col("words"), F.col("first_word"), F.col("length")
+    return (
+        worded.withColumn("length", F.explode(F.lit(items.phrase_lengths)))
+        .withColumn("first_word", F.explode(from_to(F.lit(0), F.size(words) - length)))
+        .withColumn("phrase", F.slice(words, first + 1, length))
+        .select("doc", first, length.alias("words"), "phrase")
+        .join(_bounded(items.phrases, items.phrase_count), "phrase")
+        .select("doc", "item_id", F.lit(1.0).alias("similarity"), first, words)
+    )
+
+
 def _known_positions(
     worded: DataFrame, items: _Items, shingle_words: int, min_similarity: float
 ) -> DataFrame:

@@ -121,14 +121,33 @@ def test_packed_vote_counting_equals_counting_each_bit(spark, most_rows):
 
 def test_only_leaking_rows_go_even_if_the_benchmark_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
-    clean = [*ODD_ROWS, (1, f"{INSTRUCTION} {prose(30, seed=1)}"), (2, "too short")]
+    clean = [*ODD_ROWS, (1, f"{INSTRUCTION} {prose(30, seed=1)}"), (2, "too shortly")]
     leak = ITEMS[3][1]
-    docs = corpus(spark, [*clean, (1, leak), (None, leak), (3, f"{prose(20_000, seed=3)} {leak}")])
+    leaking = [(1, leak), (None, leak), (2, "too short"), (3, f"{prose(20_000, seed=3)} {leak}")]
+    docs = corpus(spark, [*clean, *leaking])
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns
     assert ids_of(kept) == ids_of(clean)
 
 
+def test_items_shorter_than_a_shingle_are_found_word_for_word(spark):
+    items = [(1, "Zugzwang?"), (2, "name the red planet"), (3, "?!"), (4, "one two three four five")]
+    rows = [
+        (1, "zugzwang"),
+        (2, f"{prose(30, seed=1)} NAME the red\nplanet, name the red planet"),
+        (3, "name the blue planet, or name the red"),
+        (4, "one two three four five: zugzwang"),
+    ]
+    found = find_leaks(corpus(spark, [*ODD_ROWS, *rows]), benchmark(spark, items))
+    assert sorted(rows_of(found)) == [
+        (1, 1, 1.0, 0, 1),
+        (2, 2, 1.0, 30, 4),
+        (4, 1, 1.0, 5, 1),
+        (4, 4, 1.0, 0, 5),
+    ]
+    assert "Python" not in plan_of(found)
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(corpus(spark, []), benchmark(spark)).collect() == []
     assert find_leaks(corpus(spark, ODD_ROWS), benchmark(spark, [])).collect() == []
