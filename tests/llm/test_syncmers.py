@@ -1,3 +1,5 @@
+import base64
+import random
 from functools import reduce
 
 import pytest
@@ -10,15 +12,14 @@ from tests.llm.support import ODD_ROWS, by_id, corpus, ids_of, prose
 from tests.support.plans import plan_of
 
 
-def closed_offsets(text, k, s):
-    words = text.split()
+def closed_offsets(words, k, s):
     unsigned = [
         reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), words[i : i + s], 42)
         for i in range(len(words) - s + 1)
     ]
     inner = [h - 2**64 * (h >> 63) for h in unsigned]
     runs = [inner[i : i + k - s + 1] for i in range(len(words) - k + 1)]
-    return [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])] or [0]
+    return [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])]
 
 
 def pairs_of(spark, texts):
@@ -34,7 +35,10 @@ def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark, k, s):
     rows = [*((n, prose(n, seed=n)) for n in (0, 1, 5, 6, 7, 9, 400)), (1000, "la " * 20)]
     found = by_id(syncmers.fingerprint_documents(corpus(spark, rows), k=k, s=s))
     for doc_id, text in rows:
-        assert [anchor.offset for anchor in found[doc_id].anchors] == closed_offsets(text, k, s)
+        expected = [(offset, None) for offset in closed_offsets(text.split(), k, s) or [0]]
+        if len(text.split()) < 3 * (2 * k - s - 1):
+            expected += [(None, at) for at in closed_offsets(" ".join(text.split()), 8, 4)]
+        assert [(anchor.offset, anchor.character) for anchor in found[doc_id].anchors] == expected
 
 
 def test_a_short_shared_passage_is_anchored_in_any_context(spark):
@@ -61,6 +65,24 @@ def test_likeness_and_digest_follow_how_much_is_shared(spark):
     assert equal == (True, True, False, False, False)
 
 
+def test_short_and_unspaced_texts_are_like_their_edits_and_unlike_others(spark):
+    # Random bytes, made up for the test.
+    blob, other = (base64.b64encode(random.Random(n).randbytes(2250)).decode() for n in (1, 2))
+    words = prose(27, seed=1).split()
+    texts = [
+        ("seven quiet herons crossed overhead", "seven quiet herons crosWinter came"),
+        (blob, blob[:2000] + other[:1000]),
+        (blob, f"{prose(150, seed=2)} {blob[1001:]}"),
+        (" ".join(words[:26]), " ".join(words)),
+        ("seven quiet herons crossed overhead", "Winter came early this year"),
+        (blob, other),
+    ]
+    found = pairs_of(spark, texts).select(syncmers.likeness(F.col("first"), F.col("second")))
+    likeness = [row[0] for row in found.collect()]
+    assert likeness[:4] == pytest.approx([0.4, 0.5, 0.63, 1], abs=0.2)
+    assert likeness[4:] == [0, 0]
+
+
 def test_a_moved_passage_is_located_in_both_texts(spark):
     passage = prose(100, seed=3)
     texts = [
