@@ -32,17 +32,15 @@ def near_duplicate_groups(
     """``(doc_id, fingerprint, component_id)`` for each row: the smallest id that links reach.
 
     Texts without a word, null ones included, have fingerprint 0 and link like any other. Repeated
-    rows each get their row. A row without an id cannot be named, and is left out.
+    rows each get their row, as do rows without an id; a group of only those has a null component.
     Copies are folded into one point before the search, so large groups of them cost nothing.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    prints = stage(named.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    points = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = smallest_reachable(close_pairs(points, max_distance))
+    prints, points, roots = _link(docs, shingle_words, max_distance)
     groups = join_dimension(points, roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
+        "fingerprint", F.coalesce("root", "node")["doc_id"].alias("component_id")
     )
-    return join_dimension(prints, groups, "fingerprint").select(*prints.columns, "component_id")
+    rows = prints.select("node.doc_id", "fingerprint")
+    return join_dimension(rows, groups, "fingerprint").select(*rows.columns, "component_id")
 
 
 def drop_near_duplicates(
@@ -50,15 +48,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows without an id go.
+    Only texts link rows, so unrelated ones under one id all stay. Within a group, a hash of the
+    text decides between rows of one id, and a row without an id stays only if none has an id.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    # Spark trims each task's rows to one per id before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    _, points, roots = _link(docs, shingle_words, max_distance)
+    heads = join_dimension(points, roots, "node", "left_anti").select("node")
+    rows = docs.select(_node(), F.struct("*").alias("row"))
+    # Spark trims each task's rows to one per node before it shuffles for this window.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("row.text"))
     once = rows.withColumn("place", place).where("place = 1")
-    return once.join(heads, "doc_id", "left_semi").select("row.*")
+    return once.join(heads, "node", "left_semi").select("row.*")
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -94,6 +93,21 @@ def close_pairs(
     )
 
 
+def _node() -> Column:
+    """A key that tells apart different texts under one id. It sorts by id, with null ones last."""
+    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("text_hash")
+    return F.struct(unnamed, "doc_id", text_hash).alias("node")
+
+
+def _link(
+    docs: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint, each fingerprint's least node, and the roots of the linked nodes."""
+    prints = stage(docs.select(_node(), fingerprint(shingle_words).alias("fingerprint")))
+    points = stage(prints.groupBy("fingerprint").agg(F.min("node").alias("node")))
+    return prints, points, smallest_reachable(close_pairs(points, max_distance))
+
+
 def _cell(bits: Column, segment_bits: int) -> Column:
     """The embedding as one number, in which each segment's place holds its count of set bits."""
     counts = [

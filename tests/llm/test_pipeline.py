@@ -21,7 +21,9 @@ def test_toxic_repeated_and_leaking_documents_go_and_most_others_stay(spark, sam
     assert not kept & {row.doc_id for row in labels if row.toxic and row.quality}
 
 
-@pytest.mark.parametrize(("rows", "left"), [(ODD_ROWS, [905, 906, 907, 908, 909]), ([], [])])
+@pytest.mark.parametrize(
+    ("rows", "left"), [(ODD_ROWS, [905, 906, 907, 908, 909, None]), ([], [])]
+)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_root, rows, left):
     docs = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") > 905, "xx"))
     columns = docs.columns

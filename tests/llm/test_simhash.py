@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -30,17 +31,19 @@ def plain_components(nodes, links):
 
 
 def plain_groups(rows):
-    prints = {doc_id: plain_simhash(text) for doc_id, text in rows if doc_id is not None}
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    prints = dict(enumerate(plain_simhash(text) for _, text in rows))
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     roots = plain_components(prints, links)
-    return sorted((i, prints[i], roots[i]) for i, _ in rows if i is not None)
+    return [(i, prints[n], rows[roots[n]][0]) for n, (i, _) in enumerate(rows)]
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     near = [(n, f"{prose(1500, seed=n % 3)} {prose(n % 7, seed=n)}".upper()) for n in range(30)]
     rows = [*ODD_ROWS, *near, (40, "two words"), (41, "TWO\twords ")]
     found = rows_of(simhash.near_duplicate_groups(corpus(spark, rows)))
-    assert sorted((i, bits % 2**64, root) for i, bits, root in found) == plain_groups(rows)
+    unsigned = [(i, bits % 2**64, root) for i, bits, root in found]
+    assert Counter(unsigned) == Counter(plain_groups(rows))
     assert len({root for *_, root in found}) < len({bits for _, bits, _ in found})
 
 
@@ -78,7 +81,21 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = corpus(spark, [*ODD_ROWS, *((n, prose(50, seed=1)) for n in range(5, 300))])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert ids_of(kept) == [5, 901, 904, 905, 906, 907, 908, 909]
+    assert ids_of(kept) == [5, 901, 904, 905, 906, 907, 908, 909, None]
+
+
+def test_every_group_keeps_a_row_though_ids_repeat_or_are_missing(spark):
+    a, b, c, d = (prose(1500, seed=n) for n in range(4))
+    near_b = next(
+        text
+        for text in (f"{b} {prose(3, seed=n)}" for n in range(100))
+        if (plain_simhash(text) ^ plain_simhash(b)).bit_count() in (1, 2)
+    )
+    staying = [(1, a), (0, near_b), (1, c), (None, d), (None, prose(40, seed=4))]
+    going = [(2, a), (1, b), (None, b), (3, c), (None, c), (None, d)]
+    with configured(spark, NO_BROADCASTS):
+        kept = simhash.drop_near_duplicates(corpus(spark, [*going, *staying]))
+        assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(staying)
 
 
 def test_an_empty_table_has_no_groups(spark):
