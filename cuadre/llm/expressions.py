@@ -22,16 +22,25 @@ def from_to(first: Column, last: Column) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it, in log n steps that each add a shifted copy."""
+    """Each element plus all before it."""
+    return _running(numbers, lambda own, earlier: own + earlier)
 
-    def add_shifted(sums: Column, doubling: Column) -> Column:
+
+def running_maxima(numbers: Column) -> Column:
+    """The greatest of each element, all before it, and 0."""
+    return _running(numbers, lambda own, earlier: F.greatest(own, earlier))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A scan in log n steps, each of which combines the array with a shifted copy."""
+
+    def with_shifted(so_far: Column, doubling: Column) -> Column:
         zeros = F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), doubling))
-        shifted = F.slice(F.concat(zeros, sums), 1, F.size(sums))
-        return F.zip_with(sums, shifted, lambda own, earlier: own + earlier)
+        return F.zip_with(so_far, F.slice(F.concat(zeros, so_far), 1, F.size(so_far)), combine)
 
     def of(bound: Column) -> Column:
         return F.aggregate(
-            from_to(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, add_shifted
+            from_to(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, with_shifted
         )
 
     return let(numbers.cast("array<int>"), of)

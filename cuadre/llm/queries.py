@@ -2,14 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm import bpe, decontamination, language, language_model, quality, simhash, toxicity
+from cuadre.llm.alignment import align_corpus
 from cuadre.llm.corpus import in_fold, read_table, spread
 from cuadre.llm.licences import scan_licences
+from cuadre.llm.personal_data import DETECTORS
+from cuadre.llm.sanitisation import TERM, sanitise
+from cuadre.llm.token_pairs import TokenizerPair
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def default_tokenizer() -> str:
@@ -88,5 +93,41 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def tokenizer_alignments(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, in counts and a digest."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = TokenizerPair.load(*[os.path.join(folder, f) for f in ALIGNED_TOKENIZER_FILES])
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_corpus(_documents(spark, data_dir), tokenizers, keep_groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def sanitised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its personal data, and what was found where, as ``kind:start:end``.
+
+    ``base_sha256`` is a digest of the spans that the patterns found, without the revealing terms.
+    """
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *[count(detector.kind).alias(f"n_{detector.kind}") for detector in DETECTORS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        "sanitised",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

@@ -32,7 +32,7 @@ def merge_by_rescanning(symbols, merges):
 def awkward_texts():
     choose = random.Random(0)
     parts = [
-        *" \t\n\r\x0b\x1c\x85\xa0    　​᠎́ª'!1٣",
+        *" \t\n\r\x0b\x1c\x85\xa0    \u3000​᠎́ª'!1٣",
         *("  ", "'s", "'LL", "don", "Σ", "ǅ", "ß", "한", "한", "<|endoftext|>", "<|", "𝔘"),
         "<|startoftext|>",
     ]
