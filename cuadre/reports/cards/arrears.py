@@ -21,7 +21,7 @@ from cuadre.sources.schemas import INSTALMENT_KEY
 ARREARS_STAGES = {"1_30": 30, "31_60": 60, "61_90": 90}
 
 
-def _movements(instalments: DataFrame, payments: DataFrame) -> DataFrame:
+def instalment_movements(instalments: DataFrame, payments: DataFrame) -> DataFrame:
     """Under an instalment's key: when it is ``due`` and its ``value``, or a dated payment."""
     owed = instalments.distinct().select(*INSTALMENT_KEY, "fecha_venc_cuota", "valor_cuota")
     paid = payments.distinct().select(*INSTALMENT_KEY, "fecha_pago", "monto_pagado")
@@ -34,7 +34,7 @@ def total_arrears(
     instalments: DataFrame, payments: DataFrame, cards: DataFrame, run_date: date
 ) -> DataFrame:
     """Per card with an instalment due before ``run_date``: what was due, paid and left short."""
-    movements = _movements(
+    movements = instalment_movements(
         instalments.where(F.col("fecha_venc_cuota") < run_date),
         payments.where(F.col("fecha_pago") <= run_date),
     )
@@ -74,7 +74,7 @@ def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: dat
     """
     cutoff = month_start(run_date)
     last_month, month = month_number(F.lit(cutoff)) - 1, F.col("month")
-    movements = _movements(
+    movements = instalment_movements(
         instalments.where(F.col("fecha_venc_cuota") < cutoff),
         payments.where(F.col("fecha_pago") < cutoff),
     )
