@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from cuadre.jobs import JOBS, STREAMS
-from cuadre.parameters import ParameterError, read_request, require, settable_parameters
+from cuadre.parameters import ParameterError, read_date, read_request, require, settable_parameters
 from cuadre.plans.report_run import REPORTS, choose_reports, run_reports
 from cuadre.session import build_session
 from cuadre.sources.inputs import DataFolder, Inputs, SchemaError
@@ -72,11 +72,15 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _view(options: argparse.Namespace) -> None:
+    day = read_date(options.on) if options.on else None
     spark = build_session(options.view)
     views = Warehouse(spark, options.output).views
     names = views.restore()
     require(options.view in names, f"unknown view {options.view!r}; choose from {names}")
-    spark.table(views.public_name(options.view)).show(options.show, truncate=False)
+    if options.drop:
+        views.drop(options.view)
+    else:
+        views.read(options.view, day).show(options.show, truncate=False)
 
 
 def _run_date(options: argparse.Namespace) -> date | str:
@@ -146,5 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     view = commands.add_parser("view", parents=[shown], help="read a view that a job has published")
     view.add_argument("view", metavar="VIEW")
     view.add_argument("--output", required=True, help="folder in which the view was published")
+    view.add_argument("--on", metavar="DAY", help="read it as of this day; default today")
+    view.add_argument("--drop", action="store_true", help="withdraw the view and free its aliases")
     view.set_defaults(command=_view)
     return parser

@@ -41,9 +41,6 @@ class Period:
         day = as_column(day)
         return (day >= self.start) & (day < self.end)
 
-    def contains_sql(self, column: str) -> str:
-        return f"{column} >= DATE '{self.start}' AND {column} < DATE '{self.end}'"
-
 
 def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")

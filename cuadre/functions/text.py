@@ -34,13 +34,6 @@ def full_name(*parts: ColumnOrName) -> Column:
     return title_case(joined(*parts))
 
 
-def full_name_sql(*parts: str) -> str:
-    """``full_name`` as SQL text, for the definition of a view."""
-    text = f"array_join(array({', '.join(parts)}), ' ', '')"
-    spaced = f"regexp_replace({text}, r'{_WORD_BREAK}', '$1 ')"
-    return f"regexp_replace(initcap({spaced}), r'{_WORD_BREAK} ', '$1')"
-
-
 def text_after(text: ColumnOrName, mark: str) -> Column:
     """What follows the first ``mark``; null if the text has none."""
     text = as_column(text)

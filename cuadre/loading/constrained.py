@@ -47,25 +47,25 @@ def load_table(
     constraints: Sequence[Constraint] = (),
     control_column: str | None = None,
 ) -> LoadedTable:
-    """Drop and recreate ``name`` with the rows that pass, and ``<name>_refused`` with the others.
+    """Replace ``name`` by the rows that pass, and ``<name>_refused`` by the others.
 
     One write sorts the rows into two folders, so the constraints are evaluated once and nothing is
-    cached. The tables are declared over those folders, with the declared columns of ``rows``, only
-    after the write has succeeded.
+    cached. Only then is each table pointed at its folder, with the declared columns of ``rows``.
+    Wherever the load stops, both tables can be read, each wholly old or wholly new.
     """
     path = warehouse.versions(f"{name}_screened").next_path()
     outcome = F.when(F.isnull(REASON), "loaded").otherwise("refused")
     screened = screen(rows, constraints).withColumn("outcome", outcome)
     writer(screened).partitionBy("outcome").parquet(path)
 
-    def recreate(table_name: str, columns: str, subfolder: str) -> DataFrame:
+    def replace(table_name: str, columns: str, subfolder: str) -> DataFrame:
         table = warehouse.catalog_table(table_name)
-        table.recreate(columns, location=f"{path}/{subfolder}")
+        table.point_at(columns, f"{path}/{subfolder}")
         return table.read()
 
     declared = rows.schema.toDDL()
-    loaded = recreate(name, declared, "outcome=loaded")
-    refused = recreate(f"{name}_refused", f"{declared}, {REASON} string", "outcome=refused")
+    refused = replace(f"{name}_refused", f"{declared}, {REASON} string", "outcome=refused")
+    loaded = replace(name, declared, "outcome=loaded")
     return LoadedTable(name, loaded, refused, control_column)
 
 

@@ -19,13 +19,13 @@ from cuadre.loading.lines import (
     refused,
 )
 from cuadre.operators.constraints import REASON, ForeignKey, NotTaken, Unique, screen
-from cuadre.operators.rows import among_dates_of, greatest_per_key
+from cuadre.operators.rows import greatest_per_key
 from cuadre.operators.skew import KeySet
 from cuadre.rules import within_fee_limit
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.partitions import PartitionedTable
 from cuadre.sources.schemas import ENGAGEMENT_KEY, INPUT_SCHEMAS
 from cuadre.sources.staging import stage
-from cuadre.sources.tables import PartitionedTable
 from cuadre.sources.warehouse import Warehouse
 
 TYPED_COLUMNS = """
@@ -37,9 +37,12 @@ ENGAGEMENTS, START_MONTH = "engagements", "start_month"
 
 
 def stored_engagements(warehouse: Warehouse) -> PartitionedTable:
-    """The table that the load and the upsert share. A key's rows all lie in its start month."""
+    """The table that the load and the upsert share. A key's rows all lie in its start month.
+
+    Each month is sorted by end date, which is what the reports filter on.
+    """
     columns = f"{INPUT_SCHEMAS['asesoria']}, change_kind string, {START_MONTH} date"
-    return warehouse.partitioned_table(ENGAGEMENTS, START_MONTH, columns)
+    return warehouse.partitioned_table(ENGAGEMENTS, START_MONTH, columns, sort_by=["fin_asesoria"])
 
 
 def as_stored(engagements: DataFrame, change_kind: str = "kept") -> DataFrame:
@@ -104,7 +107,8 @@ def load_with_constraints(
     if not table.exists():
         table.publish(as_stored(inputs.engagements))
     lines = stage(parse_lines(inputs.engagement_lines))
-    rivals = table.read().where(among_dates_of(START_MONTH, lines.select(month_of("start_date"))))
+    months = lines.select(month_of("start_date").alias(START_MONTH)).dropna()
+    rivals = table.read().where(table.in_partitions_of(months))
     screened = stage(screen_new_engagements(lines, rivals, inputs.staff, inputs.companies))
 
     outcomes = screened.select("linea", or_else(REASON, "loaded").alias("outcome"))
@@ -129,7 +133,7 @@ def merge_engagements(
     ``change_kind`` tells what this merge did to each row.
     """
     key, exists = list(ENGAGEMENT_KEY), table.exists()
-    touched = among_dates_of(START_MONTH, corrections.select(month_of("inicio_asesoria")))
+    touched = table.in_partitions_of(as_stored(corrections))
     stored = table.read().where(touched) if exists else initial
     corrected = KeySet(corrections.select(key))
     with cached(corrected.mark(stored.select(corrections.columns), "replaced")) as marked:

@@ -81,11 +81,14 @@ class LineStore:
         )
 
     def totals(self, group: Column) -> DataFrame:
-        """Per group: the lines in either table, and the fees of the typed ones."""
-        lines = self.typed.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        passed = F.isnull(REASON)
-        return lines.groupBy(group).agg(
-            F.count_if(passed).alias("accepted"),
-            F.count(REASON).alias("quarantined"),
-            total("fee", where=passed).alias("accepted_fees"),
-        )
+        return line_totals(self.typed.read(), self.quarantine.read(), group)
+
+
+def line_totals(typed: DataFrame, quarantine: DataFrame, group: Column) -> DataFrame:
+    """Per group: the lines in either table, and the fees of the typed ones."""
+    lines, passed = typed.unionByName(quarantine, allowMissingColumns=True), F.isnull(REASON)
+    return lines.groupBy(group).agg(
+        F.count_if(passed).alias("accepted"),
+        F.count(REASON).alias("quarantined"),
+        total("fee", where=passed).alias("accepted_fees"),
+    )

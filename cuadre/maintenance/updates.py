@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import any_of
+from cuadre.operators.layout import sort_evenly
 from cuadre.operators.rows import update_where
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.partitions import PartitionedTable
+from cuadre.sources.schemas import INPUT_SCHEMAS
 from cuadre.sources.warehouse import Warehouse
 
+PRODUCTS = "products"
+
 
 class Relink(NamedTuple):
     """Point the codes from ``first`` (None: from the lowest) through ``last`` at ``target``."""
@@ -18,6 +24,10 @@ class Relink(NamedTuple):
     last: int
     target: int
 
+    def covers(self) -> Column:
+        code = F.col("codproducto")
+        return code <= self.last if self.first is None else code.between(self.first, self.last)
+
 
 # The two ranges of product codes, and the related model that each is given.
 RELINKS = (Relink(None, 10, 11), Relink(12, 26, 27))
@@ -30,22 +40,34 @@ BALANCES_VIEW = """
 """
 
 
-def relink(products: DataFrame, relinks: Sequence[Relink]) -> DataFrame:
-    """Apply the relinks in order, in one pass over the table."""
-    code = F.col("codproducto")
-    for first, last, target in relinks:
-        in_range = code <= last if first is None else code.between(first, last)
-        products = update_where(products, in_range, {"codproducto_rel": target})
-    return products
+def stored_products(warehouse: Warehouse, products: DataFrame) -> PartitionedTable:
+    """The product table, in even ranges of codes. Its first use fills it with ``products``."""
+    columns = f"{INPUT_SCHEMAS['producto']}, code_range int"
+    table = warehouse.partitioned_table(PRODUCTS, "code_range", columns, sort_by=["codproducto"])
+    if not table.exists():
+        ranges = sort_evenly(products, ["codproducto"])
+        table.publish(ranges.withColumn("code_range", F.spark_partition_id()), rebalance=False)
+    return table
+
+
+def relink(table: PartitionedTable, relinks: Sequence[Relink]) -> None:
+    """Apply the relinks in order, as one change to just the ranges that hold their codes."""
+
+    def relinked(products: DataFrame) -> DataFrame:
+        for link in relinks:
+            products = update_where(products, link.covers(), {"codproducto_rel": link.target})
+        return products
+
+    table.update(any_of(link.covers() for link in relinks), relinked)
 
 
 def relink_products(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Give two ranges of products a new related model, publishing both changes together."""
-    table = Warehouse(spark, output_dir).table("products")
-    updated = table.publish(relink(table.read_or(Inputs(spark, data_dir).products), RELINKS))
-    return updated.select("codproducto", "descripcion", "vunitario", "codproducto_rel")
+    table = stored_products(Warehouse(spark, output_dir), Inputs(spark, data_dir).products)
+    relink(table, RELINKS)
+    return table.read().select("codproducto", "descripcion", "vunitario", "codproducto_rel")
 
 
 def block_overdrawn(people: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A stage changes one table and then stores what five reports show. Every change can be repeated
 without harm, and a stage whose readings are stored is skipped, so the job can be started again at
-any point. Stages are labelled by day and delivery: a new one of either starts a new refresh.
+any point and on any day. Only other delivered lines, or a new year, start a new refresh.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from cuadre.defaults import RUN_DATE
 from cuadre.execution import run_together
 from cuadre.functions.money import total
 from cuadre.loading import engagements
-from cuadre.maintenance import keys
+from cuadre.maintenance import keys, updates
 from cuadre.operators.rows import stack
 from cuadre.reports.consulting import companies, salaries
 from cuadre.reports.library import fines
@@ -32,7 +32,7 @@ SHARED_TABLES = {
     "prestamo": keys.LOANS,
     "empresa": "companies",
     "persona": "people",
-    "producto": "products",
+    "producto": updates.PRODUCTS,
     "catalogo": "code_lists",
 }
 # The column that is summed to check each view.
@@ -54,7 +54,9 @@ def store_inputs(inputs: Inputs, warehouse: Warehouse) -> None:
 
     def store(name: str) -> None:
         table, rows = warehouse.table(SHARED_TABLES[name]), inputs.table(name)
-        if name == "asesoria":
+        if name == "producto":
+            table = updates.stored_products(warehouse, rows)
+        elif name == "asesoria":
             table, rows = engagements.stored_engagements(warehouse), engagements.as_stored(rows)
         if not table.exists():
             table.publish(rows)
@@ -66,7 +68,7 @@ def read_reports(warehouse: Warehouse, shared: DataFolder, run_date: date) -> Da
     """The rows and control total of each report. The views are read by their public names."""
     spark = warehouse.spark
     reports = {
-        name: (partial(spark.table, warehouse.views.public_name(name)), control)
+        name: (partial(warehouse.views.read, name, run_date), control)
         for name, control in VIEW_CONTROLS.items()
     }
     snapshot = partial(salaries.fee_salary_snapshot, spark, shared, run_date=run_date)
@@ -83,6 +85,12 @@ def read_reports(warehouse: Warehouse, shared: DataFolder, run_date: date) -> Da
     return stack(run_together(spark, [partial(reading, n, *r) for n, r in reports.items()]))
 
 
+def _digest(lines: DataFrame) -> str:
+    """A label that depends on the delivered lines alone, not on their files or order."""
+    hashes = lines.agg(total(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return f"{int(hashes) % 2**64:016x}"
+
+
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,9 +100,8 @@ def warehouse_refresh(
 
     # Tables that are already stored, and views that are already defined, are left as they are.
     store_inputs(inputs, warehouse)
-    companies.advised_company_tiers(spark, shared, run_date=run_date, output_dir=root)
-    bonuses.education_raises(spark, shared, output_dir=root)
-    fines.late_return_fines(spark, shared, run_date=run_date, output_dir=root)
+    for view in (companies.CLIENT_TIERS, bonuses.EDUCATION_RAISES, fines.FINES):
+        warehouse.views.publish(view, Inputs(spark, shared))
 
     stages = {
         "loaded": lambda: None,
@@ -104,7 +111,7 @@ def warehouse_refresh(
         ),
         "repaired": partial(keys.dedupe_loans, spark, shared, output_dir=root),
     }
-    refresh = f"{run_date}-{inputs.revision('asesoria_carga')}"
+    refresh = f"{run_date.year}-{_digest(inputs.engagement_lines)}"
     log = warehouse.table("refresh_log", LOG_COLUMNS)
     for stage, change in stages.items():
         if not log.includes(label := f"{stage}-{refresh}"):

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.dates import Period
-from cuadre.functions.money import quotient, total, whole
+from cuadre.functions.money import percent_of, quotient, total, whole
 from cuadre.operators.intervals import running_periods
 from cuadre.operators.skew import join_dimension
 from cuadre.parameters import require
+from cuadre.sources.definitions import GROUPED_RUT, WHOLE_YEARS, SharedFunction, View, in_year
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
@@ -32,14 +33,14 @@ CLIENT_IDENTITY = (
 )
 
 
-def _per_month(yearly_jobs: Column) -> Column:
+def jobs_per_month(yearly_jobs: Column) -> Column:
     """A year's engagements per month, rounded."""
     return F.call_function("div", yearly_jobs + 6, F.lit(12))
 
 
 def _tier_rank(yearly_jobs: Column) -> Column:
     """The position in ``TIERS``, or -1 without engagements."""
-    monthly = _per_month(yearly_jobs)
+    monthly = jobs_per_month(yearly_jobs)
     return (
         F.when(monthly >= PREMIUM_FROM, 2)
         .when(monthly >= REGULAR_FROM, 1)
@@ -52,45 +53,63 @@ def _by_rank(labels: tuple[str, ...], rank: Column) -> Column:
     return F.get(F.lit(list(labels)), rank)
 
 
-def client_tiers_sql(run_date: date) -> str:
-    """Clients with engagements that ended last year. Each monthly engagement refunds 1% of tax."""
-    year, identity = Period.year(run_date.year - 1), ", ".join(CLIENT_IDENTITY)
-    rank = f"int(monthly_jobs >= {REGULAR_FROM}) + int(monthly_jobs >= {PREMIUM_FROM})"
+def client_tier(yearly_jobs: Column) -> Column:
+    return _by_rank(TIERS, _tier_rank(yearly_jobs))
+
+
+def client_promotion(yearly_jobs: Column) -> Column:
+    return _by_rank(PROMOTIONS, _tier_rank(yearly_jobs))
+
+
+def tax_refund(tax: Column, yearly_jobs: Column) -> Column:
+    """Each monthly engagement refunds 1% of the declared tax."""
     # Fourteen digits keep the refund within 38, beyond which Spark would drop decimals.
-    return f"""
-        WITH counts AS (
+    return whole(percent_of(tax, jobs_per_month(yearly_jobs).cast("decimal(14,0)")))
+
+
+# Clients with engagements that ended in the year before the reading.
+CLIENT_TIERS = View(
+    "advised_company_tiers",
+    match=f"""
+        SELECT {", ".join(CLIENT_IDENTITY)}, jobs
+        FROM (
             SELECT cod_empresa, count(*) AS jobs
             FROM {{engagements}}
-            WHERE {year.contains_sql("fin_asesoria")}
+            WHERE {in_year("fin_asesoria", years_back=1)}
             GROUP BY cod_empresa
-        ), clients AS (
-            SELECT {identity}, (sum(jobs) + 6) div 12 AS monthly_jobs
-            FROM {{companies}} JOIN counts USING (cod_empresa)
-            GROUP BY {identity}
         )
+        JOIN {{companies}} USING (cod_empresa)
+    """,
+    sql="""
         SELECT
-            array_join(array(replace(format_number(rut_empresa, 0), ',', '.'), dv_empresa), '-', '')
-                AS rut,
+            {grouped_rut}(rut_empresa, dv_empresa) AS rut,
             upper(nombre_empresa) AS name,
             bigint(round(iva_declarado)) AS tax,
-            int(months_between(DATE '{run_date}', fecha_iniciacion_actividades, false) / 12)
-                AS age_years,
-            monthly_jobs,
-            bigint(round(iva_declarado * CAST(monthly_jobs AS decimal(14, 0)) * 0.01))
-                AS tax_refund,
-            array{TIERS}[{rank}] AS tier,
-            array{PROMOTIONS}[{rank}] AS promotion
-        FROM clients
-    """
+            {whole_years}(fecha_iniciacion_actividades, {today}) AS age_years,
+            {jobs_per_month}(jobs) AS monthly_jobs,
+            {tax_refund}(iva_declarado, jobs) AS tax_refund,
+            {client_tier}(jobs) AS tier,
+            {client_promotion}(jobs) AS promotion
+        FROM (SELECT * EXCEPT (jobs), sum(jobs) AS jobs FROM {matched} GROUP BY ALL)
+    """,
+    functions=(
+        GROUPED_RUT,
+        WHOLE_YEARS,
+        SharedFunction(jobs_per_month, "yearly_jobs bigint"),
+        SharedFunction(tax_refund, "tax decimal(18,2), yearly_jobs bigint"),
+        SharedFunction(client_tier, "yearly_jobs bigint"),
+        SharedFunction(client_promotion, "yearly_jobs bigint"),
+    ),
+)
 
 
 def advised_company_tiers(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a view of each client's tier, tax refund and promotion for last year."""
-    views, inputs = Warehouse(spark, output_dir).views, Inputs(spark, data_dir)
-    tiers = views.publish("advised_company_tiers", client_tiers_sql(run_date), inputs)
-    return tiers.orderBy("name", "rut", "tax", "age_years")
+    views = Warehouse(spark, output_dir).views
+    views.publish(CLIENT_TIERS, Inputs(spark, data_dir))
+    return views.read(CLIENT_TIERS.name, run_date).orderBy("name", "rut", "tax", "age_years")
 
 
 def follow_tiers(

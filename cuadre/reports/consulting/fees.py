@@ -11,7 +11,7 @@ from cuadre.operators.skew import join_dimension
 from cuadre.reports.consulting.engagements import fee_statistics, surnames_first
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.tables import PartitionedTable
+from cuadre.sources.partitions import PartitionedTable
 from cuadre.sources.warehouse import Warehouse
 
 SUMMARY_COLUMNS = """

@@ -9,7 +9,6 @@ from cuadre.functions.display import plain_rut
 from cuadre.functions.money import percent_of, total, whole
 from cuadre.functions.text import full_name
 from cuadre.operators.bands import join_bands
-from cuadre.sources.catalog import as_shared_view
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
@@ -55,13 +54,12 @@ def professional_pay_statement(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the professionals' pay statement, refusing it if any value is missing."""
-    inputs = Inputs(spark, data_dir)
-    lines = itemise_pay(
-        as_shared_view("staff", inputs.staff),
-        CodeLists(as_shared_view("code_lists", inputs.table("catalogo"))),
-    )
-    table = Warehouse(spark, output_dir).catalog_table("professional_pay_statement")
+    warehouse = Warehouse(spark, output_dir)
+    staff, codes = warehouse.views.read_inputs(Inputs(spark, data_dir), "trabajador", "catalogo")
+    lines = itemise_pay(staff, CodeLists(codes))
+    table = warehouse.catalog_table("professional_pay_statement")
     statement = table.rebuild(STATEMENT_COLUMNS, lines, required=True)
+    warehouse.views.publish_table("professional_pay_statement", table)
     return statement.orderBy("profession", F.desc("salary"), "commission_rate", "rut", "total_pay")
 
 
@@ -96,6 +94,9 @@ def monthly_allowances(
 ) -> DataFrame:
     """Store, by month, each professional's fees and their employment and profession allowances."""
     inputs = Inputs(spark, data_dir)
-    table = Warehouse(spark, output_dir).partitioned_table("monthly_allowances", "pay_month")
-    table.publish(grant_allowances(inputs.engagements, inputs.staff, inputs.codes))
+    granted = grant_allowances(inputs.engagements, inputs.staff, inputs.codes)
+    table = Warehouse(spark, output_dir).partitioned_table(
+        "monthly_allowances", "pay_month", granted.schema.toDDL()
+    )
+    table.publish(granted)
     return table.read()

@@ -100,20 +100,22 @@ def adjust_salaries(
 ) -> DataFrame:
     """Publish the ``raises`` of those months that ``table`` has not had yet, and read it back.
 
-    ``staff`` is what the table holds before its first update. The months are recorded by the same
-    write that applies them, so no retry can raise anyone twice. Since the order of months matters,
-    one that comes late is applied to the table as it was before any later month, and those are then
-    earned again from ``engagements``.
+    ``staff`` is stored as the table's first version and not read after that, so it may be the table
+    itself. The months are recorded by the same write that applies them, so no retry can raise
+    anyone twice. Since the order of months matters, one that comes late is applied to the table as
+    it was before any later month, and those are then earned again from ``engagements``.
     """
+    if not table.exists():
+        table.publish(staff.withColumn("sueldo", F.col("sueldo").cast("bigint")))
     history = table.versions.history()
     pending = sorted(set(_month_labels(raises)) - _labels(history))
     if not pending:
         return table.read()
-    kept = list(takewhile(lambda version: max(version.changes, default="") < pending[0], history))
+    kept = _before_month(history, pending[0])
     months = sorted(_labels(history).union(pending) - _labels(kept))
     if not set(months) <= set(raises.columns):
         raises = earned_raises(engagements, [_labelled_month(label) for label in months])
-    base = _as_of(table, kept, staff)
+    base = table.read_versions(kept[-1:])
     return table.publish(
         apply_raises(base, raises.select("id_profesional", *months)), changes=months
     )
@@ -122,7 +124,8 @@ def adjust_salaries(
 def staff_before_raise(table: StoredTable, staff: DataFrame, month: Period) -> DataFrame:
     """The staff as they stood when the month's raise was first applied, or stand if it is due."""
     history, label = table.versions.history(), raise_label(month)
-    return _as_of(table, list(takewhile(lambda v: label not in v.changes, history)), staff)
+    earlier = list(takewhile(lambda version: label not in version.changes, history))
+    return table.read_versions(earlier[-1:]) if earlier else staff
 
 
 def staff_after_raise(
@@ -147,8 +150,9 @@ def _labelled_month(label: str) -> Period:
     return Period.month(int(year), int(month))
 
 
-def _as_of(table: StoredTable, history: Sequence[Version], initial: DataFrame) -> DataFrame:
-    return table.read_versions(history[-1:]) if history else initial
+def _before_month(history: Sequence[Version], label: str) -> list[Version]:
+    """The versions up to the first that applied this month or a later one."""
+    return list(takewhile(lambda version: max(version.changes, default="") < label, history))
 
 
 def salary_adjustment(
@@ -171,8 +175,10 @@ def compound_salary_adjustments(
     raises = stage(earned_raises(inputs.engagements, months))
     table = Warehouse(spark, output_dir).table(STAFF)
     adjusted = adjust_salaries(table, inputs.staff, inputs.engagements, raises)
+    earlier = _before_month(table.versions.history(), raise_label(months[0]))
     return (
-        inputs.staff.join(adjusted.select("numrut", F.col("sueldo").alias("raised")), "numrut")
+        table.read_versions(earlier[-1:])
+        .join(adjusted.select("numrut", F.col("sueldo").alias("raised")), "numrut")
         .join(raises, "id_profesional", "left")
         .select(
             "id_profesional",

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import all_present, or_else
-from cuadre.functions.dates import Period
 from cuadre.functions.display import signed_pesos
 from cuadre.functions.money import percent_of, total, whole
-from cuadre.functions.text import full_name_sql
 from cuadre.operators.layout import sort_evenly
 from cuadre.operators.skew import join_dimension
 from cuadre.sources.code_lists import CodeLists
+from cuadre.sources.definitions import JOINED, TITLE_CASE, SharedFunction, View, in_year
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -25,6 +24,11 @@ def returned_late() -> Column:
     return F.col("fecha_entrega") > F.col("fecha_termino")
 
 
+def late_fine(price: Column, days_late: Column, rebate_percent: Column) -> Column:
+    """The fine in whole pesos. The rebate applies before it is rounded."""
+    return whole(percent_of(percent_of(price * days_late, DAILY_FINE), 100 - rebate_percent))
+
+
 def charge_fines(
     late_loans: DataFrame,
     people: DataFrame,
@@ -36,7 +40,7 @@ def charge_fines(
     """Price loans that have ``days_late``, dropping those of unknown students or books.
 
     Adds the columns of ``people``, ``price``, ``course`` (null if unlisted), ``rebate_percent``,
-    ``fine`` and ``net_fine``. The rebate applies to the unrounded fine.
+    ``fine`` and ``net_fine``.
     """
     books = products.select(
         F.col("codproducto").alias("libroid"), F.col("vunitario").cast("bigint").alias("price")
@@ -45,56 +49,60 @@ def charge_fines(
     courses = codes.lookup("carrera", "carreraid", name="course", percent="rebate_percent")
     source = late_loans if sample_from is None else sample_from
     priced = join_dimension(late_loans, books, "libroid", sample_from=source)
-    fine = percent_of(F.col("price") * F.col("days_late"), DAILY_FINE)
+    price, days_late = F.col("price"), F.col("days_late")
     return (
         join_dimension(priced, students, "alumnoid", sample_from=source)
         .join(courses, "carreraid", "left")
         .withColumn("rebate_percent", or_else("rebate_percent", 0).cast("decimal(5,2)"))
-        .withColumn("fine", whole(fine))
-        .withColumn("net_fine", whole(percent_of(fine, 100 - F.col("rebate_percent"))))
+        .withColumn("fine", late_fine(price, days_late, F.lit(0)))
+        .withColumn("net_fine", late_fine(price, days_late, F.col("rebate_percent")))
     )
 
 
-def fines_sql(due: Period) -> str:
-    """One fine per record of a late return, for students of listed courses.
-
-    A view cannot sample for hot keys. Both large joins read plain shuffles, so that adaptive
-    execution splits a much-borrowed book or a busy student.
-    """
-    return f"""
-        WITH charged AS (
-            SELECT
-                prestamoid AS loan_id,
-                {full_name_sql("pnombre", "appaterno", "apmaterno")} AS student,
-                nombre AS course,
-                libroid AS book_id,
-                bigint(vunitario) AS price,
-                fecha_termino AS due_date,
-                fecha_entrega AS return_date,
-                datediff(fecha_entrega, fecha_termino) AS days_late,
-                price * days_late * {DAILY_FINE / 100} AS exact_fine,
-                CAST(coalesce(porcentaje, 0) AS decimal(5, 2)) AS rebate
-            FROM {{loans}}
-            JOIN {{products}} ON codproducto = libroid
-            JOIN {{people}} ON numrun = alumnoid
-            JOIN {{code_lists}} ON tabla = 'carrera' AND codigo = carreraid
-            WHERE {due.contains_sql("fecha_termino")} AND fecha_entrega > fecha_termino
-        )
+# One fine per record of a late return that was due two years before the reading, for students of
+# listed courses. A view cannot sample for hot keys, so adaptive execution has to split them.
+FINES = View(
+    "late_return_fines",
+    match=f"""
         SELECT
-            * EXCEPT (exact_fine, rebate),
-            bigint(round(exact_fine)) AS fine,
-            rebate AS rebate_percent,
-            bigint(round(exact_fine * (100 - rebate) * 0.01)) AS net_fine
-        FROM charged
-    """
+            prestamoid, libroid, fecha_termino, fecha_entrega, pnombre, appaterno, apmaterno,
+            carreraid, datediff(fecha_entrega, fecha_termino) AS days_late
+        FROM {{loans}}
+        JOIN {{people}} ON numrun = alumnoid
+        WHERE {in_year("fecha_termino", years_back=2)} AND fecha_entrega > fecha_termino
+    """,
+    sql="""
+        SELECT
+            prestamoid AS loan_id,
+            {title_case}({joined}(pnombre, appaterno, apmaterno)) AS student,
+            nombre AS course,
+            libroid AS book_id,
+            bigint(vunitario) AS price,
+            fecha_termino AS due_date,
+            fecha_entrega AS return_date,
+            days_late,
+            {late_fine}(vunitario, days_late, 0) AS fine,
+            coalesce(porcentaje, 0.00) AS rebate_percent,
+            {late_fine}(vunitario, days_late, coalesce(porcentaje, 0.00)) AS net_fine
+        FROM {matched}
+        JOIN {products} ON codproducto = libroid
+        JOIN {code_lists} ON tabla = 'carrera' AND codigo = carreraid
+    """,
+    functions=(
+        JOINED,
+        TITLE_CASE,
+        SharedFunction(late_fine, "price bigint, days_late int, rebate_percent decimal(5,2)"),
+    ),
+)
 
 
 def late_return_fines(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a view of the fines for books that were due two years ago and came back late."""
-    views, due = Warehouse(spark, output_dir).views, Period.year(run_date.year - 2)
-    fines = views.publish("late_return_fines", fines_sql(due), Inputs(spark, data_dir))
+    views = Warehouse(spark, output_dir).views
+    views.publish(FINES, Inputs(spark, data_dir))
+    fines = views.read(FINES.name, run_date)
     return sort_evenly(fines, [F.desc("return_date"), "loan_id", "due_date", "book_id", "student"])
 
 

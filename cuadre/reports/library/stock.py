@@ -10,7 +10,6 @@ from cuadre.functions.columns import all_present, or_else
 from cuadre.functions.dates import Period, month_start
 from cuadre.functions.money import quotient, whole
 from cuadre.operators.numbering import number_rows
-from cuadre.sources.catalog import as_shared_view
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -71,17 +70,17 @@ def book_stock_control(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and number the stock of each book for the month two years before the run date."""
-    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
     stock = count_stock(
-        as_shared_view("products", inputs.products),
-        as_shared_view("loans", inputs.loans),
+        *warehouse.views.read_inputs(Inputs(spark, data_dir), "producto", "prestamo"),
         Period.months_back(run_date, AUDITED_MONTHS_BACK),
         distinct_copies,
     )
-    table = Warehouse(spark, output_dir).catalog_table("book_stock_control")
+    table = warehouse.catalog_table("book_stock_control")
     table.create_from(stock)
     table.add_column("control_id bigint")
     table.publish(number_rows(table.read(), "control_id", ["book_id"]))
+    warehouse.views.publish_table("book_stock_control", table)
     return table.read().select("control_id", *stock.columns).orderBy("book_id")
 
 

@@ -10,9 +10,10 @@ from cuadre.functions.columns import or_else
 from cuadre.functions.dates import open_after, whole_years
 from cuadre.functions.display import aligned_pesos, aligned_rut
 from cuadre.functions.money import percent_of, whole
-from cuadre.functions.text import full_name, full_name_sql, title_case
+from cuadre.functions.text import full_name, title_case
 from cuadre.reports.staff.tickets import CASHIER
 from cuadre.sources.code_lists import CodeLists
+from cuadre.sources.definitions import JOINED, PLAIN_RUT, TITLE_CASE, View
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 
@@ -84,27 +85,31 @@ def worker_bonuses(spark: SparkSession, data_dir: str, *, run_date: date = RUN_D
 
 
 # The raise that each eligible cashier would get. Here the category name must match exactly.
-EDUCATION_RAISES_SQL = f"""
-    WITH small_families AS (
-        SELECT numrut_t FROM {{people}}
-        GROUP BY numrut_t HAVING count(*) <= {MAX_DEPENDANTS_FOR_RAISE}
-    )
-    SELECT
-        array_join(array(string(numrut), dvrut), '-', '') AS rut,
-        {full_name_sql("worker.nombre", "appaterno", "apmaterno")} AS name,
-        education.nombre AS education,
-        porcentaje AS bonus_percent,
-        bigint(sueldo) AS salary,
-        bigint(round(sueldo * porcentaje * 0.01)) AS raise_amount,
-        bigint(round(sueldo + sueldo * porcentaje * 0.01)) AS new_salary
-    FROM {{staff}} worker
-    LEFT SEMI JOIN {{code_lists}} category
-        ON category.tabla = 'categoria' AND category.codigo = id_categoria
-        AND category.nombre = '{CASHIER}'
-    LEFT SEMI JOIN small_families ON numrut_t = numrut
-    JOIN {{code_lists}} education
-        ON education.tabla = 'escolaridad' AND education.codigo = id_escolaridad
-"""
+EDUCATION_RAISES = View(
+    "education_raises",
+    sql=f"""
+        WITH small_families AS (
+            SELECT numrut_t FROM {{people}}
+            GROUP BY numrut_t HAVING count(*) <= {MAX_DEPENDANTS_FOR_RAISE}
+        )
+        SELECT
+            {{plain_rut}}(numrut, dvrut) AS rut,
+            {{title_case}}({{joined}}(worker.nombre, appaterno, apmaterno)) AS name,
+            education.nombre AS education,
+            porcentaje AS bonus_percent,
+            bigint(sueldo) AS salary,
+            bigint(round(sueldo * porcentaje * 0.01)) AS raise_amount,
+            bigint(round(sueldo + sueldo * porcentaje * 0.01)) AS new_salary
+        FROM {{staff}} worker
+        LEFT SEMI JOIN {{code_lists}} category
+            ON category.tabla = 'categoria' AND category.codigo = id_categoria
+            AND category.nombre = '{CASHIER}'
+        LEFT SEMI JOIN small_families ON numrut_t = numrut
+        JOIN {{code_lists}} education
+            ON education.tabla = 'escolaridad' AND education.codigo = id_escolaridad
+    """,
+    functions=(JOINED, PLAIN_RUT, TITLE_CASE),
+)
 
 
 def education_raises(
@@ -112,5 +117,6 @@ def education_raises(
 ) -> DataFrame:
     """Publish a view of what cashiers with one or two dependants would get for their education."""
     views = Warehouse(spark, output_dir).views
-    raises = views.publish("education_raises", EDUCATION_RAISES_SQL, Inputs(spark, data_dir))
+    views.publish(EDUCATION_RAISES, Inputs(spark, data_dir))
+    raises = views.read(EDUCATION_RAISES.name)
     return raises.orderBy(F.asc_nulls_last("bonus_percent"), "name", "rut")

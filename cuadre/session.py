@@ -11,6 +11,8 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table's files are listed on each read, so that views show those that have arrived since.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.ui.enabled": "false",
 }
 
@@ -36,12 +38,12 @@ def build_session(
     return spark
 
 
-def new_session(spark: SparkSession) -> SparkSession:
-    """A session with the same catalog and SQL settings, but none of this one's temporary names."""
+def new_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the same catalog and, but for ``settings``, the same SQL settings."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
+    shared = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**shared, **(settings or {})}.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -1,14 +1,20 @@
 """Declared tables, aliases and views: the names by which SQL users reach stored data."""
 
+import hashlib
+import re
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.sources.folders import Folder
-from cuadre.sources.versions import SUCCESS_MARKER_OPTION, Versions, writer
+from cuadre.sources.versions import SUCCESS_MARKER_OPTION, Versions, draft_writer, writer
+
+# The tables of so many versions stay in the catalog, for readers that began before a change.
+KEPT_VERSIONS = 8
 
 # Jobs that run side by side may use the same name, and each must read back its own rows.
 _NAMING = threading.Lock()
@@ -21,19 +27,64 @@ def as_view(name: str, rows: DataFrame) -> DataFrame:
         return rows.sparkSession.table(name)
 
 
-def as_shared_view(name: str, rows: DataFrame) -> DataFrame:
-    """Like ``as_view``, but every session of the application sees it, as ``global_temp.<name>``."""
-    spark = rows.sparkSession
-    with _NAMING:
-        rows.createOrReplaceGlobalTempView(name)
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-
-
 def sql_text(text: str) -> str:
     """A SQL string literal, for the places in a DDL statement that take no parameter."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def database_name(folder: str) -> str:
+    """The database for the tables in a folder, so that two folders never share a table name."""
+    return f"cuadre_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
+def create_database(spark: SparkSession, folder: str) -> str:
+    name = database_name(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+    return name
+
+
+class CurrentView:
+    """The name of a table that takes several statements to declare, such as a partitioned one.
+
+    Each version is declared out of sight, as tables of its own. One ``ALTER VIEW`` then shows it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder, _, self._short_name = path.rpartition("/")
+        self._database = database_name(self._folder)
+        self.name = f"{self._database}.`{self._short_name}`"
+
+    def version(self) -> int:
+        """The version that readers see, or 0 if the catalog knows none."""
+        if not self._spark.catalog.tableExists(self.name):
+            return 0
+        definition = self._spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
+        return int(max(re.findall(r"FROM \w+\.`\w+_v(\d+)`", definition), default=0))
+
+    def table(self, version: int, part: str = "rows") -> str:
+        return f"{self._database}.`{self._short_name}_{part}_v{version}`"
+
+    def vacate(self, version: int, part: str = "rows") -> str:
+        """The name of a table to declare, freed of whatever a stopped attempt has left under it."""
+        create_database(self._spark, self._folder)
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.table(version, part)}")
+        return self.table(version, part)
+
+    def switch(self, version: int, columns: str = "*", parts: tuple[str, ...] = ("rows",)) -> None:
+        """Show the rows of a version's tables, and forget the oldest versions' names."""
+        query = " UNION ALL ".join(f"SELECT {columns} FROM {self.table(version, p)}" for p in parts)
+        verb = "ALTER" if self._spark.catalog.tableExists(self.name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {self.name} AS {query}")
+
+        own = re.compile(rf"{re.escape(self._short_name)}_{parts[0]}_v(\d+)")
+        tables = self._spark.sql(f"SHOW TABLES IN {self._database}").collect()
+        versions = sorted(int(m[1]) for table in tables if (m := own.fullmatch(table.tableName)))
+        for old in versions[:-KEPT_VERSIONS]:
+            for part in parts:
+                self.vacate(old, part)
+
+
 class CatalogTable:
     """An external Parquet table in Spark's catalog that points at one numbered version folder.
 
@@ -59,9 +110,20 @@ class CatalogTable:
             f" LOCATION {sql_text(location)}"
         )
 
-    def create_from(self, rows: DataFrame) -> None:
-        """Store a query result and declare the table with that result's columns."""
-        self.recreate(rows.schema.toNullable().toDDL(), location=self._write_version(rows))
+    def point_at(self, columns: str, location: str) -> None:
+        """Show the files at ``location``. Unless the columns change, this is one step."""
+        declared = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(columns)]
+        if self.spark.catalog.tableExists(self.name) and self.read().dtypes == declared:
+            Folder(self.spark, location).make()
+            self._relocate(location)
+        else:
+            self.recreate(columns, location=location)
+
+    def create_from(self, rows: DataFrame, **options: object) -> None:
+        """Store a query result, with any Parquet ``options``, under that result's columns."""
+        path = self.versions.next_path()
+        writer(rows).options(**options).parquet(path)
+        self.point_at(rows.schema.toNullable().toDDL(), path)
 
     def insert(self, rows: DataFrame, *, required: bool = False) -> None:
         """Append by column name. Columns that ``rows`` lacks take their default, or null.
@@ -88,7 +150,7 @@ class CatalogTable:
             yield draft
             exists = self.spark.catalog.tableExists(self.name)
             if exists and self.read().schema == draft.read().schema:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+                self._relocate(location)
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
                 self.spark.sql(f"ALTER TABLE {draft.name} RENAME TO {self.name}")
@@ -101,17 +163,24 @@ class CatalogTable:
 
     def publish(self, rows: DataFrame) -> None:
         """Replace all rows: write a new version, and point the name at it once it is whole."""
-        location = self._write_version(rows.to(self.read().schema))
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+        self.commit(self.draft(rows))
+
+    def draft(self, rows: DataFrame) -> str:
+        """Write a version that nobody sees unless its path is given to ``commit``."""
+        path = self.versions.next_path()
+        draft_writer(rows.to(self.read().schema)).parquet(path)
+        return path
+
+    def commit(self, draft: str) -> None:
+        self.versions.finish(draft)
+        self._relocate(draft)
 
     def alias(self, name: str) -> None:
         """Give the table a second name in this session, which follows it through updates."""
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {self.name}")
 
-    def _write_version(self, rows: DataFrame) -> str:
-        path = self.versions.next_path()
-        writer(rows).parquet(path)
-        return path
+    def _relocate(self, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
 
     def _refuse_null(self, column: str) -> Column:
         refusal = F.raise_error(f"{self.name}.{column} must not be null")

@@ -1,5 +1,8 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from cuadre.sources.folders import ScratchFolder, checkpoint_dir, scratch_path
@@ -13,6 +16,16 @@ def stage(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for the length of the block. The files are removed afterwards."""
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 class Passes:
     """Stages the states of a loop, and keeps only the latest on disk however long the loop runs."""
 

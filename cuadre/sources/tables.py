@@ -1,44 +1,30 @@
 """Parquet tables that change whole or not at all."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cuadre.sources.folders import Folder
-from cuadre.sources.versions import FOLD, PART, SWAP, Version, Versions, writer
-
-# So many appended parts of one generation are folded into one of the next. A row is thus rewritten,
-# and a table is in pieces, only in proportion to the logarithm of the number of appends.
-PARTS_PER_FOLD = 8
-
-
-def live_folders(spark: SparkSession, versions: Sequence[Version]) -> dict[str, list[str]]:
-    """For each current version, the folders with files that count: itself, or its partitions."""
-    found, replaced = {}, set()
-    for version in versions:
-        names = Folder(spark, version.path).names()
-        partitions = {name for name in names if "=" in name}
-        if fresh := sorted(partitions - replaced):
-            found[version.path] = [f"{version.path}/{name}" for name in fresh]
-        elif any(name.endswith(".parquet") for name in names):
-            found[version.path] = [version.path]
-        if version.kind == SWAP:
-            replaced |= partitions
-    return found
+from cuadre.sources.partitions import partition_folders
+from cuadre.sources.versions import FULL, PART, Version, Versions, writer
 
 
 def data_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold the current rows of the stored table at ``path``, of whichever kind."""
-    versions = Versions(spark, path).current()
-    if not versions:
+    versions = Versions(spark, Folder(spark, path).absolute_path())
+    if not versions.latest():
         raise FileNotFoundError(f"nothing has been stored in {path}")
-    return [folder for folders in live_folders(spark, versions).values() for folder in folders]
 
+    def has_files(folder: str) -> bool:
+        return any(name.endswith(".parquet") for name in Folder(spark, folder).names())
+
+    return partition_folders(versions) or list(filter(has_files, versions.current_paths()))
+
+
+class StoredTable:
+    """A table that is replaced or appended to."""
 
-class _VersionedTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
@@ -46,17 +32,14 @@ class _VersionedTable(ABC):
         columns: str | None = None,
         on_change: Callable[[str], None] = lambda path: None,
     ) -> None:
-        """With declared ``columns`` the table starts out empty.
-
-        ``on_change`` follows each write.
-        """
+        """With declared ``columns`` the table starts out empty. ``on_change`` follows a write."""
         self.spark = spark
         self.versions = Versions(spark, path)
         self._schema: StructType | str | None = columns
         self._on_change = on_change
 
     def exists(self) -> bool:
-        return bool(self.versions.current())
+        return self.versions.latest() is not None
 
     def includes(self, change: str) -> bool:
         """Whether the table has already taken the change with this label."""
@@ -69,42 +52,8 @@ class _VersionedTable(ABC):
             raise FileNotFoundError(f"nothing has been stored in {self.versions.path}")
         return self.read_versions(versions)
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The table, or ``initial`` before its first write, so a first update needs no copy."""
-        return self.read() if self.exists() else initial
-
-    def append(self, rows: DataFrame, *, change: str | None = None) -> None:
-        """Add ``rows``, unless an earlier try already added them under the label ``change``."""
-        changes = [change] if change else []
-        self._schema = rows.schema
-        if not any(map(self.includes, changes)):
-            self._store(rows, kind=PART, changes=changes)
-            while _ready_to_fold(parts := self.versions.current()[:PARTS_PER_FOLD]):
-                self._store(self._gather(parts), kind=f"{FOLD}{parts[-1].first}", changes=changes)
-
-    @abstractmethod
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that these versions, newest first, make up."""
-
-    @abstractmethod
-    def _write(self, rows: DataFrame, path: str) -> None: ...
-
-    def _gather(self, parts: Sequence[Version]) -> DataFrame:
-        return self.read_versions(parts).hint("rebalance")
-
-    def _store(self, rows: DataFrame, **naming: str | Sequence[str]) -> str:
-        path = self.versions.next_path(**naming)
-        self._write(rows, path)
-        self._schema = rows.schema
-        self._on_change(self.versions.path)
-        return path
-
-
-class StoredTable(_VersionedTable):
-    """A table that is replaced or appended to."""
-
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        return _reader(self.spark, self._schema).parquet(*[version.path for version in versions])
+        return self._read_folders(*[version.path for version in versions])
 
     def read_as(self, change: str) -> DataFrame:
         """The table as last published under this label, even if it has been replaced since."""
@@ -112,66 +61,23 @@ class StoredTable(_VersionedTable):
 
     def publish(self, rows: DataFrame, *, changes: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``rows``, which may derive from it, and read them back."""
-        return _reader(self.spark, rows.schema).parquet(self._store(rows, changes=changes))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer(rows).parquet(path)
+        return self._read_folders(self._store(rows, FULL, changes))
 
+    def append(self, rows: DataFrame, *, change: str) -> None:
+        """Add ``rows``, unless an earlier try already added them under the label ``change``."""
+        if not self.includes(change):
+            self._store(rows, PART, [change])
 
-class PartitionedTable(_VersionedTable):
-    """A table with a folder per value of one column, where single folders can be replaced."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        column: str,
-        columns: str | None = None,
-        on_change: Callable[[str], None] = lambda path: None,
-    ) -> None:
-        super().__init__(spark, path, columns, on_change)
-        self.column = column
-
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows, with the partition column first."""
-        pieces = [
-            _reader(self.spark, self._schema).option("basePath", version).parquet(*folders)
-            for version, folders in live_folders(self.spark, versions).items()
-        ]
-        rows = reduce(DataFrame.union, pieces or [_reader(self.spark, self._schema).parquet()])
-        return rows.select(self.column, *rows.drop(self.column).columns)
-
-    def publish(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace all partitions."""
-        self._store(self._balanced(rows) if rebalance else rows)
-
-    def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace, all at once, the partitions that occur in ``rows`` and leave the others."""
-        self._store(self._balanced(rows) if rebalance else rows, kind=SWAP)
-
-    def append(self, rows: DataFrame, *, change: str | None = None) -> None:
-        super().append(self._balanced(rows), change=change)
-
-    def _gather(self, parts: Sequence[Version]) -> DataFrame:
-        return self._balanced(self.read_versions(parts))
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """A shuffle that gives a small partition one file, and a large one many tasks."""
-        return rows.hint("rebalance", self.column)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer(rows).partitionBy(self.column).parquet(path)
-
-
-def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
-    """Uses the declared columns or those last written, which saves a job to infer them."""
-    # One file would not do for inferring: those written before a column was added lack it.
-    return spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-
+    def _store(self, rows: DataFrame, kind: str, changes: Sequence[str]) -> str:
+        path = self.versions.next_path(kind=kind, changes=changes)
+        writer(rows).parquet(path)
+        self._schema = rows.schema
+        self._on_change(self.versions.path)
+        return path
 
-def _ready_to_fold(newest: Sequence[Version]) -> bool:
-    """Whether these are enough appended parts, and all of one generation."""
-    if len(newest) < PARTS_PER_FOLD or any(part.kind not in (PART, FOLD) for part in newest):
-        return False
-    spans = [part.number - part.first + 1 for part in newest]
-    return spans[-1] < 2 * spans[0]
+    def _read_folders(self, *paths: str) -> DataFrame:
+        """Uses the declared columns or those last written, which saves a job to infer them."""
+        if self._schema:
+            return self.spark.read.schema(self._schema).parquet(*paths)
+        # One file would not do for inferring: those written before a column was added lack it.
+        return self.spark.read.parquet(*paths, mergeSchema=True)

@@ -5,7 +5,6 @@ Every write goes to a new folder, and counts once Spark has put ``_SUCCESS`` in
     00000001.full.raise-2024-03/     replaces everything before it
     00000002.part.batch-7/           adds rows
     00000003.swap/                   replaces the partitions that it has
-    00000012.fold4.batch-15/         holds the rows of the parts from number 4 on
 
 The rest of the name labels the changes that the write made, so a job can ask whether it has already
 made one. From the thousandth on, folders lie in subfolders of a thousand, so finding the current
@@ -14,22 +13,22 @@ files, and nothing is overwritten. One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from math import inf
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cuadre.sources.folders import Folder
 
-FULL, PART, SWAP, FOLD = "full", "part", "swap", "fold"
+FULL, PART, SWAP = "full", "part", "swap"
 VERSIONS_PER_FOLDER = 1000
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _LABEL = re.compile(r"[a-z0-9_-]+")
 _BATCH = re.compile(r"batch-(\d+)")
-_VERSION = re.compile(rf"(\d{{8,}})\.(full|part|swap|fold)(\d*)((?:\.{_LABEL.pattern})*)")
+_VERSION = re.compile(rf"(\d{{8,}})\.(full|part|swap)((?:\.{_LABEL.pattern})*)")
 _SUBFOLDER = re.compile(r"from-(\d+)")
 
 
@@ -38,18 +37,22 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option(SUCCESS_MARKER_OPTION, "true")
 
 
+def draft_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose folder does not count until ``Versions.finish`` says so."""
+    return rows.write.option(SUCCESS_MARKER_OPTION, "false")
+
+
 def batch_label(number: int) -> str:
     """The label of a micro-batch. Batches come in order, so the last label vouches for them all."""
     return f"batch-{number}"
 
 
 class Version(NamedTuple):
-    """One folder. It stands for the versions from ``first`` through its own ``number``."""
+    """One folder."""
 
     path: str
     number: int
     kind: str
-    first: int
     changes: list[str]
 
 
@@ -71,12 +74,25 @@ class Versions:
         folder = f"{self.path}/from-{start}" if start else self.path
         return f"{folder}/" + ".".join([f"{number:08d}", kind, *changes])
 
-    def current(self) -> list[Version]:
-        """The finished versions that no later one has replaced, newest first."""
-        found: list[Version] = []
-        for version in self._newest_first(below=lambda: found[-1].first if found else inf):
-            if self._finished(version):
-                found.append(version)
+    @staticmethod
+    def number_of(path: str) -> int:
+        return int(_VERSION.fullmatch(path.rpartition("/")[2])[1])
+
+    def finish(self, path: str) -> None:
+        """Let a draft count."""
+        Folder(self.spark, path).mark("_SUCCESS")
+
+    def latest(self) -> Version | None:
+        return next(filter(self._finished, self._newest_first()), None)
+
+    def current(self, *, after: int = 0) -> list[Version]:
+        """The finished versions past number ``after``, newest first, back to the last full one."""
+        found = []
+        later = takewhile(lambda version: version.number > after, self._newest_first())
+        for version in filter(self._finished, later):
+            found.append(version)
+            if version.kind == FULL:
+                break
         return found
 
     def current_paths(self) -> list[str]:
@@ -95,19 +111,16 @@ class Versions:
                 return not batch or int(batch[1]) <= max(stored)
         return False
 
-    def _newest_first(self, below: Callable[[], float] = lambda: inf) -> Iterator[Version]:
-        """Lists a subfolder only once the caller gets to it, and not if it is past ``below``."""
+    def _newest_first(self) -> Iterator[Version]:
+        """Lists a subfolder only once the caller gets to it."""
         names = self._folder.names()
         starts = [int(match[1]) for match in map(_SUBFOLDER.fullmatch, names) if match]
         for start in sorted([0, *starts], reverse=True):
-            if start < below():
-                folder = f"{self.path}/from-{start}" if start else self.path
-                listed = Folder(self.spark, folder).names() if start else names
-                for match in filter(None, map(_VERSION.fullmatch, reversed(listed))):
-                    if (number := int(match[1])) < below():
-                        first = 0 if match[2] == FULL else int(match[3] or number)
-                        changes = match[4].split(".")[1:]
-                        yield Version(f"{folder}/{match[0]}", number, match[2], first, changes)
+            folder = f"{self.path}/from-{start}" if start else self.path
+            listed = Folder(self.spark, folder).names() if start else names
+            for match in filter(None, map(_VERSION.fullmatch, reversed(listed))):
+                changes = match[3].split(".")[1:]
+                yield Version(f"{folder}/{match[0]}", int(match[1]), match[2], changes)
 
     def _finished(self, version: Version) -> bool:
         return self._folder.contains(f"{version.path.removeprefix(self.path + '/')}/_SUCCESS")

@@ -1,121 +1,223 @@
-"""Catalog views that are evaluated on each read, and that outlast the application.
+"""Catalog views that follow their tables and the calendar, and that outlast the application.
 
-A report's view is SQL over aliases, and an alias names an input table or a stored one. When a
-stored table changes, only its alias is pointed at the new files. All definitions are also kept in
-the warehouse folder, so an application without a metastore can put them back in its catalog.
+A view reads aliases, and an alias names an input table or a stored one. No view holds a date: each
+reading takes the day from the clock, unless the reader has set ``REPORT_DAY``.
+
+The statements that made all this are also saved as a SQL script. An application without a metastore
+runs it to get the names back.
 """
 
-import json
+import hashlib
+import re
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cuadre.parameters import ParameterError, require
+from cuadre.sources.catalog import CatalogTable, database_name, sql_text
+from cuadre.sources.definitions import ALIASES, SharedFunction, View, filled
 from cuadre.sources.folders import Folder
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS
 from cuadre.sources.tables import data_folders
 
-# The alias of each input table that a view may read.
-ALIASES = {
-    "asesoria": "engagements",
-    "catalogo": "code_lists",
-    "empresa": "companies",
-    "persona": "people",
-    "prestamo": "loans",
-    "producto": "products",
-    "trabajador": "staff",
-}
+# Of a reader's own settings, Spark shows a view only those that belong to a catalog.
+REPORT_DAY = "spark.sql.catalog.spark_catalog.reportDay"
+
+# Spark fills in ${...} whenever it parses SQL. Defining a view fills in just the dollar sign, which
+# leaves the reader's setting to be filled in at each reading.
+_DOLLAR = "SET cuadre.dollar=$"
+_TODAY = f"coalesce(date(nullif('${{cuadre.dollar}}{{{REPORT_DAY}}}', '')), current_date())"
+
+# Jobs that run side by side share aliases, the script and their session's day.
+_SHARED = threading.RLock()
 
-# Jobs that run side by side share aliases and the file of definitions.
-_DEFINING = threading.Lock()
+# The statement for each kind and name. Things are made in the order of these kinds.
+Script = dict[tuple[str, str], str]
+_KINDS = ("table", "function", "alias", "view")
+_STATEMENT = re.compile(r"^-- (\w+) (\w+)\n(.*?);\n\n", re.DOTALL | re.MULTILINE)
 
-# A view's "sql"; or an alias's input "table", with the path of its "files" or of its "stored"
-# table.
-Definition = Mapping[str, str]
+
+class AliasInUse(ParameterError):
+    """A job asked to point an alias elsewhere while a view reads it."""
 
 
 class Views:
-    """The views of one warehouse. ``database`` gives the name of its catalog database."""
+    """The public names of one warehouse, in a catalog database of their own."""
 
-    def __init__(self, spark: SparkSession, path: str, database: Callable[[], str]) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._database = database
+        self._database = database_name(path)
+        self._preamble = (
+            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {sql_text(path)}",
+            _DOLLAR,
+        )
 
     def public_name(self, name: str) -> str:
-        """The name by which any session reads the view."""
-        return f"{self._database()}.{name}"
-
-    def publish(self, name: str, sql: str, inputs: Inputs) -> DataFrame:
-        """Define a view, in which ``{staff}`` and the like stand for the aliases, and read it.
-
-        What is already defined in the same way is left alone.
-        """
-        used = [table for table, alias in ALIASES.items() if f"{{{alias}}}" in sql]
-        wanted = {ALIASES[table]: _alias_of(table, inputs) for table in used} | {name: {"sql": sql}}
-        with _DEFINING:
-            known = self._load()
-            for view, definition in wanted.items():
-                if known.get(view) != definition or not self._is_registered(view):
-                    self._register(view, definition)
-            if known | wanted != known:
-                self._save(known | wanted)
-        return self._spark.table(self.public_name(name))
+        """The name by which any session reads a view or alias, or calls a function."""
+        return f"{self._database}.{name}"
+
+    def publish(self, view: View, inputs: Inputs) -> None:
+        """Define a view with its aliases and functions. What is defined alike is left alone."""
+        names = [*ALIASES.values(), *[function.name for function in view.functions]]
+        sql = filled(view.whole_sql, {n: self.public_name(n) for n in names} | {"today": _TODAY})
+        needed = self._aliases(view.inputs, inputs) | self._functions(view.functions)
+        self._define(needed | {("view", view.name): self._view_statement(view.name, sql)})
+
+    def publish_functions(self, functions: Sequence[SharedFunction]) -> dict[str, str]:
+        """Define functions for use in any SQL, and give the public name of each."""
+        self._define(self._functions(functions))
+        return {function.name: self.public_name(function.name) for function in functions}
+
+    def publish_table(self, name: str, table: CatalogTable) -> None:
+        """Give the present rows of a stored report a public name."""
+        self._define(self._stored_alias(name, table.versions.path, table.read().schema))
+
+    def read_inputs(self, inputs: Inputs, *tables: str) -> list[DataFrame]:
+        """Give input tables their aliases, and read them by those."""
+        with _SHARED:
+            self._define(self._aliases(tables, inputs))
+            return [self.read(ALIASES[table]) for table in tables]
+
+    def read(self, name: str, day: date | None = None) -> DataFrame:
+        """A view as of ``day``, or of today. The DataFrame keeps a given day for good."""
+        settings = self._spark.conf
+        with _SHARED:
+            if settings.get("spark.sql.filesourceTableRelationCacheSize") != "0":
+                for table in _names(self._load(), "table"):
+                    self._spark.catalog.refreshTable(self.public_name(table))
+            before = settings.get(REPORT_DAY, "")
+            settings.set(REPORT_DAY, str(day or before))
+            try:
+                return self._spark.table(self.public_name(name))
+            finally:
+                settings.set(REPORT_DAY, before)
+
+    def drop(self, name: str) -> None:
+        """Withdraw a view, which frees the aliases that only it reads. No rows are touched."""
+        with _SHARED:
+            script = self._load()
+            require(("view", name) in script, f"there is no view {name!r}")
+            self._spark.sql(f"DROP VIEW IF EXISTS {self.public_name(name)}")
+            self._save({key: text for key, text in script.items() if key != ("view", name)})
 
     def restore(self) -> list[str]:
-        """Put the stored definitions that this application's catalog lacks in it; name them all."""
-        with _DEFINING:
-            known = self._load()
-            for view in sorted(known, key=lambda view: "sql" in known[view]):
-                if not self._is_registered(view):
-                    self._register(view, known[view])
-        return sorted(known)
+        """Make whatever of the script the catalog lacks, and name all views and aliases."""
+        with _SHARED:
+            self._run(script := self._load())
+        return sorted(_names(script, "view") + _names(script, "alias"))
 
     def follow(self, path: str) -> None:
         """Point the aliases of the stored table at ``path`` at its current files."""
-        with _DEFINING:
-            for view, definition in self._load().items():
-                if definition.get("stored") == path:
-                    self._register(view, definition)
-
-    def _is_registered(self, view: str) -> bool:
-        return self._spark.catalog.tableExists(self.public_name(view))
-
-    def _register(self, view: str, definition: Definition) -> None:
-        query = definition.get("sql") or self._alias_query(definition)
-        for alias in ALIASES.values():
-            query = query.replace(f"{{{alias}}}", self.public_name(alias))
+        with _SHARED:
+            script = self._load()
+            for table, alias in ALIASES.items():
+                if _source_of(script.get(("alias", alias), "")) == sql_text(path):
+                    columns = StructType.fromDDL(INPUT_SCHEMAS[table])
+                    self._define(self._stored_alias(alias, path, columns))
+
+    def _functions(self, functions: Iterable[SharedFunction]) -> Script:
+        return {
+            ("function", function.name): (
+                f"CREATE OR REPLACE FUNCTION {self.public_name(function.name)}"
+                f"({function.parameters})\nRETURN {function.body(self._spark)}"
+            )
+            for function in functions
+        }
+
+    def _aliases(self, tables: Iterable[str], inputs: Inputs) -> Script:
+        script: Script = {}
+        for table in tables:
+            path = Folder(self._spark, inputs.path(table)).absolute_path()
+            define = self._stored_alias if inputs.is_bound(table) else self._input_alias
+            script |= define(ALIASES[table], path, StructType.fromDDL(INPUT_SCHEMAS[table]))
+        return script
+
+    def _input_alias(self, alias: str, path: str, columns: StructType) -> Script:
+        table = f"{alias}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+        return {
+            ("table", table): (
+                f"CREATE TABLE IF NOT EXISTS {self.public_name(table)} ({columns.toDDL()})\n"
+                f"USING parquet LOCATION {sql_text(path)}"
+            ),
+            ("alias", alias): self._view_statement(
+                alias, f"SELECT * FROM {self.public_name(table)}", path
+            ),
+        }
+
+    def _stored_alias(self, alias: str, path: str, columns: StructType) -> Script:
+        folders = [folder.removeprefix(f"{path}/") for folder in data_folders(self._spark, path)]
+        if folders:
+            files = f"{path}/{{{','.join(sorted(folders))}}}".replace("`", "``")
+            sql = f"SELECT {', '.join(columns.names)} FROM parquet.`{files}`"
+        else:
+            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns]
+            sql = f"SELECT {', '.join(nulls)} WHERE false"
+        return {("alias", alias): self._view_statement(alias, sql, path)}
+
+    def _view_statement(self, name: str, sql: str, source: str | None = None) -> str:
+        comment = f"COMMENT {sql_text(source)}\n" if source else ""
         # A raise widens the salaries, and a view should take that over and not cast them back.
-        self._spark.sql(
-            f"CREATE OR REPLACE VIEW {self.public_name(view)} WITH SCHEMA EVOLUTION AS {query}"
-        )
-
-    def _alias_query(self, definition: Definition) -> str:
-        """Reads by path, since Spark lists a path afresh each time but caches a table's files."""
-        columns = StructType.fromDDL(INPUT_SCHEMAS[definition["table"]])
-        path = definition.get("files")
-        if stored := definition.get("stored"):
-            folders = [f.removeprefix(f"{stored}/") for f in data_folders(self._spark, stored)]
-            if not folders:
-                nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns]
-                return f"SELECT {', '.join(nulls)} WHERE false"
-            path = f"{stored}/{{{','.join(folders)}}}"
-        return f"SELECT {', '.join(columns.names)} FROM parquet.`{path.replace('`', '``')}`"
+        heading = f"CREATE OR REPLACE VIEW {self.public_name(name)} WITH SCHEMA EVOLUTION"
+        return f"{heading}\n{comment}AS {sql.strip()}"
+
+    def _define(self, wanted: Script) -> None:
+        with _SHARED:
+            script = self._load()
+            changed = {key: text for key, text in wanted.items() if script.get(key) != text}
+            for key in changed.keys() & script.keys():
+                if _source_of(script[key]) != _source_of(changed[key]):
+                    self._refuse_if_read(key[1], script)
+            self._run(script | changed, changed)
+            if changed:
+                self._save(script | changed)
+
+    def _refuse_if_read(self, alias: str, script: Script) -> None:
+        mention = re.compile(rf"{re.escape(self.public_name(alias))}\b")
+        if readers := [v for v in _names(script, "view") if mention.search(script["view", v])]:
+            raise AliasInUse(
+                f"the views {readers} read {alias} from {_source_of(script['alias', alias])};"
+                " bind the same table, drop those views, or use another output folder"
+            )
+
+    def _run(self, script: Script, changed: Iterable[tuple[str, str]] = ()) -> None:
+        """Run the ``changed`` statements, and those whose result the catalog lacks."""
+        catalog = self._spark.catalog
+
+        def is_due(kind: str, name: str) -> bool:
+            exists = catalog.functionExists if kind == "function" else catalog.tableExists
+            return (kind, name) in changed or not exists(self.public_name(name))
+
+        if due := [text for key, text in _in_order(script) if is_due(*key)]:
+            for statement in (*self._preamble, *due):
+                self._spark.sql(statement)
 
     def _files(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+        return [name for name in self._folder.names() if re.fullmatch(r"\d+\.sql", name)]
+
+    def _load(self) -> Script:
+        text = "".join(map(self._folder.read_text, self._files()[-1:]))
+        return {(kind, name): statement for kind, name, statement in _STATEMENT.findall(text)}
+
+    def _save(self, script: Script) -> None:
+        number = max((int(name.removesuffix(".sql")) for name in self._files()), default=0) + 1
+        named = [f"-- {kind} {name}\n{text}" for (kind, name), text in _in_order(script)]
+        text = "".join(f"{statement};\n\n" for statement in (*self._preamble, *named))
+        self._folder.write_text(f"{number:08d}.sql", text)
+
+
+def _in_order(script: Script) -> list[tuple[tuple[str, str], str]]:
+    return sorted(script.items(), key=lambda entry: _KINDS.index(entry[0][0]))
 
-    def _load(self) -> dict[str, Definition]:
-        files = self._files()
-        return json.loads(self._folder.read_text(files[-1])) if files else {}
 
-    def _save(self, definitions: Mapping[str, Definition]) -> None:
-        number = max((int(name.removesuffix(".json")) for name in self._files()), default=0) + 1
-        self._folder.write_text(f"{number:08d}.json", json.dumps(definitions, indent=1))
+def _names(script: Script, wanted_kind: str) -> list[str]:
+    return [name for kind, name in script if kind == wanted_kind]
 
 
-def _alias_of(table: str, inputs: Inputs) -> Definition:
-    kind = "stored" if inputs.is_bound(table) else "files"
-    return {"table": table, kind: Folder(inputs.spark, inputs.path(table)).absolute_path()}
+def _source_of(statement: str) -> str | None:
+    """The path, as a SQL literal, that an alias stands for."""
+    return next(iter(re.findall(r"^COMMENT (.*)$", statement, re.MULTILINE)), None)

@@ -1,13 +1,15 @@
 """The folder in which a job stores its tables."""
 
-import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from cuadre.sources.catalog import CatalogTable, sql_text
+from cuadre.sources.buckets import BucketedTable
+from cuadre.sources.catalog import CatalogTable, create_database
 from cuadre.sources.folders import Folder, scratch_path
-from cuadre.sources.tables import PartitionedTable, StoredTable
+from cuadre.sources.partitions import PartitionedTable
+from cuadre.sources.tables import StoredTable
 from cuadre.sources.versions import Versions
 from cuadre.sources.views import Views
 
@@ -34,20 +36,22 @@ class Warehouse:
         return StoredTable(self.spark, self.path(name), columns, self.views.follow)
 
     def partitioned_table(
-        self, name: str, column: str, columns: str | None = None
+        self, name: str, column: str, columns: str, *, sort_by: Sequence[str] = ()
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), column, columns, self.views.follow)
+        path, follow = self.path(name), self.views.follow
+        return PartitionedTable(self.spark, path, column, columns, sort_by, follow)
+
+    def bucketed_table(self, name: str, key: str) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), key)
 
     def catalog_table(self, name: str) -> CatalogTable:
         return CatalogTable(self.spark, f"{self.database}.{name}", self.path(name))
 
     @cached_property
     def views(self) -> Views:
-        return Views(self.spark, self.path("views"), lambda: self.database)
+        return Views(self.spark, self.path("views"))
 
     @cached_property
     def database(self) -> str:
-        """The catalog database of this folder, so that two warehouses never share a table name."""
-        name = f"cuadre_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(self.root)}")
-        return name
+        """The catalog database of this folder's tables."""
+        return create_database(self.spark, self.root)

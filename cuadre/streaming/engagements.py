@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import month_of
 from cuadre.functions.money import quotient, whole
 from cuadre.loading import lines
-from cuadre.operators.constraints import screen
-from cuadre.operators.rows import among_dates_of, stack
+from cuadre.operators.constraints import REASON, screen
+from cuadre.operators.rows import among_dates_of, greatest_per_key
+from cuadre.operators.skew import join_dimension
 from cuadre.reports.consulting.engagements import fee_statistics, with_sector
 from cuadre.rules import within_fee_limit
+from cuadre.sources.folders import Folder
+from cuadre.sources.partitions import PartitionedTable
 from cuadre.sources.schemas import INPUT_SCHEMAS
-from cuadre.sources.staging import stage
-from cuadre.sources.tables import PartitionedTable, StoredTable
-from cuadre.streaming.job import StreamJob
-from cuadre.streaming.keyed_table import KeyedTable
+from cuadre.sources.staging import staged
+from cuadre.sources.tables import StoredTable
+from cuadre.streaming.job import AppendingStream, UpdatingStream
 
 SECTOR_FEE_COLUMNS = """
     fee_month date, cod_sector int, jobs bigint, total_fees bigint, mean_fee bigint,
@@ -24,52 +26,62 @@ SECTOR_FEE_COLUMNS = """
 """
 
 
-class LineIntake(StreamJob):
+class LineIntake(AppendingStream):
     """Type and validate lines as they arrive, and store the good and the bad ones apart."""
 
     name = "line_intake"
     source = "asesoria_carga"
-
-    @cached_property
-    def tables(self) -> lines.LineStore:
-        return lines.LineStore(self.warehouse, self.name)
+    columns = f"{lines.REFUSED_COLUMNS}, outcome string"
+    partition_by = ("outcome",)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return screen(lines.parse_lines(arrivals), [lines.complete(), within_fee_limit("fee")])
+        screened = screen(lines.parse_lines(arrivals), [lines.complete(), within_fee_limit("fee")])
+        outcome = F.when(F.isnull(REASON), "accepted").otherwise("quarantined")
+        return screened.withColumn("outcome", outcome)
 
-    def store(self, changes: DataFrame, batch: str) -> None:
-        self.tables.append(changes, batch)
+    def typed(self) -> DataFrame:
+        return lines.accepted(self.stored().where("outcome = 'accepted'").drop("outcome"))
+
+    def quarantine(self) -> DataFrame:
+        return self.stored().where("outcome = 'quarantined'").drop("outcome")
 
     def result(self) -> DataFrame:
         """The accepted and quarantined lines, and the accepted fees, per day of arrival."""
-        return self.tables.totals(F.to_date("recibido").alias("arrival_day"))
+        day = F.to_date("recibido").alias("arrival_day")
+        return lines.line_totals(self.typed(), self.quarantine(), day)
 
 
-class LatestEngagements(StreamJob):
+class LatestEngagements(UpdatingStream):
     """Keep the most recently received readable line of each engagement.
 
-    Recency is decided by the lines themselves, so deliveries may come in any order.
+    Recency is decided by the lines themselves, so deliveries may come in any order. A micro-batch
+    rewrites only the months in which its lines start.
     """
 
     name = "latest_engagements"
     source = "asesoria_carga"
 
     @cached_property
-    def table(self) -> KeyedTable:
-        stored = self.warehouse.table(self.name, lines.ACCEPTED_COLUMNS)
-        return KeyedTable(stored, lines.LINE_KEY, lines.LINE_RECENCY)
+    def table(self) -> PartitionedTable:
+        columns = f"{lines.ACCEPTED_COLUMNS}, start_month date"
+        return self.warehouse.partitioned_table(self.name, "start_month", columns)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return screen(lines.parse_lines(arrivals), [lines.complete()])
+        readable = lines.accepted(screen(lines.parse_lines(arrivals), [lines.complete()]))
+        return readable.withColumn("start_month", month_of("start_date"))
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        self.table.upsert(lines.accepted(changes), batch)
+        if not self.table.includes(batch):
+            earlier = self.table.read().where(self.table.in_partitions_of(changes))
+            rivals = earlier.unionByName(changes)
+            latest = greatest_per_key(rivals, lines.LINE_KEY, lines.LINE_RECENCY)
+            self.table.replace_partitions(latest, change=batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*lines.LINE_KEY, "linea", "fee", "end_date")
 
 
-class SectorFees(StreamJob):
+class SectorFees(UpdatingStream):
     """Keep fee statistics per sector and end month, counting a row that is sent again only once.
 
     A repeat may come at any distance, so all distinct rows are kept in a table by month, and a
@@ -84,31 +96,41 @@ class SectorFees(StreamJob):
         return self.warehouse.table(self.name, SECTOR_FEE_COLUMNS)
 
     @cached_property
-    def seen(self) -> PartitionedTable:
-        columns = f"{INPUT_SCHEMAS[self.source]}, fee_month date"
-        return self.warehouse.partitioned_table(f"{self.name}_seen", "fee_month", columns)
+    def _seen_path(self) -> str:
+        path = self.warehouse.path(f"{self.name}_seen")
+        Folder(self.warehouse.spark, path).make()
+        return path
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         ended = arrivals.where(F.isnotnull("fin_asesoria"))
         return ended.withColumn("fee_month", month_of("fin_asesoria"))
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        """Rows are marked as seen last, so a retry before that finds the same ones new."""
-        if not self.seen.includes(batch):
-            new = stage(self.unseen(changes))
+        """Rows are remembered last. A retry finds the statistics done, and remembers the rest."""
+        with staged(changes.distinct()) as offered, staged(self.unseen(offered)) as new:
             if not self.table.includes(batch):
                 self.table.publish(self._updated(new), changes=[batch])
-            self.seen.append(new, change=batch)
+            self.remember(new)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` that no earlier micro-batch had."""
-        earlier = self.seen.read().where(among_dates_of("fee_month", rows.select("fee_month")))
-        # An anti join would send all copies of a row to one task; an aggregate merges them first.
-        both = stack([rows.withColumn("new", F.lit(True)), earlier.withColumn("new", F.lit(False))])
-        return both.groupBy(rows.columns).agg(F.every("new").alias("new")).where("new").drop("new")
+        """Those of some distinct ``rows`` that no earlier micro-batch had.
+
+        Stored rows are sifted by the batch's hashes, so only likely repeats leave their scan.
+        """
+        reader = self.warehouse.spark.read.schema(f"{INPUT_SCHEMAS[self.source]}, fee_month date")
+        in_months = among_dates_of("fee_month", rows.select("fee_month"))
+        earlier = reader.parquet(self._seen_path).where(in_months)
+        row, row_hash = F.struct(*rows.columns), F.xxhash64(*rows.columns).alias("hash")
+        hashed = earlier.select(row.alias("seen"), row_hash)
+        repeats = join_dimension(hashed, rows.select(row_hash), "hash", "left_semi")
+        return rows.join(repeats, row == F.col("seen"), "left_anti")
+
+    def remember(self, rows: DataFrame) -> None:
+        by_month = rows.hint("rebalance", "fee_month").write.partitionBy("fee_month")
+        by_month.parquet(self._seen_path, mode="append")
 
     def _updated(self, new: DataFrame) -> DataFrame:
         added = (

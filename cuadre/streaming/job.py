@@ -5,10 +5,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuadre.execution import cached
 from cuadre.session import sql_defaults
+from cuadre.sources.folders import Folder
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS
 from cuadre.sources.versions import batch_label
@@ -31,29 +32,25 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Copies of one row are spread over so many tasks before the few that remain meet in one.
+_COPY_GROUPS = 256
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
 
-    ``dropDuplicates`` would send every copy of a row to one task, where an aggregate merges them
-    before the shuffle. In a stream, ``current_timestamp`` is fixed per micro-batch and its retries.
+    One ``dropDuplicates`` would send every copy of a row to the same task, so another thins them
+    out first.
     """
-    only_this_batch = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(only_this_batch.alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    grouped = stream.withColumn("_group", F.spark_partition_id() % _COPY_GROUPS)
+    return grouped.dropDuplicates().drop("_group").dropDuplicates()
 
 
 class StreamJob(ABC):
     """Turns rows arriving for the table ``source`` into changes, and stores those.
 
     Spark's checkpoint, kept in the warehouse beside the tables, repeats an interrupted micro-batch
-    with the same rows and number. Writes are labelled with that number, so none is made twice.
-    No job sets a watermark: a row counts however late it arrives.
+    with the same rows and number. No job sets a watermark: a row counts however late it arrives.
     """
 
     name: ClassVar[str]
@@ -68,10 +65,6 @@ class StreamJob(ABC):
     def changes(self, arrivals: DataFrame) -> DataFrame:
         """The stream of new or updated rows that follows from the stream of arriving rows."""
 
-    @abstractmethod
-    def store(self, changes: DataFrame, batch: str) -> None:
-        """Apply one micro-batch of changes. Calling it again for the same batch must do no harm."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
@@ -82,9 +75,7 @@ class StreamJob(ABC):
         arrivals = reader.options(**_INBOX_OPTIONS).parquet(inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         query = (
-            self.changes(arrivals)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._store_batch)
+            self._writer(self.changes(arrivals))
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**trigger)
         )
@@ -95,6 +86,36 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self.start(inbox).awaitTermination()
 
+    @abstractmethod
+    def _writer(self, changes: DataFrame) -> DataStreamWriter: ...
+
+
+class AppendingStream(StreamJob):
+    """Only adds rows. Spark's Parquet sink shows each micro-batch whole, and once."""
+
+    columns: ClassVar[str]
+    partition_by: ClassVar[tuple[str, ...]] = ()
+
+    def stored(self) -> DataFrame:
+        spark, path = self.warehouse.spark, self.warehouse.path(self.name)
+        reader = spark.read.schema(self.columns)
+        return reader.parquet(path) if Folder(spark, path).names() else reader.parquet()
+
+    def _writer(self, changes: DataFrame) -> DataStreamWriter:
+        sink = changes.writeStream.format("parquet").option("path", self.warehouse.path(self.name))
+        return sink.partitionBy(*self.partition_by)
+
+
+class UpdatingStream(StreamJob):
+    """Changes stored rows. Its writes are labelled by micro-batch, so that none is made twice."""
+
+    @abstractmethod
+    def store(self, changes: DataFrame, batch: str) -> None:
+        """Apply one micro-batch of changes. Calling it again for the same batch must do no harm."""
+
+    def _writer(self, changes: DataFrame) -> DataStreamWriter:
+        return changes.writeStream.outputMode("update").foreachBatch(self._store_batch)
+
     def _store_batch(self, changes: DataFrame, number: int) -> None:
         with cached(changes):
             # The stream's state commits only when the batch is computed in full, which a store

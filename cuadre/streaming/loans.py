@@ -1,16 +1,14 @@
 """Streams of loan and return records."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.reports.library.fines import charge_fines, returned_late
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.tables import StoredTable
 from cuadre.sources.warehouse import Warehouse
-from cuadre.streaming.job import StreamJob, first_arrivals
+from cuadre.streaming.job import AppendingStream, UpdatingStream, first_arrivals
 
 OPEN_LOAN_COLUMNS = "prestamoid bigint, libroid bigint, due date"
 BOOK_COLUMNS = "libroid bigint, open_loans bigint, overdue_loans bigint, oldest_due date"
@@ -23,7 +21,7 @@ _LOAN = ["prestamoid", "libroid"]
 _LATE_RETURN = ["prestamoid", "alumnoid", "libroid", "fecha_termino", "fecha_entrega"]
 
 
-class OpenLoans(StreamJob):
+class OpenLoans(UpdatingStream):
     """Keep each book's number of open and overdue loans.
 
     The stream's state remembers closed loans, so an old record cannot reopen one. Only the open
@@ -68,25 +66,24 @@ class OpenLoans(StreamJob):
         )
 
 
-class FineLedger(StreamJob):
-    """Append one fine for each late return, however often its record is sent."""
+class FineLedger(AppendingStream):
+    """Append one fine for each late return, however often its record is sent.
+
+    Prices and courses are those of the files that are there when the stream starts. Which books and
+    students are busy is judged from the stored loans.
+    """
 
     name = "fine_ledger"
     source = "prestamo"
-
-    @cached_property
-    def ledger(self) -> StoredTable:
-        return self.warehouse.table(self.name, LEDGER_COLUMNS)
+    columns = LEDGER_COLUMNS
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals.where(returned_late()).select(*_LATE_RETURN))
-
-    def store(self, changes: DataFrame, batch: str) -> None:
-        late = changes.withColumn("days_late", F.datediff("fecha_entrega", "fecha_termino"))
-        students = self.inputs.people.select("numrun", "carreraid")
-        fines = charge_fines(late, students, self.inputs.products, self.inputs.codes)
-        entries = fines.where(F.isnotnull("course")).select(*late.columns, "net_fine")
-        self.ledger.append(entries, change=batch)
+        inputs = self.inputs
+        new = first_arrivals(arrivals.where(returned_late()).select(*_LATE_RETURN))
+        late = new.withColumn("days_late", F.datediff("fecha_entrega", "fecha_termino"))
+        people = inputs.people.select("numrun", "carreraid")
+        fines = charge_fines(late, people, inputs.products, inputs.codes, sample_from=inputs.loans)
+        return fines.where(F.isnotnull("course")).select(*late.columns, "net_fine")
 
     def result(self) -> DataFrame:
-        return self.ledger.read()
+        return self.stored()

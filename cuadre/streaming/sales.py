@@ -7,31 +7,32 @@ from pyspark.sql import functions as F
 
 from cuadre.reports.staff.tickets import REPORTED_SALES, cashier_categories, sales_by_seller
 from cuadre.sources.inputs import tickets_of
-from cuadre.streaming.job import StreamJob
-from cuadre.streaming.keyed_table import KeyedTable
+from cuadre.sources.tables import StoredTable
+from cuadre.streaming.job import UpdatingStream
 
 TOTAL_COLUMNS = "numrut bigint, tickets bigint, sold bigint, commission bigint, bonus bigint"
 
 
-class CashierTotals(StreamJob):
+class CashierTotals(UpdatingStream):
     """Keep each cashier's tickets, sales, commission and bonus. The state is one row per seller."""
 
     name = "cashier_totals"
     source = "comprobante"
 
     @cached_property
-    def table(self) -> KeyedTable:
-        # Refunds can lower the sums, but the count only grows, so it tells the latest totals.
-        stored = self.warehouse.table(self.name, TOTAL_COLUMNS)
-        return KeyedTable(stored, key=["numrut"], recency=["tickets"])
+    def table(self) -> StoredTable:
+        return self.warehouse.table(self.name, TOTAL_COLUMNS)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return sales_by_seller(tickets_of(arrivals))
 
     def store(self, changes: DataFrame, batch: str) -> None:
-        categories = cashier_categories(self.inputs.codes)
-        cashiers = self.inputs.staff.join(categories, "id_categoria", "left_semi")
-        self.table.upsert(changes.join(cashiers, "numrut", "left_semi"), batch)
+        if not self.table.includes(batch):
+            categories = cashier_categories(self.inputs.codes)
+            cashiers = self.inputs.staff.join(categories, "id_categoria", "left_semi")
+            updated = changes.join(cashiers, "numrut", "left_semi")
+            unchanged = self.table.read().join(changes, "numrut", "left_anti")
+            self.table.publish(unchanged.unionByName(updated), changes=[batch])
 
     def result(self) -> DataFrame:
         """The cashiers whose sales so far are worth reporting."""

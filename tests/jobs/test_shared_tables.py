@@ -9,6 +9,7 @@ import pytest
 
 from cuadre.jobs import JOBS
 from cuadre.sources.inputs import DataFolder
+from cuadre.sources.views import AliasInUse
 from cuadre.sources.warehouse import Warehouse
 from tests.support.compare import bag, rows_of
 from tests.support.crashes import Crash, crash_on_write
@@ -54,16 +55,29 @@ def test_the_close_resumes_on_a_later_day(run, one_professional):
     assert rows_of(run("consulting_close", one_professional)) == [(1, 5, 104, 114)]
 
 
+@pytest.fixture(params=["input staff", "stored staff"])
+def later_data(request, one_professional, warehouse):
+    bound = {"trabajador": warehouse.path("staff")} if request.param == "stored staff" else {}
+    return DataFolder(one_professional, **bound)
+
+
 @pytest.mark.parametrize("earlier", ["salary_adjustment", "compound_salary_adjustments"])
-def test_the_close_shows_a_raise_that_another_job_has_applied(run, one_professional, earlier):
+def test_the_close_shows_a_raise_that_another_job_has_applied(
+    run, one_professional, later_data, earlier
+):
     run(earlier, one_professional)
-    assert rows_of(run("consulting_close", one_professional)) == [(1, 5, 104, 114)]
+    assert rows_of(run("consulting_close", later_data)) == [(1, 5, 104, 114)]
 
 
-def test_months_are_compounded_in_order_after_a_later_one_was_applied(run, one_professional):
-    assert rows_of(run("salary_adjustment", one_professional)) == [(1, 1, 114)]
+@pytest.mark.parametrize("earlier", ["salary_adjustment", "consulting_close"])
+def test_months_are_compounded_in_order_after_a_later_one_was_applied(
+    run, one_professional, later_data, earlier
+):
+    run(earlier, one_professional)
+    assert rows_of(run("salary_adjustment", later_data)) == [(1, 1, 114)]
     for _ in range(2):
-        assert rows_of(run("compound_salary_adjustments", one_professional)) == [(1, 104, 2, 132)]
+        assert rows_of(run("compound_salary_adjustments", later_data)) == [(1, 104, 2, 132)]
+    assert rows_of(run("salary_adjustment", later_data)) == [(1, 1, 132)]
 
 
 def test_a_report_bound_to_the_stored_staff_shows_the_raise(
@@ -81,9 +95,11 @@ def test_a_report_bound_to_the_stored_staff_shows_the_raise(
         ("cluster_loans", "prestamo", "loans_by_due_date", "late_return_fines"),
     ],
 )
-def test_reports_run_on_sorted_copies(run, sample_data, warehouse, layout, table, copy, report):
+def test_reports_run_on_sorted_copies(
+    spark, run, sample_data, warehouse, layout, table, copy, report
+):
     run(layout, sample_data)
-    expected = bag(run(report, sample_data))
+    expected = bag(JOBS[report](spark, sample_data))
     on_copy = run(report, DataFolder(sample_data, **{table: warehouse.path(copy)}))
     assert re.search(r"GreaterThanOrEqual\((fin_asesoria|fecha_termino)", plan_of(on_copy))
     assert any(copy in file for file in on_copy.inputFiles())
@@ -159,7 +175,7 @@ def test_a_delivery_rewrites_only_its_own_months_of_the_one_engagements_table(ru
     assert "start_month=2024-01-01" in untouched
 
 
-def test_the_refresh_shows_each_change_once_however_often_it_is_started(run, tmp_path):
+def test_the_refresh_shows_each_change_once_however_often_it_is_started(run, tmp_path, warehouse):
     loan = {"prestamoid": 1, "libroid": 1, "alumnoid": 1, "fecha_termino": date(2023, 5, 1)}
     data_dir = write_tables(
         tmp_path / "data",
@@ -188,12 +204,17 @@ def test_the_refresh_shows_each_change_once_however_often_it_is_started(run, tmp
         "fee_salary_snapshot": [(1, 1000), (1, 1000), (1, 1150), (1, 1150)],
         "surname_lookup": [(1, 1000), (1, 1000), (1, 1150), (1, 1150)],
     }
-    for _ in range(2):
-        assert sorted(rows_of(run("warehouse_refresh", data_dir))) == sorted(
+    for day in (date(2025, 7, 15), date(2025, 7, 15), date(2025, 7, 16)):
+        assert sorted(rows_of(run("warehouse_refresh", data_dir, run_date=day))) == sorted(
             (stage, report, *reading)
             for report, readings in expected.items()
             for stage, reading in zip(stages, readings)
         )
+        Path(data_dir, "asesoria_carga.parquet").touch()
+
+    with pytest.raises(AliasInUse):
+        run("late_return_fines", data_dir)
+    assert warehouse.views.read("late_return_fines", date(2025, 7, 15)).count() == 1
 
 
 def test_a_refresh_of_empty_tables_still_reports_every_stage(run, empty_data):

@@ -86,6 +86,11 @@ def test_a_rebuild_keeps_every_row_and_gathers_statistics(spark, awkward_data, w
     assert bag(counted) == bag(report.select("table_name", "rows_loaded"))
 
 
+def test_relinking_rewrites_only_the_range_that_holds_its_codes(run):
+    versions = [Path(file).parts[-3] for file in run("relink_products").inputFiles()]
+    assert sorted(versions) == ["00000001.full"] * 7 + ["00000002.swap"]
+
+
 def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path, output_dir):
     def engagement(start_month, end_month):
         start, end = date(2025, start_month, 1), date(2025, end_month, 9)

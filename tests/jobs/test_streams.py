@@ -11,15 +11,14 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partialmethod
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cuadre.jobs import STREAMS
 from cuadre.sources.inputs import Inputs
-from cuadre.streaming.engagements import SectorFees
-from cuadre.streaming.keyed_table import KeyedTable
+from cuadre.streaming.engagements import LineIntake, SectorFees
 from cuadre.streaming.loans import OpenLoans
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, rows_of
@@ -159,18 +158,16 @@ def test_restarts_and_a_repeated_batch_change_nothing(inputs, warehouse, tmp_pat
 
         stream = OpenOnRunDate
 
-    class Dying(stream):
-        def store(self, changes, batch):
-            super().store(changes, batch)
-            raise Crash(batch)
-
     write_file(inbox / "a.parquet", stream.source, rows[0::3])
     stream(inputs, warehouse).catch_up(str(inbox))
     assert not stream(inputs, warehouse).result().isEmpty()
 
     write_file(inbox / "b.parquet", stream.source, rows[1::3])
-    with pytest.raises(StreamingQueryException, match="Crash: batch-1"):
-        Dying(inputs, warehouse).catch_up(str(inbox))
+    stream(inputs, warehouse).catch_up(str(inbox))
+    # Without its record in the checkpoint, the batch looks as if the stream had died in it.
+    commits = tmp_path / "output" / "checkpoints" / stream.name / "commits"
+    (commits / "1").unlink()
+    (commits / ".1.crc").unlink()
 
     # The last delivery is in a subfolder, and its file looks years older than the others.
     write_file(inbox / "late" / "c.parquet", stream.source, rows[2::3])
@@ -207,7 +204,10 @@ def test_overdue_counts_follow_the_day_of_each_batch(inputs, warehouse, tmp_path
 def test_seen_engagements_are_stored_and_read_by_month(inputs, warehouse, tmp_path):
     stream, inbox = SectorFees(inputs, warehouse), tmp_path / "inbox"
     write_file(inbox / "a.parquet", "asesoria", TABLES["asesoria"])
-    with crash_on_write("sector_fees_seen"), pytest.raises(StreamingQueryException):
+    with (
+        patch.object(SectorFees, "remember", side_effect=Crash),
+        pytest.raises(StreamingQueryException),
+    ):
         stream.catch_up(str(inbox))
     stream.catch_up(str(inbox))
     assert bag(stream.result()) == Counter(sector_fees())
@@ -216,12 +216,15 @@ def test_seen_engagements_are_stored_and_read_by_month(inputs, warehouse, tmp_pa
     repeats = stream.unseen(stream.changes(inputs.engagements).where("fee_month = '2024-03-01'"))
     assert repeats.isEmpty()
     assert re.search(r"PartitionFilters: .*fee_month#\d+ = 2024-03-01", plan_of(repeats))
-
-
-def test_a_keyed_table_folds_its_updates(spark, warehouse):
-    stored = warehouse.table("t")
-    table = KeyedTable(stored, key=["id"], recency=["version"], max_parts=2)
-    for batch, version in enumerate((2, 1, 0)):
-        rows = spark.range(3 - version).selectExpr("id", f"{version} AS version")
-        table.upsert(rows, f"batch-{batch}")
-    assert bag(stored.read()) == bag(table.read()) == Counter([(0, 2), (1, 1), (2, 0)])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(repeats)
+
+
+def test_the_intake_keeps_typed_lines_and_original_text_apart(inputs, warehouse, tmp_path):
+    stream, lines = LineIntake(inputs, warehouse), TABLES["asesoria_carga"]
+    assert stream.result().isEmpty()
+    write_file(tmp_path / "inbox" / "a.parquet", "asesoria_carga", lines)
+    stream.catch_up(str(tmp_path / "inbox"))
+    fees = {t[3]: t[4] for t in map(typed, lines) if None not in t and t[4] <= 1_000_000}
+    texts = {line["linea"]: line["honorario"] for line in lines if line["linea"] not in fees}
+    assert dict(rows_of(stream.typed().select("linea", "fee"))) == fees
+    assert dict(rows_of(stream.quarantine().select("linea", "honorario"))) == texts

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cuadre.operators.rows import small_table
-from cuadre.sources.catalog import as_shared_view, as_view
+from cuadre.sources.catalog import as_view
+from cuadre.sources.inputs import Inputs
 from cuadre.sources.warehouse import Warehouse
 from tests.support.compare import bag, rows_of
 
@@ -65,12 +66,12 @@ def test_an_alias_follows_the_table(spark, warehouse):
     assert rows_of(spark.table("other_name")) == [(5,)]
 
 
-def test_only_shared_views_reach_other_sessions(spark):
+def test_only_public_aliases_reach_other_sessions(spark, warehouse, empty_data):
     as_view("mine", spark.range(1))
-    as_shared_view("ours", spark.range(1))
+    warehouse.views.read_inputs(Inputs(spark, empty_data), "prestamo")
     catalog = spark.newSession().catalog
     assert not catalog.tableExists("mine")
-    assert catalog.tableExists("global_temp.ours")
+    assert catalog.tableExists(warehouse.views.public_name("loans"))
 
 
 def test_a_relative_folder_with_awkward_characters(spark, tmp_path):

@@ -52,13 +52,11 @@ def test_a_labelled_append_happens_once_even_across_a_rewrite(spark, warehouse):
     assert ids(table.read()) == [0, 0]
 
 
-def test_many_batches_leave_few_parts_and_take_few_calls(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("cuadre.sources.tables.PARTS_PER_FOLD", 3)
+def test_a_table_with_many_batches_behind_it_takes_few_calls(spark, warehouse, monkeypatch):
     monkeypatch.setattr("cuadre.sources.versions.VERSIONS_PER_FOLDER", 8)
     table = warehouse.table("t")
     for batch in range(40):
-        table.append(spark.range(batch, batch + 1, numPartitions=1), change=batch_label(batch))
-        assert len(table.versions.current()) <= 6
+        table.publish(spark.range(batch + 1, numPartitions=1), changes=[batch_label(batch)])
 
     with (
         patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
@@ -67,7 +65,7 @@ def test_many_batches_leave_few_parts_and_take_few_calls(spark, warehouse, monke
         assert [table.includes(batch_label(batch)) for batch in (0, 39, 40)] == [True, True, False]
         assert (listings.call_count, probes.call_count) == (6, 3)
         assert ids(table.read()) == list(range(40))
-        assert listings.call_count <= 6 + 5 and probes.call_count == 3 + 4
+        assert (listings.call_count, probes.call_count) == (6 + 2, 3 + 1)
 
 
 def test_writes_count_where_success_markers_are_turned_off(spark, warehouse):
@@ -102,11 +100,11 @@ def test_replacing_partitions_leaves_the_others(spark, warehouse):
     def rows(start, end, note):
         return spark.range(start, end).select(F.col("id").cast("int"), F.lit(note).alias("note"))
 
-    table = warehouse.partitioned_table("t", "id")
+    table = warehouse.partitioned_table("t", "id", "id int, note string")
     table.publish(rows(7, 9, "dropped"))
     table.publish(rows(0, 2, "old"))
     table.replace_partitions(rows(1, 3, "new"))
-    reopened = warehouse.partitioned_table("t", "id").read()
+    reopened = warehouse.partitioned_table("t", "id", "id int, note string").read()
     assert rows_of(reopened.orderBy("id")) == [(0, "old"), (1, "new"), (2, "new")]
 
 

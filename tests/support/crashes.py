@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from cuadre.sources.versions import Versions
 
 
@@ -12,6 +14,17 @@ class Crash(Exception):
     pass
 
 
+def forget_catalog(spark: SparkSession, database: str) -> None:
+    """Leave a database as empty as a new application without a metastore finds it."""
+    for kind in ("VIEW", "TABLE"):
+        for _, name, is_temporary in spark.sql(f"SHOW {kind}S IN {database}").collect():
+            if not is_temporary:
+                spark.sql(f"DROP {kind} {database}.{name}")
+    for (name,) in spark.sql(f"SHOW USER FUNCTIONS IN {database}").collect():
+        if database in name:
+            spark.sql(f"DROP FUNCTION {name}")
+
+
 @contextmanager
 def crash_on_write(table: str, *, after: int = 0) -> Iterator[None]:
     """Let ``after`` writes to the table through, and fail those that follow."""

@@ -38,10 +38,17 @@ def test_a_view_over_a_bound_table_can_be_read_by_a_later_command(cuadre, output
     cuadre("run", "dedupe_loans")
     cuadre("run", "late_return_fines", "--bind", "prestamo=loans", "--run-date", "2025-07-15")
     capsys.readouterr()
-    main(["view", "late_return_fines", "--output", output_dir, "--show", "1000"])
+    view = ["view", "late_return_fines", "--output", output_dir]
+    main([*view, "--on", "2025-07-15", "--show", "1000"])
     loans = re.findall(r"^\|(\d+) *\|", capsys.readouterr().out, re.MULTILINE)
     assert len(loans) == len(set(loans)) > 0
 
+    with pytest.raises(SystemExit, match="2"):
+        cuadre("run", "late_return_fines")
+    assert "drop those views" in capsys.readouterr().err
+    main([*view, "--drop"])
+    cuadre("run", "late_return_fines")
+
 
 def test_reports_prints_the_run_log(cuadre, capsys):
     cuadre("reports", "salary_by_category_branch", "--set", "salary_floor=9.000.000.000")
