@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import all_of, all_present
 from cuadre.functions.text import empty_as_null
 from cuadre.operators.constraints import Check
 
@@ -14,6 +15,16 @@ FEE_LIMIT = 1_000_000
 PURCHASE, CASH_ADVANCE, SUPER_ADVANCE = 101, 102, 103
 
 
+def required(*columns: str) -> Check:
+    return Check("required", all_present(*columns))
+
+
+def within_digits(digits: int, *columns: str) -> Check:
+    """Whole numbers have at most so many digits, not counting a minus."""
+    largest = 10**digits - 1
+    return Check("digits", all_of(F.col(name).between(-largest, largest) for name in columns))
+
+
 def customer_status() -> Check:
     return Check("customer_status", empty_as_null("estado").isin(*CUSTOMER_STATUSES))
 
