@@ -1,13 +1,23 @@
 """Every job and stream, by the name under which the command line runs it."""
 
-from cuadre.loading import card_ledger, declared_tables, engagements, product_files
-from cuadre.maintenance import clustering, keys, updates
+from cuadre.loading import card_ledger, declared_tables, engagements, gate, product_files, sequences
+from cuadre.maintenance import clustering, keys, postings, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
-from cuadre.plans import batch_load, close, rebuilds, refresh, report_run
+from cuadre.plans import batch_load, close, readings, rebuilds, refresh, report_run, tuning
 from cuadre.quality import integrity, payroll, profiles, records, values
-from cuadre.reports.cards import advances, arrears, credit, holders, instalments, statements
+from cuadre.reports.cards import (
+    advances,
+    allocation,
+    arrears,
+    credit,
+    holders,
+    instalments,
+    interest,
+    statements,
+)
 from cuadre.reports.consulting import companies, estimates, fees, pay, salaries, sectors
+from cuadre.reports.group import overlaps
 from cuadre.reports.library import fines, stock
 from cuadre.reports.rental import agents, branches, properties, tenants
 from cuadre.reports.retail import customers, invoices, products, sellers
@@ -35,6 +45,8 @@ _JOBS = (
     arrears.overdue_instalments,
     arrears.delinquency_roll_rates,
     statements.card_statements,
+    interest.card_interest_accrual,
+    allocation.payment_allocation,
     agents.agent_rental_earnings,
     branches.salary_by_category_branch,
     branches.staff_by_branch_age,
@@ -76,17 +88,21 @@ _JOBS = (
     sectors.cross_sector_professionals,
     sectors.sector_fee_matrix,
     sectors.sector_overlap,
+    overlaps.shared_customers,
     card_ledger.load_card_ledger,
     declared_tables.load_with_defaults,
     declared_tables.add_column_and_append,
     engagements.load_engagements,
     engagements.load_with_constraints,
     engagements.upsert_engagements,
+    gate.gated_reload,
     product_files.load_product_files,
+    sequences.append_with_sequence,
     clustering.cluster_engagements,
     clustering.cluster_loans,
     keys.assign_sequence,
     keys.dedupe_loans,
+    postings.post_payments,
     updates.relink_products,
     updates.view_follows_table,
     integrity.check_primary_keys,
@@ -111,6 +127,9 @@ _JOBS = (
     rebuilds.rebuild_customer_schemas,
     refresh.warehouse_refresh,
     report_run.run_reports,
+    readings.views_follow_calendar,
+    tuning.tune_reports,
+    tuning.loans_with_students,
     fee_forecast.sector_fee_forecast,
     late_returns.late_return_risk,
     rent.rent_estimate,

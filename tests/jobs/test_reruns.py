@@ -29,18 +29,23 @@ def assert_right(awkward_data):
     "name",
     [
         "add_column_and_append",
+        "append_with_sequence",
         "book_stock_control",
         "card_statements",
         "compound_salary_adjustments",
         "credit_increase_candidates",
         "export_sorted_invoices",
         "fee_summary_backfill",
+        "gated_reload",
         "load_card_ledger",
         "load_engagements",
         "monthly_allowances",
+        "post_payments",
         "rebuild_customer_schemas",
         "relink_products",
         "salary_adjustment",
+        "tune_reports",
+        "views_follow_calendar",
     ],
 )
 def test_a_second_run_gives_the_same_result(run, assert_right, name):
