@@ -32,6 +32,8 @@ from cuadre.sources.staging import stage
 TERM = "term"
 REMOVED = "[REMOVED]"
 WILDCARD = "*"
+# Risky terms are broadcast, as hashes with short replacements, up to this many.
+MAX_BROADCAST_TERMS = 1_000_000
 
 _WORD = f"{WORD_CHARACTER}+"
 
@@ -135,7 +137,7 @@ def sanitise(
     hits = stage(_hits(texts, risky_terms(docs, policy) if terms is None else terms))
     added = F.filter("outermost", lambda one: one["kind"] == TERM)
     return (
-        join_dimension(texts, hits, "digest", "left")
+        _with_hits(texts, hits)
         .withColumn("named", F.concat(*map(_entity_spans, policy.detectors)))
         .withColumn("outermost", outermost(F.concat("named", _term_spans())))
         .select(
@@ -197,11 +199,21 @@ def _hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
     replacements = stage(terms.select(F.xxhash64("term").alias("key"), "replacement"))
     words = texts.select("digest", F.posexplode(_words(F.col("text"))).alias("nth", "word"))
     keyed = words.select("digest", "nth", F.xxhash64(F.lower("word")).alias("key"))
-    return (
-        join_dimension(keyed, replacements, "key")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("nth", "replacement")).alias("hits"))
-    )
+    if replacements.count() <= MAX_BROADCAST_TERMS:
+        found = keyed.join(F.broadcast(replacements), "key")
+    else:
+        found = join_dimension(keyed, replacements, "key")
+    return found.groupBy("digest").agg(F.collect_set(F.struct("nth", "replacement")).alias("hits"))
+
+
+def _with_hits(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Only the texts that have hits are shuffled to meet them, unless those are very many."""
+    affected = KeySet(hits.select("digest"))
+    if not affected.is_broadcast:
+        return join_dimension(texts, hits, "digest", "left")
+    marked = affected.mark(texts, "affected")
+    joined = join_dimension(marked.where("affected"), hits, "digest", sample_from=texts)
+    return joined.unionByName(marked.where(F.isnull("affected")), allowMissingColumns=True)
 
 
 def _entity_spans(detector: Detector) -> Column:

@@ -107,7 +107,7 @@ def test_long_runs_and_long_lists_are_searched_whole(spark, no_terms):
     assert found[4].sanitised == "\ufeffñ [EMAIL] " * 20_000
 
 
-EVERYDAY = "Write to us, or ask about the thing and the mail at x dot cl."
+EVERYDAY = "Write to us, or ask about the thorn and the mail at x dot cl."
 CLEAN = [f"{EVERYDAY} {prose(20, seed)}" for seed in range(60)]
 TELLING = [
     "Write to Thornbury Zyx at qq7@x.cl",
@@ -118,7 +118,12 @@ TELLING = [
 ]
 
 
-def test_a_revealing_word_is_generalised_or_removed_even_where_the_entity_is_not_named(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_revealing_word_is_generalised_or_removed_even_where_the_entity_is_not_named(
+    spark, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr("cuadre.llm.sanitisation.MAX_BROADCAST_TERMS", broadcast_limit)
     rows = [*enumerate([*TELLING, *CLEAN]), *ODD_ROWS]
     with plans_written() as written:
         result = sanitise(corpus(spark, rows))
