@@ -9,7 +9,6 @@ and neither a frequent label nor a much-copied vector makes a shard larger.
 """
 
 import io
-from collections.abc import Iterator
 from decimal import Decimal
 from math import ceil
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.batches import owners, places
 from cuadre.llm.rtree import Queries, RTree
+from cuadre.operators.numbering import number_rows
 from cuadre.operators.skew import join_dimension
 from cuadre.sources.sizing import shuffle_partitions
 from cuadre.sources.staging import stage
@@ -101,13 +101,14 @@ class _Shards:
     """The top tiles of the tree: ranges of label and first axis, stored as compact matrices."""
 
     def __init__(self, vectors: DataFrame, shard_rows: int, block_rows: int) -> None:
-        order = "label", F.get("vector", 0), "vec_id"
-        tiled = vectors.repartitionByRange(ceil(vectors.count() / shard_rows) or 1, *order)
-        packed = tiled.withColumn("shard", F.spark_partition_id()).mapInArrow(
-            _pack, "shard int, labels array<bigint>, matrices binary"
+        numbered = number_rows(vectors, "shard", ["label", F.get("vector", 0), "vec_id"], start=0)
+        packed = (
+            numbered.withColumn("shard", F.expr(f"int(shard div {shard_rows})"))
+            .groupBy("shard")
+            .applyInArrow(_pack, "shard int, labels array<bigint>, matrices binary")
         )
-        self._pieces, self._block_rows = stage(packed), block_rows
-        self._last_shard = self._pieces.agg(F.max("shard")).first()[0] or 0
+        self._stored, self._block_rows = stage(packed), block_rows
+        self._last_shard = max(self._stored.count() - 1, 0)
 
     def search(self, questions: DataFrame, at_most: int, k: int, same_label: bool) -> DataFrame:
         """The ``k`` best ``vec_id``, with ``score`` and ``rank``, for ``at_most`` questions."""
@@ -115,12 +116,12 @@ class _Shards:
         asked = self._routed(questions, same_label).withColumn(
             "block", F.pmod(F.hash("anchor_id"), blocks)
         )
-        held = self._pieces.select("shard", _each_up_to(blocks - 1).alias("block"), "matrices")
+        held = self._stored.select("shard", _each_up_to(blocks - 1).alias("block"), "matrices")
         # A task's work is far greater than its bytes suggest, so its partitions must not be merged.
         tasks, cell = shuffle_partitions(questions.sparkSession), ("shard", "block")
         held, asked = (side.repartition(tasks, *cell).groupBy(*cell) for side in (held, asked))
         found = held.cogroup(asked).applyInArrow(
-            lambda pieces, block: _search_shard(pieces, block, k, same_label),
+            lambda shard, block: _search_shard(shard, block, k, same_label),
             ", ".join(f"{name} bigint" for name in _ANSWER.names),
         )
         best_first = Window.partitionBy(*_QUESTION).orderBy(F.desc("score"), "vec_id")
@@ -131,7 +132,7 @@ class _Shards:
         if not same_label:
             return questions.withColumn("shard", _each_up_to(self._last_shard))
         homes = (
-            self._pieces.select("shard", F.explode("labels").alias("label"))
+            self._stored.select("shard", F.explode("labels").alias("label"))
             .groupBy("label")
             .agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
         )
@@ -143,38 +144,29 @@ def _each_up_to(last: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(last)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each batch, with its vectors in the narrowest type that holds them."""
-    for batch in filter(len, batches):
-        labels, vectors = batch["label"].to_numpy(), _matrix(batch["vector"])
-        narrow = np.min_scalar_type(min(vectors.min(initial=0), ~vectors.max(initial=0)))
-        stream = io.BytesIO()
-        np.savez(stream, batch["vec_id"].to_numpy(), labels, vectors.astype(narrow))
-        yield pa.record_batch(
-            {
-                "shard": batch["shard"][:1],
-                "labels": [np.unique(labels)],
-                "matrices": [stream.getvalue()],
-            }
-        )
+def _pack(shard: pa.Table) -> pa.Table:
+    """A shard as one row, with its vectors in the narrowest type that holds them."""
+    labels, vectors = shard["label"].to_numpy(), _matrix(shard["vector"])
+    narrow = np.min_scalar_type(min(vectors.min(initial=0), ~vectors.max(initial=0)))
+    stream = io.BytesIO()
+    np.savez(stream, shard["vec_id"].to_numpy(), labels, vectors.astype(narrow))
+    content = {"labels": [np.unique(labels)], "matrices": [stream.getvalue()]}
+    return pa.table({"shard": shard["shard"][:1], **content})
 
 
-def _search_shard(pieces: pa.Table, block: pa.Table, k: int, same_label: bool) -> pa.Table:
-    if not len(pieces) or not len(block):
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, same_label: bool) -> pa.Table:
+    if not len(shard) or not len(block):
         return _ANSWER.empty_table()
-    ids, labels, parts = zip(*[np.load(io.BytesIO(m.as_py())).values() for m in pieces["matrices"]])
-    width = max(part.shape[1] for part in parts)
-    vectors = np.vstack([np.pad(part, [(0, 0), (0, width - part.shape[1])]) for part in parts])
-    tree = RTree(np.concatenate(ids), np.concatenate(labels), vectors)
-
+    tree = RTree(*np.load(io.BytesIO(shard["matrices"][0].as_py())).values())
     terms = [block[name].to_numpy() for name in ("anchor_id", "label", "lowest", "highest")]
-    queries = Queries(*terms, _matrix(block["vector"].combine_chunks()))
+    queries = Queries(*terms, _matrix(block["vector"]))
     found = tree.search(queries, k, same_label=same_label)
     asked = block.select(_QUESTION).take(found.query)
     return pa.table([*asked.columns, found.ids, found.scores], schema=_ANSWER)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    vectors = column.combine_chunks()
     sizes = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), sizes.max()), np.int64)
     matrix[owners(sizes), places(sizes)] = vectors.flatten().to_numpy()
