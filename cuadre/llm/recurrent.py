@@ -22,7 +22,7 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
 
 def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
     """One logit per window. ``present`` marks the ``[position, window]`` that are not padding."""
-    states = _side_by_side(_recur(weights, _both_ways(inputs)))
+    states = _side_by_side(_recur(weights, _both_ways(inputs), present))
     return weights["output"] @ _attend(weights, states, present)[1] + weights["output_bias"]
 
 
@@ -31,7 +31,7 @@ def gradients(
 ) -> tuple[Weights, np.ndarray]:
     """The gradient of the mean logistic loss, by the weights and by the inputs."""
     both, tape = _both_ways(inputs), []
-    states = _side_by_side(_recur(weights, both, tape))
+    states = _side_by_side(_recur(weights, both, present, tape))
     attention, pooled = _attend(weights, states, present)
     errors = (sigmoid(weights["output"] @ pooled + weights["output_bias"]) - targets) / len(targets)
 
@@ -62,20 +62,26 @@ def _side_by_side(states: np.ndarray) -> np.ndarray:
     return np.concatenate([states[:, 0], states[::-1, 1]], 1)
 
 
-def _recur(weights: Weights, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """The state after each position. ``tape`` receives what the gradient needs of each step."""
+def _recur(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, tape: list | None = None
+) -> np.ndarray:
+    """The state after each position. ``tape`` receives what the gradient needs of each step.
+
+    Padding keeps the whole state, so whatever stands there reaches neither result nor gradient.
+    """
     hidden = weights["from_state"].shape[2]
     states = np.empty((len(inputs), 2, hidden, inputs.shape[3]), inputs.dtype)
     state = np.zeros_like(states[0])
-    for position, step in enumerate(inputs):
+    for position, (step, padded) in enumerate(zip(inputs, _both_ways(~present[:, None]))):
         fed = weights["from_input"] @ step + weights["gate_bias"]
         recalled = weights["from_state"] @ state
         gates = sigmoid(fed[:, :-hidden] + recalled[:, :-hidden])
         reset, keep, memory = gates[:, :hidden], gates[:, hidden:], recalled[:, -hidden:]
+        keep = np.maximum(keep, padded)
         proposal = np.tanh(fed[:, -hidden:] + reset * memory)
         if tape is not None:
             tape.append((state, reset, keep, memory, proposal))
-        states[position] = state = proposal + keep * (state - proposal)
+        states[position] = state = keep * state + (1 - keep) * proposal
     return states
 
 

@@ -57,22 +57,31 @@ def train_toxicity(
     sample_rows: int = 6000,
     sample_bytes: int = 32 << 20,
     steps: int = 250,
+    fold_near_copies: bool = True,
 ) -> ToxicityModel:
     """Learn ``labels(doc_id, toxic)`` from a sample of at most the given rows and bytes.
 
     Null labels, labels of absent documents and texts without a word are not used. Unless examples
     of both classes remain there is nothing to tell apart, and the model finds no text toxic.
+
+    With ``fold_near_copies``, sampled texts of one class that share their least shingle hash count
+    as one example, since the copies of a toxic text would make all its words look toxic.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = labelled_sample(docs, marked, sample_rows, sample_bytes)
-    return fit(sample["text"], sample["label"].to_numpy(zero_copy_only=False), steps)
+    texts, toxic = sample["text"], sample["label"].to_numpy(zero_copy_only=False)
+    if fold_near_copies:
+        originals = _originals(texts, toxic)
+        texts, toxic = texts.take(originals), toxic[originals]
+    return fit(texts, toxic, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, predicted)`` for each row, repeated or without an id as it may be.
 
-    A null text, or one without a word, scores 0. ``predicted`` is 1 from a score of 0.5.
+    A null text, or one without a word, scores 0. ``predicted`` is 1 from a score of 0.5. A text of
+    any length is scored whole, whatever other rows there are, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -86,8 +95,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRE
 def fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     """Train on batches that hold a fixed number of texts of each class, however rare one is."""
     random = np.random.default_rng(0)
-    originals = _originals(texts, toxic)
-    texts, toxic = texts.take(originals), toxic[originals]
     vocabulary = Vocabulary.choose(texts, toxic)
     weights = recurrent.initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random) | {
         "words": np.zeros((1 + len(vocabulary.words), EMBEDDING_SIZE)),

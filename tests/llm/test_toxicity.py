@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cuadre.llm import queries, recurrent, toxicity
@@ -41,6 +42,39 @@ def test_gradients_equal_finite_differences():
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def plain_logit(weights, inputs):
+    """One unpadded window, a word and a direction at a time."""
+
+    def states(direction, words):
+        state = np.zeros(weights["from_state"].shape[2])
+        for word in words:
+            fed = weights["from_input"][direction] @ word + weights["gate_bias"][direction, :, 0]
+            fed, recalled = np.split(fed, 3), np.split(weights["from_state"][direction] @ state, 3)
+            reset, keep = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            state = keep * state + (1 - keep) * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    both = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+    pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+    return pooled @ weights["output"] + weights["output_bias"][0]
+
+
+def test_padded_windows_score_as_in_a_plain_network():
+    random, lengths = np.random.default_rng(1), [7, 1, 4, 6]
+    weights, inputs = recurrent.initial_weights(3, 4, random), random.normal(size=(7, 3, 4))
+    weights["gate_bias"] += random.normal(size=weights["gate_bias"].shape)
+    expected = [plain_logit(weights, inputs[:length, :, n]) for n, length in enumerate(lengths)]
+    present = np.arange(7)[:, None] < lengths
+    assert recurrent.logits(weights, inputs, present) == pytest.approx(expected)
+
+
+def test_a_score_does_not_depend_on_the_other_rows(model):
+    texts = [prose(words, seed=words) for words in range(1, 120, 7)]
+    alone = [model.predict(pa.array([text]))[0].as_py() for text in texts]
+    together = model.predict(pa.array([*texts, "zuffwad"])).to_pylist()
+    assert together[:-1] == pytest.approx(alone, abs=1e-6)
+
+
 def test_insults_are_found_anywhere_in_a_long_text_and_in_new_forms(spark, model):
     long = prose(20_000, seed=1)
     texts = [
