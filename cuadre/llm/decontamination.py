@@ -1,25 +1,27 @@
 """Finding benchmark items that have leaked into documents, with DataFrame functions alone.
 
 Every window of a document that is as long as some item is a possible leak. Windows are paired with
-items by the items' rarest shingles, which misses no leak. Given a ``radius``, they are paired by
-SimHash instead: a multi-index over blocks of the fingerprint finds all those within so many bits.
-The exact weighted Jaccard similarity of their shingles then decides.
+items by SimHash: a multi-index over blocks of the fingerprint finds all those within a radius of so
+many bits. The exact weighted Jaccard similarity of their shingles then decides.
 
 A window cannot reach similarity ``t`` unless a share ``t`` of its shingles occurs somewhere in the
-benchmark. Windows below that bound are not paired, which changes no result.
+benchmark. Windows below that bound are not fingerprinted, which changes no result. The others are
+taken in overlapping chunks, so a page that quotes a whole benchmark is spread over many tasks.
 
-An item too short for a shingle leaks wherever exactly its words stand in a row.
+An item too short for a shingle could be an everyday phrase. It leaks only as a whole line or text.
 """
 
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.expressions import (
     from_to,
+    let,
     plain_words,
+    running_sums,
     shingle_at,
     shingle_hashes,
     shingle_starts,
@@ -31,7 +33,11 @@ from cuadre.sources.staging import stage
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BLOCKS = 5
+# At similarity 0.8 about 10 of the 64 bits differ, give or take 3.
+RADIUS = 20
+BLOCKS = 7
+# A chunk holds the windows that start at so many positions, or more if some item is longer.
+CHUNK_STARTS = 256
 # A table made from the benchmark is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -42,17 +48,17 @@ def find_leaks(
     *,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int | None = None,
+    radius: int = RADIUS,
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, words)``: each item's best window in a document.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of
-    equally good windows the first is given. An item shorter than one shingle must occur word for
-    word. Texts and items without a word, null ones included, match nothing. Rows that share an id,
-    null or not, count as one document, or as one item.
+    equally good windows the first is given. Texts and items without a word, null ones included,
+    match nothing, and an empty table gives no rows. Rows that share an id, null or not, count as
+    one document, or as one item. A text of any length is searched whole.
 
-    A ``radius`` keeps only windows whose SimHash is that near to the item's, and so can miss edited
-    items: at similarity 0.8 about 10 of the 64 bits differ, give or take 3.
+    Every window whose SimHash is within ``radius`` bits of the item's is examined. The default
+    takes in all verbatim items, and about 999 in 1,000 of those that only just reach 0.8.
     """
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
     best = F.min(
@@ -71,7 +77,7 @@ def drop_contaminated(
     *,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int | None = None,
+    radius: int = RADIUS,
 ) -> DataFrame:
     """The rows, unchanged, whose own text holds no item, whatever their id."""
     windows = _leaking_windows(docs, benchmark, shingle_words, min_similarity, radius)
@@ -102,7 +108,7 @@ def _leaking_windows(
     benchmark: DataFrame,
     shingle_words: int,
     min_similarity: float,
-    radius: int | None,
+    radius: int,
 ) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -115,19 +121,16 @@ def _leaking_windows(
     known = stage(
         _known_positions(texts.select("doc", words), items, shingle_words, min_similarity)
     )
-    suspected = KeySet(known.select("doc")).mark(texts, "suspected").where("suspected")
+    suspected = KeySet(known.select("doc").distinct()).mark(texts, "suspected").where("suspected")
+    chunk = F.slice("shingles", F.col("offset") + 1, items.chunk_starts + items.sizes[-1] - 1)
     suspects = stage(
-        suspected.join(known, "doc").select(
-            F.monotonically_increasing_id().alias("suspect"), "doc", "known", shingles
-        )
+        suspected.select("doc", shingles)
+        .join(known, "doc")
+        .withColumns({"shingles": chunk, "suspect": F.monotonically_increasing_id()})
     )
     # Suspects are few bytes but much work, so their partitions are set and not left to shrink.
     spread = suspects.repartition(shuffle_partitions(docs.sparkSession), "suspect")
-    windows = _possible_windows(spread, items, min_similarity)
-    if radius is None:
-        pairs = _sharing_rare_shingles(windows, items, min_similarity)
-    else:
-        pairs = _within_radius(windows, items, radius)
+    pairs = _within_radius(_possible_windows(spread, items, min_similarity), items, radius)
     candidates = pairs.join(suspects, "suspect").withColumn(
         "shingles", F.slice("shingles", F.col("start") + 1, F.col("size"))
     )
@@ -138,13 +141,13 @@ def _leaking_windows(
             "doc",
             "item.item_id",
             "similarity",
-            F.col("start").alias("first_word"),
+            (F.col("offset") + F.col("start")).alias("first_word"),
             (F.col("length") + shingle_words - 1).cast("int").alias("words"),
         )
     )
     if not items.phrase_count:
         return leaks
-    return leaks.unionByName(_phrase_windows(texts.select("doc", words), items))
+    return leaks.unionByName(_phrase_windows(texts, items))
 
 
 class _Items:
@@ -157,13 +160,12 @@ class _Items:
         # Items with n different sizes hold at least n² / 2 words, so this list stays short.
         by_size = dict(self.rows.groupBy("size").count().collect())
         self.sizes = sorted(by_size) or [1]
+        self.chunk_starts = max(CHUNK_STARTS, self.sizes[-1])
         self.count = sum(by_size.values())
         self.shingle_count = sum(size * items for size, items in by_size.items())
         # Phrases are the items that are too short for a shingle.
         self.phrases = stored.where(F.isnotnull("phrase")).select("item.item_id", "phrase")
-        by_length = dict(self.phrases.groupBy(F.size("phrase")).count().collect())
-        self.phrase_lengths = sorted(by_length)
-        self.phrase_count = sum(by_length.values())
+        self.phrase_count = self.phrases.count()
 
     def occurrences(self) -> DataFrame:
         """``(item, shingle, in_item)``: how often each item has each of its shingles."""
@@ -193,34 +195,47 @@ def _needed(length: Column, min_similarity: float) -> Column:
     return F.ceil(length * min_similarity - 1e-9).cast("int")
 
 
-def _phrase_windows(worded: DataFrame, items: _Items) -> DataFrame:
-    """``(doc, item_id, similarity, first_word, words)`` for each run of words that is a phrase."""
-    words, first, length = F.col("words"), F.col("first_word"), F.col("length")
+def _phrase_windows(texts: DataFrame, items: _Items) -> DataFrame:
+    """``(doc, item_id, similarity, first_word, words)`` for each line or text that is a phrase."""
+
+    def placed(words: Column, end: Column) -> Column:
+        return F.struct(words.alias("phrase"), (end - F.size(words)).alias("first_word"))
+
+    def short_passages(lines: Column) -> Column:
+        ends = running_sums(F.transform(lines, lambda line: F.size(line)))
+        whole = let(F.flatten(lines), lambda words: placed(words, F.size(words)))
+        passages = F.array_append(F.zip_with(lines, ends, placed), whole)
+        return F.filter(passages, lambda one: F.size(one["phrase"]).between(1, longest))
+
+    longest = items.phrases.agg(F.max(F.size("phrase"))).first()[0]
+    lines = F.transform(F.split(F.lower(whole_text()), "\n"), lambda line: plain_words(line))
     return (
-        worded.withColumn("length", F.explode(F.lit(items.phrase_lengths)))
-        .withColumn("first_word", F.explode(from_to(F.lit(0), F.size(words) - length)))
-        .withColumn("phrase", F.slice(words, first + 1, length))
-        .select("doc", first, length.alias("words"), "phrase")
+        texts.select("doc", F.inline(let(lines, short_passages)))
         .join(_bounded(items.phrases, items.phrase_count), "phrase")
-        .select("doc", "item_id", F.lit(1.0).alias("similarity"), first, words)
+        .selectExpr("doc", "item_id", "1D AS similarity", "first_word", "size(phrase) AS words")
     )
 
 
 def _known_positions(
     worded: DataFrame, items: _Items, shingle_words: int, min_similarity: float
 ) -> DataFrame:
-    """``(doc, known)``: where a document has benchmark shingles, if enough for the least window."""
-    words = F.col("words")
+    """``(doc, doc_length, offset, known)``: where each chunk has shingles of the benchmark.
+
+    Positions count from the chunk's ``offset``. A chunk with too few for any window is left out.
+    """
+    words, at, step = F.col("words"), F.col("at"), items.chunk_starts
     known = _bounded(items.weights().select("shingle"), items.shingle_count)
-    least = _needed(F.least("length", F.lit(items.sizes[0])), min_similarity)
+    least = _needed(F.least("doc_length", F.lit(items.sizes[0])), min_similarity)
+    starts = F.greatest(at - items.sizes[-1] + 1, F.lit(0)), at
     return (
         worded.withColumn("at", F.explode(shingle_starts(words, shingle_words)))
-        .withColumn("shingle", shingle_at(words, F.col("at"), shingle_words))
+        .withColumn("shingle", shingle_at(words, at, shingle_words))
+        .select("doc", (F.size(words) - shingle_words + 1).alias("doc_length"), at, "shingle")
         .join(known, "shingle", "left_semi")
-        .groupBy("doc", (F.size(words) - shingle_words + 1).alias("length"))
-        .agg(F.sort_array(F.collect_set("at")).alias("known"))
+        .withColumn("offset", F.explode(F.array(*[start - start % step for start in starts])))
+        .groupBy("doc", "doc_length", "offset")
+        .agg(F.sort_array(F.collect_set(at - F.col("offset"))).alias("known"))
         .where(F.size("known") >= least)
-        .drop("length")
     )
 
 
@@ -233,10 +248,10 @@ def _possible_windows(suspects: DataFrame, items: _Items, min_similarity: float)
     known, nth, length = F.col("known"), F.col("nth"), F.col("length")
     last_needed = F.get(known, nth + _needed(length, min_similarity) - 1)
     earliest = F.greatest(F.get(known, nth - 1) + 1, last_needed - length + 1, F.lit(0))
-    latest = F.least(F.col("at"), F.size("shingles") - length)
+    latest = F.least(F.col("at"), F.size("shingles") - length, F.lit(items.chunk_starts - 1))
     return (
         suspects.select("*", F.explode(F.lit(items.sizes)).alias("size"))
-        .withColumn("length", F.least("size", F.size("shingles")))
+        .withColumn("length", F.least("size", "doc_length"))
         .select("*", F.posexplode_outer(known).alias("nth", "at"))
         .where(last_needed.isNotNull())
         .withColumn("start", F.explode(from_to(earliest, latest)))
@@ -245,32 +260,6 @@ def _possible_windows(suspects: DataFrame, items: _Items, min_similarity: float)
     )
 
 
-def _sharing_rare_shingles(windows: DataFrame, items: _Items, min_similarity: float) -> DataFrame:
-    """``(suspect, size, start, item)`` for each window and item of one size that could match.
-
-    A match lacks at most a share ``1 - min_similarity`` of the item's weight, so it has one of the
-    rarest shingles that together weigh more than that.
-    """
-    of_item = Window.partitionBy("item")
-    weight = F.col("in_item") * F.col("weight")
-    rarer = F.sum(weight).over(of_item.orderBy(F.desc("weight"), "shingle")) - weight
-    may_lack = F.sum(weight).over(of_item) * (1 - min_similarity + 1e-9)
-    size = F.sum("in_item").over(of_item).cast("int")
-    index = (
-        items.occurrences()
-        .join(_bounded(items.weights(), items.shingle_count), "shingle")
-        .withColumns({"size": size, "is_rare": rarer <= may_lack})
-        .where("is_rare")
-        .select("item", "size", "shingle")
-    )
-    return (
-        windows.withColumn("shingle", F.explode_outer("shingles"))
-        .join(_bounded(index, items.shingle_count), ["size", "shingle"])
-        .select("suspect", "size", "start", "item")
-        .distinct()
-    )
-
-
 def _within_radius(windows: DataFrame, items: _Items, radius: int) -> DataFrame:
     """``(suspect, size, start, item)`` for each window and item of one size within the bit radius.
 
@@ -329,7 +318,7 @@ def _similarities(candidates: DataFrame, items: _Items) -> DataFrame:
         .groupBy("item")
         .agg(F.sum(F.col("in_item") * F.col("weight")).alias("of_item"))
     )
-    pair = ("suspect", "doc", "start", "item")
+    pair = ("suspect", "doc", "offset", "start", "item")
     weight = F.coalesce("weight", items.weight(F.lit(1)))
     shared = F.least("in_window", F.coalesce("in_item", F.lit(0)))
     return (

@@ -93,7 +93,7 @@ def test_leaks_equal_those_of_trying_every_window(spark, min_similarity, radius)
     assert "Python" not in plan_of(found)
 
 
-def test_edited_items_are_found_however_far_their_fingerprints_lie(spark):
+def test_the_default_radius_finds_even_the_farthest_of_many_edits(spark):
     def farthest_edit(text):
         # Made-up edits: each replaces the third word.
         words, bits = text.split(), majority(shingles(text))
@@ -106,7 +106,15 @@ def test_edited_items_are_found_however_far_their_fingerprints_lie(spark):
     assert len(list(try_every_window(rows, 0.8, radius=14))) < len(expected)
     found = find_leaks(corpus(spark, rows), benchmark(spark))
     assert sorted(rows_of(found)) == expected
-    assert "Python" not in plan_of(found)
+    assert "Python" not in plan_of(found) and "bit_count" in plan_of(found)
+
+
+def test_a_page_that_quotes_the_whole_benchmark_is_searched_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CHUNK_STARTS", 1)
+    dump = " ".join(text for _, text in ITEMS[:11])
+    rows = [(n, f"{prose(n, seed=n)} {dump}") for n in range(0, 75, 5)]
+    found = find_leaks(corpus(spark, rows), benchmark(spark))
+    assert sorted(rows_of(found)) == sorted(try_every_window(rows, 0.8, radius=64))
 
 
 @pytest.mark.parametrize("most_rows", [63, 64, 20_000])
@@ -130,13 +138,15 @@ def test_only_leaking_rows_go_even_if_the_benchmark_is_not_broadcast(spark, monk
     assert ids_of(kept) == ids_of(clean)
 
 
-def test_items_shorter_than_a_shingle_are_found_word_for_word(spark):
-    items = [(1, "Zugzwang?"), (2, "name the red planet"), (3, "?!"), (4, "one two three four five")]
+def test_items_shorter_than_a_shingle_are_found_as_whole_lines_or_texts(spark):
+    items = [*enumerate(["Zugzwang?", "name the red planet", "?!", "one two three four five"], 1)]
     rows = [
         (1, "zugzwang"),
-        (2, f"{prose(30, seed=1)} NAME the red\nplanet, name the red planet"),
+        (2, f"{prose(30, seed=1)}\nNAME the red planet!\nname the red planet"),
         (3, "name the blue planet, or name the red"),
-        (4, "one two three four five: zugzwang"),
+        (4, "one two three four five:\nzugzwang"),
+        (5, "Name the red\nplanet"),
+        (6, "black is in zugzwang"),
     ]
     found = find_leaks(corpus(spark, [*ODD_ROWS, *rows]), benchmark(spark, items))
     assert sorted(rows_of(found)) == [
@@ -144,6 +154,7 @@ def test_items_shorter_than_a_shingle_are_found_word_for_word(spark):
         (2, 2, 1.0, 30, 4),
         (4, 1, 1.0, 5, 1),
         (4, 4, 1.0, 0, 5),
+        (5, 2, 1.0, 0, 4),
     ]
     assert "Python" not in plan_of(found)
 
