@@ -3,6 +3,9 @@
 Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps
 its largest response, and a softmax turns these into one probability per language. A text's
 probabilities are the mean over all its windows, weighted by their lengths.
+
+A softmax picks a language even for a script that it has never seen. Filtering therefore also asks
+how many of a text's byte trigrams are familiar from the examples.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.batches import Windows, offsets_of, text_column, utf8_bytes
+from cuadre.llm.batches import Windows, offsets_of, slices, text_column, utf8_bytes
 from cuadre.llm.training import Adam, Weights, labelled_sample, softmax
 
 UNDETERMINED = "und"
@@ -22,6 +25,8 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 96
 FILTER_WIDTHS = (2, 3, 5)
 EMBEDDING_SIZE = 8
+# The familiar trigrams are the commonest ones, which make up this share of the average example.
+FAMILIAR_MASS = 0.995
 
 _REACH = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 64
@@ -31,6 +36,7 @@ _WINDOWS_AT_ONCE = 64
 class LanguageIdentifier:
     languages: list[str]
     weights: Weights
+    familiar_trigrams: np.ndarray
 
     def prediction(self) -> Column:
         """A struct of ``lang_pred`` and ``score`` for the ``text`` column."""
@@ -49,6 +55,12 @@ class LanguageIdentifier:
         scores = totals.max(1) / np.maximum(totals.sum(1), 1)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's trigrams that are familiar; 1 if it is too short for any."""
+        trigrams, counts = _trigrams(texts)
+        strange = np.flatnonzero(~np.isin(trigrams, self.familiar_trigrams, kind="table"))
+        return 1 - np.diff(np.searchsorted(strange, offsets_of(counts))) / np.maximum(counts, 1)
+
 
 def train_identifier(
     docs: DataFrame,
@@ -66,7 +78,8 @@ def train_identifier(
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
     usable = _has_letter(sample["text"])
     languages, targets = np.unique(sample["label"].filter(usable).to_pylist(), return_inverse=True)
-    data, windows = _byte_windows(sample["text"].filter(usable))
+    examples = sample["text"].filter(usable)
+    data, windows = _byte_windows(examples)
     first_window = offsets_of(np.bincount(windows.owner))
 
     random = np.random.default_rng(0)
@@ -76,14 +89,14 @@ def train_identifier(
         texts = random.integers(len(targets), size=_WINDOWS_AT_ONCE)
         chosen = random.integers(first_window[texts], first_window[texts + 1])
         optimiser.step(gradients(weights, windows.read(data, chosen, padding=0), targets[texts])[1])
-    return LanguageIdentifier(languages.tolist(), weights)
+    return LanguageIdentifier(languages.tolist(), weights, _commonest_trigrams(examples))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for each row, repeated or without an id as it may be.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language that
-    sorts first.
+    sorts first. A text of any length is read whole, and an empty table gives no rows.
     """
     return docs.select("doc_id", identifier.prediction().alias("found")).select("doc_id", "found.*")
 
@@ -94,13 +107,20 @@ def keep_identified(
     *,
     languages: list[str] | None = None,
     min_score: float = 0.4,
+    min_familiarity: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default, any learned one)."""
+    """The rows, unchanged, whose text is in one of ``languages`` (by default, any learned one).
+
+    An identifier that has learned no language can reject nothing, and by default keeps all rows.
+    """
+    if languages is None and not identifier.languages:
+        return docs
     wanted = pa.array(identifier.languages if languages is None else languages, pa.string())
 
     def accepts(texts: pa.Array) -> pa.Array:
         names, scores = identifier.predict(texts).flatten()
-        return pc.and_(pc.is_in(names, wanted), pc.greater_equal(scores, min_score))
+        sure = (scores.to_numpy() >= min_score) & (identifier.familiarity(texts) >= min_familiarity)
+        return pc.and_(pc.is_in(names, wanted), pa.array(sure))
 
     return docs.where(text_column(accepts, "boolean"))
 
@@ -171,5 +191,25 @@ def _byte_windows(texts: pa.Array) -> tuple[np.ndarray, Windows]:
     return data, Windows.over(offsets, WINDOW_BYTES, stride=WINDOW_BYTES - _REACH + 1)
 
 
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of three lower-cased bytes as a number, and how many of them each text has."""
+    data, offsets = utf8_bytes(pc.utf8_lower(texts))
+    wide, within = np.pad(data, (0, 2)).astype(np.int32), np.ones(len(data) + 2, bool)
+    within[offsets - 1] = within[offsets - 2] = False
+    trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+    return trigrams[within[:-2]], np.maximum(np.diff(offsets) - 2, 0)
+
+
+def _commonest_trigrams(texts: pa.Array) -> np.ndarray:
+    found, mass = np.zeros(0, np.int32), np.zeros(0)
+    for part in slices(texts, 1 << 19):
+        trigrams, counts = _trigrams(texts[part])
+        numbered = pa.array(np.concatenate([found, trigrams])).dictionary_encode()
+        mass = np.bincount(numbered.indices, np.concatenate([mass, 1 / counts.repeat(counts)]))
+        found = numbered.dictionary.to_numpy()
+    order = np.argsort(-mass, kind="stable")
+    return found[order[np.cumsum(mass[order]) - mass[order] < FAMILIAR_MASS * mass.sum()]]
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

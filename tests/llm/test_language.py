@@ -1,4 +1,8 @@
+import base64
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,12 +62,53 @@ def test_only_wanted_languages_stay(spark, identifier):
     assert (ids_of(kept), kept.columns) == ([2], docs.columns)
 
 
+def test_texts_in_no_learned_language_go_however_sure_the_network_is(spark, sample_data):
+    docs = read_table(spark, sample_data, "documents")
+    # The sentences and the random bytes are made up for the test.
+    foreign = [
+        "Сегодня библиотека закрывается раньше обычного.",
+        "图书馆今天比平时早关门。",
+        "تغلق المكتبة اليوم في وقت مبكر.",
+        "Kirjasto suljetaan tänään tavallista aikaisemmin, koska henkilökunta kouluttautuu.",
+        base64.b64encode(np.random.default_rng(0).bytes(600)).decode(),
+    ]
+    identifier = language.train_identifier(docs)
+    assert ids_of(language.keep_identified(corpus(spark, [*enumerate(foreign)]), identifier)) == []
+    good = docs.join(read_table(spark, sample_data, "labels").where("quality = 1"), "doc_id")
+    assert language.keep_identified(good, identifier).count() == good.count()
+
+
+def test_scores_are_those_of_plain_loops_over_windows_and_filters(identifier):
+    text = f"{prose(25, 1, TONGUES['aa'])} {prose(9, 2, TONGUES['cc'])}"
+    weights, widths = identifier.weights, np.repeat(language.FILTER_WIDTHS, 16)
+    data, totals = text.encode(), 0
+    for start in range(0, len(data) - 4, 92):
+        window = data[start : start + 96]
+        embedded = weights["embedding"][list(window.ljust(96, b"\0"))]
+        peaks = [
+            max(embedded[at : at + width].ravel() @ taps[: 8 * width] for at in range(92))
+            for width, taps in zip(widths, weights["filters"].T)
+        ]
+        pooled = np.maximum(peaks + weights["filter_bias"], 0)
+        odds = np.exp(pooled @ weights["output"] + weights["output_bias"])
+        totals += len(window) * odds / odds.sum()
+    (found,) = identifier.predict(pa.array([text])).to_pylist()
+    assert found["lang_pred"] == identifier.languages[totals.argmax()]
+    assert found["score"] == pytest.approx(totals.max() / totals.sum(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(identifier):
+    undecided = replace(identifier, weights={name: 0 * w for name, w in identifier.weights.items()})
+    assert undecided.predict(pa.array(["жало"]))[0]["lang_pred"].as_py() == "aa"
+
+
 def test_without_examples_everything_is_undetermined(spark):
     untrained = language.train_identifier(labelled(spark, []))
     assert language.identify_languages(
         corpus(spark, [(1, "ka")]), untrained
     ).first() == (1, "und", 0)
     assert language.identify_languages(corpus(spark, []), untrained).collect() == []
+    assert ids_of(language.keep_identified(corpus(spark, ODD_ROWS), untrained)) == ids_of(ODD_ROWS)
 
 
 def test_held_out_documents_are_identified(spark, sample_data):
