@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm import batches
 from cuadre.llm.components import smallest_reachable
-from cuadre.operators.skew import join_dimension
+from cuadre.operators.skew import KeySet, join_dimension
 from cuadre.sources.staging import stage
 
 SHINGLE_WORDS = 3
@@ -50,14 +50,21 @@ def drop_near_duplicates(
 
     Only texts link rows, so unrelated ones under one id all stay. Within a group, a hash of the
     text decides between rows of one id, and a row without an id stays only if none has an id.
+
+    Who goes is decided on the fingerprints. The texts stay where they are, unless too many go for
+    their keys to be broadcast.
     """
-    _, points, roots = _link(docs, shingle_words, max_distance)
-    heads = join_dimension(points, roots, "node", "left_anti").select("node")
+    prints, points, roots = _link(docs, shingle_words, max_distance)
+    heads = join_dimension(points, roots, "node", "left_anti").selectExpr("node", "true AS is_head")
+    nodes = prints.groupBy("node").count().join(heads, "node", "left")
+    exceptions = stage(nodes.where("is_head IS NULL OR count > 1"))
     rows = docs.select(_node(), F.struct("*").alias("row"))
+    unique = KeySet(exceptions.select("node")).mark(rows, "marked").where(F.isnull("marked"))
+    repeated = KeySet(exceptions.where("is_head").select("node")).mark(rows, "marked")
     # Spark trims each task's rows to one per node before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy("node").orderBy("row.text"))
-    once = rows.withColumn("place", place).where("place = 1")
-    return once.join(heads, "node", "left_semi").select("row.*")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("marked"))
+    once = repeated.where("marked").withColumn("place", place).where("place = 1")
+    return unique.select("row.*").union(once.select("row.*"))
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
