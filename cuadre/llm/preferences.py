@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.expressions import running_sums
-from cuadre.operators.skew import join_dimension
+from cuadre.operators.running import with_running_totals
+from cuadre.operators.skew import KeySet, join_dimension
 from cuadre.sources.staging import stage
 
 SIDES = ("chosen", "rejected")
@@ -37,15 +38,25 @@ class ChatTemplate:
 def gather_turns(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``(conv_id, part, turns)`` from rows of ``(conv_id, turn, role, text)``.
 
-    A part spans ``turns_per_part`` turn numbers; null and negative ones belong to part 0.
-    A repeated row counts once, and is dropped before the shuffle. Turns are ordered by number, null
-    first, then by role and text. Rows without a conversation id belong to none and are left out.
+    A conversation is the single part 0 unless it has more than ``turns_per_part`` turns, however
+    they are numbered. A repeated row counts once. Turns are ordered by number, null first, then by
+    role and text. Rows without a conversation id belong to none and are left out.
     """
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
-    spoken = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    part = F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(turns_per_part))
-    named = turns.where(F.col("conv_id").isNotNull())
-    return named.groupBy("conv_id", part.alias("part")).agg(spoken.alias("turns"))
+    order = ["turn", "role", "text"]
+    ordered = F.sort_array(F.collect_set(F.struct(*order)))
+    spoken = F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns")
+    named = turns.where(F.col("conv_id").isNotNull()).select("conv_id", *order)
+    long_ids = named.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    marked = KeySet(long_ids.select("conv_id")).mark(named, "long")
+
+    ordinary = marked.where(F.isnull("long")).groupBy("conv_id").agg(F.lit(0).alias("part"), spoken)
+    long = marked.where("long").distinct().withColumn("one", F.lit(1))
+    parts = (
+        with_running_totals(long, ["conv_id"], order, {"place": "one"})
+        .groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
+        .agg(spoken)
+    )
+    return ordinary.unionByName(stage(parts))
 
 
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -64,22 +75,26 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 def format_preference_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Like ``format_preferences`` for ``(pair_id, part, chosen, rejected)``, both sides cut alike.
 
-    Returns a row for each part. Joined in order of ``part``, the prompts and completions are those
-    of the whole pair: the prompt ends at the first difference, even if later parts agree again.
-    Masks and ``usable`` describe their own row. A null or negative part is part 0, and a row
-    without an id is a pair of its own.
+    Returns a row for each part, with the number of ``parts`` of its pair. Joined in order of
+    ``part``, the prompts and completions are those of the whole pair: the prompt ends at the first
+    difference, even if later parts agree again. Masks describe their own row, and only a whole pair
+    is ``usable``. A null or negative part is part 0, and a row without an id is a pair of its own.
     """
     part = F.col("part")
     tidy = parts.select("pair_id", F.greatest(part, F.lit(0)).alias("part"), *_tidy_sides(template))
-    # Only later parts depend on other rows, so ordinary pairs take no part in the join.
-    later = join_dimension(tidy.where(part > 0), stage(_forks(tidy)), "pair_id", "left")
-    placed = tidy.where(part == 0).unionByName(later, allowMissingColumns=True)
+    placed = join_dimension(tidy, stage(_forks(tidy)), "pair_id", "left")
     shared = F.when(part > F.col("fork"), 0).otherwise(_common_turns())
-    return _examples(placed, shared, template).drop("fork")
+    whole = F.isnull("last")
+    return (
+        _examples(placed, shared, template)
+        .withColumn("usable", F.col("usable") & whole)
+        .withColumn("parts", F.when(whole, 1).otherwise(F.col("last") + 1))
+        .drop("fork", "last")
+    )
 
 
 def _forks(tidy: DataFrame) -> DataFrame:
-    """``(pair_id, fork)``: the first part in which the sides differ, for pairs of several parts."""
+    """For each pair of several parts: its ``last``, and the ``fork`` where the sides part ways."""
     part, bucket = F.col("part"), F.pmod(F.xxhash64("pair_id"), _ID_BUCKETS)
     wanted = [row[0] for row in tidy.where(part > 0).select(bucket).distinct().collect()]
     fork = F.min(F.when(F.col("chosen") != F.col("rejected"), part))
@@ -88,8 +103,7 @@ def _forks(tidy: DataFrame) -> DataFrame:
         tidy.where(bucket.isin(wanted))
         .groupBy("pair_id")
         .agg(fork.alias("fork"), F.max(part).alias("last"))
-        .where("fork < last")
-        .drop("last")
+        .where("last > 0")
     )
 
 

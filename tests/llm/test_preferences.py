@@ -1,5 +1,8 @@
 """All chat turns here are made up for the tests."""
 
+import random
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,12 +99,37 @@ def test_a_long_conversation_is_gathered_whole_in_bounded_parts(spark):
     clashing = turns.withColumn("part", F.lit("extra"))
     parts = sorted(gather_turns(clashing, turns_per_part=4).collect())
     assert [[int(turn.text) for turn in part.turns] for part in parts] == [
-        [-1, 0, 1, 2, 3],
-        [4, 5, 6, 7],
-        [8, 9],
+        [-1, 0, 1, 2],
+        [3, 4, 5, 6],
+        [7, 8, 9],
+    ]
+
+
+def test_parts_depend_on_how_many_turns_there_are_and_not_on_their_numbers(spark):
+    numberings = [(0, 1), (1023, 1024), (0, 2000)]
+    rows = [(n, t, *said) for n, ts in enumerate(numberings) for t, said in zip(ts, (ASK, MORE))]
+    crowded = [(9, None, "user", str(n)) for n in range(7)]
+    found = gather_turns(small_table(spark, rows * 3 + crowded, TURN_ROWS), turns_per_part=4)
+    assert sorted((row.conv_id, row.part, len(row.turns)) for row in found.collect()) == [
+        *[(n, 0, 2) for n in range(3)],
+        (9, 0, 4),
+        (9, 1, 3),
     ]
 
 
+def test_random_pairs_are_formatted_as_plain_loops_would(spark):
+    choose, turns = random.Random(0), [ASK, says("4"), says("")]
+    pairs = [[choose.choices(turns, k=choose.randrange(5)) for _ in SIDES] for _ in range(300)]
+    for pair, example in zip(pairs, formatted(spark, *pairs).collect(), strict=True):
+        shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
+        for side, said in zip(SIDES, pair):
+            written = [f"[{role}]{text};" for role, text in said]
+            assert example.prompt == "".join(written[:shared])
+            assert example[side] == "".join(written[shared:])
+            answers = [f"{text};" for role, text in said[shared:] if role == "assistant"]
+            assert trained(example, side) == answers
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
 def test_parts_add_up_to_the_example_of_the_whole_pair(spark, settings):
     chosen = [turn for n in range(5) for turn in (MORE, says(str(n)))]
@@ -119,6 +147,7 @@ def test_parts_add_up_to_the_example_of_the_whole_pair(spark, settings):
     for pair_id, whole in enumerate(formatted(spark, *pairs).collect()):
         parts = [part for part in found if part.pair_id == pair_id]
         assert sum(part.prompt_turns for part in parts) == whole.prompt_turns
+        assert [(part.parts, part.usable) for part in parts] == [(4, False)] * 4
         for column in ("prompt", *SIDES):
             assert "".join(part[column] for part in parts) == whole[column]
         for side in SIDES:
