@@ -21,6 +21,10 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-NC-SA-4.0": (
         "CC BY-NC-SA 4.0",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
@@ -75,6 +79,7 @@ bound by the terms and conditions of this Creative Commons {} 4.0 International
 _CC_TITLES = {
     "CC-BY-4.0": "Attribution",
     "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
     "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
     "CC-BY-ND-4.0": "Attribution-NoDerivatives",
     "CC-BY-SA-4.0": "Attribution-ShareAlike",
@@ -147,11 +152,12 @@ _WORDINGS = (
     *((licence, _CC_ACCEPTANCE.format(title)) for licence, title in _CC_TITLES.items()),
 )
 
+# Double brackets mark the part of a notice that names its licence.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_WORDINGS,
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *((licence, f"SPDX-License-[[Identifier: {licence}]]") for licence in _NAMES),
     *(
-        (licence, f"{lead_in} {name}")
+        (licence, f"{lead_in} [[{name}]]")
         for licence, names in _NAMES.items()
         for name in names
         for lead_in in _LEAD_INS

@@ -7,6 +7,9 @@ templates for a passage, and most long passages altogether, before any bigram is
 
 A licence may also span paragraphs or comment lines of a longer text, so each template is compared
 with every window of as many words too, wherever it starts.
+
+Only bigrams that some template has leave the scan, and overlaps are sums over a join of their
+counts. The work therefore grows with the length of the licences found, not with its square.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,7 @@ from cuadre.llm.expressions import (
     whole_text,
 )
 from cuadre.llm.licence_templates import TEMPLATES
+from cuadre.sources.staging import stage
 
 MIN_DICE = 0.8
 # The templates' bigrams are broadcast, so their texts may not exceed this many characters in all.
@@ -33,6 +37,7 @@ MAX_TEMPLATE_CHARACTERS = 16 << 20
 _BREAKS = (r"\n\s*\n", r"\n", r"[.!?]\s|\n")
 # Bounds are widened by this much, so that floating-point error cannot prune a true match.
 _ROUNDING = 1e-9
+_TEMPLATE = ("template", "licence", "template_size", "name_size")
 
 
 def scan_licences(
@@ -43,13 +48,17 @@ def scan_licences(
     ``templates`` are ``(licence, text)``. A passage counts for the template most like it, and ties
     go to the licence that sorts first. Where windows overlap, one counts if it is the best on over
     half of its length. Without a match, as for a null or empty text, ``licence`` is null, ``dice``
-    0 and ``licences`` empty. Rows that share an id, null or not, are one document.
+    0 and ``licences`` empty. Rows that share an id, null or not, are one document. A text of any
+    length is searched whole, and an empty table gives no rows.
+
+    A short notice is mostly words that any licence could use. A template may therefore put its name
+    in ``[[double brackets]]``, and then matches only a passage or text with all bigrams of that.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    table = _template_table(docs.sparkSession, templates)
-    windows = _best_windows(_peaks(_shared_bigrams(docs, table, min_dice), min_dice))
-    found = _best_matches(docs, table, min_dice).unionByName(windows)
+    bags = stage(_template_bags(docs.sparkSession, templates))
+    windows = _best_windows(_peaks(_shared_bigrams(docs, bags, min_dice), min_dice))
+    found = _best_matches(docs, bags, min_dice).unionByName(windows)
     best = F.min("match")
     return (
         found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
@@ -62,34 +71,50 @@ def scan_licences(
     )
 
 
-def _best_matches(docs: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+def _known_bigrams(worded: DataFrame, bags: DataFrame, *keys: str) -> DataFrame:
+    """For each passage or text, its ``size`` and the ``known`` bigrams that some template has."""
+    words = F.col("words")
+    return (
+        worded.withColumn("at", F.explode(shingle_starts(words, 2)))
+        .withColumn("bigram", shingle_at(words, F.col("at"), 2))
+        .join(F.broadcast(bags.select("bigram").distinct()), "bigram", "left_semi")
+        .groupBy(*keys, (F.size(words) - 1).alias("size"))
+        .agg(F.collect_set(F.struct("bigram", "at")).alias("known"))
+    )
+
+
+def _best_matches(docs: DataFrame, bags: DataFrame, min_dice: float) -> DataFrame:
     """``(doc_id, match)`` for each passage that is like some template."""
     size, template_size = F.col("size"), F.col("template_size")
     widest_ratio = (2 - min_dice) / min_dice + _ROUNDING
-    largest = templates.agg(F.max(template_size)).first()[0] or 0
+    largest = bags.agg(F.max(template_size)).first()[0] or 0
     sizes_agree = F.greatest(size, template_size) <= F.least(size, template_size) * widest_ratio
-    # A match lacks at most this many of the template's bigrams, so it has one of the rarest few.
-    may_lack = template_size - min_dice * (size + template_size) / 2 + _ROUNDING
 
-    words = F.col("words")
-    starts = F.when(size <= largest * widest_ratio, shingle_starts(words, 2))
-    candidates = (
-        docs.select("doc_id", F.explode(_passages(F.lower(whole_text()))).alias("passage"))
-        .select("doc_id", plain_words(F.col("passage")).alias("words"))
-        .withColumn("size", F.size(words) - 1)
-        .withColumn("start", F.explode(starts))
-        .withColumn("bigram", shingle_at(words, F.col("start"), 2))
-        .join(F.broadcast(_bigram_index(templates)), "bigram")
-        .where(sizes_agree & (F.col("rarer_bigrams") <= may_lack))
-        .join(F.broadcast(templates.drop("template_size")), "template")
+    def unless_too_long(words: Column) -> Column:
+        return F.when(F.size(words) - 1 <= largest * widest_ratio, words)
+
+    passage = ("doc_id", "passage", "size")
+    passages = docs.select("doc_id", F.explode(_passages(F.lower(whole_text()))).alias("text"))
+    worded = passages.select(
+        "doc_id",
+        F.xxhash64("text").alias("passage"),
+        let(plain_words(F.col("text")), unless_too_long).alias("words"),
     )
-    shared = _overlap(shingle_hashes(words, 2), F.col("template_bigrams"))
     return (
-        candidates.withColumn("dice", 2 * shared / (size + template_size))
-        .where(F.col("dice") >= min_dice)
-        .groupBy("doc_id", F.xxhash64(words).alias("passage"))
+        _known_bigrams(worded, bags, "doc_id", "passage")
+        .where(F.size("known") * widest_ratio >= size)
+        .select(*passage, F.inline("known"))
+        .groupBy(*passage, "bigram")
+        .count()
+        .join(F.broadcast(bags), "bigram")
+        .where(sizes_agree)
+        .groupBy(*passage, *_TEMPLATE)
+        .agg(F.sum(F.least("count", "times")).alias("shared"), F.count_if("names").alias("named"))
+        .withColumn("dice", 2 * F.col("shared") / (size + template_size))
+        .where((F.col("dice") >= min_dice) & (F.col("named") == F.col("name_size")))
+        .groupBy(*passage)
         .agg(F.min(_match()).alias("match"))
-        .drop("passage")
+        .select("doc_id", "match")
     )
 
 
@@ -97,39 +122,36 @@ def _match() -> Column:
     return F.struct((-F.col("dice")).alias("rank"), "licence", "dice")
 
 
-def _shared_bigrams(docs: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+def _shared_bigrams(docs: DataFrame, bags: DataFrame, min_dice: float) -> DataFrame:
     """The ``positions`` at which a text has a bigram that a template has ``times`` times.
 
-    A matching window holds one of the template's rarest bigrams, so only the words within a
-    window's reach of those are listed, and only if they have enough of the template for a match.
+    A matching window holds one of the template's rarest bigrams, so a text meets only the templates
+    of which it has one, and stays with those of which it has enough.
     """
-    words, hit, size = F.col("words"), F.col("hit"), F.col("template_size")
-    may_lack = size * (1 - min_dice) + _ROUNDING
-    rare = _bigram_index(templates).where(F.col("rarer_bigrams") <= may_lack)
-    bags = _bigram_index(templates).groupBy("template", "bigram").agg(F.count("*").alias("times"))
-    first = F.greatest(hit - size + 1, F.lit(0))
-
-    def if_enough(bigrams: Column) -> Column:
-        return F.when(F.size(F.array_except("template_bigrams", bigrams)) <= may_lack, bigrams)
-
-    around = let(shingle_hashes(F.col("around"), 2), if_enough)
-    pair = ("doc_id", "text_hash", "template", "licence", "template_size", "last_start")
+    size, text = F.col("template_size"), ("doc_id", "text_hash", "size")
+    worded = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        plain_words(F.lower(whole_text())).alias("words"),
+    )
+    known = stage(
+        _known_bigrams(worded, bags, "doc_id", "text_hash")
+        .select(*text, F.inline("known"))
+        .groupBy(*text, "bigram")
+        .agg(F.sort_array(F.collect_list("at")).alias("positions"))
+        .select(F.struct(*text).alias("text"), "bigram", "positions")
+    )
+    rare = bags.where(F.col("rarer_bigrams") <= size * (1 - min_dice) + _ROUNDING)
+    candidates = known.join(F.broadcast(rare), "bigram").select("text", "template").distinct()
+    pair = Window.partitionBy("doc_id", "text_hash", "template")
+    enough = F.sum(F.least(F.size("positions"), "times")).over(pair) >= size * min_dice - _ROUNDING
     return (
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            plain_words(F.lower(whole_text())).alias("words"),
-        )
-        .withColumn("hit", F.explode(shingle_starts(words, 2)))
-        .withColumn("bigram", shingle_at(words, hit, 2))
-        .join(F.broadcast(rare.select("template", "bigram").distinct()), "bigram")
-        .join(F.broadcast(templates), "template")
-        .withColumn("last_start", F.size(words) - 1 - size)
-        .withColumns({"first": first, "around": F.slice(words, first + 1, hit + size + 1 - first)})
-        .select(*pair, "first", F.posexplode(around).alias("offset", "bigram"))
+        known.join(candidates, "text")
         .join(F.broadcast(bags), ["template", "bigram"])
-        .groupBy(*pair, "bigram", "times")
-        .agg(F.sort_array(F.collect_set(F.col("first") + F.col("offset"))).alias("positions"))
+        .select("text.*", *_TEMPLATE, "times", "names", "positions")
+        .withColumn("possible", enough & (F.count_if("names").over(pair) == F.col("name_size")))
+        .where("possible")
+        .withColumn("last_start", F.col("size") - size)
     )
 
 
@@ -174,26 +196,29 @@ def _best_windows(peaks: DataFrame) -> DataFrame:
     )
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_bags(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """How many ``times`` each template has each bigram, and whether that ``names`` its licence.
+
+    ``rarer_bigrams`` counts those of the template that fewer other templates have.
+    """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
     licences, texts = zip(*templates)
     table = pa.table({"template": range(len(texts)), "licence": licences, "text": texts})
-    bigrams = shingle_hashes(plain_words(F.lower("text")), 2)
-    return (
-        spark.createDataFrame(table)
-        .select("template", "licence", bigrams.alias("template_bigrams"))
-        .withColumn("template_size", F.size("template_bigrams"))
+    bigrams, naming = (
+        shingle_hashes(plain_words(F.lower(text)), 2)
+        for text in (F.col("text"), F.regexp_extract("text", r"(?s)\[\[(.*?)]]", 1))
     )
-
-
-def _bigram_index(templates: DataFrame) -> DataFrame:
-    """Each template's bigrams, numbered from the one that fewest other templates have."""
     rarest_first = Window.partitionBy("template").orderBy("templates", "bigram")
     return (
-        templates.select("template", "template_size", F.explode("template_bigrams").alias("bigram"))
+        spark.createDataFrame(table)
+        .withColumns({"bigrams": bigrams, "naming": F.array_distinct(naming)})
+        .withColumns({"template_size": F.size("bigrams"), "name_size": F.size("naming")})
+        .withColumn("bigram", F.explode("bigrams"))
+        .groupBy(*_TEMPLATE, "bigram", F.array_contains("naming", F.col("bigram")).alias("names"))
+        .agg(F.count("*").alias("times"))
         .withColumn("templates", F.count("*").over(Window.partitionBy("bigram")))
-        .withColumn("rarer_bigrams", F.row_number().over(rarest_first) - 1)
+        .withColumn("rarer_bigrams", F.sum("times").over(rarest_first) - F.col("times"))
         .drop("templates")
     )
 
@@ -203,16 +228,3 @@ def _passages(text: Column) -> Column:
         return F.concat(F.array(whole), *[F.split(whole, pattern) for pattern in _BREAKS])
 
     return F.array_distinct(let(text, at_every_level))
-
-
-def _overlap(bigrams: Column, others: Column) -> Column:
-    """How many elements two bags share."""
-
-    def of(bound: Column) -> Column:
-        def add(total: Column, bigram: Column) -> Column:
-            times = [F.size(bag) - F.size(F.array_remove(bag, bigram)) for bag in (bound, others)]
-            return total + F.least(*times)
-
-        return F.aggregate(F.array_intersect(bound, others), F.lit(0), add)
-
-    return let(bigrams, of)

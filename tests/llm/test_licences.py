@@ -28,6 +28,10 @@ def bigrams(text):
     return Counter(zip(words, words[1:]))
 
 
+def is_named(wording, bag):
+    return set(bigrams("".join(re.findall(r"\[\[(.*?)]]", wording)))) <= set(bag)
+
+
 def try_every_window(text, min_dice):
     words = re.findall(r"[^\W_]+", text.lower())
     pairs, best_at = list(pairwise(words)), {}
@@ -40,7 +44,7 @@ def try_every_window(text, min_dice):
         ]
         levels = [(0, 0), *(next(run) for _, run in groupby(enumerate(shared), itemgetter(1)))]
         for (_, before), (start, n), (_, after) in zip(levels, levels[1:], [*levels[2:], (0, 0)]):
-            if before < n > after and n / size >= min_dice:
+            if before < n > after and n / size >= min_dice and is_named(wording, pairs):
                 window = (-n / size, licence, start, size)
                 for at in range(start, start + size):
                     best_at[at] = min(window, best_at.get(at, window))
@@ -50,9 +54,13 @@ def try_every_window(text, min_dice):
 def compare_with_every_template(text, min_dice):
     breaks = (r"\n\s*\n", r"\n", r"[.!?]\s|\n")
     passages = [bigrams(p) for p in {text, *(p for b in breaks for p in re.split(b, text))}]
-    templates = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
+    templates = [(licence, wording, bigrams(wording)) for licence, wording in TEMPLATES]
     best = [
-        min((-2 * (p & t).total() / (p.total() + t.total()), licence) for licence, t in templates)
+        min(
+            (-2 * (p & t).total() / (p.total() + t.total()), licence)
+            for licence, wording, t in templates
+            if is_named(wording, p)
+        )
         for p in passages
     ]
     matches = [match for match in best if -match[0] >= min_dice] + try_every_window(text, min_dice)
@@ -145,6 +153,18 @@ def test_headers_and_legal_codes_are_told_from_those_of_related_licences(spark):
     assert [row[1:] for row in found] == [(licence, 1.0, [licence]) for licence, _ in cases]
 
 
+def test_a_notice_counts_only_for_the_licence_that_it_names(spark):
+    # The proprietary agreement is made up.
+    cases = {
+        "Distributed under the terms of the\nAcme Proprietary Agreement": [],
+        "This project is licensed under the\nMIT License": ["MIT"],
+        "This work is licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "SPDX-License-Identifier: Zlib": [],
+    }
+    found = sorted(scan_licences(corpus(spark, list(enumerate(cases)))).collect())
+    assert [row.licences for row in found] == list(cases.values())
+
+
 def test_a_tie_goes_to_the_first_licence(spark):
     templates = [("B", "do as you please"), ("A", "Do as you please!"), ("C", "word")]
     (found,) = scan_licences(corpus(spark, [(1, "do as you please")]), templates).collect()
