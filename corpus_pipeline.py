@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. The cleaning stages return the rows that they keep, with all their columns.
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table, and a text of any length is read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cuadre.llm import bpe, decontamination, language, simhash, toxicity
 from cuadre.llm.corpus import read_table, spread
 from cuadre.llm.queries import default_tokenizer
-from cuadre.sources.staging import stage
+from cuadre.sources.staging import Passes
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,17 +21,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the corpus' languages, such as null ones or mere numbers."""
+    """Drop texts in none of the languages that ``lang`` names, such as null ones or mere numbers.
+
+    If ``lang`` is null throughout, there is nothing to judge by and all rows stay.
+    """
     return language.keep_identified(spread(docs), language.train_identifier(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of near duplicates."""
+    """Keep one row, that of the smallest id, of each group of near duplicates.
+
+    A repeated row stays once. Null and empty texts all form one group.
+    """
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop every row that holds a benchmark item. Null and empty texts stay, and so do repeats."""
     return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, latest = read_table(spark, sf_dir, "documents"), Passes()
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = latest.stage(apply(spark, docs, sf_dir))
     return docs
