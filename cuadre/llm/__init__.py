@@ -1,9 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
-They take documents as ``(doc_id, text)`` and read no other column, so extra columns never clash
-with their own. A null text counts as an empty one, and texts are always processed whole.
-``queries`` applies each operator to a data folder. Nothing else in the library imports this
-package.
+They take documents as ``(doc_id, text)`` and read no other column unless they name it, so extra
+columns never clash with their own. A null text counts as an empty one, texts are always processed
+whole, and an empty table gives an empty result. ``queries`` applies each operator to a data folder.
+Nothing else in the library imports this package.
 """
 
 import sys

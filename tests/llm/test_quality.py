@@ -18,6 +18,23 @@ def test_accuracies_are_recovered_from_the_votes_alone():
     assert model.good_share == pytest.approx(0.7, abs=0.015)
 
 
+def test_the_fit_is_what_one_more_step_of_plain_loops_leaves_unchanged():
+    draw = np.random.default_rng(1)
+    rows = np.where(draw.random((300, 3)) < 0.7, draw.integers(2, size=(300, 1)), 2)
+    rows[::5] = draw.integers(3, size=(60, 3))
+    model = quality.LabelModel.fit(*np.unique(rows, axis=0, return_counts=True))
+    tallies, posteriors = np.tile(1 + np.eye(2, 3), (3, 1, 1)), []
+    for row in rows:
+        joint = np.array([1 - model.good_share, model.good_share])
+        for labeller, vote in enumerate(row):
+            joint *= model.voting[labeller, :, vote]
+        for labeller, vote in enumerate(row):
+            tallies[labeller, :, vote] += joint / joint.sum()
+        posteriors.append(joint[1] / joint.sum())
+    assert model.posterior(rows) == pytest.approx(posteriors)
+    assert model.voting == pytest.approx(tallies / tallies.sum(2, keepdims=True), abs=1e-5)
+
+
 def test_the_scorer_judges_texts_on_which_all_labellers_abstain(spark):
     spam = ("buy", "now", "win")
     rows = [(n, prose(80, n, spam) + " $$$") for n in range(40)]
