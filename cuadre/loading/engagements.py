@@ -129,22 +129,22 @@ def merge_engagements(
     """Let each correction replace all rows of its key, or be added; return the whole table.
 
     ``corrections`` must have one row per key, and ``initial`` is what the table holds before its
-    first write. Only the corrected months are read and rewritten, in one scan and one shuffle.
+    first write. Only the corrected months are rewritten, and their rows are shuffled once.
     ``change_kind`` tells what this merge did to each row.
     """
     key, exists = list(ENGAGEMENT_KEY), table.exists()
     touched = table.in_partitions_of(as_stored(corrections))
     stored = table.read().where(touched) if exists else initial
     corrected = KeySet(corrections.select(key))
-    with cached(corrected.mark(stored.select(corrections.columns), "replaced")) as marked:
-        kept = as_stored(marked.where(F.isnull("replaced")))
-        replaced = marked.where("replaced").select(*key, "replaced").distinct()
-        changed = as_stored(corrections.join(replaced, key, "left")).withColumn(
-            "change_kind", F.when(F.col("replaced"), "updated").otherwise("inserted")
-        )
-        write = table.replace_partitions if exists else table.publish
-        # Rows that the join has shuffled are in large partitions already.
-        write(kept.unionByName(changed).drop("replaced"), rebalance=corrected.is_broadcast)
+    marked = corrected.mark(stored.select(corrections.columns), "replaced")
+    kept = as_stored(marked.where(F.isnull("replaced")))
+    replaced = marked.where("replaced").select(*key, "replaced").distinct()
+    changed = as_stored(corrections.join(replaced, key, "left")).withColumn(
+        "change_kind", F.when(F.col("replaced"), "updated").otherwise("inserted")
+    )
+    write = table.replace_partitions if exists else table.publish
+    # Rows that the join has shuffled are in large partitions already.
+    write(kept.unionByName(changed), rebalance=corrected.is_broadcast)
     change_kind = F.when(touched, F.col("change_kind")).otherwise("kept")
     return table.read().select(*corrections.columns, change_kind.alias("change_kind"))
 
