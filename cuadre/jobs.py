@@ -129,6 +129,7 @@ _JOBS = (
     report_run.run_reports,
     readings.views_follow_calendar,
     tuning.tune_reports,
+    tuning.gather_statistics,
     tuning.loans_with_students,
     fee_forecast.sector_fee_forecast,
     late_returns.late_return_risk,

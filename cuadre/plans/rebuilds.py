@@ -18,6 +18,7 @@ from cuadre.operators.statistics import exact_profile
 from cuadre.rules import customer_status, document_status, within_fee_limit
 from cuadre.sources.code_lists import CodeLists
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.planning import analyze
 from cuadre.sources.schemas import ENGAGEMENT_KEY
 from cuadre.sources.warehouse import Warehouse
 
@@ -102,6 +103,7 @@ def rebuild_staff_schema(
     tables = [catalogue, staff, *children]
     statistics = exact_profile({table.name: table.rows for table in tables})
     schema.table("column_statistics").publish(statistics)
+    analyze(spark, *[schema.catalog_table(table.name).name for table in tables])
     return load_report(tables)
 
 

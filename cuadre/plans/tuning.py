@@ -33,6 +33,7 @@ from cuadre.sources.inputs import Inputs, tickets_of
 from cuadre.sources.search import skippable_pages, store_for_search
 from cuadre.sources.warehouse import Warehouse
 
+SCHEMA = "reporting"
 # The stored name of each input.
 TABLES = {**ALIASES, "comprobante": "sales"}
 LOG_COLUMNS = """
@@ -124,8 +125,7 @@ class TunedTables(PlainTables):
 
         names = [warehouse.catalog_table(name).name for name in TABLES.values()]
         names += [name for j in joins for table in j.tables(warehouse) for name in table.tables()]
-        names += [loans.name, staff.name]
-        run_together(spark, [partial(planning.analyze, spark, name) for name in names])
+        planning.analyze(spark, *names, loans.name, staff.name)
 
     def loans_to_search(self) -> DataFrame:
         return self.read("loans_to_search")
@@ -180,7 +180,7 @@ def tune_reports(
     reading's plan, and the rows that it read and shuffled.
     """
     warehouse = Warehouse(spark, output_dir)
-    folder, measured = warehouse.path("reporting"), planning.KEEP_EMPTY_STEPS
+    folder, measured = warehouse.path(SCHEMA), planning.KEEP_EMPTY_STEPS
     plain = PlainTables(Warehouse(new_session(spark, measured), folder))
     tuned = TunedTables(Warehouse(new_session(spark, measured | planning.COST_BASED), folder))
     plain.store(Inputs(plain.warehouse.spark, data_dir))
@@ -201,11 +201,22 @@ def tune_reports(
     return warehouse.table("tuning_log").publish(log).select(log.columns[:4])
 
 
+def gather_statistics(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store and analyze the reporting tables, and show what the optimiser then knows of them."""
+    warehouse = Warehouse(spark, output_dir).schema(SCHEMA)
+    PlainTables(warehouse).store(Inputs(spark, data_dir))
+    names = {name: warehouse.catalog_table(name).name for name in TABLES.values()}
+    planning.analyze(spark, *names.values())
+    return planning.catalog_statistics(spark, names)
+
+
 def loans_with_students(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store loans and people in matching buckets, and list every loan with its student."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir).schema("reporting")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir).schema(SCHEMA)
     LOANS_TO_STUDENTS.lay_out(warehouse, inputs.loans, inputs.people)
     loans, people = LOANS_TO_STUDENTS.tables(warehouse)
     student = ("dvrun", "pnombre", "appaterno", "apmaterno", "mail", "carreraid")

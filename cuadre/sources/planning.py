@@ -1,12 +1,14 @@
 """Giving Spark's optimiser statistics to plan by, and seeing how a query then ran."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import AtomicType
 
+from cuadre.execution import run_together
 from cuadre.operators.rows import small_table
 
 # With these, the optimiser sizes filters and joins from the catalog, and orders the joins by cost.
@@ -33,13 +35,17 @@ class Execution(NamedTuple):
     rows_shuffled: int
 
 
-def analyze(spark: SparkSession, table: str) -> None:
-    """Put statistics over all rows of a table in the catalog, in one scan.
+def analyze(spark: SparkSession, *tables: str) -> None:
+    """Put statistics over all rows of the tables in the catalog, with one scan of each.
 
     They cover every column but arrays, maps and structs, for which Spark keeps none.
     """
-    columns = ", ".join(f"`{name}`" for name in _analyzable(spark, table))
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}")
+
+    def gather(table: str) -> None:
+        columns = ", ".join(f"`{name}`" for name in _analyzable(spark, table))
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}")
+
+    run_together(spark, [partial(gather, table) for table in tables])
 
 
 def catalog_statistics(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:

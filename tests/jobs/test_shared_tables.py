@@ -121,10 +121,11 @@ def test_a_view_shows_later_files_and_survives_the_loss_of_the_catalog(
     spark, run, tmp_path, warehouse
 ):
     data_dir, deliver = growing_table(tmp_path, empresa=[company(1), company(2)])
-    deliver("a", engagement(1, 1, 5, MARCH))
-    assert run("advised_company_tiers", data_dir).count() == 1
+    last_year = MARCH.replace(year=date.today().year - 1)
+    deliver("a", engagement(1, 1, 5, last_year))
+    assert run("advised_company_tiers", data_dir, run_date=date.today()).count() == 1
     name = warehouse.views.public_name("advised_company_tiers")
-    deliver("b", engagement(1, 2, 5, MARCH))
+    deliver("b", engagement(1, 2, 5, last_year))
     assert spark.table(name).count() == spark.newSession().table(name).count() == 2
 
     for view in ("advised_company_tiers", "companies", "engagements"):

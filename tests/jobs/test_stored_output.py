@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadre.jobs import JOBS
 from cuadre.sources.inputs import Inputs
+from cuadre.sources.planning import catalog_statistics
 from tests.support.compare import bag
 from tests.support.plans import plan_of
 from tests.support.session import NO_COALESCING, configured
@@ -84,6 +85,8 @@ def test_a_rebuild_keeps_every_row_and_gathers_statistics(spark, awkward_data, w
 
     counted = schema.table("column_statistics").read().select("table_name", "row_count").distinct()
     assert bag(counted) == bag(report.select("table_name", "rows_loaded"))
+    known = catalog_statistics(spark, {"tickets": f"{schema.database}.tickets_concierto"})
+    assert {row.row_count for row in known.collect()} == {loaded.count()}
 
 
 def test_relinking_rewrites_only_the_range_that_holds_its_codes(run):

@@ -9,6 +9,7 @@ from cuadre.plans import tuning
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.planning import catalog_statistics
 from cuadre.sources.warehouse import Warehouse
+from tests.support.compare import duck
 from tests.support.session import NO_BROADCASTS, configured
 
 
@@ -64,3 +65,17 @@ def test_tuned_tables_hold_exactly_their_inputs_and_have_statistics(spark, large
     sizes = {row.table_name: row.row_count for row in known}
     assert sum(sizes.values()) == inputs.engagements.count() < 12 * sizes["hot"]
     assert all(row.distinct_estimate for row in known)
+
+
+def test_gathered_statistics_are_exact_but_for_the_distinct_counts(spark, sample_data):
+    database, inputs = duck(sample_data), {name: table for table, name in tuning.TABLES.items()}
+    found = JOBS["gather_statistics"](spark, sample_data).collect()
+    assert {row.table_name for row in found} == set(inputs)
+    for table, column, rows, nulls, distinct, least, greatest in found:
+        kind, *exact = database.sql(f"""
+            SELECT any_value(typeof(v)), count(*), count(*) - count(v), count(DISTINCT v),
+                min(v)::VARCHAR, max(v)::VARCHAR
+            FROM (SELECT {column} AS v FROM {inputs[table]})
+        """).fetchone()
+        assert [rows, nulls, distinct] == [*exact[:2], pytest.approx(exact[2], rel=0.2)]
+        assert [least, greatest] == ([None, None] if kind == "VARCHAR" else exact[3:])
