@@ -71,6 +71,9 @@ class CurrentView:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.table(version, part)}")
         return self.table(version, part)
 
+    def forget(self) -> None:
+        self._spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+
     def switch(self, version: int, columns: str = "*", parts: tuple[str, ...] = ("rows",)) -> None:
         """Show the rows of a version's tables, and forget the oldest versions' names."""
         query = " UNION ALL ".join(f"SELECT {columns} FROM {self.table(version, p)}" for p in parts)
@@ -80,7 +83,7 @@ class CurrentView:
         own = re.compile(rf"{re.escape(self._short_name)}_{parts[0]}_v(\d+)")
         tables = self._spark.sql(f"SHOW TABLES IN {self._database}").collect()
         versions = sorted(int(m[1]) for table in tables if (m := own.fullmatch(table.tableName)))
-        for old in versions[:-KEPT_VERSIONS]:
+        for old in versions[: versions.index(version) + 1][:-KEPT_VERSIONS]:
             for part in parts:
                 self.vacate(old, part)
 

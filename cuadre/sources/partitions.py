@@ -104,6 +104,9 @@ class PartitionedTable:
 
         To ``rebalance`` gives a small partition one file, and a large one many tasks.
         """
+        if not self.exists():
+            # A metastore may remember a table whose folder has been cleared since.
+            self._view.forget()
         rows = rows.to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", self.column)
