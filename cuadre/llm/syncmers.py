@@ -1,14 +1,12 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), with DataFrame functions alone.
 
-A k-mer is a run of k words. It is a closed syncmer if, of its inner runs of s words, the one with
-the least hash is its first or its last. That depends on the k-mer alone, so a passage has the same
-anchors wherever it stands, and any shared passage of 2k - s - 1 words holds a shared anchor.
-
-Words are too coarse for a text that has few of them, and for long runs such as base64. These also
-get the closed syncmers of their characters.
+The alphabet is *pieces*: a text is cut after every vowel, which gives runs of about three
+characters in prose, code and base64 alike. A k-mer is a run of k pieces. It is a closed syncmer if,
+of its inner runs of s pieces, the one with the least hash is its first or its last. Cuts and choice
+depend on nothing outside the k-mer, so a passage has the same anchors wherever it stands, and any
+shared passage of 2k - s - 1 pieces holds a shared anchor.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,51 +15,52 @@ from pyspark.sql import functions as F
 from cuadre.llm.expressions import let, shingle_hashes, shingle_starts, whole_text
 
 # About 2 / (k - s + 1) of all k-mers are anchors.
-KMER_WORDS = 6
-INNER_WORDS = 2
-KMER_CHARACTERS = 8
-INNER_CHARACTERS = 4
-# A word of this many characters is about as long as the least passage that is sure of an anchor.
-LONG_WORD = 64
-# A text is short if it cannot hold this many such passages.
-SHORT_TEXT_PASSAGES = 3
+KMER_PIECES = 6
+INNER_PIECES = 2
 
-# Scripts that are written without spaces (Thai and Lao, kana, Han) count each character as a word.
-_UNSPACED = r"[\u0E00-\u0EFF\u3000-\u9FFF]"
+# What ends a piece: Latin, Greek and Cyrillic vowels, two of the digits, and every character of the
+# scripts from Armenian on, which write few vowels or none.
+_ENDINGS = r"aeiouAEIOU05αεηιουωаеиоуыя\x{530}-\x{10FFFF}"
 
 
 def fingerprint_documents(
-    docs: DataFrame, *, k: int = KMER_WORDS, s: int = INNER_WORDS
+    docs: DataFrame, *, k: int = KMER_PIECES, s: int = INNER_PIECES
 ) -> DataFrame:
-    """``(doc_id, anchors)`` for each row, repeated or without an id as it may be."""
+    """``(doc_id, anchors)`` for each row, repeated or without an id as it may be.
+
+    Texts of all lengths are read whole and by the same rule. An empty table gives no rows.
+    """
     return docs.select("doc_id", anchors(whole_text(), k=k, s=s).alias("anchors"))
 
 
-def anchors(text: Column, *, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
-    """The fingerprint: a struct of ``offset``, ``hash`` and ``character`` for each closed syncmer.
+def pieces(text: Column) -> Column:
+    """The runs that offsets count. Joined, they are the text with single spaces between words."""
+    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return F.regexp_extract_all(spaced, F.lit(f"(?s)(?=.)[^{_ENDINGS}]*+.?"), 0)
 
-    ``offset`` counts words. Word anchors come first and have no ``character``. Then come the
-    anchors at a ``character`` of a long word, and last those of a short text, which have no
-    ``offset`` and count the characters of its words joined by spaces.
 
-    An edge that ties for the least hash counts. A text without a syncmer of words has one word
-    anchor, which is all its words, and a null text is an empty one.
+def anchors(text: Column, *, k: int = KMER_PIECES, s: int = INNER_PIECES) -> Column:
+    """The fingerprint: the ``offset`` and ``hash`` of each closed syncmer, in order.
+
+    The text is padded with k - 1 empty pieces at both ends, so that even the shortest has anchors;
+    the first may thus have a negative offset. An edge that ties for the least hash counts, and a
+    null text is an empty one.
     """
     if not 0 < s < k:
         raise ValueError("the inner run must be shorter than the k-mer")
+    # The inner runs that tile a k-mer identify it, and are quicker to hash than its pieces.
+    tiles = [*range(s, k - s, s), k - s]
 
-    def of_words(words: Column) -> Column:
-        whole = F.array(_anchor(F.lit(0), F.xxhash64(words)))
-        found = _syncmers(words, k, s, _anchor)
-        is_short = F.size(words) < SHORT_TEXT_PASSAGES * (2 * k - s - 1)
-        return F.concat(
-            let(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(whole)),
-            _long_word_anchors(words),
-            _character_anchors(F.array_join(words, " "), None, is_short),
-        )
+    def of_inner(inner: Column) -> Column:
+        def anchor_at(at: Column) -> Column:
+            kmer = F.xxhash64(inner[at], *[inner[at + tile] for tile in tiles])
+            return F.struct((at - (k - 1)).alias("offset"), kmer.alias("hash"))
 
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNSPACED, " $0 ")
-    return let(F.array_remove(F.split(spaced, r"\s+"), ""), of_words)
+        closed = F.filter(shingle_starts(inner, k - s + 1), lambda at: _is_closed(inner, at, k - s))
+        return F.transform(closed, anchor_at)
+
+    padding = F.array_repeat(F.lit(""), k - 1)
+    return let(shingle_hashes(F.concat(padding, pieces(text), padding), s), of_inner)
 
 
 def digest(fingerprint: Column) -> Column:
@@ -71,32 +70,21 @@ def digest(fingerprint: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of two fingerprints' distinct anchors that both have, from 0 to 1.
-
-    The anchors that only short texts get do not count against a longer text.
-    """
-
-    def is_short(fingerprint: Column) -> Column:
-        return F.isnull(F.try_element_at(fingerprint, F.lit(-1))["offset"])
-
-    def hashes(own: Column, other: Column) -> Column:
-        placed = F.filter(own, lambda anchor: F.isnotnull(anchor["offset"]))
-        return F.when(is_short(own) & ~is_short(other), placed).otherwise(own)["hash"]
-
-    ours, theirs = hashes(first, second), hashes(second, first)
+    """The share of two fingerprints' distinct anchors that both have, from 0 to 1."""
+    ours, theirs = first["hash"], second["hash"]
     return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
 
 
-def shared_passages(pairs: DataFrame, *, k: int = KMER_WORDS, min_anchors: int = 2) -> DataFrame:
+def shared_passages(pairs: DataFrame, *, k: int = KMER_PIECES, min_anchors: int = 2) -> DataFrame:
     """Where the two fingerprints of each ``(pair_id, first, second)`` line up.
 
-    Returns ``(pair_id, first_offset, second_offset, words, anchors)`` for each chain of overlapping
-    word anchors that are displaced alike. An anchor that repeats is matched occurrence by
+    Returns ``(pair_id, first_offset, second_offset, pieces, anchors)`` for each chain of
+    overlapping anchors that are displaced alike. An anchor that repeats is matched occurrence by
     occurrence, never all against all. A null fingerprint shares nothing.
     """
 
     def numbered(side: str) -> DataFrame:
-        each = pairs.select("pair_id", F.inline(side)).where(F.isnull("character")).distinct()
+        each = pairs.select("pair_id", F.inline(side)).distinct()
         occurrence = F.row_number().over(Window.partitionBy("pair_id", "hash").orderBy("offset"))
         return each.withColumn("occurrence", occurrence).withColumnRenamed("offset", side)
 
@@ -111,7 +99,7 @@ def shared_passages(pairs: DataFrame, *, k: int = KMER_WORDS, min_anchors: int =
         .agg(
             F.min("first").alias("first_offset"),
             F.min("second").alias("second_offset"),
-            (F.max("first") - F.min("first") + k).alias("words"),
+            (F.max("first") - F.min("first") + k).alias("pieces"),
             F.count("*").alias("anchors"),
         )
         .where(F.col("anchors") >= min_anchors)
@@ -119,42 +107,6 @@ def shared_passages(pairs: DataFrame, *, k: int = KMER_WORDS, min_anchors: int =
     )
 
 
-def _syncmers(units: Column, k: int, s: int, anchor: Callable[[Column, Column], Column]) -> Column:
-    """``anchor(position, hash)`` for each closed syncmer of an array of words or characters."""
-    # The inner runs that tile a k-mer identify it, and are quicker to hash than its units.
-    tiles = [*range(s, k - s, s), k - s]
-
-    def of_inner(inner: Column) -> Column:
-        def anchor_at(at: Column) -> Column:
-            return anchor(at, F.xxhash64(inner[at], *[inner[at + tile] for tile in tiles]))
-
-        closed = F.filter(shingle_starts(inner, k - s + 1), lambda at: _is_closed(inner, at, k - s))
-        return F.transform(closed, anchor_at)
-
-    return let(shingle_hashes(units, s), of_inner)
-
-
-def _anchor(offset: Column | None, value: Column, character: Column | None = None) -> Column:
-    offset, character = F.lit(offset).cast("int"), F.lit(character).cast("int")
-    return F.struct(offset.alias("offset"), value.alias("hash"), character.alias("character"))
-
-
-def _character_anchors(text: Column, offset: Column | None, wanted: Column) -> Column:
-    def anchor(at: Column, value: Column) -> Column:
-        return _anchor(offset, value, at)
-
-    found = _syncmers(F.split(text, ""), KMER_CHARACTERS, INNER_CHARACTERS, anchor)
-    return F.when(wanted, found).otherwise(F.array())
-
-
-def _long_word_anchors(words: Column) -> Column:
-    def is_long(word: Column) -> Column:
-        return F.length(word) >= LONG_WORD
-
-    each = F.transform(words, lambda word, at: _character_anchors(word, at, is_long(word)))
-    return F.when(F.exists(words, is_long), F.flatten(each)).otherwise(F.array())
-
-
 def _is_closed(hashes: Column, first: Column, span: int) -> Column:
     """Whether the least of ``hashes[first : first + span + 1]`` lies at either end."""
     edges = F.least(hashes[first], hashes[first + span])

@@ -1,5 +1,6 @@
 import base64
 import random
+import re
 from functools import reduce
 
 import pytest
@@ -12,6 +13,10 @@ from tests.llm.support import ODD_ROWS, by_id, corpus, ids_of, prose
 from tests.support.plans import plan_of
 
 
+def pieces_of(text):
+    return re.findall("[^aeiouAEIOU05]*[aeiouAEIOU05]|.+", " ".join(text.split()))
+
+
 def closed_offsets(words, k, s):
     unsigned = [
         reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), words[i : i + s], 42)
@@ -32,21 +37,18 @@ def pairs_of(spark, texts):
 
 @pytest.mark.parametrize(("k", "s"), [(6, 2), (4, 3), (8, 3), (3, 1)])
 def test_anchors_are_the_kmers_whose_least_inner_run_is_at_an_edge(spark, k, s):
-    rows = [*((n, prose(n, seed=n)) for n in (0, 1, 5, 6, 7, 9, 400)), (1000, "la " * 20)]
+    rows = [*((n, prose(n, seed=n)) for n in (0, 1, 5, 6, 7, 9, 400)), (1000, "la \n" * 20)]
     found = by_id(syncmers.fingerprint_documents(corpus(spark, rows), k=k, s=s))
     for doc_id, text in rows:
-        expected = [(offset, None) for offset in closed_offsets(text.split(), k, s) or [0]]
-        if len(text.split()) < 3 * (2 * k - s - 1):
-            expected += [(None, at) for at in closed_offsets(" ".join(text.split()), 8, 4)]
-        assert [(anchor.offset, anchor.character) for anchor in found[doc_id].anchors] == expected
+        padded = [""] * (k - 1) + pieces_of(text) + [""] * (k - 1)
+        offsets = [anchor.offset + k - 1 for anchor in found[doc_id].anchors]
+        assert offsets == closed_offsets(padded, k, s) != []
 
 
 def test_a_short_shared_passage_is_anchored_in_any_context(spark):
-    length = 2 * syncmers.KMER_WORDS - syncmers.INNER_WORDS - 1
-    texts = [
-        [f"{prose(side, n + side)} {prose(length, seed=n)} x{side}" for side in (50, 100)]
-        for n in range(1, 40)
-    ]
+    length = 2 * syncmers.KMER_PIECES - syncmers.INNER_PIECES - 1
+    passages = ["".join(pieces_of(prose(20, seed=n))[:length]) for n in range(40)]
+    texts = [[f"{side * 30}{passage}{side * 9}" for side in ("be", "zo")] for passage in passages]
     shared = pairs_of(spark, texts).select(F.arrays_overlap("first.hash", "second.hash"))
     assert {row[0] for row in shared.collect()} == {True}
 
@@ -79,7 +81,8 @@ def test_short_and_unspaced_texts_are_like_their_edits_and_unlike_others(spark):
     ]
     found = pairs_of(spark, texts).select(syncmers.likeness(F.col("first"), F.col("second")))
     likeness = [row[0] for row in found.collect()]
-    assert likeness[:4] == pytest.approx([0.4, 0.5, 0.63, 1], abs=0.2)
+    quoted = len(pieces_of(blob[1001:])) / len(pieces_of(f"{prose(150, seed=2)} {blob}"))
+    assert likeness[:4] == pytest.approx([0.4, 0.5, quoted, 1], abs=0.2)
     assert likeness[4:] == [0, 0]
 
 
@@ -89,8 +92,10 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
         (f"{prose(20, seed=4)} {passage}", f"{prose(70, seed=5)} {passage} {prose(9, seed=6)}")
     ]
     (found,) = syncmers.shared_passages(pairs_of(spark, texts)).collect()
-    assert found.second_offset - found.first_offset == 50
-    assert 20 <= found.first_offset <= 23 and 94 <= found.words <= 100
+    first, second = (len(pieces_of(prose(*before))) for before in ((20, 4), (70, 5)))
+    assert found.second_offset - found.first_offset == second - first
+    assert 0 <= found.first_offset - first <= 4
+    assert 0 <= len(pieces_of(passage)) - found.pieces <= 8
 
 
 def test_odd_rows_each_get_a_fingerprint_without_python(spark):
@@ -98,6 +103,6 @@ def test_odd_rows_each_get_a_fingerprint_without_python(spark):
     found = by_id(printed)
     assert ids_of(printed) == ids_of(ODD_ROWS)
     assert found[901].anchors == found[902].anchors != found[905].anchors
-    assert found[907].anchors[-1].offset > 29_990
+    assert found[907].anchors[-1].offset > len(pieces_of(dict(ODD_ROWS)[907])) - 10
     assert "Python" not in plan_of(printed)
     assert syncmers.fingerprint_documents(corpus(spark, [])).collect() == []
