@@ -76,6 +76,6 @@ def test_gathered_statistics_are_exact_but_for_the_distinct_counts(spark, sample
             SELECT any_value(typeof(v)), count(*), count(*) - count(v), count(DISTINCT v),
                 min(v)::VARCHAR, max(v)::VARCHAR
             FROM (SELECT {column} AS v FROM {inputs[table]})
-        """).fetchone()
+        """).fetchall()[0]
         assert [rows, nulls, distinct] == [*exact[:2], pytest.approx(exact[2], rel=0.2)]
         assert [least, greatest] == ([None, None] if kind == "VARCHAR" else exact[3:])
