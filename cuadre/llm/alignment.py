@@ -51,10 +51,12 @@ def align_corpus(
     returned. A text of any length is encoded whole, and an empty table gives no rows.
     """
     columns = StructType.fromDDL(f"{_DOCUMENT_COLUMNS}, {spills.RUN_COLUMNS}")
-    schema, shared = to_arrow_schema(columns), docs.sparkSession.sparkContext.broadcast(tokenizers)
+    schema = to_arrow_schema(columns)
+    # A broadcast carries no code, and executors may not have this package, so it is a plain tuple.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(tokenizers))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(shared.value)
+        aligner = Aligner(TokenizerPair(*shared.value))
         for batch in batches:
             for part in slices(batch["text"], _SHARED_CHUNK_BYTES):
                 yield from _documents_and_runs(batch[part], aligner, spill_bytes, schema)
