@@ -3,27 +3,34 @@
 Two tables with the same number of buckets meet bucket by bucket, and neither is shuffled. A bucket
 cannot be split, so the keys that would overfill one go to a side table instead. Their rows are
 salted over many files there, and the few rows that they match are brought to them.
+
+Like an index, the layout is kept up as rows arrive: each delivery is bucketed on its own and
+becomes one more catalog partition.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.execution import run_together
 from cuadre.sources.catalog import CurrentView, sql_text
+from cuadre.sources.folders import Folder
 from cuadre.sources.sizing import estimated_bytes
-from cuadre.sources.versions import Versions
+from cuadre.sources.versions import FULL, PART, Version, Versions
 
 BUCKET_BYTES = 256 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 # The rows that hot keys match are broadcast up to this many, which takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
-_PARTS = ("rows", "hot")
+_LAYOUT_FILE = "_layout.json"
+# The partition column, which tells the deliveries apart.
+_WRITTEN = "_written"
 
 
 def bucket_count(*tables: DataFrame) -> int:
@@ -32,10 +39,24 @@ def bucket_count(*tables: DataFrame) -> int:
     return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
 
 
+class Layout(NamedTuple):
+    """How a table's files are written. With ``hot_keys`` of None there is no side table."""
+
+    columns: str
+    buckets: int
+    sort_by: Sequence[str]
+    options: dict[str, object]
+    hot_keys: list[str] | None
+
+    @property
+    def parts(self) -> tuple[str, ...]:
+        return ("rows",) if self.hot_keys is None else ("rows", "hot")
+
+
 class BucketedTable:
     """A table laid out for joins on ``key``. SQL users read all its rows as ``name``.
 
-    The catalog holds the layout, so it outlasts the application only with a metastore.
+    The layout is noted beside the files, so an application without a metastore declares it again.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
@@ -45,11 +66,21 @@ class BucketedTable:
         self._view = CurrentView(spark, path)
         self.name = self._view.name
 
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
+    def includes(self, change: str) -> bool:
+        """Whether the table has already taken the change with this label."""
+        return self._versions.include(change)
+
+    def layout(self) -> Layout:
+        return Layout(**json.loads(Folder(self.spark, self._latest().path).read_text(_LAYOUT_FILE)))
+
     def publish(
         self, rows: DataFrame, buckets: int, *, sort_by: Sequence[str] = (), **options: object
     ) -> None:
         """Store a table with few rows per key, such as people, wholly in buckets."""
-        self._publish(rows, None, buckets, sort_by, options)
+        self._store(rows, Layout(_columns(rows), buckets, sort_by or [self.key], options, None))
 
     def publish_skewed(
         self, rows: DataFrame, buckets: int, *, sort_by: Sequence[str] = (), **options: object
@@ -59,19 +90,34 @@ class BucketedTable:
         There are fewer than two such keys per bucket. Files are sorted by ``sort_by``, or else by
         the key, and written with the Parquet ``options``.
         """
-        counts = rows.groupBy(F.col(self.key).alias("key")).count().where("key IS NOT NULL")
-        crowded = counts.where(F.col("count") > rows.count() / (2 * buckets))
-        hot_keys = [row[0] for row in crowded.select(F.col("key").cast("string")).collect()]
-        self._publish(rows, hot_keys, buckets, sort_by, options)
+        hot_keys = self._crowded(rows, rows.count(), buckets)
+        self._store(rows, Layout(_columns(rows), buckets, sort_by or [self.key], options, hot_keys))
+
+    def append(self, rows: DataFrame, *, change: str) -> None:
+        """Add ``rows`` by column name, unless they were already added under the label ``change``.
+
+        Readers get all of them or none. The stored files stay as they are, unless the delivery
+        makes a key fill half a bucket: then the table is laid out anew, with that key aside.
+        """
+        if self.includes(change):
+            return
+        stored, layout = self.read(), self.layout()
+        rows = rows.to(stored.schema)
+        if self._overfills(stored, rows, layout):
+            whole = stored.union(rows)
+            hot_keys = self._crowded(whole, whole.count(), layout.buckets)
+            self._store(whole, layout._replace(hot_keys=hot_keys), FULL, [change])
+        else:
+            self._store(rows, layout, PART, [change])
 
     def read(self) -> DataFrame:
+        self._declare()
         return self.spark.table(self.name)
 
     def tables(self) -> list[str]:
         """The catalog names of the buckets and, if there is one, of the side table."""
-        version = self._view.version()
-        names = [self._view.table(version, part) for part in _PARTS]
-        return list(filter(self.spark.catalog.tableExists, names))
+        version = self._declare()
+        return [self._view.table(version, part) for part in self.layout().parts]
 
     def join(self, dimension: "BucketedTable", how: str = "inner") -> DataFrame:
         """These facts with the rows of their key, as a plain join would give them."""
@@ -90,49 +136,100 @@ class BucketedTable:
 
         All rows of a key are on one side, so ``join`` may also filter or aggregate by key first.
         """
-        (ordinary, *side), others = self.tables(), dimension.read()
-        matched = join(self.spark.table(ordinary), others.hint("merge"))
-        for table in side:
-            listed = self.spark.sql(f"SHOW TBLPROPERTIES {table} ('hot_keys')").collect()[0].value
-            few = others.where(_among(others, dimension.key, json.loads(listed)))
+        ordinary, *side = (self.spark.table(name).drop(_WRITTEN) for name in self.tables())
+        others = dimension.read()
+        matched = join(ordinary, others.hint("merge"))
+        for hot in side:
+            few = others.where(_among(others, dimension.key, self.layout().hot_keys))
             # Beyond the limit the join is shuffled, and adaptive execution splits its hot keys.
             strategy = "broadcast" if few.count() <= MAX_BROADCAST_ROWS else "merge"
-            matched = matched.union(join(self.spark.table(table), few.hint(strategy)))
+            matched = matched.union(join(hot, few.hint(strategy)))
         return matched
 
-    def _publish(
-        self,
-        rows: DataFrame,
-        hot_keys: list[str] | None,
-        buckets: int,
-        sort_by: Sequence[str],
-        options: dict,
+    def _crowded(self, rows: DataFrame, table_rows: int, buckets: int) -> list[str]:
+        """The keys, as text, whose ``rows`` would fill half a bucket of a table of that size."""
+        counts = rows.groupBy(F.col(self.key).alias("key")).count().where("key IS NOT NULL")
+        crowded = counts.where(F.col("count") > table_rows / (2 * buckets))
+        return [row[0] for row in crowded.select(F.col("key").cast("string")).collect()]
+
+    def _overfills(self, stored: DataFrame, rows: DataFrame, layout: Layout) -> bool:
+        """Whether adding ``rows`` makes a key hot.
+
+        A key's share of the whole lies between its shares of the two parts. Only the keys that
+        crowd the delivery are therefore counted in the table, from the buckets that hold them.
+        """
+        if layout.hot_keys is None:
+            return False
+        delivered = rows.count()
+        suspects = sorted(set(self._crowded(rows, delivered, layout.buckets)) - {*layout.hot_keys})
+        if not suspects:
+            return False
+        theirs = stored.union(rows).where(_among(rows, self.key, suspects))
+        return bool(self._crowded(theirs, stored.count() + delivered, layout.buckets))
+
+    def _store(
+        self, rows: DataFrame, layout: Layout, kind: str = FULL, changes: Sequence[str] = ()
     ) -> None:
-        path, order = self._versions.next_path(), sort_by or [self.key]
-        version = Versions.number_of(path)
+        if not self.exists():
+            # A metastore may remember a table whose folder has been cleared since.
+            self._view.forget()
+        path = self._versions.next_path(kind=kind, changes=changes)
+        _, buckets, order, options, hot_keys = layout
 
         def save_buckets(ordinary: DataFrame) -> None:
+            # Spark writes buckets only into a table. This one is external, so its files outlast it.
+            draft = self._view.vacate(Versions.number_of(path), "draft")
             # Spark's shuffle and its buckets use one hash, so each task writes exactly one file.
             placed = ordinary.repartition(buckets, self.key).write.options(**options)
             bucketed = placed.bucketBy(buckets, self.key).sortBy(*order)
-            bucketed.saveAsTable(self._view.vacate(version), "parquet", path=f"{path}/rows")
+            bucketed.saveAsTable(draft, "parquet", path=f"{path}/rows")
+            self.spark.sql(f"DROP TABLE {draft}")
 
         def save_side(hot: DataFrame) -> None:
-            table = self._view.vacate(version, "hot")
             # The salt splits even identical rows and, unlike rand(), is the same on a retry.
             salted = hot.withColumn("_salt", F.xxhash64("*", F.spark_partition_id()))
             spread = salted.repartition(buckets, "_salt").drop("_salt").sortWithinPartitions(*order)
-            spread.write.options(**options).saveAsTable(table, "parquet", path=f"{path}/hot")
-            listed = sql_text(json.dumps(hot_keys))
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('hot_keys' = {listed})")
+            spread.write.options(**options).parquet(f"{path}/hot")
 
         writes = [partial(save_buckets, rows)]
         if hot_keys is not None:
             is_hot = F.isnull(self.key) | _among(rows, self.key, hot_keys)
             writes = [partial(save_buckets, rows.where(~is_hot)), partial(save_side, rows[is_hot])]
         run_together(self.spark, writes)
+        Folder(self.spark, path).write_text(_LAYOUT_FILE, json.dumps(layout._asdict()))
         self._versions.finish(path)
-        self._view.switch(version, parts=_PARTS[: len(writes)])
+        self._declare()
+
+    def _declare(self) -> int:
+        """Bring the catalog up to the last finished write, and give that write's number."""
+        version = self._latest().number
+        if self._view.version() == version:
+            return version
+        layout, writes = self.layout(), self._versions.current()
+        order = ", ".join(f"`{column}`" for column in layout.sort_by)
+        clustered = f"CLUSTERED BY (`{self.key}`) SORTED BY ({order}) INTO {layout.buckets} BUCKETS"
+        for part, placement in zip(layout.parts, (clustered, "")):
+            table = self._view.vacate(version, part)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({layout.columns}, {_WRITTEN} int) USING parquet"
+                f" PARTITIONED BY ({_WRITTEN}) {placement} LOCATION {sql_text(self._versions.path)}"
+            )
+            places = " ".join(
+                f"PARTITION ({_WRITTEN} = {number}) LOCATION {sql_text(f'{path}/{part}')}"
+                for path, number, *_ in writes
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD {places}")
+        self._view.switch(version, f"* EXCEPT ({_WRITTEN})", layout.parts)
+        return version
+
+    def _latest(self) -> Version:
+        if latest := self._versions.latest():
+            return latest
+        raise FileNotFoundError(f"nothing has been stored in {self._versions.path}")
+
+
+def _columns(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
 
 
 def _among(rows: DataFrame, key: str, values: Sequence[str]) -> Column:

@@ -70,3 +70,64 @@ def test_a_layout_of_which_one_half_fails_leaves_the_earlier_one(tables, rows):
     with pytest.raises(SparkRuntimeException):
         loans.publish_skewed(rows[0].withColumn("loan", -fails_when_hot), 8)
     assert bag(loans.read()) == bag(rows[0])
+
+
+def delivery(spark, size, student):
+    numbers = spark.range(LOANS, LOANS + size, numPartitions=2)
+    return numbers.selectExpr(f"int({student}) AS student", "id AS loan")
+
+
+def test_a_delivery_is_added_once_beside_the_stored_files_and_joins_unshuffled(spark, tables, rows):
+    (loans, people), on = tables, F.col("student") == F.col("person")
+    # Student 5 crowds the delivery, but not the table.
+    added = delivery(spark, 400, "element_at(array(7, 5, NULL, id % 900), int(id % 4) + 1)")
+    stored = set(loans.read().inputFiles())
+    for _ in range(2):
+        loans.append(added, change="monday")
+    loans.append(added.limit(0), change="tuesday")
+
+    assert stored < set(loans.read().inputFiles()) and loans.layout().hot_keys == ["7"]
+    expected = rows[0].unionByName(added).join(rows[1], on, "left")
+    assert bag(loans.join(people, "left")) == bag(expected)
+    tuned = execute(loans.join(people).agg(F.sum("name")))
+    assert "Exchange hashpartitioning" not in tuned.plan and tuned.rows_shuffled < 50
+
+
+def test_a_student_who_becomes_busy_moves_aside_with_all_earlier_loans(spark, tables, rows):
+    loans, _ = tables
+    first, second = delivery(spark, 300, "5"), delivery(spark, 200, "5")
+    loans.append(first, change="monday")
+    assert loans.layout().hot_keys == ["7"]
+    loans.append(second, change="tuesday")
+    loans.append(first, change="monday")
+
+    assert sorted(loans.layout().hot_keys) == ["5", "7"]
+    assert spark.table(loans.tables()[0]).where("student = 5").isEmpty()
+    assert bag(loans.read()) == bag(rows[0].unionByName(first).unionByName(second))
+
+
+def test_a_delivery_that_fails_is_not_seen_and_can_be_sent_again(spark, tables, rows):
+    loans, _ = tables
+    added = delivery(spark, 100, "id % 50")
+    fails_when_hot = F.when(F.col("student") == 7, F.raise_error("stop")).otherwise(F.col("loan"))
+    with pytest.raises(SparkRuntimeException):
+        loans.append(added.withColumn("loan", fails_when_hot), change="monday")
+    assert bag(loans.read()) == bag(rows[0])
+    loans.append(added, change="monday")
+    assert bag(loans.read()) == bag(rows[0].unionByName(added))
+
+
+def test_the_layout_outlasts_the_catalog(spark, warehouse, tables):
+    tables[0].append(delivery(spark, 100, "id % 50"), change="monday")
+    before = execute(tables[0].join(tables[1]).agg(F.sum("name"), F.count("*")))
+    # The names go one by one, since dropping the database would also remove its folder.
+    for table in spark.catalog.listTables(warehouse.database):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {warehouse.database}.{table.name}")
+
+    loans = warehouse.bucketed_table("loans", "student")
+    people = warehouse.bucketed_table("people", "person")
+    after = execute(loans.join(people).agg(F.sum("name"), F.count("*")))
+    assert after.result == before.result and "Exchange hashpartitioning" not in after.plan
+    with pytest.raises(FileNotFoundError):
+        warehouse.bucketed_table("books", "book").read()
