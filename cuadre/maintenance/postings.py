@@ -12,8 +12,9 @@ from cuadre.functions.columns import or_else
 from cuadre.functions.dates import month_of, month_start
 from cuadre.functions.money import total
 from cuadre.operators.constraints import REASON
-from cuadre.operators.rows import update_where
+from cuadre.operators.rows import stack, update_where
 from cuadre.operators.skew import join_dimension
+from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS, INSTALMENT_KEY
 from cuadre.sources.staging import stage
@@ -26,7 +27,7 @@ LEDGER_COLUMNS = f"""
 """
 
 _KEY = list(INSTALMENT_KEY)
-_THROUGH = "through-"
+_THROUGH, _REVERSED = "through-", "reversed-"
 
 
 class InstalmentLedger:
@@ -34,6 +35,7 @@ class InstalmentLedger:
 
     A run posts the payments of the days since the run before. Its last day is recorded by the same
     step that publishes its rows, so a run that is repeated, or started again, posts nothing twice.
+    Each run also leaves a journal of what it added to each instalment, by which it can be reversed.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -42,6 +44,7 @@ class InstalmentLedger:
         )
         columns = f"{INPUT_SCHEMAS['pago']}, {REASON} string"
         self.unposted = warehouse.table("unposted_payments", columns)
+        self._journals = warehouse.table("posting_journal")
 
     def open(self, instalments: DataFrame) -> None:
         """Store the distinct instalments, as yet unpaid, unless the ledger has been opened."""
@@ -54,9 +57,11 @@ class InstalmentLedger:
         return self.table.read().drop(DUE_MONTH)
 
     def runs(self) -> list[date]:
-        """The last day of each published run."""
-        labels = [label for version in self.table.versions.history() for label in version.changes]
-        return [date.fromisoformat(label.removeprefix(_THROUGH)) for label in labels]
+        """The last day of each published run, reversed or not."""
+        return list(map(date.fromisoformat, self._labels(_THROUGH)))
+
+    def reversed_runs(self) -> set[int]:
+        return set(map(int, self._labels(_REVERSED)))
 
     def post(self, payments: DataFrame, through: date) -> None:
         """Post the payments up to and including a day, whole or not at all."""
@@ -71,17 +76,13 @@ class InstalmentLedger:
         paid_on = F.col("fecha_pago")
         in_run = (paid_on <= through) & (paid_on > runs[-1] if runs else True)
         received = payments.where(in_run).distinct()
-        paid = stage(
-            received.groupBy(_KEY).agg(
-                F.count("*").alias("received"),
-                total("monto_pagado").alias("amount"),
-                F.max(paid_on).alias("latest"),
-            )
+        per_instalment = received.groupBy(_KEY).agg(
+            F.count("*").alias("received"),
+            total("monto_pagado").alias("amount"),
+            F.max(paid_on).alias("latest"),
         )
-        # Finding the months reads only the keys of the ledger. Whole rows are read just from those.
-        stored = self.table.read()
-        matched = stage(stored.select(*_KEY, DUE_MONTH).join(paid, _KEY, "left_semi"))
-        months = stored.where(self.table.in_partitions_of(matched))
+        paid = self._journals.publish(per_instalment, changes=[label])
+        matched, months = self._find(paid)
         unmatched = join_dimension(received, matched, _KEY, "left_anti", sample_from=payments)
         writes = (
             partial(self.table.draft, _posted(months, paid, len(runs) + 1), change=label),
@@ -89,6 +90,37 @@ class InstalmentLedger:
         )
         return run_together(payments.sparkSession, writes)[0]
 
+    def reverse(self, run: int) -> None:
+        """Take a run, counted from 1, back out of the ledger: once, and whole or not at all.
+
+        Its instalments become what the other runs made them, including later ones. That is worked
+        out from the journals, so it does not matter how the payments have been corrected since.
+        The run keeps its number and its days, which no later run posts again.
+        """
+        runs, undone = self.runs(), self.reversed_runs()
+        require(1 <= run <= len(runs), f"run must be one of the {len(runs)} that are posted")
+        if run in undone:
+            return
+        journals = {
+            number: self._journals.read_as(f"{_THROUGH}{day}").withColumn("run", F.lit(number))
+            for number, day in enumerate(runs, 1)
+            if number not in undone
+        }
+        matched, months = self._find(journals[run])
+        entries = stack(journals.values()).join(matched, _KEY, "left_semi")
+        self.table.replace_partitions(_without(months, entries, run), change=f"{_REVERSED}{run}")
+
+    def _find(self, paid: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of ``paid`` that the ledger has, and all instalments of their due months."""
+        # Finding the months reads only the keys of the ledger. Whole rows are read just from those.
+        stored = self.table.read()
+        matched = stage(stored.select(*_KEY, DUE_MONTH).join(paid, _KEY, "left_semi"))
+        return matched, stored.where(self.table.in_partitions_of(matched))
+
+    def _labels(self, prefix: str) -> list[str]:
+        labels = [label for version in self.table.versions.history() for label in version.changes]
+        return [label.removeprefix(prefix) for label in labels if label.startswith(prefix)]
+
     def _set_aside(self, unmatched: DataFrame, undated: DataFrame, label: str) -> None:
         """Keep each payment once, although every run sees the undated ones."""
         earlier = self.unposted.read()
@@ -107,6 +139,25 @@ def _posted(instalments: DataFrame, paid: DataFrame, run: int) -> DataFrame:
     return update_where(instalments.join(paid, _KEY, "left"), F.isnotnull("received"), added)
 
 
+def _without(instalments: DataFrame, entries: DataFrame, run: int) -> DataFrame:
+    """Total the instalments that have journal ``entries`` anew, from those of the other runs."""
+    stands = F.col("run") != run
+    totals = {
+        "payments": total("received", where=stands),
+        "monto_pagado": F.sum(F.when(stands, F.col("amount"))),
+        "fecha_pago": F.max(F.when(stands, F.col("latest"))),
+        "last_run": F.max(F.when(stands, F.col("run"))),
+    }
+    rest = F.struct(*[value.alias(name) for name, value in totals.items()]).alias("rest")
+    joined = instalments.join(entries.groupBy(_KEY).agg(rest), _KEY, "left")
+    return update_where(joined, F.isnotnull("rest"), {name: F.col("rest")[name] for name in totals})
+
+
+def _run_ends(run_date: date) -> list[date]:
+    """The last days of the runs for past months, for this month's past days and for today."""
+    return [month_start(run_date) - timedelta(days=1), run_date - timedelta(days=1), run_date]
+
+
 def post_payments(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,11 +169,31 @@ def post_payments(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     ledger = InstalmentLedger(warehouse)
     ledger.open(inputs.instalments)
-    for following in (month_start(run_date), run_date):
-        ledger.post(inputs.payments, following - timedelta(days=1))
+    for through in _run_ends(run_date)[:-1]:
+        ledger.post(inputs.payments, through)
     ledger.prepare(inputs.payments, run_date)
 
     restarted = InstalmentLedger(Warehouse(spark, warehouse.root))
     for _ in range(2):
         restarted.post(inputs.payments, run_date)
     return restarted.read()
+
+
+def reverse_posted_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: int = 2,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Take one wrongly posted run back out of the instalments, rewriting only its due months.
+
+    The ledger is first brought up to the run date, in the same runs as by ``post_payments``.
+    """
+    inputs, ledger = Inputs(spark, data_dir), InstalmentLedger(Warehouse(spark, output_dir))
+    ledger.open(inputs.instalments)
+    for through in _run_ends(run_date):
+        ledger.post(inputs.payments, through)
+    ledger.reverse(run)
+    return ledger.read()

@@ -67,6 +67,48 @@ def test_a_run_posts_its_own_days_once_and_rewrites_only_their_months(spark, dat
     assert sorted(rows_of(aside)) == [(6, "unmatched"), (7, "undated")]
 
 
+def test_a_reversal_undoes_what_its_run_posted_and_keeps_later_runs(spark, data, warehouse):
+    instalments = [owed(1, 100, 5), owed(2, 100, 6), owed(3, 100, 9), owed(4, 100, 10)]
+    payments = [
+        paid(1, 1, 60, 6, 29),
+        paid(2, 4, 40, 6, 30),
+        paid(3, 1, 30, 7, 2),
+        paid(4, 2, 20, 7, 3),
+        paid(5, 3, 10, 7, 4),
+        paid(6, 3, None, 7, 15),
+        paid(7, 4, 5, 7, 5),
+    ]
+    inputs, ledger = Inputs(spark, data(instalments, payments)), InstalmentLedger(warehouse)
+
+    def shown():
+        public = spark.newSession().table(ledger.table.name).orderBy("nro_cuota")
+        return rows_of(public.select("payments", "monto_pagado", "fecha_pago", "last_run"))
+
+    def files():
+        return set(rows_of(ledger.read().select("nro_cuota", F.input_file_name())))
+
+    ledger.open(inputs.instalments)
+    ledger.post(inputs.payments, date(2025, 6, 30))
+    # Payment 7 is withdrawn between a stopped attempt at the second run and the one that counts.
+    ledger.prepare(inputs.payments, date(2025, 7, 14))
+    for day in (14, 15):
+        ledger.post(inputs.payments.where("nro_pago != 7"), date(2025, 7, day))
+    before, unpaid, latest = files(), (0, None, None, None), (1, 0, date(2025, 7, 15), 3)
+
+    for _ in range(2):
+        InstalmentLedger(warehouse).reverse(2)
+        ledger.post(inputs.payments, date(2025, 7, 15))
+        first, last = (1, 60, date(2025, 6, 29), 1), (1, 40, date(2025, 6, 30), 1)
+        assert shown() == [first, unpaid, latest, last]
+    assert [number for number, _ in files() & before] == [4]
+
+    ledger.reverse(1)
+    assert shown() == [unpaid, unpaid, latest, unpaid]
+    assert len(ledger.runs()) == 3 and ledger.reversed_runs() == {1, 2}
+    with pytest.raises(ValueError, match="3 that are posted"):
+        ledger.reverse(4)
+
+
 def test_interest_stops_on_the_day_of_payment_and_resumes_after_a_reversal(spark, data):
     instalments = [owed(1, 1000, 5, 29), owed(2, 250, 5, 29), owed(3, 9000, 7, 15), owed(4, 70, 1)]
     payments = [
