@@ -1,7 +1,7 @@
 """Every job and stream, by the name under which the command line runs it."""
 
 from cuadre.loading import card_ledger, declared_tables, engagements, gate, product_files, sequences
-from cuadre.maintenance import clustering, keys, postings, updates
+from cuadre.maintenance import clustering, company_buckets, keys, postings, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
 from cuadre.plans import batch_load, close, readings, rebuilds, refresh, report_run, tuning
@@ -100,9 +100,11 @@ _JOBS = (
     sequences.append_with_sequence,
     clustering.cluster_engagements,
     clustering.cluster_loans,
+    company_buckets.append_to_buckets,
     keys.assign_sequence,
     keys.dedupe_loans,
     postings.post_payments,
+    postings.reverse_posted_run,
     updates.relink_products,
     updates.view_follows_table,
     integrity.check_primary_keys,
