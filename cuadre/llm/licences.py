@@ -57,8 +57,9 @@ def scan_licences(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     bags = stage(_template_bags(docs.sparkSession, templates))
-    windows = _best_windows(_peaks(_shared_bigrams(docs, bags, min_dice), min_dice))
-    found = _best_matches(docs, bags, min_dice).unionByName(windows)
+    largest = bags.agg(F.max("template_size")).first()[0] or 0
+    windows = _best_windows(_peaks(_shared_bigrams(docs, bags, min_dice), min_dice), largest)
+    found = _best_matches(docs, bags, min_dice, largest).unionByName(windows)
     best = F.min("match")
     return (
         found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
@@ -83,11 +84,10 @@ def _known_bigrams(worded: DataFrame, bags: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _best_matches(docs: DataFrame, bags: DataFrame, min_dice: float) -> DataFrame:
+def _best_matches(docs: DataFrame, bags: DataFrame, min_dice: float, largest: int) -> DataFrame:
     """``(doc_id, match)`` for each passage that is like some template."""
     size, template_size = F.col("size"), F.col("template_size")
     widest_ratio = (2 - min_dice) / min_dice + _ROUNDING
-    largest = bags.agg(F.max(template_size)).first()[0] or 0
     sizes_agree = F.greatest(size, template_size) <= F.least(size, template_size) * widest_ratio
 
     def unless_too_long(words: Column) -> Column:
@@ -178,19 +178,25 @@ def _peaks(shared: DataFrame, min_dice: float) -> DataFrame:
     )
 
 
-def _best_windows(peaks: DataFrame) -> DataFrame:
+def _best_windows(peaks: DataFrame, largest: int) -> DataFrame:
     """``(doc_id, match)`` for each window that is the best match on over half of its length.
 
     Thus a BSD-3-Clause text does not count as BSD-2-Clause too, while adjacent licences both do.
+    The best can change only at a window's edge, so it is found once for each stretch between edges.
     """
-    start, size = F.col("start"), F.col("template_size")
+    start, size, at = F.col("start"), F.col("template_size"), F.col("at")
     window = F.struct(_match().alias("match"), start, size)
+    ahead = Window.partitionBy("doc_id", "text_hash").orderBy("edge").rangeBetween(0, largest)
     return (
-        peaks.withColumn("at", F.explode(F.sequence(start, start + size - 1)))
-        .groupBy("doc_id", "text_hash", "at")
+        peaks.withColumn("edge", F.explode(F.array(start, start + size)))
+        .withColumn("edges", F.sort_array(F.collect_set("edge").over(ahead)))
+        .where(F.col("edge") == start)
+        .select("*", F.posexplode("edges").alias("nth", "at"))
+        .where(at < start + size)
+        .groupBy("doc_id", "text_hash", at, (F.get("edges", F.col("nth") + 1) - at).alias("length"))
         .agg(F.min(window).alias("best"))
         .groupBy("doc_id", "text_hash", "best")
-        .agg(F.count("*").alias("won"))
+        .agg(F.sum("length").alias("won"))
         .where(2 * F.col("won") > F.col("best.template_size"))
         .select("doc_id", "best.match")
     )
