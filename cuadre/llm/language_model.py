@@ -98,7 +98,8 @@ def score_texts(
     """``(doc_id, n_tokens, n_known, base_score, score)`` for each row, repeated or without an id.
 
     Both scores are log10 probabilities of the whole text; ``n_known`` counts the tokens seen in
-    training. A null or empty text is one end token. A model of no texts gives every text 0.
+    training. A null or empty text is one end token. A model of no texts gives every text 0. A text
+    of any length is scored whole, and an empty table gives no rows.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_counts(model, common_words))
     order, unigram_mass = model.order, model.unigram_mass

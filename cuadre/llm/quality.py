@@ -147,7 +147,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score, keep)`` for each row, repeated or without an id as it may be.
 
-    A null text, or one without a word, scores 0. ``keep`` is true from a score of 0.5.
+    A null text, or one without a word, scores 0. ``keep`` is true from a score of 0.5. A text of
+    any length is scored whole, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("keep", F.col("score") >= 0.5)

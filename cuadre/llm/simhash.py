@@ -33,7 +33,8 @@ def near_duplicate_groups(
 
     Texts without a word, null ones included, have fingerprint 0 and link like any other. Repeated
     rows each get their row, as do rows without an id; a group of only those has a null component.
-    Copies are folded into one point before the search, so large groups of them cost nothing.
+    Copies are folded into one point before the search, so large groups of them cost nothing. A text
+    of any length is read whole, and an empty table gives no rows.
     """
     prints, points, roots = _link(docs, shingle_words, max_distance)
     groups = join_dimension(points, roots, "node", "left").select(
