@@ -9,7 +9,7 @@ from cuadre.execution import run_together
 from cuadre.functions.money import total
 from cuadre.loading import lines
 from cuadre.operators.constraints import screen
-from cuadre.sources.buckets import bucket_count
+from cuadre.sources.buckets import bucket_count, keep_matched
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
@@ -38,7 +38,8 @@ class CompanyBuckets:
     def take(self, incoming: DataFrame) -> None:
         """Append each new delivery's readable lines, in order, and quarantine the others.
 
-        The engagements are written last, so a delivery that they have is complete.
+        The engagements are written last, so a delivery that they have is complete. If they have
+        then outgrown their buckets, both tables get more.
         """
         labels = {n: f"delivery-{n}" for n in incoming.agg(F.collect_set("lote")).first()[0]}
         pending = sorted(n for n, label in labels.items() if not self.engagements.includes(label))
@@ -49,6 +50,7 @@ class CompanyBuckets:
             delivery, label = screened.where(F.col("lote") == lote), labels[lote]
             self.quarantine.append(lines.refused(delivery), change=label)
             self.engagements.append(lines.as_engagements(lines.accepted(delivery)), change=label)
+        keep_matched(self.engagements, self.companies)
 
     def totals(self) -> DataFrame:
         """Each company code with engagements. An unregistered one has no name and no sector."""

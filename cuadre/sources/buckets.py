@@ -5,11 +5,11 @@ cannot be split, so the keys that would overfill one go to a side table instead.
 salted over many files there, and the few rows that they match are brought to them.
 
 Like an index, the layout is kept up as rows arrive: each delivery is bucketed on its own and
-becomes one more catalog partition.
+becomes one more catalog partition. Once the table has outgrown its buckets, it is rebuilt.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.execution import run_together
+from cuadre.functions.columns import all_of, all_present, or_else
+from cuadre.operators.rows import stack
 from cuadre.sources.catalog import CurrentView, sql_text
 from cuadre.sources.folders import Folder
 from cuadre.sources.sizing import estimated_bytes
@@ -25,6 +27,8 @@ from cuadre.sources.versions import FULL, PART, Version, Versions
 
 BUCKET_BYTES = 256 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+# Each delivery adds a file to every bucket, so after this many a rebuild is due.
+MAX_DELIVERIES = 100
 # The rows that hot keys match are broadcast up to this many, which takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -54,14 +58,15 @@ class Layout(NamedTuple):
 
 
 class BucketedTable:
-    """A table laid out for joins on ``key``. SQL users read all its rows as ``name``.
+    """A table laid out for joins on a ``key`` of one or more columns.
 
-    The layout is noted beside the files, so an application without a metastore declares it again.
+    SQL users read all its rows as ``name``. The layout is noted beside the files, so an application
+    without a metastore declares it again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str]) -> None:
         self.spark = spark
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self._versions = Versions(spark, path)
         self._view = CurrentView(spark, path)
         self.name = self._view.name
@@ -80,7 +85,7 @@ class BucketedTable:
         self, rows: DataFrame, buckets: int, *, sort_by: Sequence[str] = (), **options: object
     ) -> None:
         """Store a table with few rows per key, such as people, wholly in buckets."""
-        self._store(rows, Layout(_columns(rows), buckets, sort_by or [self.key], options, None))
+        self._store(rows, Layout(_columns(rows), buckets, sort_by or self.keys, options, None))
 
     def publish_skewed(
         self, rows: DataFrame, buckets: int, *, sort_by: Sequence[str] = (), **options: object
@@ -90,8 +95,13 @@ class BucketedTable:
         There are fewer than two such keys per bucket. Files are sorted by ``sort_by``, or else by
         the key, and written with the Parquet ``options``.
         """
-        hot_keys = self._crowded(rows, rows.count(), buckets)
-        self._store(rows, Layout(_columns(rows), buckets, sort_by or [self.key], options, hot_keys))
+        self._lay_out(rows, Layout(_columns(rows), buckets, sort_by or self.keys, options, []))
+
+    def mirror(self, rows: DataFrame, buckets: int, *, revision: str) -> None:
+        """Like ``publish_skewed``, unless this ``revision`` already lies in so many buckets."""
+        latest = self._versions.latest()
+        if not latest or revision not in latest.changes or self.layout().buckets != buckets:
+            self._lay_out(rows, Layout(_columns(rows), buckets, self.keys, {}, []), [revision])
 
     def append(self, rows: DataFrame, *, change: str) -> None:
         """Add ``rows`` by column name, unless they were already added under the label ``change``.
@@ -104,12 +114,23 @@ class BucketedTable:
         stored, layout = self.read(), self.layout()
         rows = rows.to(stored.schema)
         if self._overfills(stored, rows, layout):
-            whole = stored.union(rows)
-            hot_keys = self._crowded(whole, whole.count(), layout.buckets)
-            self._store(whole, layout._replace(hot_keys=hot_keys), FULL, [change])
+            self._lay_out(stored.union(rows), layout, [change])
         else:
             self._store(rows, layout, PART, [change])
 
+    def rebuild(self, buckets: int) -> None:
+        """Lay the same rows out with one file per bucket, and choose the hot keys afresh."""
+        self._lay_out(self.read(), self.layout()._replace(buckets=buckets))
+
+    def deliveries(self) -> int:
+        """How many have been appended since the table was last written whole."""
+        return len(self._versions.current()) - 1
+
+    def buckets_needed(self) -> int:
+        """The number that suits the bucketed files as they are now. None of them is opened."""
+        folders = [f"{path}/rows" for path in self._versions.current_paths()]
+        return bucket_count(self.spark.read.schema(self.layout().columns).parquet(*folders))
+
     def read(self) -> DataFrame:
         self._declare()
         return self.spark.table(self.name)
@@ -125,7 +146,8 @@ class BucketedTable:
             raise ValueError(f"a {how} join would repeat the unmatched rows of the dimension")
 
         def join(facts: DataFrame, others: DataFrame) -> DataFrame:
-            return facts.join(others, facts[self.key] == others[dimension.key], how)
+            pairs = zip(self.keys, dimension.keys, strict=True)
+            return facts.join(others, [facts[own] == others[theirs] for own, theirs in pairs], how)
 
         return self.match(dimension, join)
 
@@ -136,21 +158,38 @@ class BucketedTable:
 
         All rows of a key are on one side, so ``join`` may also filter or aggregate by key first.
         """
-        ordinary, *side = (self.spark.table(name).drop(_WRITTEN) for name in self.tables())
+        ordinary, *side = self._parts()
         others = dimension.read()
         matched = join(ordinary, others.hint("merge"))
         for hot in side:
-            few = others.where(_among(others, dimension.key, self.layout().hot_keys))
+            few = others.where(_among(others, dimension.keys, self.layout().hot_keys))
             # Beyond the limit the join is shuffled, and adaptive execution splits its hot keys.
             strategy = "broadcast" if few.count() <= MAX_BROADCAST_ROWS else "merge"
             matched = matched.union(join(hot, few.hint(strategy)))
         return matched
 
+    def divided(self, hot_keys: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that stay in their buckets if ``hot_keys`` also go aside, and all the others."""
+        bucketed, *side = self._parts()
+        leaves = _among(bucketed, self.keys, set(hot_keys) - set(self.layout().hot_keys or ()))
+        if not side:
+            leaves |= ~all_present(*self.keys)
+        return bucketed.where(~or_else(leaves, False)), stack([bucketed.where(leaves), *side])
+
+    def _parts(self) -> list[DataFrame]:
+        return [self.spark.table(name).drop(_WRITTEN) for name in self.tables()]
+
+    def _lay_out(self, rows: DataFrame, layout: Layout, changes: Sequence[str] = ()) -> None:
+        """Replace the table. If it has a side table, that gets the hot keys of these ``rows``."""
+        if layout.hot_keys is not None:
+            layout = layout._replace(hot_keys=self._crowded(rows, rows.count(), layout.buckets))
+        self._store(rows, layout, FULL, changes)
+
     def _crowded(self, rows: DataFrame, table_rows: int, buckets: int) -> list[str]:
         """The keys, as text, whose ``rows`` would fill half a bucket of a table of that size."""
-        counts = rows.groupBy(F.col(self.key).alias("key")).count().where("key IS NOT NULL")
-        crowded = counts.where(F.col("count") > table_rows / (2 * buckets))
-        return [row[0] for row in crowded.select(F.col("key").cast("string")).collect()]
+        counts = rows.groupBy(self.keys).agg(F.count("*").alias("_rows"))
+        crowded = all_present(*self.keys) & (F.col("_rows") > table_rows / (2 * buckets))
+        return [row[0] for row in counts.where(crowded).select(_as_text(self.keys)).collect()]
 
     def _overfills(self, stored: DataFrame, rows: DataFrame, layout: Layout) -> bool:
         """Whether adding ``rows`` makes a key hot.
@@ -164,7 +203,7 @@ class BucketedTable:
         suspects = sorted(set(self._crowded(rows, delivered, layout.buckets)) - {*layout.hot_keys})
         if not suspects:
             return False
-        theirs = stored.union(rows).where(_among(rows, self.key, suspects))
+        theirs = stored.union(rows).where(_among(rows, self.keys, suspects))
         return bool(self._crowded(theirs, stored.count() + delivered, layout.buckets))
 
     def _store(
@@ -180,8 +219,8 @@ class BucketedTable:
             # Spark writes buckets only into a table. This one is external, so its files outlast it.
             draft = self._view.vacate(Versions.number_of(path), "draft")
             # Spark's shuffle and its buckets use one hash, so each task writes exactly one file.
-            placed = ordinary.repartition(buckets, self.key).write.options(**options)
-            bucketed = placed.bucketBy(buckets, self.key).sortBy(*order)
+            placed = ordinary.repartition(buckets, *self.keys).write.options(**options)
+            bucketed = placed.bucketBy(buckets, *self.keys).sortBy(*order)
             bucketed.saveAsTable(draft, "parquet", path=f"{path}/rows")
             self.spark.sql(f"DROP TABLE {draft}")
 
@@ -193,7 +232,7 @@ class BucketedTable:
 
         writes = [partial(save_buckets, rows)]
         if hot_keys is not None:
-            is_hot = F.isnull(self.key) | _among(rows, self.key, hot_keys)
+            is_hot = ~all_present(*self.keys) | _among(rows, self.keys, hot_keys)
             writes = [partial(save_buckets, rows.where(~is_hot)), partial(save_side, rows[is_hot])]
         run_together(self.spark, writes)
         Folder(self.spark, path).write_text(_LAYOUT_FILE, json.dumps(layout._asdict()))
@@ -206,8 +245,8 @@ class BucketedTable:
         if self._view.version() == version:
             return version
         layout, writes = self.layout(), self._versions.current()
-        order = ", ".join(f"`{column}`" for column in layout.sort_by)
-        clustered = f"CLUSTERED BY (`{self.key}`) SORTED BY ({order}) INTO {layout.buckets} BUCKETS"
+        key, order = (", ".join(f"`{c}`" for c in names) for names in (self.keys, layout.sort_by))
+        clustered = f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {layout.buckets} BUCKETS"
         for part, placement in zip(layout.parts, (clustered, "")):
             table = self._view.vacate(version, part)
             self.spark.sql(
@@ -228,9 +267,53 @@ class BucketedTable:
         raise FileNotFoundError(f"nothing has been stored in {self._versions.path}")
 
 
+def key_by_key(job: Callable[..., DataFrame], *tables: BucketedTable) -> DataFrame:
+    """What ``job`` makes of all the tables' rows, provided that it treats each key on its own.
+
+    It runs on the buckets, where grouping by the key, or by the key and more, shuffles nothing.
+    It runs again on the null keys and those that are hot in any of the tables. Those rows are
+    shuffled as usual, so the job should aggregate them before it joins them.
+    """
+    hot_keys = {key for table in tables for key in table.layout().hot_keys or ()}
+    ordinary, aside = zip(*[table.divided(hot_keys) for table in tables])
+    return job(*ordinary).union(job(*aside))
+
+
+def keep_matched(*tables: BucketedTable) -> None:
+    """Rebuild those of some joined tables that have too few buckets or too many deliveries.
+
+    The number of buckets only changes when it at least doubles, so all growth together rewrites no
+    more than twice the final table. After a stop between two tables their joins are still right,
+    though shuffled, and the next call rebuilds the one that was left.
+    """
+    buckets = max(table.layout().buckets for table in tables)
+    if (needed := max(table.buckets_needed() for table in tables)) >= 2 * buckets:
+        buckets = needed
+    for table in tables:
+        if table.layout().buckets != buckets or table.deliveries() > MAX_DELIVERIES:
+            table.rebuild(buckets)
+
+
 def _columns(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
-def _among(rows: DataFrame, key: str, values: Sequence[str]) -> Column:
-    return F.col(key).isin([F.lit(value).try_cast(rows.schema[key].dataType) for value in values])
+def _as_text(keys: Sequence[str]) -> Column:
+    """A key as the layout notes it: its value, or a JSON list of its values."""
+    parts = [F.col(key).cast("string") for key in keys]
+    return parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
+
+
+def _among(rows: DataFrame, keys: Sequence[str], noted: Iterable[str]) -> Column:
+    """Whether a row's key is a ``noted`` one. The tests of the single columns reach the scan."""
+
+    def one_of(key: str, values: Iterable[str]) -> Column:
+        kind = rows.schema[key].dataType
+        return F.col(key).isin([F.lit(value).try_cast(kind) for value in sorted(set(values))])
+
+    if len(keys) == 1:
+        return one_of(keys[0], noted)
+    texts = sorted(noted)
+    parts = list(map(json.loads, texts))
+    each = [one_of(key, (part[n] for part in parts)) for n, key in enumerate(keys)]
+    return all_of([*each, _as_text(keys).isin(texts)])

@@ -41,7 +41,7 @@ class Warehouse:
         path, follow = self.path(name), self.views.follow
         return PartitionedTable(self.spark, path, column, columns, sort_by, follow)
 
-    def bucketed_table(self, name: str, key: str) -> BucketedTable:
+    def bucketed_table(self, name: str, key: str | Sequence[str]) -> BucketedTable:
         return BucketedTable(self.spark, self.path(name), key)
 
     def catalog_table(self, name: str) -> CatalogTable:
