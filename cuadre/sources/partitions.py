@@ -5,6 +5,7 @@ The others stay where they are. Readers get all of a change or none of it, howev
 it spans, and the catalog prunes their partitions before any folder is listed.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,6 +20,8 @@ from cuadre.sources.versions import FULL, PART, SWAP, Versions, draft_writer
 
 # How Spark names the folder of a null partition value.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Lists the values that a swap replaces, where they are not just those that it has rows for.
+_REPLACED_FILE = "_replaced.json"
 
 
 class PartitionedTable:
@@ -66,10 +69,7 @@ class PartitionedTable:
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A condition that prunes the table to the partitions in which ``rows`` belong."""
-        found = rows.select(F.col(self.column).cast("string")).distinct().collect()
-        values, column = [row[0] for row in found], F.col(self.column)
-        typed = [F.lit(value).cast(self.schema[self.column].dataType) for value in values]
-        return column.isin(typed) | (column.isNull() & (None in values))
+        return self._among(self._values_of(rows))
 
     def publish(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace all partitions."""
@@ -88,7 +88,7 @@ class PartitionedTable:
     def update(self, where: Column, changed: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite, as ``changed`` makes them, those partitions in which a row meets ``where``.
 
-        ``changed`` must keep every row, and each in its partition.
+        ``changed`` must keep every row, and each in its partition. For more, use ``rewrite``.
         """
         stored = self.read()
         touched = stored.where(self.in_partitions_of(stored.where(where)))
@@ -97,6 +97,26 @@ class PartitionedTable:
         home = F.when(F.equal_null(self.column, "_home"), F.col("_home")).otherwise(moved)
         self.replace_partitions(rows.withColumn(self.column, home))
 
+    def rewrite(
+        self,
+        matches: DataFrame,
+        changed: Callable[[DataFrame], DataFrame],
+        *,
+        change: str | None = None,
+    ) -> None:
+        """Replace the partitions of ``matches`` by what ``changed`` makes of all their rows.
+
+        It may drop rows, add some and move them anywhere. A partition that only receives rows keeps
+        its files, and one that is left without rows is gone. No reader finds a moved row twice or
+        not at all, and nothing is done again under the same label ``change``.
+        """
+        if change and self.includes(change):
+            return
+        values = self._values_of(matches)
+        draft = self.draft(changed(self.read().where(self._among(values))), SWAP, change)
+        Folder(self.spark, draft).write_text(_REPLACED_FILE, json.dumps(values))
+        self.commit(draft)
+
     def draft(
         self, rows: DataFrame, kind: str = SWAP, change: str | None = None, rebalance: bool = True
     ) -> str:
@@ -120,6 +140,14 @@ class PartitionedTable:
         self._declare()
         self._on_change(self.versions.path)
 
+    def _values_of(self, rows: DataFrame) -> list[str | None]:
+        as_stored = F.col(self.column).cast(self.schema[self.column].dataType).cast("string")
+        return [row[0] for row in rows.select(as_stored).distinct().collect()]
+
+    def _among(self, values: Sequence[str | None]) -> Column:
+        typed = [F.lit(value).cast(self.schema[self.column].dataType) for value in values]
+        return F.col(self.column).isin(typed) | (F.isnull(self.column) & (None in values))
+
     def _declare(self) -> None:
         """Bring the catalog up to the last finished write, which a stop may have kept from it."""
         version = self.versions.latest().number
@@ -171,8 +199,12 @@ def _current_partitions(versions: Versions) -> list[_Partition]:
         specs = (row[0].split("/written=") for row in listed)
         partitions = [_Partition(folder, unquote(written)) for folder, written in specs]
     for version in reversed(versions.current(after=declared)):
-        folders = {name for name in Folder(spark, version.path).names() if "=" in name}
-        if version.kind != PART:
+        names = Folder(spark, version.path).names()
+        folders = {name for name in names if "=" in name}
+        if _REPLACED_FILE in names:
+            replaced = set(json.loads(Folder(spark, version.path).read_text(_REPLACED_FILE)))
+            partitions = [p for p in partitions if p.value not in replaced]
+        elif version.kind != PART:
             partitions = [p for p in partitions if version.kind == SWAP and p.folder not in folders]
         written = version.path.removeprefix(f"{versions.path}/")
         partitions += [_Partition(folder, written) for folder in folders]
