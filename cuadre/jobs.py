@@ -1,7 +1,7 @@
 """Every job and stream, by the name under which the command line runs it."""
 
 from cuadre.loading import card_ledger, declared_tables, engagements, gate, product_files, sequences
-from cuadre.maintenance import clustering, company_buckets, keys, postings, updates
+from cuadre.maintenance import clustering, company_buckets, deferrals, keys, postings, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
 from cuadre.plans import batch_load, close, readings, rebuilds, refresh, report_run, tuning
@@ -14,6 +14,7 @@ from cuadre.reports.cards import (
     holders,
     instalments,
     interest,
+    settlement,
     statements,
 )
 from cuadre.reports.consulting import companies, estimates, fees, pay, salaries, sectors
@@ -47,6 +48,8 @@ _JOBS = (
     statements.card_statements,
     interest.card_interest_accrual,
     allocation.payment_allocation,
+    settlement.reconcile_card_plans,
+    settlement.card_payoff_quotes,
     agents.agent_rental_earnings,
     branches.salary_by_category_branch,
     branches.staff_by_branch_age,
@@ -105,6 +108,7 @@ _JOBS = (
     keys.dedupe_loans,
     postings.post_payments,
     postings.reverse_posted_run,
+    deferrals.defer_instalments,
     updates.relink_products,
     updates.view_follows_table,
     integrity.check_primary_keys,
