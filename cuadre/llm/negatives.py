@@ -6,10 +6,14 @@ positives. Rows that score higher still are left out, since they are likely to b
 The vectors are cut into shards of bounded size, and the queries into blocks. A task searches one
 shard's R-tree for one block, and passes on only each query's few best rows. Nothing is broadcast,
 and neither a frequent label nor a much-copied vector makes a shard larger.
+
+Shards are searched in ever larger waves. A query's k-th row so far is the bar for the next wave,
+so what the shards pass on grows with the logarithm of their number, and their trees prune sooner.
 """
 
 import io
 from decimal import Decimal
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -28,9 +32,11 @@ SCALE = 256
 # About so many vectors and queries meet in one task. Lower both for vectors of over 1,000 axes.
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 8_192
+# Each wave multiplies the number of searched shards by this. The first has at most so many.
+WAVE_GROWTH = 8
 
-_ANY_SCORE = 2**62
-# A search for positives has no positive yet, and leaves the last two null.
+_ANY_SCORE, _ANY_ID = 2**62, 2**63 - 1
+# A search for positives has no positive yet, and leaves the last two at zero.
 _QUESTION = ("anchor_id", "positive_id", "positive_score")
 _ANSWER = pa.schema([(name, pa.int64()) for name in (*_QUESTION, "vec_id", "score")])
 
@@ -62,6 +68,7 @@ def mine_hard_negatives(
     scale: int = SCALE,
     shard_rows: int = SHARD_ROWS,
     block_rows: int = BLOCK_ROWS,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """``(anchor_id, positive_id, rank, negative_id, positive_score, negative_score)``.
 
@@ -74,20 +81,23 @@ def mine_hard_negatives(
     """
     if min(positives, negatives, shard_rows, block_rows) < 1:
         raise ValueError("positives, negatives, shard_rows and block_rows must be at least 1")
+    if wave_growth < 2:
+        raise ValueError("wave_growth must be at least 2")
     vectors = stage(quantise(embeddings, scale))
-    index = _Shards(vectors, shard_rows, block_rows)
+    index = _Shards(vectors, shard_rows, block_rows, wave_growth)
     anchors = stage(vectors.where(is_anchor).withColumnRenamed("vec_id", "anchor_id"))
     anchor_count = anchors.count()
 
-    unknown = dict.fromkeys(_QUESTION[1:], F.lit(None).cast("bigint"))
+    unknown = dict.fromkeys(_QUESTION[1:], F.lit(0).cast("bigint"))
     anything = {"lowest": F.lit(-_ANY_SCORE), "highest": F.lit(_ANY_SCORE)}
-    found = index.search(anchors.withColumns(unknown | anything), anchor_count, positives, True)
+    questions = anchors.select("anchor_id").withColumns(unknown | anything)
+    found = index.search(anchors, questions, anchor_count, positives, True)
     pairs = stage(found.select("anchor_id", "vec_id", "score").toDF(*_QUESTION))
 
     lowest, highest = (F.col("positive_score") * (Decimal(p) / 100) for p in percent_window)
     window = {"lowest": F.ceil(lowest).cast("bigint"), "highest": F.floor(highest).cast("bigint")}
-    questions = pairs.withColumns(window).where("lowest <= highest").join(anchors, "anchor_id")
-    return index.search(questions, anchor_count * positives, negatives, False).select(
+    questions = pairs.withColumns(window).where("lowest <= highest")
+    return index.search(anchors, questions, anchor_count * positives, negatives, False).select(
         "anchor_id",
         "positive_id",
         "rank",
@@ -100,7 +110,7 @@ def mine_hard_negatives(
 class _Shards:
     """The top tiles of the tree: ranges of label and first axis, stored as compact matrices."""
 
-    def __init__(self, vectors: DataFrame, shard_rows: int, block_rows: int) -> None:
+    def __init__(self, vectors: DataFrame, shard_rows: int, block_rows: int, growth: int) -> None:
         numbered = number_rows(vectors, "shard", ["label", F.get("vector", 0), "vec_id"], start=0)
         packed = (
             numbered.withColumn("shard", F.expr(f"int(shard div {shard_rows})"))
@@ -109,35 +119,73 @@ class _Shards:
         )
         self._stored, self._block_rows = stage(packed), block_rows
         self._last_shard = max(self._stored.count() - 1, 0)
+        self._waves = _waves(self._last_shard + 1, growth)
 
-    def search(self, questions: DataFrame, at_most: int, k: int, same_label: bool) -> DataFrame:
+    def search(
+        self, anchors: DataFrame, questions: DataFrame, at_most: int, k: int, same_label: bool
+    ) -> DataFrame:
         """The ``k`` best ``vec_id``, with ``score`` and ``rank``, for ``at_most`` questions."""
         blocks = ceil(at_most / self._block_rows) or 1
-        asked = self._routed(questions, same_label).withColumn(
-            "block", F.pmod(F.hash("anchor_id"), blocks)
-        )
         held = self._stored.select("shard", _each_up_to(blocks - 1).alias("block"), "matrices")
         # A task's work is far greater than its bytes suggest, so its partitions must not be merged.
         tasks, cell = shuffle_partitions(questions.sparkSession), ("shard", "block")
-        held, asked = (side.repartition(tasks, *cell).groupBy(*cell) for side in (held, asked))
-        found = held.cogroup(asked).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, same_label),
-            ", ".join(f"{name} bigint" for name in _ANSWER.names),
-        )
-        best_first = Window.partitionBy(*_QUESTION).orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-    def _routed(self, questions: DataFrame, same_label: bool) -> DataFrame:
-        """Each question once for every ``shard`` that can hold an answer."""
+        in_turn = Window.partitionBy(*_QUESTION).orderBy(F.desc("score"), "vec_id")
+
+        def answers(open_questions: DataFrame, wave: Column) -> DataFrame:
+            # An anchor's vector goes to a shard once, with the questions of all its positives.
+            own = F.collect_list(F.struct(*open_questions.columns)).alias("questions")
+            asking = anchors.join(open_questions.groupBy("anchor_id").agg(own), "anchor_id")
+            in_blocks = asking.withColumn("block", F.pmod(F.hash("anchor_id"), blocks))
+            shards, asked = (
+                side.where(wave).repartition(tasks, *cell).groupBy(*cell)
+                for side in (held, self._routed(in_blocks, same_label))
+            )
+            return shards.cogroup(asked).applyInArrow(
+                lambda shard, block: _search_shard(shard, block, k, same_label),
+                ", ".join(f"{name} bigint" for name in _ANSWER.names),
+            )
+
+        def best_of(found: DataFrame) -> DataFrame:
+            return found.withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= k)
+
+        best = best_of(answers(questions.withColumn("last_id", F.lit(_ANY_ID)), self._waves[0]))
+        for wave in self._waves[1:]:
+            so_far = stage(best)
+            harder = _raised(questions, so_far.where(F.col("rank") == k))
+            best = best_of(answers(harder, wave).union(so_far.drop("rank")))
+        return best
+
+    def _routed(self, anchors: DataFrame, same_label: bool) -> DataFrame:
+        """Each anchor once for every ``shard`` that can hold an answer."""
         if not same_label:
-            return questions.withColumn("shard", _each_up_to(self._last_shard))
-        homes = (
+            return anchors.withColumn("shard", _each_up_to(self._last_shard))
+        placed = join_dimension(anchors, self._homes, "label")
+        return placed.select(*anchors.columns, F.expr("explode(sequence(first, last)) AS shard"))
+
+    @cached_property
+    def _homes(self) -> DataFrame:
+        """The ``first`` and the ``last`` shard of each label."""
+        return stage(
             self._stored.select("shard", F.explode("labels").alias("label"))
             .groupBy("label")
             .agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
         )
-        placed = join_dimension(questions, stage(homes), "label")
-        return placed.select(*questions.columns, F.expr("explode(sequence(first, last)) AS shard"))
+
+
+def _waves(shards: int, growth: int) -> list[Column]:
+    """Conditions that take in every ``shard`` once. Each wave is spread evenly over all of them."""
+    shard, stride, later = F.col("shard"), 1, []
+    while stride * growth < shards:
+        later.append((shard % stride == 0) & (shard % (stride * growth) != 0))
+        stride *= growth
+    return [shard % stride == 0, *reversed(later)]
+
+
+def _raised(questions: DataFrame, kth: DataFrame) -> DataFrame:
+    """Ask only for rows that beat the ``kth``: by their score, or by an id up to ``last_id``."""
+    bar = {"lowest": F.coalesce("score", "lowest"), "last_id": F.coalesce("vec_id", F.lit(_ANY_ID))}
+    joined = questions.join(kth, list(_QUESTION), "left")
+    return joined.withColumns(bar).select(*questions.columns, "last_id")
 
 
 def _each_up_to(last: int) -> Column:
@@ -158,11 +206,17 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, same_label: bool) ->
     if not len(shard) or not len(block):
         return _ANSWER.empty_table()
     tree = RTree(*np.load(io.BytesIO(shard["matrices"][0].as_py())).values())
-    terms = [block[name].to_numpy() for name in ("anchor_id", "label", "lowest", "highest")]
-    queries = Queries(*terms, _matrix(block["vector"]))
-    found = tree.search(queries, k, same_label=same_label)
-    asked = block.select(_QUESTION).take(found.query)
-    return pa.table([*asked.columns, found.ids, found.scores], schema=_ANSWER)
+    questions = block["questions"].combine_chunks()
+    anchor = owners(questions.value_lengths().to_numpy())
+    asked = pa.Table.from_struct_array(questions.flatten())
+    own_id, lowest, highest, last_id = (
+        asked[name].to_numpy() for name in ("anchor_id", "lowest", "highest", "last_id")
+    )
+    labels, vectors = block["label"].to_numpy()[anchor], _matrix(block["vector"])[anchor]
+    found = tree.search(Queries(own_id, labels, lowest, highest, vectors), k, same_label=same_label)
+    answered = asked.select(_QUESTION).take(found.query)
+    beats_bar = (found.scores > lowest[found.query]) | (found.ids <= last_id[found.query])
+    return pa.table([*answered.columns, found.ids, found.scores], schema=_ANSWER).filter(beats_bar)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cuadre.llm import negatives
 from cuadre.llm.negatives import mine_hard_negatives
 from cuadre.llm.rtree import Queries, RTree, tiles
 from cuadre.operators.rows import small_table
@@ -75,6 +76,27 @@ def test_the_rows_are_those_of_a_brute_force_however_the_work_is_cut(spark, sett
     assert "Cartesian" not in plan_of(result) and "Broadcast" not in plan_of(result)
 
 
+def test_waves_give_the_same_rows_from_far_fewer_partial_answers(spark, monkeypatch):
+    rows, search = random_rows(900) + ODD_ROWS, negatives._search_shard
+    expected = sorted(brute_force(rows))
+
+    def partial_answers(wave_growth):
+        passed_on = spark.sparkContext.accumulator(0)
+
+        def counted(*arguments):
+            found = search(*arguments)
+            passed_on.add(len(found))
+            return found
+
+        monkeypatch.setattr(negatives, "_search_shard", counted)
+        result = mined(spark, rows, shard_rows=16, wave_growth=wave_growth)
+        assert sorted(rows_of(result)) == expected
+        return passed_on.value
+
+    in_three_waves, at_once = partial_answers(4), partial_answers(64)
+    assert len(expected) < in_three_waves < at_once / 3
+
+
 def test_both_ends_of_the_window_count_and_a_likely_false_negative_does_not(spark):
     labelled = [(0, 1), (0, 100), (1, 96), (1, 95), (1, 50), (1, 49), (0, -100), (1, -60)]
     rows = [(n, label, [float(score)]) for n, (label, score) in enumerate(labelled)]
