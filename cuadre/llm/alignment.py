@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +50,50 @@ def align_corpus(
     counts are 0 and its groups empty. Repeated rows, and rows without an id, are each counted and
     returned. A text of any length is encoded whole, and an empty table gives no rows.
     """
+    aligned, runs = _align_and_spill(docs, tokenizers, keep_groups, spill_bytes)
+    return (
+        aligned.join(spills.contributions(runs, fan_in), "row", "left")
+        .fillna(0, ["n_best", "count_sum"])
+        .select("doc_id", *_COUNTS, "n_best", "count_sum", "groups")
+    )
+
+
+def token_mapping(
+    docs: DataFrame,
+    tokenizers: TokenizerPair,
+    *,
+    spill_bytes: int = SPILL_BYTES,
+    fan_in: int = spills.FAN_IN,
+) -> DataFrame:
+    """``(b_id, a_id, links, is_best, share)`` for each pair of ids that the corpus links.
+
+    ``share`` is the pair's part of all links of its B id: the weight with which to mix A's
+    embeddings into one for that B token. ``is_best`` marks the largest share, ties included. Texts
+    count as in ``align_corpus``, so a corpus without tokens gives no rows.
+    """
+    _, runs = _align_and_spill(docs, tokenizers, lambda groups: F.lit(""), spill_bytes)
+    # However frequent a B id is, it has no more rows here than A has tokens.
+    share = F.col("links") / F.sum("links").over(Window.partitionBy("b_id"))
+    return spills.pair_counts(runs, fan_in).withColumn("share", share)
+
+
+def group_ids(groups: Column) -> Column:
+    """The ``groups`` of ``align_corpus`` as an array of ``(a, b)``, each an array of token ids."""
+
+    def sides(group: Column) -> Column:
+        a, b = (F.split(F.substring_index(group, "|", n), ",").cast("array<int>") for n in (1, -1))
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
+
+
+def _align_and_spill(
+    docs: DataFrame,
+    tokenizers: TokenizerPair,
+    keep_groups: Callable[[Column], Column],
+    spill_bytes: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's own counts and groups, and the runs of its links, from one pass."""
     columns = StructType.fromDDL(f"{_DOCUMENT_COLUMNS}, {spills.RUN_COLUMNS}")
     schema = to_arrow_schema(columns)
     # A broadcast carries no code, and executors may not have this package, so it is a plain tuple.
@@ -67,22 +111,7 @@ def align_corpus(
     found = texts.mapInArrow(align, columns)
     stored = stage(found.withColumn("groups", keep_groups(F.col("groups"))))
     runs = stored.where(F.isnotnull("run")).select(StructType.fromDDL(spills.RUN_COLUMNS).names)
-    return (
-        stored.where(F.isnotnull("row"))
-        .join(spills.contributions(runs, fan_in), "row", "left")
-        .fillna(0, ["n_best", "count_sum"])
-        .select("doc_id", *_COUNTS, "n_best", "count_sum", "groups")
-    )
-
-
-def group_ids(groups: Column) -> Column:
-    """The ``groups`` of ``align_corpus`` as an array of ``(a, b)``, each an array of token ids."""
-
-    def sides(group: Column) -> Column:
-        a, b = (F.split(F.substring_index(group, "|", n), ",").cast("array<int>") for n in (1, -1))
-        return F.struct(a.alias("a"), b.alias("b"))
-
-    return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
+    return stored.where(F.isnotnull("row")), runs
 
 
 def _documents_and_runs(

@@ -67,10 +67,7 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     ``count_sum`` adds up the corpus counts of its links' pairs, and ``n_best`` counts the links
     whose pair is, or ties with, the most frequent one of its B id.
     """
-    if fan_in < 2:
-        raise ValueError("fan_in must be at least 2")
-    spills = runs.select("run").distinct().count()
-    bundles, totals = _bundles_and_totals(runs, spills, fan_in)
+    bundles, totals = _bundles_and_totals(runs, _levels(runs, fan_in))
     return (
         bundles.cogroup(totals)
         .applyInArrow(_credit, "row bigint, n_best bigint, count_sum bigint")
@@ -79,6 +76,14 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     )
 
 
+def pair_counts(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
+    """``(b_id, a_id, links, is_best)`` for each pair that the stored ``runs`` hold."""
+    for bundles in _levels(runs, fan_in)[:-1]:
+        runs = _counts(_bundled(runs, bundles)).applyInArrow(_merge, _MERGED)
+    columns = "b_id bigint, a_id bigint, links bigint, is_best boolean"
+    return _counts(_bundled(runs, 1)).applyInArrow(_list_pairs, columns)
+
+
 def merge_counts(runs: Iterable[bytes]) -> Iterator[tuple[int, int]]:
     """Each pair of the runs once, in order, with the sum of its counts."""
     for pair, entries in groupby(heapq.merge(*map(_read_counts, runs)), itemgetter(0)):
@@ -93,17 +98,32 @@ def with_maxima(counts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, b
         yield from ((pair, count, count == highest) for pair, count in partners)
 
 
-def _bundles_and_totals(
-    runs: DataFrame, count: int, fan_in: int
-) -> tuple[GroupedData, GroupedData]:
-    """Each radix's ``count`` runs in bundles of about ``fan_in``, and each bundle's totals."""
-    bundles = ceil(count / fan_in) or 1
-    bundled = runs.withColumn("bundle", F.pmod(F.xxhash64("run"), bundles))
-    counts = bundled.select("radix", "bundle", "counts").groupBy("radix", "bundle")
-    if bundles == 1:
-        totals = counts.applyInArrow(_merge_last, _TOTALS)
+def _levels(runs: DataFrame, fan_in: int) -> list[int]:
+    """Into how many bundles of about ``fan_in`` runs each level merges a radix; the last is 1."""
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    levels = [ceil(runs.select("run").distinct().count() / fan_in) or 1]
+    while levels[-1] > 1:
+        levels.append(ceil(levels[-1] / fan_in))
+    return levels
+
+
+def _bundled(runs: DataFrame, bundles: int) -> DataFrame:
+    return runs.withColumn("bundle", F.pmod(F.xxhash64("run"), bundles))
+
+
+def _counts(bundled: DataFrame) -> GroupedData:
+    return bundled.select("radix", "bundle", "counts").groupBy("radix", "bundle")
+
+
+def _bundles_and_totals(runs: DataFrame, levels: list[int]) -> tuple[GroupedData, GroupedData]:
+    """Each radix's runs in the bundles of the first of ``levels``, and each bundle's totals."""
+    bundled = _bundled(runs, levels[0])
+    if len(levels) == 1:
+        totals = _counts(bundled).applyInArrow(_merge_last, _TOTALS)
     else:
-        merged, above = _bundles_and_totals(counts.applyInArrow(_merge, _MERGED), bundles, fan_in)
+        longer_runs = _counts(bundled).applyInArrow(_merge, _MERGED)
+        merged, above = _bundles_and_totals(longer_runs, levels[1:])
         totals = merged.cogroup(above).applyInArrow(_hand_down, _TOTALS)
     return bundled.groupBy("radix", "bundle"), totals.groupBy("radix", "run")
 
@@ -116,6 +136,13 @@ def _merge_last(bundle: pa.Table) -> pa.Table:
     return _as_run(bundle, totals=_write(with_maxima(merge_counts(bundle["counts"].to_pylist()))))
 
 
+def _list_pairs(bundle: pa.Table) -> pa.Table:
+    entries = with_maxima(merge_counts(bundle["counts"].to_pylist()))
+    pairs, links, is_best = np.fromiter(chain.from_iterable(entries), np.int64).reshape(-1, 3).T
+    b_id, a_id = np.divmod(pairs, 1 << ID_BITS)
+    return pa.table({"b_id": b_id, "a_id": a_id, "links": links, "is_best": is_best == 1})
+
+
 def _as_run(bundle: pa.Table, **content: bytes) -> pa.Table:
     names = {"radix": bundle["radix"][:1], "run": bundle["bundle"][:1]}
     return pa.table(names | {column: [data] for column, data in content.items()})
