@@ -5,7 +5,7 @@ The same seven reports are read from plain tables and from tuned ones. Tuning ad
 * buckets, so that loans meet students and engagements meet companies where they lie;
 * one copy of the loans for searches by due date, student and book;
 * one copy of the staff for searches by either surname;
-* statistics, by which the optimiser sizes and orders the other joins.
+* statistics and histograms, by which the optimiser sizes and orders the other joins.
 """
 
 from collections.abc import Callable
@@ -36,6 +36,8 @@ from cuadre.sources.warehouse import Warehouse
 SCHEMA = "reporting"
 # The stored name of each input.
 TABLES = {**ALIASES, "comprobante": "sales"}
+# References of which one value may hold much of a table.
+SKEWED_COLUMNS = ("alumnoid", "libroid", "cod_empresa", "numrun_cli")
 LOG_COLUMNS = """
     stage string, report string, row_count bigint, control_total bigint,
     plan string, rows_read bigint, rows_shuffled bigint
@@ -124,8 +126,10 @@ class TunedTables(PlainTables):
         run_together(spark, layouts)
 
         names = [warehouse.catalog_table(name).name for name in TABLES.values()]
-        names += [name for j in joins for table in j.tables(warehouse) for name in table.tables()]
-        planning.analyze(spark, *names, loans.name, staff.name)
+        # The buckets need no histograms, since their hot keys lie apart.
+        parts = [name for j in joins for table in j.tables(warehouse) for name in table.tables()]
+        unbucketed = partial(planning.analyze, spark, *names, loans.name, skewed=SKEWED_COLUMNS)
+        run_together(spark, [unbucketed, partial(planning.analyze, spark, *parts, staff.name)])
 
     def loans_to_search(self) -> DataFrame:
         return self.read("loans_to_search")
@@ -208,7 +212,7 @@ def gather_statistics(
     warehouse = Warehouse(spark, output_dir).schema(SCHEMA)
     PlainTables(warehouse).store(Inputs(spark, data_dir))
     names = {name: warehouse.catalog_table(name).name for name in TABLES.values()}
-    planning.analyze(spark, *names.values())
+    planning.analyze(spark, *names.values(), skewed=SKEWED_COLUMNS)
     return planning.catalog_statistics(spark, names)
 
 

@@ -1,6 +1,6 @@
 """Giving Spark's optimiser statistics to plan by, and seeing how a query then ran."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType
 
 from cuadre.execution import run_together
 from cuadre.operators.rows import small_table
+from cuadre.session import new_session
 
 # With these, the optimiser sizes filters and joins from the catalog, and orders the joins by cost.
 COST_BASED = {"spark.sql.cbo.enabled": "true", "spark.sql.cbo.joinReorder.enabled": "true"}
@@ -20,6 +21,7 @@ KEEP_EMPTY_STEPS = {
     )
 }
 
+_HISTOGRAMS = {"spark.sql.statistics.histogram.enabled": "true"}
 _STATISTICS = """
     table_name string, column_name string, row_count bigint, null_count bigint,
     distinct_estimate bigint, min_value string, max_value string
@@ -35,15 +37,21 @@ class Execution(NamedTuple):
     rows_shuffled: int
 
 
-def analyze(spark: SparkSession, *tables: str) -> None:
-    """Put statistics over all rows of the tables in the catalog, with one scan of each.
+def analyze(spark: SparkSession, *tables: str, skewed: Collection[str] = ()) -> None:
+    """Put statistics over all rows of the tables in the catalog, with one scan of each column.
 
-    They cover every column but arrays, maps and structs, for which Spark keeps none.
+    They cover every column but arrays, maps and structs, for which Spark keeps none. The number and
+    date columns named in ``skewed`` are scanned once more, for a histogram. Without one, the
+    optimiser takes a hot key for an average one, and may broadcast a third of a table.
     """
+    with_histograms = new_session(spark, _HISTOGRAMS) if skewed else spark
 
     def gather(table: str) -> None:
-        columns = ", ".join(f"`{name}`" for name in _analyzable(spark, table))
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}")
+        names = _analyzable(spark, table)
+        for session, is_skewed in ((spark, False), (with_histograms, True)):
+            if columns := ", ".join(f"`{name}`" for name in names if (name in skewed) == is_skewed):
+                session.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {columns}")
+        spark.catalog.refreshTable(table)
 
     run_together(spark, [partial(gather, table) for table in tables])
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cuadre.session import new_session
 from cuadre.sources.planning import COST_BASED, analyze, catalog_statistics, execute
 from tests.support.compare import rows_of
+from tests.support.plans import plan_of
 from tests.support.session import NO_BROADCASTS
 
 
@@ -23,6 +24,23 @@ def test_the_catalog_holds_statistics_until_the_rows_change(spark, warehouse):
     assert catalog_statistics(spark, {"t": table.name}).first().row_count is None
 
 
+def test_a_histogram_keeps_the_rows_of_a_hot_key_from_being_broadcast(spark, warehouse):
+    table = warehouse.catalog_table("loans")
+    table.create_from(spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id % 1000) AS book"))
+    session = new_session(spark, COST_BASED | {"spark.sql.autoBroadcastJoinThreshold": "20k"})
+
+    def is_broadcast(book):
+        loans = session.table(table.name).where(F.col("book") == book)
+        return "BroadcastExchange" in plan_of(loans.join(session.range(30_000), "id"))
+
+    analyze(session, table.name)
+    assert is_broadcast(7) and is_broadcast(500)
+    analyze(session, table.name, skewed=["book", "absent"])
+    assert not is_broadcast(7) and is_broadcast(500)
+    known = catalog_statistics(spark, {"t": table.name})
+    assert rows_of(known.select("column_name", "max_value")) == [("id", "29999"), ("book", "999")]
+
+
 def test_statistics_bring_the_selective_join_forward_and_change_no_row(spark, warehouse):
     tables = {
         "loans": spark.range(20_000).selectExpr("id", "id % 5000 AS student", "id % 400 AS book"),
