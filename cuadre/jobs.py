@@ -1,6 +1,14 @@
 """Every job and stream, by the name under which the command line runs it."""
 
-from cuadre.loading import card_ledger, declared_tables, engagements, gate, product_files, sequences
+from cuadre.loading import (
+    accounts,
+    card_ledger,
+    declared_tables,
+    engagements,
+    gate,
+    product_files,
+    sequences,
+)
 from cuadre.maintenance import clustering, company_buckets, deferrals, keys, postings, updates
 from cuadre.models import fee_forecast, late_returns, rent, segments
 from cuadre.parameters import Job
@@ -101,6 +109,7 @@ _JOBS = (
     gate.gated_reload,
     product_files.load_product_files,
     sequences.append_with_sequence,
+    accounts.book_to_accounts,
     clustering.cluster_engagements,
     clustering.cluster_loans,
     company_buckets.append_to_buckets,

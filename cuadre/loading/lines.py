@@ -1,5 +1,6 @@
 """Typing the hand-written engagement lines, and storing good and bad lines apart."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,9 @@ from cuadre.execution import run_together
 from cuadre.functions.columns import all_present
 from cuadre.functions.money import total
 from cuadre.functions.parsing import parse_day_first, parse_pesos
-from cuadre.operators.constraints import REASON, Check
+from cuadre.operators.constraints import REASON, Check, screen
 from cuadre.sources.schemas import INPUT_SCHEMAS
+from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 LINE_KEY = ("id_profesional", "cod_empresa", "start_date")
@@ -63,6 +65,16 @@ def as_engagements(typed_lines: DataFrame) -> DataFrame:
     )
 
 
+def pending_deliveries(lines: DataFrame, is_stored: Callable[[str], bool]) -> dict[str, DataFrame]:
+    """Each delivery that is not stored yet, typed and screened, by its label and in order."""
+    labels = {n: f"delivery-{n}" for n in lines.agg(F.collect_set("lote")).first()[0]}
+    pending = sorted(n for n, label in labels.items() if not is_stored(label))
+    waiting = parse_lines(lines.where(F.col("lote").isin(pending)))
+    # One pass types the lines and sorts them into folders, however many deliveries there are.
+    screened = stage(screen(waiting, [complete()]), partition_by="lote")
+    return {labels[n]: screened.where(F.col("lote") == n) for n in pending}
+
+
 class LineStore:
     """A table of typed lines and its quarantine, which take each batch exactly once."""
 

@@ -14,6 +14,7 @@ from cuadre.loading.lines import REFUSED_COLUMNS, complete, parse_lines, refused
 from cuadre.maintenance.keys import ENGAGEMENT_ORDER
 from cuadre.operators.constraints import REASON, screen
 from cuadre.operators.numbering import number_rows
+from cuadre.operators.skew import KeySet, join_dimension
 from cuadre.parameters import require
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.schemas import INPUT_SCHEMAS
@@ -53,12 +54,12 @@ class NumberedTable:
         last_insert = self._table.read().where(F.col(_FIRST_KEY) == max(firsts))
         return last_insert.agg(F.max(self._key)).first()[0] + self._step
 
-    def insert(self, rows: DataFrame, order: Sequence[ColumnOrName], *, change: str) -> None:
+    def insert(self, rows: DataFrame, order: Sequence[ColumnOrName], *, change: str | None) -> None:
         """Append ``rows`` by position, numbered in ``order`` of the declared columns.
 
         They are added whole or not at all, and not again under the same label ``change``.
         """
-        if self._table.includes(change):
+        if change and self._table.includes(change):
             return
         first, typed = self.next_key(), by_position(rows, self._columns)
         numbered = number_rows(typed, self._key, order, start=first, step=self._step)
@@ -67,6 +68,37 @@ class NumberedTable:
         )
 
 
+class KeyRegister:
+    """Gives each natural key, of the declared ``columns``, one surrogate ``key`` for good."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, key: str, columns: str, start: int = 1, step: int = 1
+    ) -> None:
+        self._key, self._natural = key, StructType.fromDDL(columns)
+        self._table = NumberedTable(warehouse, name, key, columns, start, step)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their surrogate key in front; null where the natural key lacks a part.
+
+        Natural keys that are new are first stored under the next numbers, in ascending order. A
+        repeated call finds them there, so it needs no label. The register is not shuffled unless
+        the rows have too many distinct keys to broadcast, and a key with many rows is salted.
+        """
+        natural = self._natural.names
+        offered = rows.to(self._natural).dropna().distinct()
+        wanted = KeySet(offered)
+
+        def registered() -> DataFrame:
+            return wanted.mark(self.read(), "_wanted").where("_wanted").drop("_wanted")
+
+        self._table.insert(offered.join(registered(), natural, "left_anti"), natural, change=None)
+        found = join_dimension(rows, stage(registered()), natural, "left")
+        return found.select(self._key, *rows.columns)
+
+
 def append_with_sequence(
     spark: SparkSession,
     data_dir: str,

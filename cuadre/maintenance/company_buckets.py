@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from cuadre.execution import run_together
 from cuadre.functions.money import total
 from cuadre.loading import lines
-from cuadre.operators.constraints import screen
 from cuadre.sources.buckets import bucket_count, keep_matched
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
 _KEY = "cod_empresa"
@@ -41,13 +39,8 @@ class CompanyBuckets:
         The engagements are written last, so a delivery that they have is complete. If they have
         then outgrown their buckets, both tables get more.
         """
-        labels = {n: f"delivery-{n}" for n in incoming.agg(F.collect_set("lote")).first()[0]}
-        pending = sorted(n for n, label in labels.items() if not self.engagements.includes(label))
-        waiting = lines.parse_lines(incoming.where(F.col("lote").isin(pending)))
-        # One pass types the lines and sorts them into folders, however many deliveries there are.
-        screened = stage(screen(waiting, [lines.complete()]), partition_by="lote")
-        for lote in pending:
-            delivery, label = screened.where(F.col("lote") == lote), labels[lote]
+        pending = lines.pending_deliveries(incoming, self.engagements.includes)
+        for label, delivery in pending.items():
             self.quarantine.append(lines.refused(delivery), change=label)
             self.engagements.append(lines.as_engagements(lines.accepted(delivery)), change=label)
         keep_matched(self.engagements, self.companies)
