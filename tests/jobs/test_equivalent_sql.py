@@ -52,11 +52,13 @@ def test_the_tables_give_every_job_something_to_return(request, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "book_to_accounts",
         "check_duplicate_companies",
         "check_loan_copies",
         "cluster_loans",
         "credit_increase_candidates",
         "cross_sector_professionals",
+        "defer_instalments",
         "fees_above_company_mean",
         "late_return_fines",
         "load_card_ledger",
