@@ -26,6 +26,8 @@ from cuadre.sources.sizing import estimated_bytes
 from cuadre.sources.versions import FULL, PART, Version, Versions
 
 BUCKET_BYTES = 256 << 20
+# One task sorts and groups a whole bucket, where a row of four stored bytes can take hundreds.
+BUCKET_ROWS = 500_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 # Each delivery adds a file to every bucket, so after this many a rebuild is due.
 MAX_DELIVERIES = 100
@@ -38,8 +40,9 @@ _WRITTEN = "_written"
 
 
 def bucket_count(*tables: DataFrame) -> int:
-    """A number of buckets that suits the largest of some tables that are to be joined."""
-    needed = ceil(max(map(estimated_bytes, tables)) / BUCKET_BYTES)
+    """A number of buckets that suits some tables that are to be joined, in bytes and in rows."""
+    rows = max(run_together(tables[0].sparkSession, [table.count for table in tables]))
+    needed = ceil(max(rows / BUCKET_ROWS, max(map(estimated_bytes, tables)) / BUCKET_BYTES))
     return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
 
 
@@ -127,7 +130,7 @@ class BucketedTable:
         return len(self._versions.current()) - 1
 
     def buckets_needed(self) -> int:
-        """The number that suits the bucketed files as they are now. None of them is opened."""
+        """The number that suits the bucketed files as they are now. No column is read."""
         folders = [f"{path}/rows" for path in self._versions.current_paths()]
         return bucket_count(self.spark.read.schema(self.layout().columns).parquet(*folders))
 

@@ -13,8 +13,10 @@ from cuadre.reports.cards.settlement import (
     reconcile_card_plans,
     reconcile_plans,
 )
+from cuadre.sources import buckets
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.planning import execute
+from cuadre.sources.schemas import TRANSACTION_KEY
 from tests.support.compare import rows_of
 from tests.support.crashes import Crash, crash_on_write
 from tests.support.tables import write_file, write_tables
@@ -84,6 +86,18 @@ def test_a_quote_follows_new_payments_and_keeps_the_unchanged_buckets(spark, tmp
     assert [len(warehouse.versions(name).history()) for name in STORED_AS.values()] == [0, 1, 2]
 
 
+def test_quotes_come_from_more_buckets_when_rows_are_many_but_bytes_few(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    assert buckets.bucket_count(spark.range(10), spark.range(6_000_000)) == 12
+
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20)
+    data = write_tables(tmp_path / "data", cuota=[owed(plan, 1) for plan in range(500)])
+    quotes = card_payoff_quotes(spark, data, output_dir=warehouse.root)
+    assert rows_of(quotes) == [(1, 500, 0, 50_000, 0, 0, 50_000, 0)]
+    assert warehouse.bucketed_table(STORED_AS["cuota"], TRANSACTION_KEY).layout().buckets == 32
+
+
 def test_a_holiday_moves_open_instalments_once_and_later_payments_find_them(
     spark, tmp_path, warehouse
 ):
