@@ -19,6 +19,7 @@ from cuadre.sources.planning import execute
 from cuadre.sources.schemas import TRANSACTION_KEY
 from tests.support.compare import rows_of
 from tests.support.crashes import Crash, crash_on_write
+from tests.support.plans import largest_share
 from tests.support.tables import write_file, write_tables
 
 
@@ -98,6 +99,19 @@ def test_quotes_come_from_more_buckets_when_rows_are_many_but_bytes_few(
     assert warehouse.bucketed_table(STORED_AS["cuota"], TRANSACTION_KEY).layout().buckets == 32
 
 
+def test_plans_that_outgrow_their_buckets_are_reconciled_by_more_tasks(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20)
+    for count in (100, 600):
+        transactions = [bought(plan, 1, 100) for plan in range(count)]
+        instalments = [owed(plan, 1) for plan in range(count)]
+        data = write_tables(tmp_path / "data", transaccion=transactions, cuota=instalments)
+        plans = reconcile_card_plans(spark, data, output_dir=output_dir)
+        assert rows_of(plans.groupBy("finding").count()) == [("sound", count)]
+    assert largest_share(plans) < 1 / 12
+
+
 def test_a_holiday_moves_open_instalments_once_and_later_payments_find_them(
     spark, tmp_path, warehouse
 ):
