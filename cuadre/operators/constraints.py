@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import all_present, any_of
 from cuadre.operators.skew import KeySet, hot_keys
+from cuadre.operators.slices import in_slices
 from cuadre.sources.sizing import fits_broadcast
 
 REASON = "reason"
@@ -115,7 +116,8 @@ def screen(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that occur more than once or have a null part, with their ``row_count``."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    row_count = F.count("*").alias("row_count")
+    counts = in_slices(lambda some: some.groupBy(*key).agg(row_count), key, rows)
     return counts.where((F.col("row_count") > 1) | ~all_present(*key))
 
 

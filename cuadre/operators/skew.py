@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.sources.sizing import estimated_bytes, fits_broadcast, looks_small, shuffle_partitions
@@ -28,15 +28,16 @@ HotKeys = dict[int, list[int]]
 _sampled: dict[tuple, HotKeys] = {}
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
     """The keys that would fill over half a task, with enough salts to bring them below that.
 
-    There cannot be more than two per shuffle partition. A table is sampled once for each key,
-    however many joins ask, and a table small enough to broadcast not at all.
+    There cannot be more than two for each of the ``tasks``, by default the shuffle partitions. A
+    table is sampled once for each key, however many joins ask, and a table small enough to
+    broadcast not at all.
     """
     if looks_small(rows):
         return {}
-    values, slots = rows.select(*keys), 2 * shuffle_partitions(rows.sparkSession)
+    values, slots = rows.select(*keys), 2 * (tasks or shuffle_partitions(rows.sparkSession))
     question = (values.semanticHash(), estimated_bytes(values), slots, HOT_KEY_ROWS)
     found = _sampled.get(question)
     if found is None:
@@ -46,6 +47,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return found
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """Whether a row, of any table, has a key whose ``rows`` would fill over half a task.
+
+    It is never null. Without such keys it is plainly false, and Spark drops what depends on it.
+    """
+    hashes = [key_hash for some in hot_keys(rows, keys, tasks).values() for key_hash in some]
+    return _key_hash(rows, keys).isin(hashes) if hashes else F.lit(False)
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -107,11 +117,15 @@ def _sample_hot_keys(values: DataFrame, slots: int) -> HotKeys:
     return dict(hot)
 
 
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal values of different types hash differently, so every table hashes the facts' types.
+    return F.xxhash64(*[F.col(k).try_cast(facts.schema[k].dataType) for k in keys])
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    # Equal values of different types hash differently, so both sides hash the facts' types.
-    key_hash = F.xxhash64(*[F.col(k).try_cast(facts.schema[k].dataType) for k in keys])
+    key_hash = _key_hash(facts, keys)
     salts = F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in hot.items()], F.lit(1))
     # The input partition splits even identical rows and, unlike rand(), is the same on a retry.
     one_salt = F.spark_partition_id() % salts

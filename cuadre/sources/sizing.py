@@ -1,7 +1,12 @@
-"""Size checks that decide between a broadcast and a shuffle."""
+"""Size checks that decide between a broadcast and a shuffle, and how finely to cut the rows."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+# So many narrow rows take some tens of megabytes in each sort or hash table of a task.
+TASK_ROWS = 500_000
+
 # A hash table can be this many times larger than the compressed files that it is built from.
 _WORST_EXPANSION = 32
 _ROW_OVERHEAD_BYTES = 40
@@ -21,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to busy every core and to leave each ``TASK_ROWS``. The rows are counted."""
+    return max(ceil(rows.count() / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast the rows on its own estimate. This starts no job."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

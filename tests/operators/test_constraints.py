@@ -44,6 +44,13 @@ def test_a_hot_key_gets_one_winner_without_meeting_in_one_task(as_on_a_cluster,
     assert largest_share(screened.where("reason = 'repeat'")) < 0.3
 
 
+def test_more_keys_are_counted_by_more_tasks_and_not_by_larger_ones(spark):
+    twice = spark.range(6_000_000).select((F.col("id") % 3_000_000).alias("key"))
+    keys_by_task = repeated_keys(twice, ["key"]).groupBy(F.spark_partition_id()).count()
+    found, most = keys_by_task.agg(F.sum("count"), F.max("count")).first()
+    assert found == 3_000_000 and most < 275_000
+
+
 def test_repeated_keys_include_those_with_a_null_part(spark):
     rows = small_table(spark, [(1, 1), (1, 1), (1, 2), (1, None)], "a int, b int")
     assert bag(repeated_keys(rows, ["a", "b"])) == Counter([(1, 1, 2), (1, None, 1)])
