@@ -1,11 +1,12 @@
 """What card holders are behind with, today and at past month ends.
 
-Instalments and payments are stacked and aggregated by instalment, never joined, so a busy card or a
-much-paid instalment is reduced in the tasks that read it. Rows that were sent twice count once, and
-a payment settles only the instalment that it names.
+Instalments and payments are stacked and aggregated by instalment, never joined. They are sliced by
+transaction, so a busy card is spread, and a much-paid instalment is reduced in the tasks that read
+it. Rows that were sent twice count once, and a payment settles only the instalment that it names.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.dates import month_number, month_start, numbered_month
 from cuadre.functions.money import total
+from cuadre.operators.slices import in_slices
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.schemas import INSTALMENT_KEY
+from cuadre.sources.schemas import INSTALMENT_KEY, TRANSACTION_KEY
 
 # The stages of arrears, each with the most days overdue that it covers.
 ARREARS_STAGES = {"1_30": 30, "31_60": 60, "61_90": 90}
@@ -30,20 +32,28 @@ def instalment_movements(instalments: DataFrame, payments: DataFrame) -> DataFra
     )
 
 
-def total_arrears(
-    instalments: DataFrame, payments: DataFrame, cards: DataFrame, run_date: date
-) -> DataFrame:
-    """Per card with an instalment due before ``run_date``: what was due, paid and left short."""
+def due_instalments(instalments: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
+    """Each instalment that was ``due`` before ``run_date``, with its ``value`` and ``paid`` sum."""
     movements = instalment_movements(
         instalments.where(F.col("fecha_venc_cuota") < run_date),
         payments.where(F.col("fecha_pago") <= run_date),
     )
-    short = F.col("value") > F.col("paid")
-    oldest_short = F.min(F.when(short, F.col("due")))
-    arrears = (
+    return (
         movements.groupBy(*INSTALMENT_KEY)
         .agg(F.max("due").alias("due"), F.max("value").alias("value"), total("paid").alias("paid"))
         .where(F.isnotnull("due"))
+    )
+
+
+def total_arrears(
+    instalments: DataFrame, payments: DataFrame, cards: DataFrame, run_date: date
+) -> DataFrame:
+    """Per card with an instalment due before ``run_date``: what was due, paid and left short."""
+    due = partial(due_instalments, run_date=run_date)
+    short = F.col("value") > F.col("paid")
+    oldest_short = F.min(F.when(short, F.col("due")))
+    arrears = (
+        in_slices(due, TRANSACTION_KEY, instalments, payments)
         .groupBy("nro_tarjeta")
         .agg(
             F.count("*").alias("instalments_due"),
@@ -66,20 +76,15 @@ def overdue_instalments(
     return total_arrears(inputs.instalments, inputs.payments, inputs.cards, run_date)
 
 
-def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
-    """Per card and numbered ``month``: the ``amount`` overdue at its end, since ``oldest``.
-
-    A card's months run from its first due date through the last month that ended before
-    ``run_date``.
-    """
-    cutoff = month_start(run_date)
+def monthly_balances(instalments: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame:
+    """What each due instalment ``owed`` from a numbered ``month`` ``until`` it next changed."""
     last_month, month = month_number(F.lit(cutoff)) - 1, F.col("month")
     movements = instalment_movements(
         instalments.where(F.col("fecha_venc_cuota") < cutoff),
         payments.where(F.col("fecha_pago") < cutoff),
     )
     so_far = Window.partitionBy(*INSTALMENT_KEY).orderBy(month)
-    balances = (
+    return (
         movements.withColumn("month", month_number(F.coalesce("due", "paid_on")))
         .groupBy(*INSTALMENT_KEY, month)
         .agg(F.max("due").alias("due"), (total("value") - total("paid")).alias("change"))
@@ -92,6 +97,18 @@ def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: dat
         )
         .where(F.isnotnull("due"))
     )
+
+
+def month_end_arrears(instalments: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
+    """Per card and numbered ``month``: the ``amount`` overdue at its end, since ``oldest``.
+
+    A card's months run from its first due date through the last month that ended before
+    ``run_date``.
+    """
+    cutoff = month_start(run_date)
+    last_month, month = month_number(F.lit(cutoff)) - 1, F.col("month")
+    by_month = partial(monthly_balances, cutoff=cutoff)
+    balances = in_slices(by_month, TRANSACTION_KEY, instalments, payments)
     # Only a debt is repeated for each month that it lasts. A settled balance just marks its month.
     lasts_until = F.when(F.col("owed") > 0, F.col("until")).otherwise(month)
     overdue = (F.col("owed") > 0) & (F.col("due") < F.last_day(numbered_month(month)))

@@ -6,6 +6,7 @@ between two such days, cut at the ends of months, and single days are never list
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import or_else
 from cuadre.functions.dates import month_number, numbered_month
 from cuadre.functions.money import percent_of, total, whole
+from cuadre.operators.slices import in_slices
 from cuadre.reports.cards.arrears import instalment_movements
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.schemas import INSTALMENT_KEY
+from cuadre.sources.schemas import INSTALMENT_KEY, TRANSACTION_KEY
 
 
 def overdue_stretches(instalments: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
@@ -75,5 +77,6 @@ def card_interest_accrual(
 ) -> DataFrame:
     """Charge daily interest on what is overdue, and total it per card and month."""
     inputs = Inputs(spark, data_dir)
-    stretches = overdue_stretches(inputs.instalments, inputs.payments, run_date)
+    overdue = partial(overdue_stretches, run_date=run_date)
+    stretches = in_slices(overdue, TRANSACTION_KEY, inputs.instalments, inputs.payments)
     return accrue_interest(stretches, daily_percent)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cuadre.jobs import JOBS
 from cuadre.maintenance.postings import InstalmentLedger
+from cuadre.sources import sizing
 from cuadre.sources.inputs import Inputs
-from tests.support.compare import rows_of
+from tests.support.compare import bag, rows_of
+from tests.support.plans import plan_of, steps
+from tests.support.session import NO_BROADCASTS, configured
 from tests.support.tables import write_tables
 
 
@@ -152,3 +155,26 @@ def test_credit_goes_to_the_oldest_debts_of_its_own_card(spark, data, warehouse)
     ]
     credits = warehouse.table("card_credits").read()
     assert sorted(rows_of(credits)) == [(1, 75, 0), (2, -8, -8), (3, 40, 40)]
+
+
+@pytest.fixture
+def busy_card(data, monkeypatch):
+    """300 plans of one instalment, in rows that come twice, for tasks that take 10 rows each."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    instalments = [owed(1, 100, 1 + n % 6) | {"nro_transaccion": n} for n in range(300)]
+    payments = [paid(n, 1, n, 5, 1) | {"nro_transaccion": n} for n in range(0, 300, 10)]
+    return data(instalments * 2, payments * 2)
+
+
+@pytest.mark.parametrize(
+    "name", ["overdue_instalments", "delinquency_roll_rates", "card_interest_accrual"]
+)
+def test_large_tables_are_shuffled_once_into_as_many_tasks_as_their_rows_need(
+    spark, busy_card, name
+):
+    expected = bag(JOBS[name](spark, busy_card))
+    with configured(spark, NO_BROADCASTS):
+        result = JOBS[name](spark, busy_card)
+        plans = [plan_of(result)]
+        assert bag(result) == expected
+    assert steps(plans, "Exchange", "nro_cuota") == steps(plans, "Exchange", ", 66)") == 2
