@@ -10,15 +10,19 @@ from cuadre.functions.columns import ColumnOrName
 _ORIGIN = "_origin"
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_evenly(
+    rows: DataFrame, order: Sequence[ColumnOrName], tasks: int | None = None
+) -> DataFrame:
     """Sort across partitions, so that each written file and page covers a narrow range of values.
 
     Readers then skip data by its minimum and maximum. A plain ``orderBy`` sends all equal values
     to one task; here the input partition breaks ties, so a hot value is split like any other range.
+    Without a number of ``tasks``, Spark chooses one from the shuffled bytes.
     """
+    count = [tasks] if tasks else []
     return (
         rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
+        .repartitionByRange(*count, *order, _ORIGIN)
         .drop(_ORIGIN)
         .sortWithinPartitions(*order)
     )

@@ -12,16 +12,21 @@ from cuadre.sources.staging import stage
 
 
 def with_running_totals(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: dict[str, str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    totals: dict[str, str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add each of ``totals``: the sum of the column it names over a key's rows so far in order.
 
     A null amount adds 0, a null key is a key like any other, and tied rows take turns. The rows are
     cut into even ranges, so a busy key spans several. Each range sums its own rows, and starts from
     what the ranges before it carry over. Only a range's first key can have a carry, so the carries
-    are broadcast.
+    are broadcast. There are as many ranges as ``tasks``, or else as Spark finds fit.
     """
-    ranges = stage(sort_evenly(rows, [*key, *order]).withColumn("_range", F.spark_partition_id()))
+    in_order = sort_evenly(rows, [*key, *order], tasks)
+    ranges = stage(in_order.withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         ranges.groupBy("_range", *key)
@@ -38,5 +43,7 @@ def with_running_totals(
         name: or_else(f"_carry.{name}", 0) + or_else(F.sum(amount).over(so_far), 0)
         for name, amount in totals.items()
     }
+    if tasks:
+        ranges = ranges.repartition(tasks, "_range", *key)
     carried = ranges.join(F.broadcast(carries), F.struct("_range", *key) == F.col("_into"), "left")
     return carried.withColumns(sums).drop("_range", "_into", "_carry")

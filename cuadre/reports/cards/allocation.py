@@ -1,6 +1,7 @@
 """Applying what a card has paid too much, or to no instalment, to its oldest debts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from cuadre.defaults import RUN_DATE
 from cuadre.functions.columns import clamped
 from cuadre.functions.money import total
 from cuadre.operators.running import with_running_totals
+from cuadre.operators.slices import in_slices
 from cuadre.reports.cards.arrears import instalment_movements
 from cuadre.sources.inputs import Inputs
-from cuadre.sources.schemas import INSTALMENT_KEY
+from cuadre.sources.schemas import INSTALMENT_KEY, TRANSACTION_KEY
+from cuadre.sources.sizing import looks_small, task_count
 from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
@@ -50,11 +53,12 @@ def allocate(balances: DataFrame, credits: DataFrame) -> DataFrame:
     owed = balances.where(F.isnotnull("due_date")).drop("credit")
     opening = credits.where(F.col("credit") != 0).select(CARD, "credit")
     queue = owed.unionByName(opening, allowMissingColumns=True)
+    tasks = None if looks_small(queue) else task_count(queue)
     totals = {"available": "credit", "claimed": "open_before"}
     available, claimed, before = F.col("available"), F.col("claimed"), F.col("open_before")
     allocated = clamped(available - (claimed - before), 0, before)
     return (
-        with_running_totals(queue, [CARD], OLDEST_FIRST, totals)
+        with_running_totals(queue, [CARD], OLDEST_FIRST, totals, tasks)
         .where(F.isnotnull("due_date"))
         .select(
             *owed.columns,
@@ -70,6 +74,7 @@ def payment_allocation(
 ) -> DataFrame:
     """Apply each card's credit to its oldest open instalments, and store what credit is left."""
     inputs = Inputs(spark, data_dir)
-    balances = stage(instalment_balances(inputs.instalments, inputs.payments, run_date))
+    balance = partial(instalment_balances, run_date=run_date)
+    balances = stage(in_slices(balance, TRANSACTION_KEY, inputs.instalments, inputs.payments))
     credits = Warehouse(spark, output_dir).table("card_credits").publish(card_credits(balances))
     return allocate(balances, credits)

@@ -10,7 +10,7 @@ from cuadre.maintenance.postings import InstalmentLedger
 from cuadre.sources import sizing
 from cuadre.sources.inputs import Inputs
 from tests.support.compare import bag, rows_of
-from tests.support.plans import plan_of, steps
+from tests.support.plans import largest_share, plan_of, plans_written, steps
 from tests.support.session import NO_BROADCASTS, configured
 from tests.support.tables import write_tables
 
@@ -178,3 +178,11 @@ def test_large_tables_are_shuffled_once_into_as_many_tasks_as_their_rows_need(
         plans = [plan_of(result)]
         assert bag(result) == expected
     assert steps(plans, "Exchange", "nro_cuota") == steps(plans, "Exchange", ", 66)") == 2
+
+
+def test_credit_is_allocated_by_as_many_tasks_as_the_instalments_need(spark, busy_card):
+    expected = bag(JOBS["payment_allocation"](spark, busy_card))
+    with configured(spark, NO_BROADCASTS), plans_written() as plans:
+        result = JOBS["payment_allocation"](spark, busy_card)
+        assert bag(result) == expected and largest_share(result) < 1 / 4
+    assert steps(plans[:1], "Exchange", "nro_cuota") == steps(plans, "Exchange", ", 66)") == 2
