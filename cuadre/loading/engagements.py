@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.execution import cached, run_together
-from cuadre.functions.columns import or_else
+from cuadre.functions.columns import all_present, or_else
 from cuadre.functions.dates import month_of
 from cuadre.loading.lines import (
     LINE_KEY,
@@ -20,11 +20,12 @@ from cuadre.loading.lines import (
 )
 from cuadre.operators.constraints import REASON, ForeignKey, NotTaken, Unique, screen
 from cuadre.operators.rows import greatest_per_key
-from cuadre.operators.skew import KeySet
+from cuadre.operators.skew import KeySet, has_hot_key
 from cuadre.rules import within_fee_limit
 from cuadre.sources.inputs import Inputs
 from cuadre.sources.partitions import PartitionedTable
 from cuadre.sources.schemas import ENGAGEMENT_KEY, INPUT_SCHEMAS
+from cuadre.sources.sizing import task_count
 from cuadre.sources.staging import stage
 from cuadre.sources.warehouse import Warehouse
 
@@ -123,6 +124,45 @@ def load_with_constraints(
     return log
 
 
+def _merge_few(stored: DataFrame, corrections: DataFrame, corrected: KeySet) -> DataFrame:
+    """Merge by bringing the ``corrected`` keys to the stored rows, which stay where they are."""
+    key = list(ENGAGEMENT_KEY)
+    marked = corrected.mark(stored, "replaced")
+    kept = as_stored(marked.where(F.isnull("replaced")))
+    replaced = marked.where("replaced").select(*key, "replaced").distinct()
+    changed = as_stored(corrections.join(replaced, key, "left")).withColumn(
+        "change_kind", F.when(F.col("replaced"), "updated").otherwise("inserted")
+    )
+    return kept.unionByName(changed).drop("replaced")
+
+
+def _merge_many(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge by sorting both into ranges of start dates, each a task's worth of rows.
+
+    A range spans few months, so it is ready to be written. Keys that would overfill one are few,
+    and are merged apart.
+    """
+    key, is_new = list(ENGAGEMENT_KEY), F.col("_new")
+    rows = stored.withColumn("_new", F.lit(False))
+    rows = rows.unionByName(corrections.withColumn("_new", F.lit(True)))
+    tasks = task_count(rows)
+    hot = has_hot_key(stored, key, tasks)
+
+    rivals = Window.partitionBy(*key)
+    meet = all_present(*key) & (F.min(is_new).over(rivals) != F.max(is_new).over(rivals))
+    change_kind = F.when(~is_new, "kept").when(F.col("_meet"), "updated").otherwise("inserted")
+    ordinary = (
+        rows.where(~hot)
+        .repartitionByRange(tasks, "inicio_asesoria", "id_profesional", "cod_empresa")
+        .withColumn("_meet", meet)
+        .where(is_new | ~F.col("_meet"))
+    )
+    merged = as_stored(ordinary).withColumn("change_kind", change_kind).drop("_new", "_meet")
+    few = corrections.where(hot)
+    apart = _merge_few(stored.where(hot), few, KeySet(few.select(key)))
+    return merged.unionByName(apart.hint("rebalance", START_MONTH))
+
+
 def merge_engagements(
     table: PartitionedTable, initial: DataFrame, corrections: DataFrame
 ) -> DataFrame:
@@ -134,17 +174,13 @@ def merge_engagements(
     """
     key, exists = list(ENGAGEMENT_KEY), table.exists()
     touched = table.in_partitions_of(as_stored(corrections))
-    stored = table.read().where(touched) if exists else initial
+    stored = (table.read().where(touched) if exists else initial).select(corrections.columns)
     corrected = KeySet(corrections.select(key))
-    marked = corrected.mark(stored.select(corrections.columns), "replaced")
-    kept = as_stored(marked.where(F.isnull("replaced")))
-    replaced = marked.where("replaced").select(*key, "replaced").distinct()
-    changed = as_stored(corrections.join(replaced, key, "left")).withColumn(
-        "change_kind", F.when(F.col("replaced"), "updated").otherwise("inserted")
-    )
     write = table.replace_partitions if exists else table.publish
-    # Rows that the join has shuffled are in large partitions already.
-    write(kept.unionByName(changed), rebalance=corrected.is_broadcast)
+    if corrected.is_broadcast:
+        write(_merge_few(stored, corrections, corrected))
+    else:
+        write(_merge_many(stored, corrections), rebalance=False)
     change_kind = F.when(touched, F.col("change_kind")).otherwise("kept")
     return table.read().select(*corrections.columns, change_kind.alias("change_kind"))
 
