@@ -121,7 +121,8 @@ def test_the_layout_outlasts_the_catalog(spark, warehouse, tables):
     tables[0].append(delivery(spark, 100, "id % 50"), change="monday")
     before = execute(tables[0].join(tables[1]).agg(F.sum("name"), F.count("*")))
     # The names go one by one, since dropping the database would also remove its folder.
-    for table in spark.catalog.listTables(warehouse.database):
+    # Spark lists the session's temporary views with every database, though they belong to none.
+    for table in (t for t in spark.catalog.listTables(warehouse.database) if not t.isTemporary):
         kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {warehouse.database}.{table.name}")
 
