@@ -6,8 +6,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.jobs import JOBS
+from cuadre.loading.engagements import stored_engagements
+from cuadre.operators import skew
+from cuadre.sources import sizing
 from cuadre.sources.inputs import DataFolder
 from cuadre.sources.views import AliasInUse
 from cuadre.sources.warehouse import Warehouse
@@ -218,5 +222,25 @@ def test_the_refresh_shows_each_change_once_however_often_it_is_started(run, tmp
     assert warehouse.views.read("late_return_fines", date(2025, 7, 15)).count() == 1
 
 
+def test_a_refresh_spreads_a_month_of_many_corrections_over_tasks(
+    run, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
+    data_dir = write_tables(
+        tmp_path / "data",
+        trabajador=[worker(1, sueldo=1000)],
+        asesoria=[engagement(1, client, 1, MARCH) for client in range(200)],
+        asesoria_carga=[
+            line(n, "10000", "01/01/2024") | {"cod_empresa": n} for n in range(150, 250)
+        ],
+    )
+    assert ("raised", "fee_salary_snapshot", 1, 1150) in rows_of(run("warehouse_refresh", data_dir))
+    merged = stored_engagements(warehouse).read()
+    kinds = bag(merged.select("change_kind"))
+    assert kinds == {("kept",): 150, ("updated",): 50, ("inserted",): 50}
+    assert max(bag(merged.select(F.input_file_name())).values()) <= 30
+
+
 def test_a_refresh_of_empty_tables_still_reports_every_stage(run, empty_data):
     assert [row[2:] for row in run("warehouse_refresh", empty_data).collect()] == [(0, 0)] * 20
