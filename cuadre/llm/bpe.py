@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with a published byte-level vocabulary.
 
 The merges are made in ``merges``. The ``tokenizers`` package only normalises words and
-cuts them into pieces, because those steps must agree with its Unicode tables.
+cuts them into pieces, because those steps must agree with its Unicode tables. Where it can,
+``pieces`` applies what the package says of single characters to many words at once.
 """
 
 import json
@@ -19,8 +20,9 @@ from tokenizers import Tokenizer
 
 from cuadre.llm.batches import map_texts, offsets_of, utf8_bytes
 from cuadre.llm.merges import GONE, Merges
+from cuadre.llm.pieces import WORD_LEVEL_STEPS, PlainWords
 
-# How many words each Python worker remembers the ids of; longer words are not kept.
+# A Python worker remembers the ids of so many words, and as many pieces; longer ones are not kept.
 MEMO_WORDS = 200_000
 MEMO_WORD_LENGTH = 24
 
@@ -66,6 +68,27 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_texts(docs, there_and_back, "token_ids array<int>, decoded string")
 
 
+class _Memo:
+    """Remembers the packed ids of strings."""
+
+    def __init__(self) -> None:
+        self._ids: dict[str, bytes] = {}
+
+    def recall(self, distinct: pa.Array, encode: Callable[[pa.Array], list[bytes]]) -> pa.Array:
+        """The ids of distinct strings, of which only those not met before are encoded."""
+        strings = distinct.to_numpy(zero_copy_only=False).tolist()
+        recalled = list(map(self._ids.get, strings))
+        unknown = [index for index, ids in enumerate(recalled) if ids is None]
+        if len(self._ids) + len(unknown) > MEMO_WORDS:
+            # Common words are met early, so the older half is the one worth keeping.
+            self._ids = dict(islice(self._ids.items(), MEMO_WORDS // 2))
+        for index, ids in zip(unknown, encode(distinct.take(np.array(unknown, np.int64)))):
+            recalled[index] = ids
+            if len(strings[index]) <= MEMO_WORD_LENGTH:
+                self._ids[strings[index]] = ids
+        return pa.array(recalled, pa.large_binary())
+
+
 class _Codec:
     """One tokenizer file, ready for use. A word's ids are kept as packed 32-bit integers."""
 
@@ -86,7 +109,11 @@ class _Codec:
         steps = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._cut = steps.pre_tokenizer.pre_tokenize_str
-        self._memo: dict[str, bytes] = {}
+        self._plain = None
+        if all(spec[name] == step for name, step in WORD_LEVEL_STEPS.items()):
+            self._plain = PlainWords(self._normalise, self._cut, self._special)
+        self._words, self._pieces = _Memo(), _Memo()
+        self._characters = np.array(list(map(ord, _byte_characters())), np.uint16)
 
         self._restores_bytes = spec["decoder"] is not None
         byte_of = dict(zip(_byte_characters(), range(256)))
@@ -108,8 +135,7 @@ class _Codec:
         buffers = pa.py_buffer(starts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
 
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
-        packed, offsets = utf8_bytes(encoded.take(words.indices))
+        packed, offsets = utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
         offsets = offsets[np.searchsorted(starts, text_starts)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
 
@@ -122,22 +148,26 @@ class _Codec:
         joined = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words, of which only those not met before are encoded."""
-        recalled = list(map(self._memo.get, words))
-        unknown = [index for index, ids in enumerate(recalled) if ids is None]
-        if len(self._memo) + len(unknown) > MEMO_WORDS:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._memo = dict(islice(self._memo.items(), MEMO_WORDS // 2))
-        for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
-            recalled[index] = ids
-            if len(words[index]) <= MEMO_WORD_LENGTH:
-                self._memo[words[index]] = ids
-        return recalled
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Plain ones share pieces, whatever their case and signs."""
+        if self._plain is None:
+            return self._words.recall(words, self._encode_words)
+        plain, pieces, first_pieces = self._plain.cut(words)
+        pieces = pieces.dictionary_encode()
+        encoded = self._pieces.recall(pieces.dictionary, self._encode_pieces).take(pieces.indices)
+        by_word = pa.LargeListArray.from_arrays(first_pieces, encoded)
+        joined = pc.binary_join(by_word, pa.scalar(b"", pa.large_binary()))
+        others = self._words.recall(words.filter(~plain), self._encode_words)
+        places = np.where(plain, np.cumsum(plain), len(joined) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([joined, others]).take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> list[bytes]:
+        data, starts = utf8_bytes(pieces)
+        return self._merge(self._symbols_of(self._characters[data], starts), starts, starts)
+
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
         pieces, first_pieces, special = [], [0], {}
-        for word in words:
+        for word in words.to_numpy(zero_copy_only=False):
             for index, part in enumerate(self._around_special.split(word)):
                 if index % 2:
                     # A special token is a piece of one symbol, whose id is filled in below.
@@ -147,16 +177,22 @@ class _Codec:
                     pieces += [piece for piece, _ in self._cut(self._normalise(part))]
             first_pieces.append(len(pieces))
 
-        sizes = np.fromiter(map(len, pieces), np.int64)
-        starts = offsets_of(sizes)
+        starts = offsets_of(np.fromiter(map(len, pieces), np.int64))
         characters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
+        symbols = self._symbols_of(characters, starts)
+        symbols[starts[list(special)]] = list(special.values())
+        return self._merge(symbols, starts, starts[first_pieces])
+
+    def _symbols_of(self, characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
         symbols = self._symbols[0, characters]
         symbols[starts[1:] - 1] = self._symbols[1, characters[starts[1:] - 1]]
-        symbols[starts[list(special)]] = list(special.values())
+        return symbols
 
-        merged = self._merges.apply(symbols, sizes)
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        """Merge within the pieces at ``starts``, and pack the ids between each two ``cuts``."""
+        merged = self._merges.apply(symbols, np.diff(starts))
         packed = merged[merged != GONE].astype(np.int32).tobytes()
-        limits = 4 * offsets_of(merged != GONE)[starts[first_pieces]]
+        limits = 4 * offsets_of(merged != GONE)[cuts]
         return [packed[start:end] for start, end in pairwise(limits.tolist())]
 
 

@@ -89,22 +89,29 @@ class Merges:
             below = trees[:, 2 * width : 4 * width]
             trees[:, width : 2 * width] = np.minimum(below[:, ::2], below[:, 1::2])
 
-        rows, nodes = np.arange(len(symbols)), trees.reshape(-1)
-        while len(rows := rows[trees[rows, 1] != _NO_PAIR]):
-            rank, left = np.divmod(trees[rows, 1], _POSITIONS)
-            right = after[rows, left]
-            beyond = after[rows, right]
-            symbols[rows, left], symbols[rows, right] = self._merged[rank], GONE
-            after[rows, left], before[rows, beyond] = beyond, left
-
-            changed, tree = np.stack([right, left, before[rows, left]]), rows * 2 * leaves
-            node = leaves + changed
-            pairs = symbols[rows, changed], symbols[rows, after[rows, changed]]
-            nodes[tree + node] = self._leaves(*pairs, changed)
+        # One index into the rows laid end to end is much cheaper to follow than a row and a column.
+        flat, nodes, before, after = symbols.ravel(), trees.ravel(), before.ravel(), after.ravel()
+        rows, roots = np.arange(len(symbols)), trees[:, 1]
+        while len(rows := rows[roots[rows] != _NO_PAIR]):
+            first, tree = rows * (leaves + 1), rows * 2 * leaves
+            rank, left = np.divmod(roots[rows], _POSITIONS)
+            right = after[first + left]
+            beyond = after[first + right]
+            flat[first + left], flat[first + right] = self._merged[rank], GONE
+            after[first + left], before[first + beyond] = beyond, left
+
+            changed = np.stack([right, left, before[first + left]])
+            node, paired = leaves + changed, first + changed[1:]
+            pairs = flat[paired], flat[first + after[paired]]
+            nodes[tree + node[0]] = _NO_PAIR
+            nodes[tree + node[1:]] = self._leaves(*pairs, changed[1:])
+            place = tree + node
             for _ in range(depth):
-                nodes[tree + (node >> 1)] = np.minimum(nodes[tree + node], nodes[tree + (node ^ 1)])
+                least = np.minimum(nodes[place], nodes[place ^ 1])
                 node >>= 1
-        return symbols
+                place = tree + node
+                nodes[place] = least
+        return flat.reshape(symbols.shape)
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, positions: np.ndarray) -> np.ndarray:
         pairs = left * _POSITIONS + right

@@ -4,8 +4,10 @@ import os
 import random
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +71,38 @@ def test_ids_and_decoded_text_equal_those_of_the_tokenizers_library(spark, file)
         assert decoded == library.decode(token_ids, skip_special_tokens=False)
 
 
+def encoded_as_by_the_library(spec, *batches):
+    codec, library = bpe._Codec(spec), Tokenizer.from_str(json.dumps(spec))
+    for texts in batches:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.fixture
+def word_level():
+    return json.loads(Path(WORD_LEVEL).read_text(encoding="utf-8"))
+
+
+def test_a_piece_is_merged_once_whatever_case_and_signs_its_words_have(word_level):
+    forms = [form(word) for word in ("ledger", "año", "счёт") for form in (str.title, str.upper)]
+    texts = [f"{form} {form}, ({form})\n{form}." for form in forms]
+    with patch.object(Merges, "apply", autospec=True, side_effect=Merges.apply) as merging:
+        encoded_as_by_the_library(word_level, texts[::2], texts[1::2])
+    merged = sum(len(call.args[1]) for call in merging.call_args_list)
+    assert merged == len("ledgerañoсчёт,().".encode())
+
+
+def test_every_character_is_cut_as_by_the_library_beside_letters_signs_and_digits(word_level):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10100)])
+    texts = [f"{c}E{c}{c}={c}1{c}가{c}" for c in characters]
+    encoded_as_by_the_library(word_level, texts, [""], [" "], ["it's"], ["a", "b", "", "!", "?"])
+
+
+def test_a_tokenizer_with_other_steps_keeps_its_own_cuts(word_level):
+    word_level["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\S+"}
+    encoded_as_by_the_library(word_level, ["Paid 2025, in full."])
+
+
 def test_a_byte_level_vocabulary_gives_the_text_back(spark):
     decoded = bpe.decode(bpe.encode(corpus(spark, ODD_ROWS), BYTE_LEVEL), BYTE_LEVEL)
     assert dict(decoded.collect()) == {doc_id: text or "" for doc_id, text in ODD_ROWS}
